@@ -1,4 +1,4 @@
-"""Strict checks on JSON text and on the ``variant`` values that Spark reads from it."""
+"""Checks on JSON text that are stricter than Spark's own reader."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, as_column
 from tablewright.functions.numeric import finite
 
-UNREADABLE_FIELD = "_unreadable"
+_UNREADABLE = "_unreadable"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNREADABLE_FIELD,
+    "columnNameOfCorruptRecord": _UNREADABLE,
 }
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -28,12 +28,12 @@ def is_json_object(text: ColumnOrName) -> Column:
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    schema = f"items array<struct<seal:string>>, {UNREADABLE_FIELD} string"
+    schema = f"items array<struct<seal:string>>, {_UNREADABLE} string"
 
     def is_intact(parsed: Column) -> Column:
         items = parsed["items"]
         return (
-            parsed[UNREADABLE_FIELD].isNull()
+            parsed[_UNREADABLE].isNull()
             & (F.array_size(items) == 2)
             & F.get(items, 0).isNotNull()
             & (F.get(items, 1)["seal"] == seal)
@@ -43,22 +43,12 @@ def is_json_object(text: ColumnOrName) -> Column:
     return F.coalesce(F.exists(parsed_once, is_intact), F.lit(False))
 
 
-def is_filled(value: Column) -> Column:
-    """Whether a variant is neither absent nor JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def json_number(text: Column) -> Column:
+    """The value of a text that is exactly one finite JSON number; otherwise null."""
+    return finite(F.regexp_extract(text, _JSON_NUMBER, 0).try_cast("double"))
 
 
-def json_text(value: Column) -> Column:
-    """The content of a JSON string; null for any other variant."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_number(value: Column) -> Column:
-    """A finite JSON number, bare or as the whole content of a string; otherwise null."""
-    return finite(F.regexp_extract(value.cast("string"), _JSON_NUMBER, 0).try_cast("double"))
-
-
-def json_integer(value: Column) -> Column:
+def json_integer(text: Column) -> Column:
     """A :func:`json_number` that is a whole 64-bit value, such as ``700.0``; otherwise null."""
-    exact = value.cast("string").try_cast("decimal(38,18)")
-    return F.when((json_number(value) % 1 == 0) & (exact % 1 == 0), exact.try_cast("long"))
+    exact = text.try_cast("decimal(38,18)")
+    return F.when((json_number(text) % 1 == 0) & (exact % 1 == 0), exact.try_cast("long"))

@@ -101,7 +101,7 @@ def linear_contributions(
     The features must have no gaps. Without background rows there is nothing to explain against.
     """
     means = only_row(background.agg(*[F.avg(quoted(name)) for name in weights]))
-    if None in means:
+    if means[0] is None:
         table, means = table.where(F.lit(False)), [0.0] * len(weights)
     terms = [(as_column(name), weight, mean) for (name, weight), mean in zip(weights.items(), means)]
     explained = table.select(

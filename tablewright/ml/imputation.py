@@ -19,7 +19,8 @@ from tablewright.operators.neighbours import smallest_per_row
 from tablewright.operators.reshaping import melt
 from tablewright.runtime import materialize
 
-_LAYOUT_COLUMNS = 6
+# A row is placed among the donors by its own values, which only works for columns it mostly has.
+_LEAST_LAYOUT_COMPLETENESS = 0.95
 _QUERIES_PER_CHUNK = 256
 _GRID = 1024
 
@@ -71,13 +72,14 @@ class NeighbourFill(TableStage):
         )
         seen = {name: figures for name, *figures in moments.collect()}
         present, means, scales, varies = zip(*[seen.get(name, (0, 0, 0, False)) for name in names])
-        most_useful = sorted(range(len(names)), key=lambda i: (not varies[i], -present[i]))
+        usable = np.where(np.array(varies, bool), present, 0)
+        layout_columns = np.flatnonzero(usable >= _LEAST_LAYOUT_COMPLETENESS * usable.max())
         state = {
             "columns": list(names),
             "count": count,
             "means": [mean or 0.0 for mean in means],
             "scales": [scale if wide else 1.0 for scale, wide in zip(scales, varies)],
-            "layout_columns": most_useful[:_LAYOUT_COLUMNS],
+            "layout_columns": layout_columns.tolist(),
         }
         draft = NeighbourFill(**state)
         donors = rows.select(F.lit(0).alias("space"), "draw", draft._point(), draft._values())

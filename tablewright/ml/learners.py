@@ -7,8 +7,8 @@ not grow with its training table.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import sql_double
 from tablewright.ml.stages import Formula, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
-from tablewright.ml.trees import leaves_of
+from tablewright.ml.trees import NodeTotals
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.neighbours import (
     Distance,
@@ -40,6 +40,9 @@ from tablewright.runtime import materialize
 
 # Fewer rows than this leave too small a holdout to judge when boosting should stop.
 _LEAST_ROWS_FOR_HOLDOUT = 200
+# A Newton pass costs the square of the width, and leaves an error near the square of its step.
+_WIDEST_NEWTON_FIT = 100
+_LAST_NEWTON_STEP = 1e-3
 
 
 def constant_model(labels: LabelCounts) -> Formula:
@@ -66,6 +69,23 @@ class Learner:
     def _fit(self, training: TrainingSet) -> list[Transformer]:
         raise NotImplementedError
 
+    def shared_work(self) -> Learner:
+        """Learners that agree in this can be fitted by one call of :meth:`fit_variants`."""
+        return self
+
+    def fit_variants(
+        self, variants: Sequence[Learner], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        """The stages of each variant, with as few passes over the rows as the family allows."""
+        if len(variants) == 1 or not training.labels.can_be_learned:
+            return [variant.fit(training) for variant in variants]
+        return self._fit_variants(variants, training)
+
+    def _fit_variants(
+        self, variants: Sequence[Learner], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        return [variant.fit(training) for variant in variants]
+
 
 def _answering(model: Transformer, training: TrainingSet) -> list[Transformer]:
     """Make a Spark ML model add the answer column and nothing else."""
@@ -74,6 +94,22 @@ def _answering(model: Transformer, training: TrainingSet) -> list[Transformer]:
     return [model.setPredictionCol("").setRawPredictionCol(""), ProbabilityArray()]
 
 
+def _linear_formula(line: Sequence[float]) -> str:
+    intercept, *weights = map(sql_double, line)
+    return " + ".join([intercept, *[f"feature_values[{i}] * {w}" for i, w in enumerate(weights)]])
+
+
+def two_class_lines(
+    training: TrainingSet, models: Sequence[tuple[float, int | None]]
+) -> list[list[float]]:
+    """The intercept and weights of a logistic model for each ``c`` and bootstrap sample."""
+    names = tuple(training.value_names)
+    # One weight vector is the difference of two per-class ones, which doubles the penalty.
+    specs = [LogitSpec(names, 2 / c, False, bootstrap) for c, bootstrap in models]
+    fits = LogitTable(training.as_columns(), names, classes=2).fit(specs, _LAST_NEWTON_STEP)
+    return [(2 * fit.class_weights()[1]).tolist() for fit in fits]
+
+
 @dataclass(frozen=True)
 class Baseline(Learner):
     """Always the most frequent class, or the mean."""
@@ -93,6 +129,18 @@ class Logistic(Learner):
         estimator = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
         return _answering(estimator.fit(training.rows), training)
 
+    def shared_work(self) -> Learner:
+        return Logistic()
+
+    def _fit_variants(
+        self, variants: Sequence[Logistic], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        if len(training.labels.per_class) > 2 or training.width > _WIDEST_NEWTON_FIT:
+            return super()._fit_variants(variants, training)
+        lines = two_class_lines(training, [(variant.c, None) for variant in variants])
+        chances = [f"1 / (1 + exp(-({_linear_formula(line)})))" for line in lines]
+        return [[Formula({"probabilities": f"array(1 - {one}, {one})"})] for one in chances]
+
 
 @dataclass(frozen=True)
 class LinearSvm(Learner):
@@ -127,8 +175,7 @@ class LeastSquares(Learner):
             (fit,) = summary.ridge_fits(names, "label", [self.penalty])
         else:
             fit = summary.ordinary_fit(names, "label")
-        terms = [f"feature_values[{i}] * {sql_double(w)}" for i, w in enumerate(fit.coefficients)]
-        return [Formula({"predicted": " + ".join([sql_double(fit.intercept), *terms])})]
+        return [Formula({"predicted": _linear_formula([fit.intercept, *fit.coefficients])})]
 
 
 @dataclass(frozen=True)
@@ -140,6 +187,19 @@ class Tree(Learner):
     max_depth: int = 10
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
+        return self._fit_variants([self], training)[0]
+
+    def shared_work(self) -> Learner:
+        return replace(self, min_split=2)
+
+    def _fit_variants(
+        self, variants: Sequence[Tree], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        """Grow one tree, then undo for each variant the splits of nodes that it finds too small.
+
+        Spark ML has no ``min_split``, but no split depends on those below it, so this gives the
+        same tree as stopping there.
+        """
         family = DecisionTreeRegressor if training.is_regression else DecisionTreeClassifier
         tree = family(
             weightCol="weight",
@@ -147,39 +207,22 @@ class Tree(Learner):
             maxDepth=self.max_depth,
             seed=DEFAULT_SEED,
         ).fit(training.rows)
-        if self.min_split <= 2 * self.min_leaf:
-            return _answering(tree, training)
-        tree.setLeafCol("leaf").setPredictionCol("")
-        if not training.is_regression:
-            tree.setRawPredictionCol("")
-        return [tree, self._undo_small_splits(tree, training)]
-
-    def _undo_small_splits(self, tree: Transformer, training: TrainingSet) -> Formula:
-        """Let each leaf answer as its highest ancestor that was too small to split.
-
-        Spark ML has no ``min_split``, but no split depends on those below it, so undoing the
-        small ones afterwards gives the same tree.
-        """
+        stages = _answering(tree, training)
+        if all(variant.min_split <= 2 * self.min_leaf for variant in variants):
+            return [stages] * len(variants)
+
         classes = range(len(training.labels.per_class or ()))
         outcomes = [f"double(label = {place})" for place in classes] or ["label"]
-        totals = ", ".join(f"sum(weight * {outcome})" for outcome in outcomes)
-        figures = F.expr(f"array(count(*), sum(weight), {totals})")
-        per_leaf = tree.transform(training.rows).groupBy("leaf").agg(figures).collect()
-        nodes_above = [
-            [leaf.path[:depth] for depth in range(len(leaf.path) + 1)] for leaf in leaves_of(tree)
-        ]
-        per_node = defaultdict(lambda: np.zeros(2 + len(outcomes)))
-        for leaf, sums in per_leaf:
-            for node in nodes_above[int(leaf)]:
-                per_node[node] += sums
-        answers = []
-        for nodes in nodes_above:
-            last = next((node for node in nodes if per_node[node][0] < self.min_split), nodes[-1])
-            answers.append((per_node[last][2:] / per_node[last][1]).tolist())
-        answer = f"from_json('{json.dumps(answers)}', 'array<array<double>>')[int(leaf)]"
-        if training.is_regression:
-            return Formula({"predicted": f"{answer}[0]"}, drop=("leaf",))
-        return Formula({"probabilities": answer}, drop=("leaf", "probability"))
+        nodes = NodeTotals(tree.setLeafCol("leaf").setPredictionCol(""), training.rows, outcomes)
+
+        def by_leaf(min_split: int) -> Formula:
+            answers = json.dumps(nodes.answers(min_split))
+            answer = f"from_json('{answers}', 'array<array<double>>')[int(leaf)]"
+            if training.is_regression:
+                return Formula({"predicted": f"{answer}[0]"}, drop=("leaf",))
+            return Formula({"probabilities": answer}, drop=("leaf", "probability"))
+
+        return [[tree, by_leaf(variant.min_split)] for variant in variants]
 
 
 @dataclass(frozen=True)

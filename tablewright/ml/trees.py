@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 _LEAF = re.compile(r"( +)Predict: (\S+)")
@@ -44,6 +48,30 @@ def leaves_of(trees: Transformer) -> list[Leaf]:
     return leaves
 
 
+class NodeTotals:
+    """The training rows, weight and weighted outcomes in every node of a tree, from one pass."""
+
+    def __init__(self, tree: Transformer, rows: DataFrame, outcomes: Sequence[str]):
+        sums = ", ".join(f"sum(weight * {outcome})" for outcome in outcomes)
+        per_leaf = tree.transform(rows).groupBy(tree.getLeafCol())
+        self._routes = [
+            [leaf.path[:depth] for depth in range(len(leaf.path) + 1)] for leaf in leaves_of(tree)
+        ]
+        self._totals = defaultdict(lambda: np.zeros(2 + len(outcomes)))
+        for leaf, totals in per_leaf.agg(F.expr(f"array(count(*), sum(weight), {sums})")).collect():
+            for node in self._routes[int(leaf)]:
+                self._totals[node] += totals
+
+    def answers(self, min_split: int) -> list[list[float]]:
+        """Per leaf, the mean outcomes of the first node on its route that is too small to split."""
+        answers = []
+        for route in self._routes:
+            last = next((node for node in route if self._totals[node][0] < min_split), route[-1])
+            _, weight, *sums = self._totals[last].tolist()
+            answers.append([total / weight for total in sums])
+        return answers
+
+
 def tree_stage(model: PipelineModel) -> Transformer | None:
     """The pipeline's tree model; None if its training rows left nothing to split."""
     return next((stage for stage in model.stages if hasattr(type(stage), "toDebugString")), None)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import json
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import ColumnOrName, quoted
 
-_READERS = {"text": json.json_text, "number": json.json_number, "integer": json.json_integer}
+_KINDS = ("text", "number", "integer")
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,38 @@ class Field:
         return self.key.lower().replace(" ", "_")
 
 
-def _sent_values(fields: Sequence[Field]) -> Column:
-    choices = [", ".join(f"_sent.{quoted(key)}" for key in field.spellings) for field in fields]
-    values = ", ".join(f"coalesce({choice})" for choice in choices)
-    return F.expr(f"CAST(array({values}) AS array<variant>)")
+def _read_keys(fields: Sequence[Field], kind: str) -> Column:
+    keys = ", ".join(f"{quoted(key)}: {kind}" for field in fields for key in field.spellings)
+    return F.from_json("body", f"struct<{keys}>", json.STRICT_JSON)
+
+
+def _sent(field: Field, parsed: str) -> str:
+    """The field's value in one of the two parsed forms of the body, by its winning spelling."""
+    key = quoted(field.key)
+    if field.alias is None:
+        return f"{parsed}.{key}"
+    is_absent = f"_texts.{key} IS NULL AND _variants.{key} IS NULL"
+    return f"IF({is_absent}, {parsed}.{quoted(field.alias)}, {parsed}.{key})"
+
+
+def _string_array(values: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(values)}) AS array<string>)")
+
+
+def _typed_values(fields: Sequence[Field], kind: str) -> Column:
+    """An array of the values of fields of one kind, with null for those that do not fit it."""
+    if kind == "text":
+        only_strings = "IF(schema_of_variant({}) = 'STRING', {}, NULL)"
+        return _string_array(
+            only_strings.format(_sent(field, "_variants"), _sent(field, "_texts"))
+            for field in fields
+        )
+    texts = _string_array(_sent(field, "_texts") for field in fields)
+    return F.transform(texts, json.json_integer if kind == "integer" else json.json_number)
+
+
+def _count_filled(values: ColumnOrName) -> Column:
+    return F.array_size(F.array_compact(values))
 
 
 def parse_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -49,27 +77,23 @@ def parse_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     The verdict is the first that applies of ``malformed``, ``missing_field``, ``wrong_type`` and
     ``ok``. Keys that are not listed are ignored, and of a repeated key the last one counts.
     """
-    keys = [f"{quoted(key)} variant" for field in fields for key in field.spellings]
-    schema = ", ".join([*keys, f"{json.UNREADABLE_FIELD} string"])
-    sent = requests.withColumn("_sent", F.from_json("body", schema, json.STRICT_JSON))
-
-    by_kind = {kind: [field for field in fields if field.kind == kind] for kind in _READERS}
+    # Read as text, a bare number and a quoted one look alike, as they should. Only a variant tells
+    # a string from other values and a null from an absent key, which few fields need.
+    particular = [field for field in fields if field.kind == "text" or field.alias]
+    sent = requests.withColumns(
+        {"_texts": _read_keys(fields, "string"), "_variants": _read_keys(particular, "variant")}
+    )
+    by_kind = {kind: [field for field in fields if field.kind == kind] for kind in _KINDS}
     typed = sent.select(
         "*",
-        F.array_size(F.filter(_sent_values(fields), json.is_filled)).alias("_filled"),
-        *[
-            F.transform(_sent_values(members), _READERS[kind]).alias(f"_{kind}")
-            for kind, members in by_kind.items()
-        ],
+        _count_filled(_string_array(_sent(field, "_texts") for field in fields)).alias("_filled"),
+        *[_typed_values(members, kind).alias(f"_{kind}") for kind, members in by_kind.items()],
     )
-    understood = sum(F.array_size(F.array_compact(f"_{kind}")) for kind in by_kind)
-    required = _sent_values([field for field in fields if field.required])
-    # In well-formed JSON, only an object with a repeated key fails to become a variant.
-    holds_odd_object = F.col("_sent")[json.UNREADABLE_FIELD].isNotNull()
+    required = [_sent(field, "_texts") for field in fields if field.required]
     verdict = (
         F.when(~json.is_json_object("body"), "malformed")
-        .when(~holds_odd_object & ~F.forall(required, json.is_filled), "missing_field")
-        .when(holds_odd_object | (understood < F.col("_filled")), "wrong_type")
+        .when(_count_filled(_string_array(required)) < len(required), "missing_field")
+        .when(sum(_count_filled(f"_{kind}") for kind in _KINDS) < F.col("_filled"), "wrong_type")
         .otherwise("ok")
     )
     parsed = {"filled_fields": "_filled"} | {

@@ -97,7 +97,7 @@ def with_class_weights(table: DataFrame, label: str) -> DataFrame:
     size = F.col("_class_size")
     return table.join(sizes, label).select(
         *table.columns,
-        ((rows or 0) / (classes * size)).alias("balanced_weight"),
+        F.try_divide(F.lit(rows or 0), classes * size).alias("balanced_weight"),
         (1 / size).alias("draw_weight"),
     )
 

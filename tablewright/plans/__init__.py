@@ -1,4 +1,15 @@
-"""The jobs. Each takes a session and a folder of raw tables, and returns its result.
+"""The jobs. Each takes a session and an input folder, and returns its result as a DataFrame.
 
 A job that also writes tables, models or reports takes an ``output_dir``.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+Function = TypeVar("Function", bound=Callable)
+
+
+def job(function: Function) -> Function:
+    """Mark a function as a job that the command line lists and runs; it stays as it is."""
+    function.is_job = True
+    return function

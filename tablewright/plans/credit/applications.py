@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import combine, row_mean, row_sum, safe_ratio
 from tablewright.functions.text import map_values, recode
+from tablewright.plans import job
 from tablewright.plans.credit.publishing import publish
 from tablewright.sources import schemas
 from tablewright.sources.outputs import OutputFolder
@@ -77,6 +78,7 @@ def with_application_features(applications: DataFrame) -> DataFrame:
     return applications.withColumns({**_formulas(), "organization_type": _organization_group()})
 
 
+@job
 def application_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +89,7 @@ def application_features(
     return stored.select(KEY, TARGET, *_formulas())
 
 
+@job
 def organization_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's employer type beside the group that it is merged into."""
     group = _organization_group().alias("organization_type_red")

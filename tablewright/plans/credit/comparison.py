@@ -13,6 +13,7 @@ from tablewright.ml.training import fit_model, rows_of
 from tablewright.ml.validation import Candidate, CrossValidation, answers_of
 from tablewright.operators.reshaping import union_all
 from tablewright.operators.sampling import repeated, with_folds, with_split
+from tablewright.plans import job
 from tablewright.plans.credit.applications import KEY, OUTCOMES, TARGET, read_labelled
 from tablewright.runtime import in_parallel, materialize
 from tablewright.sources.outputs import OutputFolder
@@ -56,6 +57,7 @@ COMPARED_METRICS = (
 VOTERS = ("logistic", "tree", "boosted")
 
 
+@job
 def stratified_folds(
     spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 10
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def stratified_folds(
     return placed.select(KEY, "repeat_no", TARGET, "split", "fold")
 
 
+@job
 def classifier_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +100,7 @@ def classifier_cross_validation(
     return validation.score_table(held_out, COMPARED_METRICS)
 
 
+@job
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default probabilities of three different models, and the decision of their mean."""
     labelled = CORE_TASK.labelled(read_labelled(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import union_all, union_tagged
 from tablewright.operators.rollups import orphan_keys
+from tablewright.plans import job
 from tablewright.sources.schemas import CREDIT_TABLES
 from tablewright.sources.tables import read_raw
 
@@ -58,12 +59,14 @@ def with_history_cohort(applications: DataFrame, data_dir: str) -> DataFrame:
     return flagged.withColumn("cohort", cohort())
 
 
+@job
 def history_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of history each applicant has, and so which default model applies."""
     applicants = read_raw(spark, data_dir, "applications").select("sk_id_curr")
     return with_history_cohort(applicants, data_dir)
 
 
+@job
 def contract_history_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table holds about each contract, and whether they agree on its applicant."""
     tables = {
@@ -86,6 +89,7 @@ def contract_history_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def orphan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of history rows without a parent row, which the rollups leave out."""
     tables = {name: read_raw(spark, data_dir, name) for name in CREDIT_TABLES}

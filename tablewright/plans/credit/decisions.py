@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import round_half_even, sigmoid
 from tablewright.functions.text import map_values
 from tablewright.ml.stages import Stage
+from tablewright.plans import job
 from tablewright.plans.credit.applications import KEY
 from tablewright.plans.credit.coverage import FULL_HISTORY, NO_HISTORY, with_history_cohort
 from tablewright.sources.outputs import OutputFolder
@@ -67,6 +68,7 @@ def scorecard_model(cohort: str) -> PipelineModel:
     return PipelineModel([outside_score_card(), Decision(threshold=THRESHOLDS[cohort])])
 
 
+@job
 def scorecard_decisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

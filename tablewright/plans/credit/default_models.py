@@ -11,7 +11,7 @@ from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_model, release, rows_of
 from tablewright.operators.sampling import with_split
-from tablewright.plans import services
+from tablewright.plans import job, services
 from tablewright.plans.credit import coverage
 from tablewright.plans.credit.applications import (
     KEY,
@@ -70,6 +70,7 @@ def _train_and_release(
     return predictions.select(KEY, TARGET, "split", probability, "predicted")
 
 
+@job
 def default_model_full_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +78,7 @@ def default_model_full_history(
     return _train_and_release(spark, data_dir, output_dir, services.FULL_HISTORY)
 
 
+@job
 def default_model_no_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

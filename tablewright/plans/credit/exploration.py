@@ -13,6 +13,7 @@ from tablewright.operators.correlation import correlated_clusters, spearman_pair
 from tablewright.operators.distributions import kernel_density, qq_points
 from tablewright.operators.profiling import compare_profiles
 from tablewright.operators.reshaping import melt
+from tablewright.plans import job
 from tablewright.plans.credit.applications import KEY, TARGET, read_labelled
 from tablewright.sources.schemas import OUTSIDE_SCORES
 from tablewright.sources.tables import read_raw, read_table
@@ -21,6 +22,7 @@ AMOUNTS = ("amt_income_total", "amt_credit", "amt_annuity")
 CLUSTER_CORRELATION = 0.5
 
 
+@job
 def compare_train_test_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled against unlabelled applications, to see whether a model can carry over."""
     applications, labelled = read_raw(spark, data_dir, "applications"), F.col(TARGET).isNotNull()
@@ -28,24 +30,28 @@ def compare_train_test_profiles(spark: SparkSession, data_dir: str) -> DataFrame
     return compare_profiles(train, test)
 
 
+@job
 def default_shares_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each outcome within each level of every text column."""
     applications = read_raw(spark, data_dir, "applications")
     return two_way_shares(applications, text_columns(applications), TARGET)
 
 
+@job
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of each outside score from 0 to 1, separately for each outcome."""
     scores = melt(read_labelled(spark, data_dir), OUTSIDE_SCORES, [TARGET])
     return kernel_density(scores, ["feature", TARGET], [step / 100 for step in range(101)])
 
 
+@job
 def income_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentiles of income and loan size against those of a normal distribution."""
     amounts = melt(read_table(spark, data_dir, "applications"), AMOUNTS)
     return qq_points(amounts, ["feature"]).withColumnRenamed("point_no", "percent_no")
 
 
+@job
 def spearman_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations among outcome, scores, amounts and age, with p-values and stars."""
     pairs = list(combinations(sorted([TARGET, *OUTSIDE_SCORES, *AMOUNTS, "days_birth"]), 2))
@@ -53,6 +59,7 @@ def spearman_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_significance(spearman_pairs(applications, pairs), "rho")
 
 
+@job
 def feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of numeric features that carry much the same information."""
     applications = read_table(spark, data_dir, "applications")

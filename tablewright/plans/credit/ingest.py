@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.profiling import load_profile
 from tablewright.operators.reshaping import union_tagged
+from tablewright.plans import job
 from tablewright.runtime import parallel_map
 from tablewright.sources.csv import read_csv
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.schemas import COLUMN_TYPES, CREDIT_TABLES
 
 
+@job
 def ingest_credit_exports(
     spark: SparkSession,
     export_dir: str,

@@ -15,6 +15,7 @@ from tablewright.functions.random import seeded_uniform
 from tablewright.operators import metrics, neighbours
 from tablewright.operators.cleaning import complete_rows
 from tablewright.operators.reshaping import melt, union_tagged
+from tablewright.plans import job
 from tablewright.plans.credit.applications import KEY, OUTCOMES, TARGET, read_labelled
 from tablewright.runtime import materialize, only_row, parallel_map, small_table
 from tablewright.sources.schemas import OUTSIDE_SCORES
@@ -36,6 +37,7 @@ def _scores_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt(labelled, OUTSIDE_SCORES, ["label"], name_column="model").dropna()
 
 
+@job
 def binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1, balanced accuracy, ROC AUC and average precision of each score."""
     risk = 1 - F.col("value")
@@ -59,6 +61,7 @@ def binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the ROC and precision-recall curves: flagging a score and all below it."""
     riskiest_first = _scores_by_model(spark, data_dir).withColumn("score", -F.col("value"))
@@ -66,6 +69,7 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumn("score", 0 - F.col("score")).drop("positives", "negatives")
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted trouble per score and threshold, as counts and shares."""
     risk = round_half_even(1 - F.col("value"), RISK_DECIMALS)
@@ -84,6 +88,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_confusion_shares(counts, by).withColumnRenamed("label", TARGET)
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload, precision, recall and F1 at each threshold, with F1's spread over random tenths."""
     trials = [
@@ -108,6 +113,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall.withColumn("best", F.col("threshold_pct") == best).join(spread, "threshold_pct")
 
 
+@job
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's outside scores, with gaps filled from its three nearest neighbours."""
     gaps = (len(OUTSIDE_SCORES) - row_present_count(OUTSIDE_SCORES)).alias("filled_count")
@@ -115,6 +121,7 @@ def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.fill_from_neighbours(scores, KEY, OUTSIDE_SCORES)
 
 
+@job
 def knn_default_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled applicants' risk by the vote of their nearest labelled ones, in two metrics."""
     located = complete_rows(read_table(spark, data_dir, "applications"), VOTING_SCORES)

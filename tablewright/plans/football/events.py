@@ -15,6 +15,7 @@ from tablewright.functions.xml import (
 from tablewright.operators.categories import find_levels
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.reshaping import melt
+from tablewright.plans import job
 from tablewright.runtime import broadcast_if_small, materialize, only_row, use_all_cores
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw
@@ -55,6 +56,7 @@ def with_event_counts(matches: DataFrame) -> DataFrame:
     return use_all_cores(matches, MATCH).withColumns(texts).withColumns(measures).drop(*texts)
 
 
+@job
 def match_event_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def match_event_counts(
     return stored.select(MATCH, *measures)
 
 
+@job
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's best scorers over all seasons, and whether they also lead their league."""
     matches = use_all_cores(read_raw(spark, data_dir, "football_matches"), MATCH)
@@ -96,6 +99,7 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def missing_events_by_season(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

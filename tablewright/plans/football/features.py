@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.rollups import require_same_row_count, summaries
+from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES, home_goal_difference, home_result
 from tablewright.plans.football.history import past_meetings, recent_form, summarise_seasons
 from tablewright.runtime import broadcast_if_small, in_parallel
@@ -88,11 +89,13 @@ def read_matches_and_players(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return matches, read_table(spark, data_dir, "player_seasons")
 
 
+@job
 def lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, rating, ball control and keeping of both line-ups of each match."""
     return rate_lineups(*read_matches_and_players(spark, data_dir))
 
 
+@job
 def match_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the team seasons and the modelling table, which keeps every match."""
     output = OutputFolder(spark, output_dir)

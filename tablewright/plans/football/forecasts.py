@@ -12,6 +12,7 @@ from tablewright.operators.linear_summary import summarise
 from tablewright.operators.metrics import most_probable, regression_scores
 from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.rollups import share_where
+from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES
 from tablewright.plans.football.features import (
     rate_lineups,
@@ -39,6 +40,7 @@ def _past_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return usable.where(~is_latest), usable.where(is_latest)
 
 
+@job
 def match_goals_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def match_goals_model(
     return latest.select(MATCH, *goals.values(), *forecasts)
 
 
+@job
 def match_result_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

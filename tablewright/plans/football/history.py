@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import safe_ratio
+from tablewright.plans import job
 from tablewright.plans.football.events import EVENT_MEASURES, MATCH, SIDES, with_event_counts
 from tablewright.runtime import broadcast_if_small
 from tablewright.sources.tables import read_raw
@@ -125,17 +126,20 @@ def past_meetings(matches: DataFrame, seasons: int = PAIRING_SEASONS) -> DataFra
     return known.drop(*_FIXTURE).fillna(0, list(counts))
 
 
+@job
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's results, goals and events per season, at home, away and overall."""
     return summarise_seasons(read_raw(spark, data_dir, "football_matches"))
 
 
+@job
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' performance in the two seasons before each match, never in its own."""
     matches = read_raw(spark, data_dir, "football_matches")
     return recent_form(matches, summarise_seasons(matches))
 
 
+@job
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals that each match's teams scored against each other in the five seasons before."""
     return past_meetings(read_raw(spark, data_dir, "football_matches"))

@@ -14,6 +14,7 @@ from tablewright.ml.logit import LogitTable, logit_inference, null_log_likelihoo
 from tablewright.operators.cleaning import complete_rows
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.regression import CONSTANT_TERM, inference_table
+from tablewright.plans import job
 from tablewright.plans.football.events import MATCH
 from tablewright.plans.football.features import (
     LINEUP_MEASURES,
@@ -54,6 +55,7 @@ def _steps(path: Sequence[Sequence[str]]) -> list[tuple]:
     return [(len(kept), ",".join(sorted(kept)), gone) for kept, gone in zip(path, removed)]
 
 
+@job
 def goals_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home goals regressed on the eight standardised line-up measures, one row per term."""
     summary = summarise(_matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
@@ -63,11 +65,13 @@ def goals_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.withColumn("significant_terms", in_fit).drop("feature_count")
 
 
+@job
 def result_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A multinomial logit of the result on both line-ups' overall rating, against a draw."""
     return logit_inference(_result_table(spark, data_dir, OVERALL_RATINGS), RESULTS)
 
 
+@job
 def goals_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit of the goals model as line-up measures are removed one by one."""
     summary = summarise(_matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
@@ -84,6 +88,7 @@ def goals_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.join(figures, "feature_count")
 
 
+@job
 def result_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood of the result model as line-up measures are removed one by one."""
     table = _result_table(spark, data_dir, LINEUP_MEASURES)
@@ -103,6 +108,7 @@ def result_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def block_rfecv(
     spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 100
 ) -> DataFrame:

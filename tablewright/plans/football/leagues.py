@@ -12,6 +12,7 @@ from tablewright.functions.tails import SIGNIFICANCE_LEVEL, student_tails
 from tablewright.functions.text import level_position
 from tablewright.operators import metrics
 from tablewright.operators.ordering import with_running_totals
+from tablewright.plans import job
 from tablewright.plans.football.events import SIDES, home_goal_difference, home_result
 from tablewright.runtime import materialize, small_table
 from tablewright.sources.tables import read_raw, read_table
@@ -20,6 +21,7 @@ from tablewright.sources.tables import read_raw, read_table
 ODDS = {"Win": "odds_home", "Draw": "odds_draw", "Loss": "odds_away"}
 
 
+@job
 def league_goal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leagues ranked by goals per match, with their countries and sizes; ties share a rank."""
     matches, league = read_raw(spark, data_dir, "football_matches"), ["country", "league"]
@@ -46,6 +48,7 @@ def league_goal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*sizes, "team_count", *goal_figures, "goal_rank")
 
 
+@job
 def home_advantage_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """A paired t test per country of whether home sides outscore their guests."""
     difference, count = home_goal_difference(), F.count("*")
@@ -69,6 +72,7 @@ def _priced_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.where(" AND ".join(f"{name} > 0" for name in ODDS.values()))
 
 
+@job
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of always backing the bookmaker's favourite."""
     lowest = F.least(*ODDS.values())
@@ -80,6 +84,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(metrics.confusion_counts(calls, [], cells))
 
 
+@job
 def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the probabilities implied by the odds rank wins, draws and losses."""
     implied = [1 / F.col(name) for name in ODDS.values()]

@@ -14,6 +14,7 @@ from tablewright.operators.categories import MOST_LEVEL_COLUMNS
 from tablewright.operators.metrics import most_probable
 from tablewright.operators.rollups import share_where
 from tablewright.operators.sampling import with_split
+from tablewright.plans import job
 from tablewright.runtime import collect_bounded, materialize
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw
@@ -28,6 +29,7 @@ def usable_embeddings(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> Da
     return embeddings.where(F.col("label").isNotNull() & complete)
 
 
+@job
 def image_class_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:

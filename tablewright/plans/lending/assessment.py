@@ -15,6 +15,7 @@ from tablewright.operators.distributions import qq_points
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.regression import residual_profile
 from tablewright.operators.reshaping import melt, with_row_for_each
+from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE
 from tablewright.runtime import broadcast_if_small, in_parallel
 from tablewright.sources.outputs import OutputFolder
@@ -32,6 +33,7 @@ PRICE_LISTS = ("grade", "sub_grade")
 DIAGNOSED_FEATURES = ("fico_range_high", "revol_util")
 
 
+@job
 def regressor_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +49,7 @@ def regressor_cross_validation(
     return validation.score_table(stored)
 
 
+@job
 def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the mean rate of a grade, or of a sub-grade, reproduces each loan's own rate."""
     loans = read_table(spark, data_dir, "accepted_loans").withColumnRenamed("int_rate", "label")
@@ -57,6 +60,7 @@ def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_for_each(scores, "model", PRICE_LISTS, zeros=["row_count"])
 
 
+@job
 def residual_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The residuals of a two-feature linear rate model along its predictions.
 

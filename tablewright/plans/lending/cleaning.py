@@ -18,6 +18,7 @@ from tablewright.operators.profiling import (
 )
 from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.sampling import rate_for_size, sample_rows
+from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, POST_DECISION
 from tablewright.runtime import in_parallel, materialize
 from tablewright.sources.outputs import OutputFolder
@@ -109,6 +110,7 @@ def _prune_and_store(
     return stored.select(*protected)
 
 
+@job
 def clean_accepted_loans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -122,6 +124,7 @@ def clean_accepted_loans(
     )[0]
 
 
+@job
 def clean_rejected_loans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -141,6 +144,7 @@ def clean_rejected_loans(
     )[0]
 
 
+@job
 def loan_decision_union(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -155,6 +159,7 @@ def loan_decision_union(
     return decisions
 
 
+@job
 def proportional_loan_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
@@ -166,6 +171,7 @@ def proportional_loan_sample(
     return sample
 
 
+@job
 def column_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loan columns are too sparse, too constant or too varied to keep."""
     rejected = nan_as_null(read_raw(spark, data_dir, "rejected_loans"))

@@ -13,6 +13,7 @@ from tablewright.operators.distributions import histogram
 from tablewright.operators.neighbours import Distance, NeighbourIndex, as_points
 from tablewright.operators.quantiles import within_quantiles
 from tablewright.operators.reshaping import union_tagged
+from tablewright.plans import job
 from tablewright.plans.lending.columns import CREDIT_FILE
 from tablewright.sources.tables import read_raw, read_table
 
@@ -31,11 +32,13 @@ SIMILAR_LOANS = 5
 SIMILARITY_REACH = 0.55
 
 
+@job
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric loan column."""
     return profiling.describe_numeric(read_table(spark, data_dir, "accepted_loans"))
 
 
+@job
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, number of levels and top value of every text column of both loan tables."""
     profiles = {
@@ -45,30 +48,35 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(profiles, "table_name")
 
 
+@job
 def column_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much look-alike columns differ, to see whether one of each will do."""
     loans = read_table(spark, data_dir, "accepted_loans")
     return profiling.column_differences(loans, LOOK_ALIKE_PAIRS)
 
 
+@job
 def title_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated purposes of refused loans by frequency, with the long tail lumped."""
     counts = value_counts(read_raw(spark, data_dir, "rejected_loans"), "loan_title", RARE_TITLE_ROWS)
     return counts.withColumnsRenamed({"level": "title", "level_count": "title_count"})
 
 
+@job
 def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of interest rates for each term, on one shared axis."""
     loans = complete_rows(read_table(spark, data_dir, "accepted_loans"), ["term"])
     return histogram(loans.select("term", F.col("int_rate").alias("value")), ["term"])
 
 
+@job
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans strictly between the 5% and 95% quantiles in five measures at once."""
     loans = read_table(spark, data_dir, "accepted_loans").select("id", *TRIMMED_MEASURES)
     return within_quantiles(loans, TRIMMED_MEASURES)
 
 
+@job
 def approx_nearest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five loans with very similar credit files for each loan, and the mean of their rates."""
     loans = complete_rows(read_table(spark, data_dir, "accepted_loans"), ["int_rate", *CREDIT_FILE])

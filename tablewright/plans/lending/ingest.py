@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans import job
 from tablewright.sources.csv import read_csv, read_header
 from tablewright.sources.outputs import OutputFolder
 
@@ -23,6 +24,7 @@ TEXT_COLUMNS = {
 }
 
 
+@job
 def ingest_loan_export(
     spark: SparkSession,
     export_dir: str,

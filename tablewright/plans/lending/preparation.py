@@ -12,6 +12,7 @@ from tablewright.ml.training import save_model
 from tablewright.operators.cleaning import complete_rows, exclude_rows, split_by_known_levels
 from tablewright.operators.reshaping import repeat_rows
 from tablewright.operators.sampling import with_balanced_copies
+from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE, ORDERED_LEVELS
 from tablewright.runtime import in_parallel
 from tablewright.sources.outputs import OutputFolder
@@ -30,6 +31,7 @@ def _real_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "accepted_loans"), ["loan_amnt"])
 
 
+@job
 def loan_feature_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -54,12 +56,14 @@ def loan_feature_matrix(
     return encoder.transform(loans).select("id", F.inline(cells))
 
 
+@job
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's credit file as its scores on the five leading principal components."""
     loans = _real_loans(spark, data_dir)
     return learn_encoder(loans, CREDIT_FILE_ROLES).as_columns(loans, keep=["id"])
 
 
+@job
 def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance that each component of the credit file explains, and what loads on it."""
     (statistics,) = learn_statistics(_real_loans(spark, data_dir), CREDIT_FILE_ROLES, [F.lit(True)])
@@ -67,6 +71,7 @@ def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("components_needed", "components_for_95")
 
 
+@job
 def balanced_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tablewright.operators.cleaning import nan_as_null, numeric_columns
 from tablewright.operators.correlation import SimilarFeatures
 from tablewright.operators.dependence import coded_regression_tests
 from tablewright.operators.regression import prune_by_inflation
+from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE
 from tablewright.runtime import small_table
 from tablewright.sources.tables import read_table
@@ -38,6 +39,7 @@ _RIDGE_SCHEMA = """
 """
 
 
+@job
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r for every pair of numeric loan columns; ``r_shown`` blanks the weak ones."""
     loans = read_table(spark, data_dir, "accepted_loans")
@@ -45,6 +47,7 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("r_shown", correlation.hide_weak("r", WEAK_CORRELATION))
 
 
+@job
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures whose rank correlation with the rate is not weak, strongest first."""
     loans, rho = read_table(spark, data_dir, "accepted_loans"), F.col("rho")
@@ -59,24 +62,28 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return strong.withColumn("strength_rank", F.row_number().over(by_strength))
 
 
+@job
 def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each group of similar features, the one closest to the rate and those that echo it."""
     loans = read_table(spark, data_dir, "accepted_loans")
     return correlation.prune_echoes(loans, "int_rate", SIMILAR_FEATURES)
 
 
+@job
 def vif_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation in the credit file, before and after dropping the inflated columns."""
     loans = read_table(spark, data_dir, "accepted_loans")
     return prune_by_inflation(loans, CREDIT_FILE, protected=["open_acc"])
 
 
+@job
 def regression_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regression F test of nine label-encoded features against the rate."""
     loans = read_table(spark, data_dir, "accepted_loans")
     return coded_regression_tests(loans, CODED_FEATURES, "int_rate")
 
 
+@job
 def ridge_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by their ridge weight at five penalties, one chosen by repeated folds."""
     loans = read_table(spark, data_dir, "accepted_loans")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import profiling
 from tablewright.operators.reshaping import union_tagged
+from tablewright.plans import job
 from tablewright.runtime import parallel_map
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw
@@ -20,12 +21,14 @@ KEYLESS_TABLES = (
 )
 
 
+@job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the missing values of every column of the wide raw tables."""
     profiles = {name: profiling.null_profile(read_raw(spark, data_dir, name)) for name in WIDE_TABLES}
     return union_tagged(profiles, "table_name")
 
 
+@job
 def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many rows of each keyless table repeat another; those rows are written for inspection."""
     output = OutputFolder(spark, output_dir)

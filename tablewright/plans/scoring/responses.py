@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.ml.training import load_model, save_model
 from tablewright.operators.metrics import most_probable
 from tablewright.operators.reshaping import union_all
+from tablewright.plans import job
 from tablewright.plans.credit.decisions import DECISION_COLUMNS
 from tablewright.plans.credit.default_models import SERVICE_COHORTS, fit_default_model
 from tablewright.plans.lending.acceptance import ACCEPTANCE_TASK, fit_acceptance_model
@@ -36,6 +37,7 @@ def default_responses(judged: DataFrame, models: Mapping[str, Transformer]) -> D
     return union_all(parallel_map(respond, models))
 
 
+@job
 def score_acceptance_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trained_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +67,7 @@ def score_acceptance_requests(
     return output.table("acceptance_responses", responses)
 
 
+@job
 def score_default_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trained_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.requests import parse_requests
 from tablewright.operators.reshaping import union_all
+from tablewright.plans import job
 from tablewright.plans.services import ACCEPTANCE, SERVICE_FIELDS, request_columns
 from tablewright.runtime import in_parallel, materialize, parallel_map
 from tablewright.sources.outputs import OutputFolder
@@ -40,6 +41,7 @@ def refused_requests(judged: DataFrame) -> DataFrame:
     return refused.selectExpr("request_id", "received_at", "service", "body", "verdict AS reason")
 
 
+@job
 def validate_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablewright.operators.rollups import best_per_group
+from tablewright.plans import job
 from tablewright.plans.credit.payments import payment_figures
 from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming.batches import (
@@ -52,6 +53,7 @@ def read_payment_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     return best_per_group(changes, ["sk_id_prev"], ["batch"]).drop("batch")
 
 
+@job
 def update_payment_summary(spark: SparkSession, arrivals_dir: str, output_dir: str) -> DataFrame:
     """Take in the payments that have arrived since the last run, and return the summary."""
     start_payment_summary(spark, arrivals_dir, output_dir).awaitTermination()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.ml.training import load_model
+from tablewright.plans import job
 from tablewright.plans.credit.decisions import scorecard_model
 from tablewright.plans.credit.default_models import SERVICE_COHORTS
 from tablewright.plans.scoring.responses import default_responses
@@ -64,6 +65,7 @@ def read_responses(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_batches(OutputFolder(spark, output_dir), _NAME, _SCHEMA).drop("batch")
 
 
+@job
 def answer_new_requests(
     spark: SparkSession, arrivals_dir: str, output_dir: str, trained_dir: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.reshaping import union_all, union_tagged
 from tablewright.operators.rollups import best_per_group
+from tablewright.plans import job
 from tablewright.plans.credit.coverage import STATEMENT_TABLES
 from tablewright.runtime import small_table
 from tablewright.sources import files
@@ -64,6 +65,7 @@ def _read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+@job
 def merge_new_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str) -> DataFrame:
     """Merge each delivery that has not been merged yet, in name order, and return the state.
 
