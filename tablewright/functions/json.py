@@ -45,7 +45,7 @@ def is_json_object(text: ColumnOrName) -> Column:
 
 def json_number(text: Column) -> Column:
     """The value of a text that is exactly one finite JSON number; otherwise null."""
-    return finite(F.regexp_extract(text, _JSON_NUMBER, 0).try_cast("double"))
+    return F.when(text.rlike(_JSON_NUMBER), finite(text.try_cast("double")))
 
 
 def json_integer(text: Column) -> Column:

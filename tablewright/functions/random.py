@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +18,6 @@ from tablewright.functions.columns import ColumnOrName, as_column
 
 Seed = int | str
 
-_LARGE_POISSON_MEAN = 200
-_UNIT_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
-
 
 def seeded_hash(key: Sequence[ColumnOrName], seed: Seed) -> Column:
     """A 64-bit hash of the key that also tells which of its parts are null."""
@@ -32,25 +30,26 @@ def seeded_uniform(key: Sequence[ColumnOrName], seed: Seed) -> Column:
     return F.shiftrightunsigned(seeded_hash(key, seed), 11) / float(2**53)
 
 
-def seeded_poisson(mean: Column, key: Sequence[ColumnOrName], seed: Seed) -> Column:
-    """A Poisson count: by inversion for small means, by its normal limit for large ones."""
-    draw = seeded_uniform(key, seed)
+def poisson_counts(draws: np.ndarray, mean: float) -> np.ndarray:
+    """The Poisson counts with a positive ``mean`` that these uniform draws stand for."""
+    reach = 8 * math.sqrt(mean) + 16
+    counts = np.arange(max(0, math.floor(mean - reach)), math.ceil(mean + reach))
+    log_chances = np.log(mean / np.maximum(counts, 1)).cumsum()
+    cumulative = np.exp(log_chances - log_chances.max()).cumsum()
+    return counts[np.searchsorted(cumulative[:-1], draws * cumulative[-1], side="right")]
 
-    def state(chance: Column, left: Column, count: Column) -> Column:
-        return F.struct(chance.alias("chance"), left.alias("left"), count.alias("count"))
 
-    def advance(so_far: Column, count: Column) -> Column:
-        left = so_far["left"] - so_far["chance"]
-        reached = F.when(left >= 0, count).otherwise(so_far["count"])
-        return state(so_far["chance"] * mean / count, left, reached)
+def seeded_poisson(mean: Column, key: Sequence[ColumnOrName], seed: Seed) -> Column:
+    """A Poisson count. It is cheapest where many rows share a mean, as those of a class do."""
+
+    def draw_counts(mean_column: pa.Array, draw_column: pa.Array) -> pa.Array:
+        means, draws = mean_column.to_numpy(), draw_column.to_numpy()
+        counts = np.zeros(len(means), np.int64)
+        for shared in np.unique(means[means > 0]):
+            counts[means == shared] = poisson_counts(draws[means == shared], shared)
+        return pa.array(counts)
 
-    counts = F.sequence(F.lit(1).cast("long"), F.floor(mean + 7 * F.sqrt(mean) + 7))
-    inverted = F.aggregate(counts, state(F.exp(-mean), draw, F.lit(0).cast("long")), advance)
-    angle = 2 * math.pi * seeded_uniform(key, f"{seed}/angle")
-    normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(angle)
-    return F.when(mean <= _LARGE_POISSON_MEAN, inverted["count"]).otherwise(
-        F.rint(mean + F.sqrt(mean) * normal).cast("long")
-    )
+    return F.arrow_udf(draw_counts, "bigint")(mean.cast("double"), seeded_uniform(key, seed))
 
 
 def redraw(draws: np.ndarray, stream: int) -> np.ndarray:
@@ -67,4 +66,4 @@ def redraw(draws: np.ndarray, stream: int) -> np.ndarray:
 
 def bootstrap_counts(draws: np.ndarray, sample: int) -> np.ndarray:
     """How often each row occurs in the numbered bootstrap sample: Poisson with mean 1."""
-    return np.searchsorted(_UNIT_POISSON_CDF, redraw(draws, sample), side="right")
+    return poisson_counts(redraw(draws, sample), 1.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, array_literal, as_column
 
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -56,9 +57,21 @@ def parse_percent(value: ColumnOrName) -> Column:
     return F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast("double"))
 
 
+def _parse_iso_date(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def _parse_month(text: Column) -> Column:
+    year, month = text.substr(5, 4).try_cast("int"), level_position(text.substr(1, 3), _MONTHS) + 1
+    return F.when(text.rlike(r"\A[A-Za-z]{3}-[0-9]{4}\z"), F.make_date(year, month, F.lit(1)))
+
+
 def parse_date(value: ColumnOrName, pattern: str) -> Column:
     """The date, if the text is a real one spelled exactly like the fixed-width ``pattern``."""
     value = as_column(value)
+    # The two common spellings avoid the general date formatter, which is many times slower.
+    if shortcut := {"yyyy-MM-dd": _parse_iso_date, "MMM-yyyy": _parse_month}.get(pattern):
+        return shortcut(value)
     date = F.try_to_date(value, pattern)
     exact = (F.length(value) == len(pattern)) & (F.date_format(date, pattern) == value)
     return F.when(exact, date)

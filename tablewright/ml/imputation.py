@@ -14,14 +14,13 @@ from tablewright.functions.columns import quoted, sql_double
 from tablewright.functions.random import seeded_uniform
 from tablewright.ml.stages import TableStage
 from tablewright.operators.batches import stack_lists
-from tablewright.operators.blocks import BlockLayout, meet_in_blocks
+from tablewright.operators.blocks import BlockLayout, Cells, meet_in_blocks
 from tablewright.operators.neighbours import smallest_per_row
 from tablewright.operators.reshaping import melt
 from tablewright.runtime import materialize
 
 # A row is placed among the donors by its own values, which only works for columns it mostly has.
 _LEAST_LAYOUT_COMPLETENESS = 0.95
-_QUERIES_PER_CHUNK = 256
 _GRID = 1024
 
 
@@ -35,24 +34,22 @@ def _on_grid(standardised: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return snapped, (~np.isnan(standardised)).astype(float)
 
 
-def _fill_block(
+def _fill_cell(
     rows: np.ndarray, donors: np.ndarray, means: np.ndarray, scales: np.ndarray, count: int
 ) -> np.ndarray:
     """Give each gap the mean of the nearest donors that have it, or else the column's mean."""
     filled = np.where(np.isnan(rows), means, rows)
+    points, mask = _on_grid((rows - means) / scales)
     sites, site_mask = _on_grid((donors - means) / scales)
     site_terms = np.hstack([site_mask, -2 * sites, sites * sites]).T
-    for start in range(0, len(rows), _QUERIES_PER_CHUNK):
-        points, mask = _on_grid((rows[start : start + _QUERIES_PER_CHUNK] - means) / scales)
-        squares = np.hstack([points * points, points, mask]) @ site_terms
-        shared = mask @ site_mask.T
-        distances = np.where(shared > 0, squares / np.maximum(shared, 1), np.inf)
-        for column in np.flatnonzero(~mask.all(axis=0) & site_mask.any(axis=0)):
-            needy, able = np.flatnonzero(mask[:, column] == 0), np.flatnonzero(site_mask[:, column])
-            places, gaps = smallest_per_row(distances[np.ix_(needy, able)], count)
-            found = np.isfinite(gaps)
-            totals, served = (donors[able[places], column] * found).sum(axis=1), found.any(axis=1)
-            filled[start + needy[served], column] = totals[served] / found.sum(axis=1)[served]
+    squares, shared = np.hstack([points * points, points, mask]) @ site_terms, mask @ site_mask.T
+    distances = np.where(shared > 0, squares / np.maximum(shared, 1), np.inf)
+    for column in np.flatnonzero(~mask.all(axis=0) & site_mask.any(axis=0)):
+        needy, able = np.flatnonzero(mask[:, column] == 0), np.flatnonzero(site_mask[:, column])
+        places, gaps = smallest_per_row(distances[np.ix_(needy, able)], count)
+        found = np.isfinite(gaps)
+        totals, served = (donors[able[places], column] * found).sum(axis=1), found.any(axis=1)
+        filled[needy[served], column] = totals[served] / found.sum(axis=1)[served]
     return filled
 
 
@@ -60,8 +57,8 @@ class NeighbourFill(TableStage):
     """Adds ``<column>_filled``, in which gaps take the mean of a few near training rows.
 
     All training rows are kept as donors, in blocks laid out along the most complete columns. A
-    row is compared with its own block only, so the neighbours are approximate, but they depend
-    on nothing except the row's own values.
+    row is compared with the few hundred in its own cell, so the neighbours are approximate, but
+    they depend on nothing except the row's own values.
     """
 
     @staticmethod
@@ -89,7 +86,7 @@ class NeighbourFill(TableStage):
             "donors": materialize(donors.select(block, "draw", "_values")),
             "layout": rows.sparkSession.createDataFrame(layout.to_arrow()),
         }
-        return NeighbourFill(tables, **state)
+        return NeighbourFill(tables, block_rows=layout.block_rows, **state)
 
     @property
     def filled_names(self) -> list[str]:
@@ -109,23 +106,29 @@ class NeighbourFill(TableStage):
         return F.expr(f"array({axes})").alias("point")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        layout = BlockLayout.from_arrow(self.tables["layout"].toArrow())
+        layout = BlockLayout.from_arrow(self.tables["layout"].toArrow(), self["block_rows"])
         means, scales, count = np.array(self["means"]), np.array(self["scales"]), self["count"]
         with_values = rows.drop(*self.filled_names).select("*", self._values())
         block = layout.block(F.lit(0), self._point(), seeded_uniform(["_values"], "fill"))
         placed = materialize(with_values.withColumn("block", block))
         schema = with_values.schema.toNullable()
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, axes = to_arrow_schema(schema), self["layout_columns"]
+
+        def points_of(values: np.ndarray) -> np.ndarray:
+            return np.nan_to_num((values - means) / scales)[:, axes]
 
         def fill(visits: pa.Table, donors: pa.Table) -> pa.Table:
             known = stack_lists(donors.sort_by("draw")["_values"]) if len(donors) else means[None]
-            filled = _fill_block(stack_lists(visits["_values"]), known, means, scales, count)
+            filled, cells = stack_lists(visits["_values"]).copy(), Cells(points_of(known))
+            for needy, able in cells.meetings(np.arange(len(filled)), cells.home(points_of(filled))):
+                filled[needy] = _fill_cell(filled[needy], known[able], means, scales, count)
             values = pa.FixedSizeListArray.from_arrays(filled.ravel(), len(means))
             result = visits.select(schema.names[:-1]).append_column("_values", values)
             return result.cast(arrow_schema)
 
         has_gap = F.array_size(F.array_compact("_values")) < len(means)
-        repaired = meet_in_blocks(placed.where(has_gap), self.tables["donors"], fill, schema)
+        gappy, donors = placed.where(has_gap), self.tables["donors"]
+        repaired = meet_in_blocks(gappy, donors, layout, fill, schema)
         complete = repaired.unionByName(placed.where(~has_gap).drop("block"))
         outputs = [f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(self.filled_names)]
         return complete.selectExpr("*", *outputs).drop("_values")

@@ -16,7 +16,7 @@ from tablewright.ml.stages import Stage
 from tablewright.operators.categories import MOST_LEVEL_COLUMNS
 from tablewright.operators.components import Components
 from tablewright.operators.linear_summary import summarise
-from tablewright.operators.quantiles import count_values, quantile_points
+from tablewright.operators.quantiles import quantile_points
 from tablewright.operators.reshaping import melt
 from tablewright.runtime import collect_bounded, in_parallel
 
@@ -179,7 +179,7 @@ def learn_statistics(
             learned[row["_set"]].moments[row.feature] = row
 
     def learn_medians() -> None:
-        for row in quantile_points(count_values(values, by), by, [0.5]).collect():
+        for row in quantile_points(values, by, [0.5]).collect():
             learned[row["_set"]].medians[row.feature] = row.quantile
 
     def learn_levels() -> None:

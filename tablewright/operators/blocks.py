@@ -1,13 +1,15 @@
 """Cutting points into blocks of nearby ones, so that neighbour searches become equi-joins.
 
 The cuts come from a bounded sample, as those of Spark's range partitioning do. They only decide
-where rows meet: every row is placed in a block, and none is left out.
+where rows meet: every row is placed in a block, and none is left out. Blocks grow with the square
+root of the table until they fill a task, which keeps the sample small. The task then cuts its block
+into cells in the same way, so a point is still compared with few others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +23,12 @@ from tablewright.functions.columns import array_literal
 from tablewright.operators.batches import stack_lists
 from tablewright.runtime import broadcast_if_small, only_row
 
-BLOCK_ROWS = 1_024
+CELL_ROWS = 512
+MOST_BLOCK_ROWS = 2**20
 VISITS_PER_TASK = 20_000
 
+_LEAST_BLOCK_ROWS = 1_024
+_VISITS_PER_CHUNK = 256
 _SAMPLE_ROWS_PER_BLOCK = 64
 _MOST_SAMPLE_VALUES = 2**23
 
@@ -61,25 +66,33 @@ class BlockLayout:
     """A k-d partition for each of several spaces; node ``s`` is the root of space ``s``."""
 
     nodes: np.ndarray
+    block_rows: int
 
     @staticmethod
-    def plan(points: DataFrame, block_rows: int | None = None) -> BlockLayout:
+    def plan(points: DataFrame) -> BlockLayout:
         """Lay out blocks for rows with a ``space`` from 0, a ``point`` and a uniform ``draw``."""
-        block_rows = block_rows or BLOCK_ROWS
-        sizes = points.groupBy("space").agg(F.sum(F.size("point")).alias("values")).collect()
+        sizes = points.groupBy("space").agg(F.count("*"), F.sum(F.size("point"))).collect()
+        balanced = 16 * math.isqrt(sum(rows for _, rows, _ in sizes))
+        block_rows = min(max(balanced, _LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
         rates = [1.0] * (max((row.space for row in sizes), default=0) + 1)
-        for space, values in sizes:
+        for space, _, values in sizes:
             affordable = _MOST_SAMPLE_VALUES / len(sizes) / max(values, 1)
             rates[space] = min(1.0, _SAMPLE_ROWS_PER_BLOCK / block_rows, affordable)
         drawn = points.where(F.col("draw") < F.get(array_literal(rates, "double"), "space"))
         sample = drawn.select("space", "draw", "point").toArrow().sort_by("draw")
-
-        pending = []
+        samples = []
         for space, rate in enumerate(rates):
             members = sample.filter(pc.field("space") == space)["point"]
-            matrix = stack_lists(members) if len(members) else np.empty((0, 0))
-            unbounded = np.full(matrix.shape[1], np.inf)
-            pending.append((matrix, -unbounded, unbounded, rate))
+            samples.append((stack_lists(members) if len(members) else np.empty((0, 0)), rate))
+        return BlockLayout.from_samples(samples, block_rows)
+
+    @staticmethod
+    def from_samples(samples: Sequence[tuple[np.ndarray, float]], block_rows: int) -> BlockLayout:
+        """Lay out blocks from each space's sampled points and the rate they were drawn at."""
+        pending = []
+        for members, rate in samples:
+            unbounded = np.full(members.shape[1], np.inf)
+            pending.append((members, -unbounded, unbounded, rate))
         nodes, used_blocks = [], 0
         for members, low, high, rate in pending:
             enough = min(block_rows, _SAMPLE_ROWS_PER_BLOCK)
@@ -94,37 +107,38 @@ class BlockLayout:
             above, on_axis = members[:, axis] > cut, np.arange(len(low)) == axis
             pending.append((members[~above], low, np.where(on_axis, cut, high), rate))
             pending.append((members[above], np.where(on_axis, cut, low), high, rate))
-        return BlockLayout(np.array(nodes, _NODE))
+        return BlockLayout(np.array(nodes, _NODE), block_rows)
 
     @staticmethod
-    def from_arrow(nodes: pa.Table) -> BlockLayout:
-        """The layout that :meth:`to_arrow` stored."""
+    def from_arrow(nodes: pa.Table, block_rows: int) -> BlockLayout:
+        """The layout whose nodes :meth:`to_arrow` stored."""
         ordered = nodes.sort_by("node")
         columns = [ordered[name].to_numpy() for name in _NODE.names]
-        return BlockLayout(np.asarray(np.rec.fromarrays(columns, dtype=_NODE)))
+        return BlockLayout(np.asarray(np.rec.fromarrays(columns, dtype=_NODE)), block_rows)
 
     def to_arrow(self) -> pa.Table:
         """The layout as a table with one row per node."""
         columns = {name: self.nodes[name].copy() for name in _NODE.names}
         return pa.table({"node": np.arange(len(self.nodes)), **columns})
 
-    def _leaves(self, space: int, points: np.ndarray) -> np.ndarray:
+    def locate(self, space: int, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The block of each point; its draw chooses among the blocks of a crowded region."""
         at = np.full(len(points), space)
         while (moving := np.flatnonzero(self.nodes["child"][at])).size:
             node = self.nodes[at[moving]]
             at[moving] = node["child"] + (points[moving, node["axis"]] > node["cut"])
-        return self.nodes[at]
+        leaves = self.nodes[at]
+        return leaves["first_block"] + (draws * leaves["blocks"]).astype(int)
 
     def block(self, space: Column, point: Column, draw: Column) -> Column:
-        """The block of each point; ``draw`` chooses among the blocks of a crowded region."""
+        """:meth:`locate` as a column."""
 
         def locate(spaces: pa.Array, points: pa.Array, draws: pa.Array) -> pa.Array:
             numbers, shares = spaces.to_numpy(), draws.to_numpy()
             blocks = np.zeros(len(numbers), np.int64)
             for number in np.unique(numbers):
                 rows = numbers == number
-                leaves = self._leaves(number, stack_lists(points.filter(rows)))
-                blocks[rows] = leaves["first_block"] + (shares[rows] * leaves["blocks"]).astype(int)
+                blocks[rows] = self.locate(number, stack_lists(points.filter(rows)), shares[rows])
             return pa.array(blocks)
 
         return F.arrow_udf(locate, "bigint")(space, point, draw)
@@ -156,25 +170,56 @@ class BlockLayout:
         return np.repeat(rows, counts), starts + np.arange(counts.sum())
 
 
+def _grouped(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(cells, kind="stable")
+    numbers, starts = np.unique(cells[order], return_index=True)
+    return zip(numbers.tolist(), np.split(rows[order], starts[1:]))
+
+
+class Cells:
+    """Inside a task, the ``sites`` that live in one block, cut into cells of nearby ones."""
+
+    def __init__(self, sites: np.ndarray):
+        step = max(1, CELL_ROWS // _SAMPLE_ROWS_PER_BLOCK)
+        self.layout = BlockLayout.from_samples([(sites[::step], 1 / step)], CELL_ROWS)
+        places = np.arange(len(sites))
+        self._residents = dict(_grouped(places, self.layout.locate(0, sites, places / len(sites))))
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point falls in."""
+        return self.layout.locate(0, points, np.zeros(len(points)))
+
+    def meetings(
+        self, rows: np.ndarray, cells: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Chunks of those ``rows`` that visit the same cell, with the places of its sites."""
+        for cell, visitors in _grouped(rows, cells):
+            if cell in self._residents:
+                for start in range(0, len(visitors), _VISITS_PER_CHUNK):
+                    yield visitors[start : start + _VISITS_PER_CHUNK], self._residents[cell]
+
+
 def meet_in_blocks(
     visits: DataFrame,
     residents: DataFrame,
+    layout: BlockLayout,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
     """Hand ``compare`` the visits to each ``block`` together with the rows that live there.
 
-    A block with many visits is served by several tasks, each with its own copy of the residents,
-    so no call sees much more than ``VISITS_PER_TASK`` visits. ``visits`` is read twice.
+    A block with many visits is served by several tasks, each with its own copy of the residents.
+    So no call sees much more than ``VISITS_PER_TASK`` visits, or as many as a block has rows.
+    ``visits`` is read twice.
     """
-    spark = visits.sparkSession
+    spark, per_lane = visits.sparkSession, max(VISITS_PER_TASK, layout.block_rows)
     lanes = broadcast_if_small(
         visits.groupBy("block").agg(
-            F.count("*").alias("_visits"), F.ceil(F.count("*") / VISITS_PER_TASK).alias("_lanes")
+            F.count("*").alias("_visits"), F.ceil(F.count("*") / per_lane).alias("_lanes")
         )
     )
     (total,) = only_row(lanes.agg(F.coalesce(F.sum("_visits"), F.lit(0))))
-    tasks = max(spark.sparkContext.defaultParallelism, total // (10 * VISITS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, total // (4 * per_lane))
 
     def grouped(rows: DataFrame, lane: Column):
         # Naming the columns anew keeps the sides apart when both stem from the same table.

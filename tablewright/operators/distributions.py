@@ -118,7 +118,7 @@ def qq_points(values: DataFrame, by: Sequence[str], parts: int = 100) -> DataFra
     probabilities = [number / parts for number in range(1, parts)]
     normal = array_literal(map(NormalDist().inv_cdf, probabilities), "double")
     number = F.rint(F.col("probability") * parts).cast("int")
-    points = quantile_points(count_values(values, by), by, probabilities).select(
+    points = quantile_points(values, by, probabilities).select(
         *by,
         number.alias("point_no"),
         F.element_at(normal, number).alias("normal_quantile"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import ratio_or_zero
 from tablewright.operators.ordering import with_running_totals
-from tablewright.operators.quantiles import count_values, exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles
 
 CLASS_MEASURES = ("precision", "recall", "f1")
 AVERAGES = ("micro", "macro", "weighted")
@@ -244,6 +244,6 @@ def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         squared.alias("mse"),
         F.sqrt(squared).alias("rmse"),
     )
-    sizes = count_values(predictions.withColumn("value", F.abs(error)), by)
+    sizes = predictions.select(*by, F.abs(error).alias("value"))
     medians = exact_quantiles(sizes, by, {"median_ae": 0.5})
     return moments.join(medians, list(by), "left").select(*by, "row_count", *REGRESSION_METRICS)

@@ -12,20 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column
-from tablewright.runtime import broadcast_if_small, materialize, partition_count
+from tablewright.runtime import attach_group_figures, materialize, partition_count
 
 # Part files carry five digits, so their names sort in order only up to this many.
 _MOST_ORDERED_FILES = 100_000
 
 
-def _attach_slice_figures(sliced: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join one row per slice and group back to the rows; null is a group like any other."""
-    keys = {name: f"_slice_key_{number}" for number, name in enumerate(["_slice", *by])}
-    lookup = broadcast_if_small(figures.withColumnsRenamed(keys))
-    same = [as_column(name).eqNullSafe(F.col(alias)) for name, alias in keys.items()]
-    return sliced.join(lookup, same).drop(*keys.values())
-
-
 def _in_earlier_slices(total: str, by: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(total).over(earlier), F.lit(0))
@@ -56,7 +48,7 @@ def with_running_totals(
         *[_in_earlier_slices(name, by).alias(f"{name}_running") for name in weights],
     )
     return (
-        _attach_slice_figures(sliced, figures, by)
+        attach_group_figures(sliced, figures, ["_slice", *by])
         .withColumns({name: F.col(name) + local for name, local in running.items()})
         .drop("_slice")
     )
@@ -84,7 +76,7 @@ def with_row_numbers(
             F.sum("_rows").over(Window.partitionBy(*by)).alias("group_size"),
             (_in_earlier_slices("_rows", by) + 1 - F.col("_first")).alias("_shift"),
         )
-        located = _attach_slice_figures(sliced, figures, by)
+        located = attach_group_figures(sliced, figures, ["_slice", *by])
     numbered = located.withColumn("row_number", F.col("_place") + F.col("_shift"))
     return numbered.drop("_slice", "_place", "_shift")
 

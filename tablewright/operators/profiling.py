@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import array_literal, as_column, quoted
 from tablewright.functions.numeric import rounded_percent
 from tablewright.operators.cleaning import nan_as_null, numeric_columns, text_columns
-from tablewright.operators.quantiles import count_values, exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.reshaping import count_copies, melt, union_tagged, with_row_for_each
 from tablewright.runtime import materialize
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_REGISTERS_LOG2 = 14
 _QUANTILE_SKETCH_ACCURACY = 1_000
+_GAP_BITS_PER_MASK = 62
 
 
 def _row_per_column(
@@ -75,7 +76,7 @@ def describe_numeric(table: DataFrame) -> DataFrame:
         F.stddev_samp("value").alias("std_value"),
     )
     marks = {"min_value": 0, "q1": 0.25, "median_value": 0.5, "q3": 0.75, "max_value": 1}
-    quantiles = exact_quantiles(count_values(values, ["column_name"]), ["column_name"], marks)
+    quantiles = exact_quantiles(values, ["column_name"], marks)
     described = moments.join(quantiles, "column_name", "left")
     return with_row_for_each(described, "column_name", names, zeros=["value_count"])
 
@@ -144,14 +145,21 @@ def duplicate_summary(repeated: DataFrame, row_count: int) -> DataFrame:
 
 
 def input_quality(table: DataFrame) -> DataFrame:
-    """Each column's missing values beside the table's number of repeated rows, in one pass."""
-    gaps = ", ".join(
-        f"coalesce(sum(IF({name} IS NULL, copies, 0)), 0)" for name in map(quoted, table.columns)
-    )
-    totals = count_copies(nan_as_null(table)).selectExpr(
+    """Each column's missing values beside the table's number of repeated rows, in one pass.
+
+    However wide a row is, only its pattern of gaps and a 128-bit fingerprint are shuffled.
+    """
+    columns, masks, gaps = [quoted(name) for name in table.columns], [], []
+    for start in range(0, len(columns), _GAP_BITS_PER_MASK):
+        bits = list(enumerate(columns[start : start + _GAP_BITS_PER_MASK]))
+        pattern = " | ".join(f"IF({name} IS NULL, {1 << bit}L, 0L)" for bit, name in bits)
+        masks.append(f"{pattern} AS gaps{start}")
+        gaps += [f"coalesce(sum(getbit(gaps{start}, {bit}) * copies), 0)" for bit, _ in bits]
+    halves = [f"xxhash64({seed}, {', '.join(columns)}) AS fingerprint{seed}" for seed in (1, 2)]
+    totals = count_copies(nan_as_null(table).selectExpr(*masks, *halves)).selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "coalesce(sum(copies - 1), 0) AS repeated_rows",
-        f"array({gaps}) AS missing_count",
+        f"array({', '.join(gaps)}) AS missing_count",
     )
     names = array_literal(table.columns, "string").alias("column_name")
     per_column = F.inline(F.arrays_zip(names, "missing_count"))

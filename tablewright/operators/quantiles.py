@@ -1,4 +1,11 @@
-"""Exact quantiles without gathering a group's values in one place, as ``percentile`` does."""
+"""Exact quantiles without gathering a group's values in one place, as ``percentile`` does.
+
+A first scan counts the values in narrow bands, which tells in which band each quantile lies. A
+second scan keeps those bands only, so just a few percent of the values are shuffled and ranked.
+
+The operators read a numeric column called ``value`` and ignore its nulls. Values that are already
+counted come with their number of ``rows``.
+"""
 
 from __future__ import annotations
 
@@ -6,58 +13,91 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import array_literal, as_column
+from tablewright.functions.columns import as_column, quoted
 from tablewright.operators.ordering import with_running_totals
 from tablewright.operators.reshaping import melt
+from tablewright.runtime import attach_group_figures, materialize
+
+# A band with more rows than this is ranked by several tasks.
+CROWDED_BAND_ROWS = 1_000_000
 
 _FINEST_DENOMINATOR = 100_000
+# Each band is 4% wider than the one before it, so all doubles together fill about 70,000.
+_BAND = "coalesce(int(signum(value)) * int(24 * (ln(least(abs(value), 1E308)) + 746)), 0)"
 
 
-def count_values(table: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+def count_values(table: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and non-null ``value``, with its number of ``rows``."""
-    number = as_column(value).cast("double")
-    present = table.where(number.isNotNull())
-    return present.groupBy(*by, number.alias("value")).agg(F.count("*").alias("rows"))
+    present = table.where(F.col("value").isNotNull())
+    return present.groupBy(*by, "value").agg(F.count("*").alias("rows"))
+
+
+def _steps_served(wanted: Sequence[int], steps: int) -> Column:
+    """The wanted quantiles, in 1/``steps``, that lie less than one position from a run of rows."""
+    before, span = "(rows_running - rows)", "greatest(group_rows - 1, 1)"
+    first = f"IF({before} = 0, 0, ({before} - 1) * {steps} DIV {span} + 1)"
+    last = f"IF(rows_running = group_rows, {steps}, (rows_running * {steps} - 1) DIV {span})"
+    listed = f"filter(array({', '.join(map(str, wanted))}), s -> s >= {first} AND s <= {last})"
+    return F.expr(f"IF({first} <= {last}, {listed}, array())")
+
+
+def _rank_deciding_values(values: DataFrame, by: Sequence[str], served: Column) -> DataFrame:
+    """The distinct values of the bands that serve a quantile, with their place in the group."""
+    weight = "rows" if "rows" in values.columns else "1L AS rows"
+    band, group, rows = [*by, "band"], Window.partitionBy(*by), F.sum("rows")
+    banded = (
+        values.selectExpr(*map(quoted, by), "double(value) AS value", weight)
+        .where("value IS NOT NULL")
+        .withColumn("band", F.expr(_BAND))
+    )
+    deciding = materialize(
+        banded.groupBy(*band)
+        .agg(rows.alias("rows"))
+        .withColumn("rows_running", rows.over(group.orderBy("band")))
+        .withColumn("group_rows", rows.over(group))
+        .where(F.array_size(served) > 0)
+    )
+    offsets = deciding.select(*band, "group_rows", F.expr("rows_running - rows AS rows_below"))
+    counts = (
+        attach_group_figures(banded, offsets, band)
+        .groupBy(*band, "group_rows", "rows_below", "value")
+        .agg(rows.alias("rows"))
+    )
+    if deciding.where(F.col("rows") > CROWDED_BAND_ROWS).isEmpty():
+        in_band = Window.partitionBy(*band).orderBy("value")
+        ranked = counts.withColumn("rows_running", rows.over(in_band))
+    else:
+        ranked = with_running_totals(counts, band, ["value"], ["rows"])
+    return ranked.withColumn("rows_running", F.expr("rows_below + rows_running"))
 
 
 def quantile_points(
-    counts: DataFrame, by: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """One row per group and ``probability`` with its ``quantile``, from :func:`count_values`.
+    """One row per group and ``probability`` with its ``quantile``.
 
     The quantile at p lies at position p * (n - 1) of the sorted values and is interpolated
     linearly. Positions are worked out in whole numbers, so one that hits a value is exact.
     """
     fractions = [Fraction(p).limit_denominator(_FINEST_DENOMINATOR) for p in probabilities]
     steps = math.lcm(*[fraction.denominator for fraction in fractions])
-    wanted = array_literal(sorted({int(fraction * steps) for fraction in fractions}), "bigint")
-
-    # A value takes part in the quantiles whose position is less than one away from its rows.
-    before, span = "(rows_running - rows)", "greatest(rows_total - 1, 1)"
-    first = F.expr(f"IF({before} = 0, 0, ({before} - 1) * {steps} DIV {span} + 1)")
-    last = F.expr(
-        f"IF(rows_running = rows_total, {steps}, (rows_running * {steps} - 1) DIV {span})"
-    )
-    neighbours = (
-        with_running_totals(counts, by, ["value"], ["rows"])
-        .where(first <= last)
-        .withColumn("step", F.explode(F.filter(wanted, lambda step: step.between(first, last))))
-    )
-    beyond = F.max(F.col("step") * (F.col("rows_total") - 1) % steps / steps)
-    low, high = F.min("value"), F.max("value")
+    served = _steps_served(sorted({int(fraction * steps) for fraction in fractions}), steps)
+    beyond = f"max(step * (group_rows - 1) % {steps} / {steps})"
     return (
-        neighbours.groupBy(*by, "step")
-        .agg((low + (high - low) * beyond).alias("quantile"))
-        .select(*by, (F.col("step") / steps).alias("probability"), "quantile")
+        _rank_deciding_values(values, by, served)
+        .withColumn("step", F.explode(served))
+        .groupBy(*by, "step")
+        .agg(F.expr(f"min(value) + (max(value) - min(value)) * {beyond} AS quantile"))
+        .select(*by, F.expr(f"step / {steps} AS probability"), "quantile")
     )
 
 
-def exact_quantiles(counts: DataFrame, by: Sequence[str], named: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, by: Sequence[str], named: Mapping[str, float]) -> DataFrame:
     """Like :func:`quantile_points`, with one row per group and one column per named quantile."""
-    points = quantile_points(counts, by, list(named.values()))
+    points = quantile_points(values, by, list(named.values()))
     return points.groupBy(*by).agg(
         *[
             F.min_by("quantile", F.abs(F.col("probability") - probability)).alias(name)
@@ -70,8 +110,7 @@ def within_quantiles(
     table: DataFrame, names: Sequence[str], low: float = 0.05, high: float = 0.95
 ) -> DataFrame:
     """The rows strictly between both quantiles in every column; all bounds use the whole table."""
-    counts = count_values(melt(table, names), ["feature"])
-    bounds = exact_quantiles(counts, ["feature"], {"low": low, "high": high}).collect()
+    bounds = exact_quantiles(melt(table, names), ["feature"], {"low": low, "high": high}).collect()
     inside = F.lit(len(bounds) == len(names))
     for name, lower, upper in bounds:
         inside &= (as_column(name) > lower) & (as_column(name) < upper)

@@ -17,7 +17,7 @@ from tablewright.operators.linear_summary import (
     least_squares,
     summarise,
 )
-from tablewright.operators.quantiles import count_values, exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.runtime import only_row, small_table
 
 CONSTANT_TERM = "const"
@@ -124,5 +124,5 @@ def residual_profile(fitted: DataFrame, bins: int = 20) -> DataFrame:
         F.stddev_samp("residual").alias("std_residual"),
     )
     marks = {"residual_p05": 0.05, "residual_p50": 0.5, "residual_p95": 0.95}
-    residuals = count_values(binned, ["bin_no"], "residual")
+    residuals = binned.selectExpr("bin_no", "residual AS value")
     return moments.join(exact_quantiles(residuals, ["bin_no"], marks), "bin_no")

@@ -50,23 +50,24 @@ def with_row_for_each(
     return complete.fillna(0, list(zeros)) if zeros else complete
 
 
-def repeat_rows(table: DataFrame, count: str) -> DataFrame:
+def repeat_rows(table: DataFrame, count: str, expected: str | None = None) -> DataFrame:
     """Each row as often as its ``count`` column says, numbered from 0 in ``copy_no``.
 
     Rows with very many copies are cut into chunks that are spread over the cluster before they
-    are expanded. All other rows are expanded where they are.
+    are expanded. All other rows are expanded where they are. A column that is close to the count
+    but cheaper to filter by, such as its ``expected`` value, can tell the two kinds apart.
     """
-    copies = F.col(count).cast("long")
-    few = table.where(copies.between(1, _COPIES_PER_CHUNK)).withColumn("_first", F.lit(0))
-    chunk_starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
-    many = (
-        table.where(copies > _COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(chunk_starts))
+    copies, first, end = F.col(count).cast("long"), F.col("_first"), F.col("_end")
+    very_many = F.col(expected or count) > _COPIES_PER_CHUNK
+    whole = table.where(~very_many).withColumns({"_first": F.lit(0), "_end": copies})
+    chunks = (
+        table.where(very_many)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies, F.lit(_COPIES_PER_CHUNK))))
+        .withColumn("_end", F.least(first + _COPIES_PER_CHUNK, copies))
         .repartition(table.sparkSession.sparkContext.defaultParallelism)
     )
-    last = F.least(F.col("_first") + _COPIES_PER_CHUNK, copies) - 1
-    numbers = F.explode(F.sequence("_first", last))
-    return few.unionByName(many).withColumn("copy_no", numbers).drop("_first")
+    numbers = F.explode(F.when(first < end, F.sequence(first, end - 1)))
+    return whole.unionByName(chunks).withColumn("copy_no", numbers).drop("_first", "_end")
 
 
 def count_copies(table: DataFrame) -> DataFrame:

@@ -78,6 +78,6 @@ def balanced_resample(
     """Weights that make all grades count equally, and each loan's copies in the written resample."""
     loans = read_raw(spark, data_dir, "accepted_loans")
     drawn = with_balanced_copies(loans, ["id"], "grade")
-    resample = repeat_rows(drawn, "copies").select(*loans.columns, "copy_no")
+    resample = repeat_rows(drawn, "copies", "balanced_weight").select(*loans.columns, "copy_no")
     OutputFolder(spark, output_dir).table("balanced_resample", resample)
     return drawn.select("id", "grade", "balanced_weight", "draw_weight", "copies")

@@ -11,14 +11,15 @@ from tablewright.operators.requests import parse_requests
 from tablewright.operators.reshaping import union_all
 from tablewright.plans import job
 from tablewright.plans.services import ACCEPTANCE, SERVICE_FIELDS, request_columns
-from tablewright.runtime import in_parallel, materialize, parallel_map
+from tablewright.runtime import in_parallel, materialize, parallel_map, use_all_cores
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, however often it was delivered."""
-    return read_raw(spark, data_dir, "scoring_requests").dropDuplicates(["request_id", "service"])
+    deliveries = use_all_cores(read_raw(spark, data_dir, "scoring_requests"), "request_id")
+    return deliveries.dropDuplicates(["request_id", "service"])
 
 
 def judge_requests(requests: DataFrame, services: Collection[str]) -> DataFrame:

@@ -58,7 +58,8 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> Dat
 
     The table is stored and measured. Within the limit it is broadcast, so the other side is not
     shuffled at all. Beyond it, the join reads two plain shuffles, which is the shape in which
-    adaptive execution can split a hot key over many tasks.
+    adaptive execution can split a hot key over many tasks. Either way the other side, whose size
+    Spark underestimates once it is exploded, is never the one to be broadcast.
     """
     stored = materialize(lookup)
     row_bytes = [str(16 + 8 * len(stored.columns))] + [
@@ -68,7 +69,15 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> Dat
     ]
     size = only_row(stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"))[0]
     limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+
+
+def attach_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the rows whose group has figures, and add those; null is a group like any other."""
+    keys = {name: f"_group_key_{number}" for number, name in enumerate(by)}
+    lookup = broadcast_if_small(figures.withColumnsRenamed(keys))
+    same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in keys.items())
+    return rows.join(lookup, F.expr(same)).drop(*keys.values())
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -77,9 +86,12 @@ def partition_count(rows: DataFrame) -> int:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of too few files ahead of costly per-row work; leave a large scan alone."""
+    """Spread a small scan evenly ahead of costly per-row work; leave a large scan alone.
+
+    A scan with at most one task per core may have all its rows in a single row group.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * partition_count(scan) <= cores else scan
+    return scan.repartition(cores, key) if partition_count(scan) <= cores else scan
 
 
 def only_row(aggregate: DataFrame) -> Row:

@@ -6,7 +6,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.runtime import fresh_folder, small_table
@@ -56,16 +56,16 @@ class OutputFolder:
         return count
 
     def load_records(self, name: str, records: DataFrame) -> DataFrame:
-        """Store the readable records of a CSV scan as a table and set the others aside."""
-        unreadable = F.col(UNREADABLE_RECORD).isNotNull()
-        # Spark only judges the columns that a query reads, so both outputs share one full parse.
-        records.persist()
-        try:
-            loaded = self.table(name, records.where(~unreadable).drop(UNREADABLE_RECORD))
-            refused = records.where(unreadable).select(UNREADABLE_RECORD)
-            self.set_aside(name.removesuffix(".parquet"), refused)
-        finally:
-            records.unpersist()
+        """Store the readable records of a CSV scan as a table and set the others aside.
+
+        The files are parsed a second time only if the first pass met an unreadable record.
+        """
+        unreadable, seen = F.col(UNREADABLE_RECORD).isNotNull(), Observation()
+        watched = records.observe(seen, F.count_if(unreadable).alias("unreadable"))
+        loaded = self.table(name, watched.where(~unreadable).drop(UNREADABLE_RECORD))
+        # Spark only judges the columns that a query reads, so these records keep all of theirs.
+        refused = records.where(unreadable & F.lit(seen.get["unreadable"] > 0))
+        self.set_aside(name.removesuffix(".parquet"), refused)
         return loaded
 
     def stage(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:

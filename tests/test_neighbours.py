@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, load, standardised
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 96)
+    monkeypatch.setattr(blocks, "MOST_BLOCK_ROWS", 96)
+    monkeypatch.setattr(blocks, "CELL_ROWS", 24)
     monkeypatch.setattr(blocks, "VISITS_PER_TASK", 150)
 
 

@@ -60,16 +60,18 @@ def test_row_numbers_continue_across_slices(spark, skewed):
         min_size=8,
     )
 )
-def test_quantiles_equal_those_of_numpy(spark, groups):
+@pytest.mark.parametrize("crowded_band_rows", [1, 1_000])
+def test_quantiles_equal_those_of_numpy(spark, monkeypatch, crowded_band_rows, groups):
+    monkeypatch.setattr(quantiles, "CROWDED_BAND_ROWS", crowded_band_rows)
     probabilities = [0, 0.05, 0.25, 1 / 3, 0.5, 0.99, 1]
     rows = [(number, float(value)) for number, values in enumerate(groups) for value in values]
-    counts = quantiles.count_values(small_table(spark, rows, "group int, value double"), ["group"])
+    table = small_table(spark, rows, "group int, value double")
     expected = [
         (number, probability, np.quantile(values, probability))
         for number, values in enumerate(groups)
         for probability in probabilities
     ]
-    found = quantiles.quantile_points(counts, ["group"], probabilities)
+    found = quantiles.quantile_points(table, ["group"], probabilities)
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), tolerance=1e-8)
 
 
