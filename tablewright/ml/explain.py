@@ -103,7 +103,7 @@ def linear_contributions(
     means = only_row(background.agg(*[F.avg(quoted(name)) for name in weights]))
     if means[0] is None:
         table, means = table.where(F.lit(False)), [0.0] * len(weights)
-    terms = [(as_column(name), weight, mean) for (name, weight), mean in zip(weights.items(), means)]
+    terms = list(zip(map(as_column, weights), weights.values(), means))
     explained = table.select(
         *key,
         F.array(*[value.cast("double") for value, _, _ in terms]).alias("feature_value"),

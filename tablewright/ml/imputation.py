@@ -120,7 +120,8 @@ class NeighbourFill(TableStage):
         def fill(visits: pa.Table, donors: pa.Table) -> pa.Table:
             known = stack_lists(donors.sort_by("draw")["_values"]) if len(donors) else means[None]
             filled, cells = stack_lists(visits["_values"]).copy(), Cells(points_of(known))
-            for needy, able in cells.meetings(np.arange(len(filled)), cells.home(points_of(filled))):
+            homes = cells.home(points_of(filled))
+            for needy, able in cells.meetings(np.arange(len(filled)), homes):
                 filled[needy] = _fill_cell(filled[needy], known[able], means, scales, count)
             values = pa.FixedSizeListArray.from_arrays(filled.ravel(), len(means))
             result = visits.select(schema.names[:-1]).append_column("_values", values)

@@ -29,7 +29,7 @@ from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.stages import Formula, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
 from tablewright.ml.trees import NodeTotals
-from tablewright.operators.linear_summary import summarise
+from tablewright.operators.linear_summary import LinearSummary, summarise, summarise_bootstraps
 from tablewright.operators.neighbours import (
     Distance,
     NeighbourIndex,
@@ -57,9 +57,9 @@ def constant_model(labels: LabelCounts) -> Formula:
 
 @dataclass(frozen=True)
 class Learner:
-    """Base of all families. ``rows_per_task`` tells how much work the learner does per row."""
+    """Base of all families. ``values_per_task`` is how many cells make one task worthwhile."""
 
-    rows_per_task: ClassVar[int] = 20_000
+    values_per_task: ClassVar[int] = 200_000
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
         """The stages that turn encoded features into the answer."""
@@ -165,18 +165,30 @@ class LinearSvm(Learner):
 
 @dataclass(frozen=True)
 class LeastSquares(Learner):
-    """Linear regression in one pass; with a ``penalty`` it is ridge regression."""
+    """Linear regression in one pass; with a ``penalty`` it is ridge regression.
+
+    With ``bags`` it is the mean of that many fits to bootstrap samples, still from one pass.
+    """
 
     penalty: float = 0.0
+    bags: int = 0
 
-    def _fit(self, training: TrainingSet) -> list[Transformer]:
-        names = training.value_names
-        summary = summarise(training.as_columns(), [*names, "label"])
+    def _line(self, summary: LinearSummary) -> list[float]:
+        *names, target = summary.names
         if self.penalty:
-            (fit,) = summary.ridge_fits(names, "label", [self.penalty])
+            (fit,) = summary.ridge_fits(names, target, [self.penalty])
+        else:
+            fit = summary.ordinary_fit(names, target)
+        return [fit.intercept, *fit.coefficients]
+
+    def _fit(self, training: TrainingSet) -> list[Transformer]:
+        rows, names = training.as_columns(), [*training.value_names, "label"]
+        if self.bags:
+            samples = summarise_bootstraps(rows, names, "draw", self.bags)
         else:
-            fit = summary.ordinary_fit(names, "label")
-        return [Formula({"predicted": _linear_formula([fit.intercept, *fit.coefficients])})]
+            samples = [summarise(rows, names)]
+        line = np.mean([self._line(sample) for sample in samples if sample.count], axis=0)
+        return [Formula({"predicted": _linear_formula(line)})]
 
 
 @dataclass(frozen=True)
@@ -230,7 +242,7 @@ class Tree(Learner):
 class Forest(Learner):
     """Trees on bootstrap samples, grown in shared passes; ``all`` features makes it bagging."""
 
-    rows_per_task: ClassVar[int] = 1_000
+    values_per_task: ClassVar[int] = 10_000
 
     trees: int = 100
     min_leaf: int = 5

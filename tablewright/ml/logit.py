@@ -58,10 +58,11 @@ def _loss_and_derivatives(
     chances, others = np.exp(log_chances[:, 1:]), np.arange(len(weights))
     loss = -row_weights @ log_chances[np.arange(len(design)), labels]
     gradient = ((chances - (labels[:, None] == others + 1)).T * row_weights) @ design
-    hessian = [
-        [(design.T * (row_weights * chances[:, a] * ((a == b) - chances[:, b]))) @ design for b in others]
-        for a in others
-    ]
+
+    def curvature(a: int, b: int) -> np.ndarray:
+        return (design.T * (row_weights * chances[:, a] * ((a == b) - chances[:, b]))) @ design
+
+    hessian = [[curvature(a, b) for b in others] for a in others]
     return np.concatenate([[loss], gradient.ravel(), np.block(hessian).ravel()])
 
 
@@ -159,9 +160,9 @@ class LogitTable:
 
     def fit(self, specs: Sequence[LogitSpec], tolerance: float = 1e-8) -> list[LogitFit]:
         """Fit all the models. One without a unique finite optimum is not ``converged``."""
-        summary = self.summary
+        summary, classes = self.summary, self.classes
         fits = [
-            LogitFit(spec, self.classes, summary.means(spec.features), summary.scales(spec.features))
+            LogitFit(spec, classes, summary.means(spec.features), summary.scales(spec.features))
             for spec in specs
         ]
         for _ in range(_MOST_PASSES if summary.count else 0):

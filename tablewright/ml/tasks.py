@@ -79,27 +79,27 @@ class Task:
         """The rows that can be learned from, with only the columns that matter."""
         return table.where(self.label().isNotNull()).select(*map(quoted, self.columns))
 
-    def arrange(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
+    def arrange(self, rows: DataFrame, values_per_task: int) -> DataFrame:
         """Store rows for repeated passes, with their ``label`` and a uniform ``draw``.
 
         Order and partitioning follow from the keys and the row count alone, so a seeded fit is
         the same whatever files the rows came from. Tasks grow with the square root of the table
         at first, since every pass of a learner pays for each of them, and linearly once full.
         """
-        count = rows.count()
-        full_tasks = count * len(rows.columns) / _MOST_VALUES_PER_TASK
-        tasks = math.ceil(max(1, math.sqrt(count / rows_per_task), full_tasks))
+        values = rows.count() * len(rows.columns)
+        full_tasks = values / _MOST_VALUES_PER_TASK
+        tasks = math.ceil(max(1, math.sqrt(values / values_per_task), full_tasks))
         drawn = rows.withColumns({"label": self.label(), "draw": seeded_uniform(self.key, "fit")})
         return materialize(drawn.repartition(tasks, "draw").sortWithinPartitions("draw"))
 
     def count_labels(self, rows: DataFrame, training_sets: Sequence[Column]) -> list[LabelCounts]:
         """The label counts of arranged rows under each condition, from one pass."""
-        label = F.col("label")
+        label, places = F.col("label"), range(len(self.classes or ()))
         figures = [
             F.struct(
                 F.count_if(member),
                 F.avg(F.when(member, label)),
-                *[F.count_if(member & (label == place)) for place in range(len(self.classes or ()))],
+                *[F.count_if(member & (label == place)) for place in places],
             )
             for member in training_sets
         ]

@@ -35,16 +35,17 @@ def fit_model(
 
     Gaps in numbers take the ``median``, the ``mean`` or the mean of three near ``neighbours``.
     """
-    rows, roles, stages = task.arrange(rows, learner.rows_per_task), task.features, []
+    rows, roles, stages = task.arrange(rows, learner.values_per_task), task.features, []
     if fill == "neighbours":
         filler = NeighbourFill.learn(rows, roles.numeric)
-        rows = task.arrange(materialize(filler.transform(rows)), learner.rows_per_task)
+        rows = task.arrange(materialize(filler.transform(rows)), learner.values_per_task)
         roles, stages, fill = replace(roles, numeric=tuple(filler.filled_names)), [filler], "mean"
     encoder, (labels,) = in_parallel(
         lambda: learn_encoder(rows, roles, fill, scaled),
         lambda: task.count_labels(rows, [F.lit(True)]),
     )
-    return PipelineModel([*stages, encoder, *learner.fit(TrainingSet.encode(rows, encoder, labels))])
+    training = TrainingSet.encode(rows, encoder, labels)
+    return PipelineModel([*stages, encoder, *learner.fit(training)])
 
 
 def fit_best(
@@ -55,7 +56,7 @@ def fit_best(
     The held-out rows are those on which boosting stops early, so a learner with a ``holdout`` of
     its own loses no further rows. Returns the winner and every learner's score.
     """
-    rows = task.arrange(rows, Learner.rows_per_task)
+    rows = task.arrange(rows, Learner.values_per_task)
     held_out = F.col("draw") < holdout
     encoder, (all_labels, other_labels) = in_parallel(
         lambda: learn_encoder(rows, task.features),
@@ -102,7 +103,8 @@ def _require_same_answers(model: PipelineModel, stored: DataFrame, task: Task) -
         raise ValueError(f"The reloaded model answers {differing} test rows differently")
 
 
-def _scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
+def scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
+    """Per metric, the test score of the ``model`` and of a ``baseline`` without features."""
     labelled = predictions.withColumn("label", task.label())
     (labels,) = task.count_labels(labelled, [F.col("split") == "train"])
     test = rows_of(labelled, "test")
@@ -118,19 +120,26 @@ def _scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
 def release(
     model: PipelineModel, split_rows: DataFrame, task: Task, output: OutputFolder, name: str
 ) -> DataFrame:
-    """Save a fitted model and return the stored predictions of its reloaded copy for all rows.
+    """Save a fitted model, and store and return its predictions for all rows.
 
-    The job stops if the copy answers a test row differently. The test scores are reported beside
-    those of a baseline that ignores the features. A class is ``predicted`` by its position.
+    The job stops if the reloaded copy answers a test row differently. The test scores are reported
+    beside those of a baseline that ignores the features. A class is ``predicted`` by its position.
     """
-    save_model(model, output, name)
-    answered = load_model(output, name).transform(split_rows)
+
+    def save_and_reload() -> PipelineModel:
+        save_model(model, output, name)
+        return load_model(output, name)
+
+    answered = model.transform(split_rows)
     if "predicted" not in answered.columns:
         answered = answered.withColumn("predicted", most_probable())
-    kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted"])
-    predictions = output.table(f"{name}_predictions", answered.select(*kept))
-    in_parallel(
-        lambda: _require_same_answers(model, rows_of(predictions, "test"), task),
-        lambda: output.report(f"{name}_test_scores", _scores_beside_baseline(predictions, task)),
-    )
+
+    def store_and_assess() -> DataFrame:
+        kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted"])
+        stored = output.table(f"{name}_predictions", answered.select(*kept))
+        output.report(f"{name}_test_scores", scores_beside_baseline(stored, task))
+        return stored
+
+    reloaded, predictions = in_parallel(save_and_reload, store_and_assess)
+    _require_same_answers(reloaded, rows_of(predictions, "test"), task)
     return predictions

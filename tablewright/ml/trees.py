@@ -41,7 +41,8 @@ def leaves_of(trees: Transformer) -> list[Leaf]:
         if found := _TREE.fullmatch(line):
             weight = float(found[1])
         elif found := _BRANCH.fullmatch(line):
-            open_branches[len(found[1])] = Condition(int(found[2]), found[3] == ">", float(found[4]))
+            indent, feature, relation, threshold = found.groups()
+            open_branches[len(indent)] = Condition(int(feature), relation == ">", float(threshold))
         elif found := _LEAF.fullmatch(line):
             path = [step for depth, step in sorted(open_branches.items()) if depth < len(found[1])]
             leaves.append(Leaf(tuple(path), weight * float(found[2])))

@@ -114,10 +114,10 @@ def two_way_shares(
     )
 
 
-def label_encode(table: DataFrame, name: str, code: str) -> DataFrame:
-    """Add the position from 0 of each value among the column's sorted distinct values."""
-    values = table.select(quoted(name)).dropna().distinct()
-    codes = with_row_numbers(values, [], [quoted(name)]).select(
-        quoted(name), (F.col("row_number") - 1).alias(code)
+def label_encode(table: DataFrame, name: str, code: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the position from 0 of each value among the sorted distinct values of its group."""
+    values = table.select(*by, quoted(name)).dropna().distinct()
+    codes = with_row_numbers(values, by, [quoted(name)]).select(
+        *by, quoted(name), (F.col("row_number") - 1).alias(code)
     )
-    return table.join(broadcast_if_small(codes), name, "left")
+    return table.join(broadcast_if_small(codes), [*by, name], "left")

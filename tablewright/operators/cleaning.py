@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tablewright.functions.columns import as_column, quoted
 
-_FLOATING_TYPES = ("double", "float")
+FLOATING_TYPES = ("double", "float")
 
 
 def numeric_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -31,7 +31,7 @@ def _keep_floats_where(table: DataFrame, condition: str) -> DataFrame:
     kept = f"IF({condition}, {{0}}, NULL) AS {{0}}"
     return table.selectExpr(
         *[
-            kept.format(quoted(name)) if kind in _FLOATING_TYPES else quoted(name)
+            kept.format(quoted(name)) if kind in FLOATING_TYPES else quoted(name)
             for name, kind in table.dtypes
         ]
     )

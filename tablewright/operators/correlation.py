@@ -23,13 +23,13 @@ _ROUNDING_NOISE = 1e-12
 
 
 def _pairwise_moments(rows: np.ndarray) -> np.ndarray:
-    """Four matrices whose entry (i, j) covers the rows that have both columns.
+    """Four matrices whose entry (i, j) covers the rows in which both columns are finite.
 
     They hold the count, the mean of column i, its sum of squared deviations, and the sum of
     products of deviations.
     """
-    present = ~np.isnan(rows)
-    origin = np.nan_to_num(rows[present.argmax(axis=0), np.arange(rows.shape[1])])
+    present = np.isfinite(rows)
+    origin = np.where(present, rows, 0)[present.argmax(axis=0), np.arange(rows.shape[1])]
     shifted, mask = np.where(present, rows - origin, 0), present.astype(float)
     counts, sums, raw_squares = mask.T @ mask, shifted.T @ mask, np.square(shifted).T @ mask
     offsets = sums / np.maximum(counts, 1)

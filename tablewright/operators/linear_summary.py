@@ -7,7 +7,7 @@ the rows, but unlike their sums of products it keeps full precision for collinea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_column
-from tablewright.functions.random import redraw
+from tablewright.functions.random import bootstrap_counts, redraw
 from tablewright.operators.batches import fold_batches
 from tablewright.operators.cleaning import complete_rows
 
@@ -169,25 +169,51 @@ def fold_numbers(draws: np.ndarray, folds: int, repeat: int) -> np.ndarray:
     return (redraw(draws, repeat) * folds).astype(int)
 
 
-def summarise_folds(
-    table: DataFrame, names: Sequence[str], draw: str, folds: int, repeats: int
-) -> list[list[LinearSummary]]:
-    """A summary of the complete rows per repeat and random fold, all from a single pass."""
+def _summarise_subsets(
+    table: DataFrame,
+    names: Sequence[str],
+    draw: str,
+    subsets: Callable[[np.ndarray], Iterable[np.ndarray]],
+) -> list[LinearSummary]:
+    """A summary per subset of the complete rows; ``subsets`` picks them by their uniform draws."""
 
     def condense(batch: np.ndarray) -> list[_Parts]:
-        draws, rows = batch[:, 0], np.ascontiguousarray(batch[:, 1:])
-        numbers = (fold_numbers(draws, folds, repeat) for repeat in range(repeats))
-        return [_condense(rows[number == fold]) for number in numbers for fold in range(folds)]
+        rows = np.ascontiguousarray(batch[:, 1:])
+        return [_condense(rows[subset]) for subset in subsets(batch[:, 0])]
 
     def merge(left: list[_Parts], right: list[_Parts]) -> list[_Parts]:
         return list(map(_merge, left, right))
 
     parts = fold_batches(complete_rows(table, names), [draw, *names], condense, merge)
     parts = parts or condense(np.empty((0, len(names) + 1)))
-    summaries = [LinearSummary(tuple(names), *one) for one in parts]
+    return [LinearSummary(tuple(names), *one) for one in parts]
+
+
+def summarise_folds(
+    table: DataFrame, names: Sequence[str], draw: str, folds: int, repeats: int
+) -> list[list[LinearSummary]]:
+    """A summary of the complete rows per repeat and random fold, all from a single pass."""
+
+    def members(draws: np.ndarray) -> Iterable[np.ndarray]:
+        numbers = (fold_numbers(draws, folds, repeat) for repeat in range(repeats))
+        return (number == fold for number in numbers for fold in range(folds))
+
+    summaries = _summarise_subsets(table, names, draw, members)
     return [summaries[start : start + folds] for start in range(0, len(summaries), folds)]
 
 
+def summarise_bootstraps(
+    table: DataFrame, names: Sequence[str], draw: str, samples: int
+) -> list[LinearSummary]:
+    """A summary per bootstrap sample of the complete rows, all from a single pass."""
+
+    def members(draws: np.ndarray) -> Iterable[np.ndarray]:
+        places = np.arange(len(draws))
+        return (places.repeat(bootstrap_counts(draws, sample)) for sample in range(samples))
+
+    return _summarise_subsets(table, names, draw, members)
+
+
 def training_summaries(folds: Sequence[LinearSummary]) -> list[LinearSummary]:
     """For each fold of one repeat, the summary of all the other folds."""
     return [LinearSummary.pooled([one for one in folds if one is not held]) for held in folds]

@@ -1,4 +1,4 @@
-"""Data-quality profiles. Each has one row per column and reads the table once or twice."""
+"""Data-quality profiles. Most have one row per column and shuffle only partial aggregates."""
 
 from __future__ import annotations
 
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import array_literal, as_column, quoted
 from tablewright.functions.numeric import rounded_percent
-from tablewright.operators.cleaning import nan_as_null, numeric_columns, text_columns
+from tablewright.operators.cleaning import (
+    FLOATING_TYPES,
+    nan_as_null,
+    numeric_columns,
+    text_columns,
+)
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.reshaping import count_copies, melt, union_tagged, with_row_for_each
 from tablewright.runtime import materialize
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_REGISTERS_LOG2 = 14
-_QUANTILE_SKETCH_ACCURACY = 1_000
+# A quantile sketch of this size is off by less than 0.2% in rank.
+_QUANTILE_SKETCH_SIZE = 2_000
 _GAP_BITS_PER_MASK = 62
 
 
@@ -40,12 +46,12 @@ def _row_per_column(
 def null_profile(table: DataFrame) -> DataFrame:
     """Each column's type, how many columns share that type, and its nulls and NaN."""
     kinds = [kind for _, kind in table.dtypes]
-    figures = [
-        f"struct({kinds.count(kind)} AS columns_of_type, count({quoted(name)}) AS present)"
-        for name, kind in table.dtypes
-    ]
+    figures = []
+    for name, kind in table.dtypes:
+        value = f"nanvl({quoted(name)}, NULL)" if kind in FLOATING_TYPES else quoted(name)
+        figures.append(f"struct({kinds.count(kind)} AS columns_of_type, count({value}) AS present)")
     missing = F.col("row_count") - F.col("present")
-    return _row_per_column(nan_as_null(table), figures).select(
+    return _row_per_column(table, figures).select(
         "column_name",
         "data_type",
         "columns_of_type",
@@ -93,7 +99,9 @@ def approximate_profile(table: DataFrame, quantiles: Mapping[str, float]) -> Dat
             hll_sketch_estimate(hll_sketch_agg(
                 IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_REGISTERS_LOG2}
             )) AS distinct_estimate,
-            approx_percentile(double({name}), array({levels}), {_QUANTILE_SKETCH_ACCURACY}) AS marks
+            IF(count({name}) = 0, NULL, kll_sketch_get_quantile_double(
+                kll_sketch_agg_double(double({name}), {_QUANTILE_SKETCH_SIZE}), array({levels})
+            )) AS marks
         )"""
         for name in map(quoted, names)
     ]

@@ -31,6 +31,15 @@ def melt(
     return stacked.select(*kept, name.alias(name_column), "value")
 
 
+def melt_finite(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`melt`, with only the finite numbers.
+
+    For a wide table this beats cleaning each column first, because the generated code stays small
+    enough for the JVM to compile it.
+    """
+    return melt(table, names, keep).where("abs(value) < double('inf')")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

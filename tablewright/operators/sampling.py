@@ -65,7 +65,8 @@ def with_split(
         .when(number <= tested + _nearest_whole(size - tested, validation), "validation")
         .otherwise("train")
     )
-    return shuffled(table, key, strata, f"split/{seed}").select(*table.columns, split.alias("split"))
+    numbered = shuffled(table, key, strata, f"split/{seed}")
+    return numbered.select(*table.columns, split.alias("split"))
 
 
 def with_folds(

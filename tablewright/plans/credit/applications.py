@@ -43,9 +43,14 @@ ORGANIZATION_GROUPS = {
 }
 
 
+def is_labelled() -> Column:
+    """Whether an application's outcome is known."""
+    return F.col(TARGET).isin(*OUTCOMES)
+
+
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose outcome is known."""
-    return read_table(spark, data_dir, "applications").where(F.col(TARGET).isin(*OUTCOMES))
+    return read_table(spark, data_dir, "applications").where(is_labelled())
 
 
 def _organization_group() -> Column:

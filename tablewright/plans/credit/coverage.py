@@ -13,6 +13,8 @@ from tablewright.sources.tables import read_raw
 
 FULL_HISTORY = "full_history"
 NO_HISTORY = "no_history"
+PARTIAL_HISTORY = "partial"
+COHORTS = (FULL_HISTORY, PARTIAL_HISTORY, NO_HISTORY)
 HISTORY_FLAGS = ("has_bureau", "has_pos", "has_card")
 
 # Each child table with its parent table and the column that links them.
@@ -29,7 +31,7 @@ STATEMENT_TABLES = {"pos": "pos_cash_balance", "card": "credit_card_balance"}
 
 def cohort() -> Column:
     """``full_history`` if all history flags hold, ``no_history`` if none does, else ``partial``."""
-    some = F.when(F.greatest(*HISTORY_FLAGS), "partial").otherwise(NO_HISTORY)
+    some = F.when(F.greatest(*HISTORY_FLAGS), PARTIAL_HISTORY).otherwise(NO_HISTORY)
     return F.when(F.least(*HISTORY_FLAGS), FULL_HISTORY).otherwise(some)
 
 

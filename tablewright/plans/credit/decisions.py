@@ -32,9 +32,9 @@ class Scorecard(Stage):
         log_odds = F.lit(self["intercept"])
         for name, weight in self["weights"].items():
             log_odds += weight * F.coalesce(name, F.lit(self["fill"]))
-        chance = sigmoid(log_odds)
+        chances = F.array(1 - sigmoid(log_odds), sigmoid(log_odds))
         flagged = (round_half_even(log_odds, 9) > 0).cast("int")
-        return rows.withColumns({"probabilities": F.array(1 - chance, chance), "predicted": flagged})
+        return rows.withColumns({"probabilities": chances, "predicted": flagged})
 
 
 def with_decision(scored: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def scorecard_model(cohort: str) -> PipelineModel:
 def scorecard_decisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every application's scorecard probability, decided by its cohort's threshold if it has one."""
+    """Every application's scorecard probability, decided by its cohort's threshold, if any."""
     applications = read_table(spark, data_dir, "applications").select(KEY, *SCORECARD_WEIGHTS)
     scored = outside_score_card().transform(with_history_cohort(applications, data_dir))
     decided = with_decision(scored.withColumn("best_threshold", map_values("cohort", THRESHOLDS)))

@@ -49,7 +49,8 @@ def binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by = ["model"]
     per_class = metrics.class_scores(metrics.confusion_counts(judged, by, cells), by)
-    scores = metrics.overall_scores(per_class, by).join(metrics.ranking_scores(judged, by), by, "left")
+    ranking = metrics.ranking_scores(judged, by)
+    scores = metrics.overall_scores(per_class, by).join(ranking, by, "left")
     both_classes = F.col("classes_present") == len(OUTCOMES)
     return scores.select(
         "model",

@@ -9,7 +9,8 @@ ranked AS (
 totals AS (
     SELECT model, count(target) AS n, sum(target) AS positives, sum(flagged) AS flags,
            sum(target * flagged) AS hits, sum(target * mean_rank) AS rank_sum,
-           sum(target * precision_here) AS precision_sum, nullif(positives * (n - positives), 0) AS pairs
+           sum(target * precision_here) AS precision_sum,
+           nullif(positives * (n - positives), 0) AS pairs
     FROM (SELECT 'ext_source_' || unnest([1, 2, 3]) AS model) LEFT JOIN ranked USING (model)
     GROUP BY model
 )

@@ -6,7 +6,8 @@ gaps AS (
     FROM cells GROUP BY feature, kind
 ),
 levels AS (
-    SELECT feature, text, count(*) FILTER (in_train) AS train, count(*) FILTER (NOT in_train) AS test
+    SELECT feature, text, count(*) FILTER (in_train) AS train,
+           count(*) FILTER (NOT in_train) AS test
     FROM cells WHERE kind = 'VARCHAR' AND text IS NOT NULL GROUP BY feature, text
 )
 SELECT feature AS column_name, train_missing_pct, test_missing_pct,

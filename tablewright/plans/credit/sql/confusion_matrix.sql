@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'ext_source_' || (cell // 12 + 1) AS model, (47 + cell // 4 % 3 * 3)::INT AS threshold_pct,
+    SELECT 'ext_source_' || (cell // 12 + 1) AS model,
+           (47 + cell // 4 % 3 * 3)::INT AS threshold_pct,
            (cell // 2 % 2)::INT AS target, (cell % 2)::INT AS predicted
     FROM range(36) AS numbers (cell)
 ),

@@ -9,8 +9,10 @@ levelled AS (
 ),
 joint AS (
     SELECT feature, level, count(*) AS n, n / sum(n) OVER (PARTITION BY feature) AS p,
-           sum(n) OVER (PARTITION BY feature, level) / sum(n) OVER (PARTITION BY feature) AS p_level,
-           sum(n) OVER (PARTITION BY feature, target) / sum(n) OVER (PARTITION BY feature) AS p_target
+           sum(n) OVER (PARTITION BY feature, level)
+               / sum(n) OVER (PARTITION BY feature) AS p_level,
+           sum(n) OVER (PARTITION BY feature, target)
+               / sum(n) OVER (PARTITION BY feature) AS p_target
     FROM levelled GROUP BY feature, level, target
 )
 SELECT feature, coalesce(sum(n), 0)::BIGINT AS row_count, count(DISTINCT level) AS level_count,

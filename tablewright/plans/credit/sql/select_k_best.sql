@@ -17,7 +17,8 @@ scores AS (
     FROM classes GROUP BY cohort, feature HAVING count(*) = 2 AND bool_or(varies)
 ),
 best AS (
-    SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY round(f, 6) DESC, feature)::INT AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY cohort ORDER BY round(f, 6) DESC, feature)::INT AS place
     FROM scores QUALIFY place <= 50
 )
 SELECT feature,

@@ -13,7 +13,8 @@ from pathlib import Path
 _PLACEHOLDER = re.compile(r"\{\{(?:(\w+) )?(\w+)\}\}")
 _BLANKED_NUMBERS = {"nan_free": "-?nan", "finite": "-?(nan|inf)"}
 _BLANKED_TABLE = """
-    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR SIMILAR TO '{}', NULL, COLUMNS(*))
+    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR SIMILAR TO '{}',
+              NULL, COLUMNS(*))
     FROM {}
 """
 

@@ -41,7 +41,7 @@ def home_result() -> Column:
 
 
 def with_event_counts(matches: DataFrame) -> DataFrame:
-    """Add ``<measure>_home``, ``<measure>_away`` and ``<measure>_malformed``, parsing cells once."""
+    """Add ``<measure>_home``, ``<measure>_away`` and ``<measure>_malformed`` from one parse."""
     texts = {f"_{kind}": xml_texts(f"{kind}_xml", ["team"]) for kind in COUNTED_EVENTS}
     texts["_possession"] = xml_texts("possession_xml", [f"{side}pos" for side in SIDES])
     measures = {

@@ -89,6 +89,12 @@ def read_matches_and_players(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return matches, read_table(spark, data_dir, "player_seasons")
 
 
+def matches_with_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's goals and result beside the strength of its two line-ups."""
+    matches, players = read_matches_and_players(spark, data_dir)
+    return with_outcomes(matches, [rate_lineups(matches, players)])
+
+
 @job
 def lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, rating, ball control and keeping of both line-ups of each match."""

@@ -1,4 +1,4 @@
-"""Forecasting the latest season from models that have only seen the earlier ones."""
+"""Forecasting goals and results with models that have not seen the matches in question."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import level_position
+from tablewright.ml.learners import Baseline, Logistic, Tree
 from tablewright.ml.logit import LogitSpec, LogitTable
+from tablewright.ml.preparation import FeatureRoles
+from tablewright.ml.tasks import Task
+from tablewright.ml.validation import Candidate, CrossValidation
 from tablewright.operators.cleaning import complete_rows
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.metrics import most_probable, regression_scores
@@ -15,6 +19,8 @@ from tablewright.operators.rollups import share_where
 from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES
 from tablewright.plans.football.features import (
+    LINEUP_MEASURES,
+    matches_with_lineups,
     rate_lineups,
     read_matches_and_players,
     with_outcomes,
@@ -25,6 +31,12 @@ from tablewright.runtime import in_parallel, materialize, only_row
 from tablewright.sources.outputs import OutputFolder
 
 FORECAST_FEATURES = (*[f"{side}_team_goal_diff_season" for side in SIDES], *OVERALL_RATINGS)
+LINEUP_TASK = Task((MATCH,), "home_winner", FeatureRoles(LINEUP_MEASURES), RESULTS)
+RESULT_CLASSIFIERS = {
+    "majority": Baseline(),
+    "logistic": Logistic(),
+    "tree": Tree(min_leaf=20, max_depth=4),
+}
 
 
 def _past_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -92,3 +104,17 @@ def match_result_model(
     )
     OutputFolder(spark, output_dir).report("result_forecast_scores", scores)
     return forecasts
+
+
+@job
+def result_cross_validation(
+    spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 1
+) -> DataFrame:
+    """How well the line-ups alone tell wins, draws and losses apart, by all multiclass metrics.
+
+    There is one row per model, stratified fold and metric, with its mean and deviation over folds.
+    """
+    matches = materialize(LINEUP_TASK.labelled(matches_with_lineups(spark, data_dir)))
+    validation = CrossValidation(matches, LINEUP_TASK, folds, repeats)
+    candidates = {name: Candidate(learner) for name, learner in RESULT_CLASSIFIERS.items()}
+    return validation.score_table(materialize(validation.predictions(candidates)))

@@ -82,7 +82,9 @@ def recent_form(
     """One row per match with both teams' mean totals over their country's previous seasons."""
     figures = [f"total_{name}" for name in measures] + ["home_advantage"]
     past = team_seasons.select("team_api_id", F.col("season").alias("earlier"), *figures)
-    teams = ", ".join(f"struct('{side}' AS side, {side}_team_api_id AS team_api_id)" for side in SIDES)
+    teams = ", ".join(
+        f"struct('{side}' AS side, {side}_team_api_id AS team_api_id)" for side in SIDES
+    )
     columns = [(side, f"total_{name}", f"team_{name}") for side in SIDES for name in measures]
     columns += [(side, "home_advantage", "home_advantage_goals") for side in SIDES]
     return (

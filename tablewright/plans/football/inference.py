@@ -19,7 +19,7 @@ from tablewright.plans.football.events import MATCH
 from tablewright.plans.football.features import (
     LINEUP_MEASURES,
     feature_blocks,
-    rate_lineups,
+    matches_with_lineups,
     read_matches_and_players,
     with_outcomes,
 )
@@ -39,13 +39,8 @@ _BLOCK_SCHEMA = """
 """
 
 
-def _matches_with_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    matches, players = read_matches_and_players(spark, data_dir)
-    return with_outcomes(matches, [rate_lineups(matches, players)])
-
-
 def _result_table(spark: SparkSession, data_dir: str, features: Sequence[str]) -> LogitTable:
-    matches = complete_rows(_matches_with_lineups(spark, data_dir), features)
+    matches = complete_rows(matches_with_lineups(spark, data_dir), features)
     label = level_position("home_winner", RESULTS).alias("label")
     return LogitTable(materialize(matches.select(label, *features)), features, len(RESULTS))
 
@@ -58,7 +53,7 @@ def _steps(path: Sequence[Sequence[str]]) -> list[tuple]:
 @job
 def goals_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home goals regressed on the eight standardised line-up measures, one row per term."""
-    summary = summarise(_matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
+    summary = summarise(matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
     terms = inference_table(spark, summary, [summary.ordinary_fit(LINEUP_MEASURES, GOALS)])
     significant = F.count_if(F.col("p_value") < SIGNIFICANCE_LEVEL)
     in_fit = significant.over(Window.partitionBy("feature_count")).cast("int")
@@ -74,7 +69,7 @@ def result_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def goals_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit of the goals model as line-up measures are removed one by one."""
-    summary = summarise(_matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
+    summary = summarise(matches_with_lineups(spark, data_dir), [*LINEUP_MEASURES, GOALS])
     fits = selection.least_squares_path(summary, LINEUP_MEASURES, GOALS)
     if not fits[0].is_unique or summary.count <= len(LINEUP_MEASURES) + 1:
         fits = []
@@ -112,13 +107,15 @@ def result_rfe_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_rfecv(
     spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 100
 ) -> DataFrame:
-    """Cross-validated elimination of goal predictors per feature block, on its own complete rows."""
+    """Cross-validated elimination of goal predictors per block, on its own complete rows."""
     matches, players = read_matches_and_players(spark, data_dir)
     blocks = feature_blocks(matches, players, summarise_seasons(matches))
 
     def select(block: str) -> list[tuple]:
         table, features = with_outcomes(matches, [blocks[block]]), blocks[block].drop(MATCH).columns
-        path = selection.eliminate_with_least_squares(table, [MATCH], features, GOALS, folds, repeats)
+        path = selection.eliminate_with_least_squares(
+            table, [MATCH], features, GOALS, folds, repeats
+        )
         if path.row_count < LEAST_ROWS_PER_BLOCK:
             return [(block, name, path.row_count, None, None, None, None) for name in features]
         scores = (path.mean(path.best_size), path.deviation(path.best_size))

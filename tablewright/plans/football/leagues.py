@@ -76,9 +76,9 @@ def _priced_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of always backing the bookmaker's favourite."""
     lowest = F.least(*ODDS.values())
-    favourite = F.coalesce(*[F.when(F.col(name) == lowest, result) for result, name in ODDS.items()])
+    favourites = [F.when(F.col(name) == lowest, result) for result, name in ODDS.items()]
     calls = _priced_matches(spark, data_dir).select(
-        home_result().alias("label"), favourite.alias("predicted")
+        home_result().alias("label"), F.coalesce(*favourites).alias("predicted")
     )
     cells = small_table(spark, product(ODDS, ODDS), "label string, predicted string")
     return metrics.classification_report(metrics.confusion_counts(calls, [], cells))

@@ -21,5 +21,6 @@ SELECT * FROM scores
 UNION ALL
 SELECT 'macro', sum(support)::BIGINT, avg(COLUMNS('_score$')) FROM scores WHERE label <> 'micro'
 UNION ALL
-SELECT 'weighted', sum(support)::BIGINT, sum(support * COLUMNS('_score$')) / greatest(sum(support), 1)
+SELECT 'weighted', sum(support)::BIGINT,
+       sum(support * COLUMNS('_score$')) / greatest(sum(support), 1)
 FROM scores WHERE label <> 'micro'

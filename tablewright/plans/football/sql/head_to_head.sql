@@ -5,7 +5,8 @@ WITH fixtures AS (
     JOIN football_matches AS past ON (past.country, past.season) = (calendar.country, earlier)
     GROUP BY ALL
 )
-SELECT match_api_id, coalesce(same.n, 0) AS same_fixtures, coalesce(swapped.n, 0) AS reverse_fixtures,
+SELECT match_api_id, coalesce(same.n, 0) AS same_fixtures,
+       coalesce(swapped.n, 0) AS reverse_fixtures,
        (same.host_goals + swapped.guest_goals) / 2 AS home_team_goals_pairing,
        (same.guest_goals + swapped.host_goals) / 2 AS away_team_goals_pairing
 FROM football_matches AS m

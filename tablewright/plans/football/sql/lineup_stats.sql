@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT match_api_id, season, true AS at_home, list_value(*COLUMNS('^home_player_'), NULL) AS slots
+    SELECT match_api_id, season, true AS at_home,
+           list_value(*COLUMNS('^home_player_'), NULL) AS slots
     FROM football_matches
     UNION ALL
     SELECT match_api_id, season, false, list_value(*COLUMNS('^away_player_'), NULL)

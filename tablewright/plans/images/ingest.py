@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import array_mean
+from tablewright.plans import job
 from tablewright.runtime import in_parallel, materialize
 from tablewright.sources.images import CHANNELS, read_images
 from tablewright.sources.outputs import OutputFolder
 
 
-def ingest_images(manifest: DataFrame, image_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the files that the manifest names into the table ``images``, and describe each.
+@job
+def ingest_images(
+    spark: SparkSession, image_dir: str, manifest_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the files that a manifest names into the table ``images``, and describe each.
 
+    The manifest is a Parquet table with a ``file_name`` and any other columns, such as a label.
     Missing and undecodable files are set aside. The channel means and the top right pixel show
     at a glance whether colours and rows arrived in the right order.
     """
-    output = OutputFolder(manifest.sparkSession, output_dir)
+    output, manifest = OutputFolder(spark, output_dir), spark.read.parquet(manifest_path)
     decoded, usable = materialize(read_images(image_dir, manifest)), F.col("problem").isNull()
     unusable = decoded.where(~usable).select(*manifest.columns, "problem")
     images, _ = in_parallel(

@@ -19,7 +19,7 @@ from tablewright.operators.profiling import (
 from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.sampling import rate_for_size, sample_rows
 from tablewright.plans import job
-from tablewright.plans.lending.columns import BORROWER_NUMBERS, POST_DECISION
+from tablewright.plans.lending.columns import DAY_PATTERN, MONTH_PATTERN, POST_DECISION
 from tablewright.runtime import in_parallel, materialize
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw, read_table
@@ -38,11 +38,11 @@ MONTH_TEXTS = ("issue_d", "earliest_cr_line")
 UNINFORMATIVE = ("fico_range_low", "initial_list_status", "application_type")
 
 # Later jobs depend on these columns, so they are never pruned.
-ACCEPTED_CORE = (
-    *["id", "loan_amnt", "int_rate", *BORROWER_NUMBERS[1:], "term", "grade", "sub_grade"],
-    *["emp_length", "home_ownership", "verification_status", "purpose", "zip_code", "addr_state"],
-    *["loan_status", "loan_status_simple", "issue_d_year", "earliest_cr_line_year"],
-)
+ACCEPTED_CORE = """
+    id loan_amnt int_rate annual_inc dti fico_range_high term grade sub_grade emp_length
+    home_ownership verification_status purpose zip_code addr_state loan_status loan_status_simple
+    issue_d_year earliest_cr_line_year
+""".split()
 # The columns of a refused application, each with its counterpart among the granted loans.
 SHARED_COLUMNS = {
     "amount_requested": "loan_amnt",
@@ -58,7 +58,7 @@ SHARED_COLUMNS = {
 def tidy_accepted(loans: DataFrame) -> DataFrame:
     """Loans to one person, with years and a simple status, and nothing from after the decision."""
     individual = complete_rows(loans, ["loan_amnt"]).where("application_type = 'Individual'")
-    years = {f"{name}_year": date_parts(name, "MMM-yyyy")["year"] for name in MONTH_TEXTS}
+    years = {f"{name}_year": date_parts(name, MONTH_PATTERN)["year"] for name in MONTH_TEXTS}
     derived = {"loan_status_simple": recode("loan_status", STATUS_GROUPS), **years}
     return individual.withColumns(derived).drop(*POST_DECISION, *UNINFORMATIVE, *MONTH_TEXTS)
 
@@ -66,16 +66,20 @@ def tidy_accepted(loans: DataFrame) -> DataFrame:
 def tidy_rejected(distinct_applications: DataFrame) -> DataFrame:
     """Refused applications with their date and percent texts turned into numbers."""
     numbers = {
-        "applied_year": date_parts("application_date", "yyyy-MM-dd")["year"],
+        "applied_year": date_parts("application_date", DAY_PATTERN)["year"],
         "dti": finite(parse_percent("debt_to_income_ratio")),
     }
-    return distinct_applications.withColumns(numbers).drop("application_date", "debt_to_income_ratio")
+    parsed = distinct_applications.withColumns(numbers)
+    return parsed.drop("application_date", "debt_to_income_ratio")
 
 
 def label_decisions(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Both cleaned tables under shared column names, told apart by ``app_status``."""
     renamed = [F.col(source).alias(name) for name, source in SHARED_COLUMNS.items()]
-    sides = {"accepted": accepted.select("id", *renamed), "rejected": rejected.select(*SHARED_COLUMNS)}
+    sides = {
+        "accepted": accepted.select("id", *renamed),
+        "rejected": rejected.select(*SHARED_COLUMNS),
+    }
     return union_tagged(sides, "app_status")
 
 
@@ -146,14 +150,24 @@ def clean_rejected_loans(
 
 @job
 def loan_decision_union(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
-    """Run both cleaning jobs, then export their Parquet tables as one labelled CSV table."""
+    """Export the two cleaned Parquet tables as one labelled CSV table.
+
+    ``cleaned_dir`` is the output folder of the two cleaning jobs. Without one, they are run first.
+    """
     output = OutputFolder(spark, output_dir)
-    accepted, rejected = in_parallel(
-        lambda: clean_accepted_loans(spark, data_dir, output.root),
-        lambda: clean_rejected_loans(spark, data_dir, output.root),
-    )
+    if cleaned_dir is None:
+        in_parallel(
+            lambda: clean_accepted_loans(spark, data_dir, output.root),
+            lambda: clean_rejected_loans(spark, data_dir, output.root),
+        )
+    cleaned = OutputFolder(spark, cleaned_dir or output.root)
+    accepted = spark.read.parquet(cleaned.path("clean_accepted_loans"))
+    rejected = spark.read.parquet(cleaned.path("clean_rejected_loans"))
     decisions = label_decisions(accepted, rejected)
     output.csv("loan_decisions", decisions)
     return decisions

@@ -13,6 +13,10 @@ ORDERED_LEVELS = {
     "verification_status": ("Not Verified", "Source Verified", "Verified"),
 }
 
+# How granted loans spell their months, and refused applications their dates.
+MONTH_PATTERN = "MMM-yyyy"
+DAY_PATTERN = "yyyy-MM-dd"
+
 BORROWER_NUMBERS = ("loan_amnt", "annual_inc", "dti", "fico_range_high")
 
 # The borrower's accounts and limits at the time of applying.

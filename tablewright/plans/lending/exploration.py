@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import date_parts
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
 from tablewright.operators import profiling
 from tablewright.operators.categories import value_counts
@@ -14,7 +15,7 @@ from tablewright.operators.neighbours import Distance, NeighbourIndex, as_points
 from tablewright.operators.quantiles import within_quantiles
 from tablewright.operators.reshaping import union_tagged
 from tablewright.plans import job
-from tablewright.plans.lending.columns import CREDIT_FILE
+from tablewright.plans.lending.columns import CREDIT_FILE, DAY_PATTERN, MONTH_PATTERN
 from tablewright.sources.tables import read_raw, read_table
 
 TRIMMED_MEASURES = ("loan_amnt", "int_rate", "annual_inc", "dti", "revol_util")
@@ -58,10 +59,34 @@ def column_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def title_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated purposes of refused loans by frequency, with the long tail lumped."""
-    counts = value_counts(read_raw(spark, data_dir, "rejected_loans"), "loan_title", RARE_TITLE_ROWS)
+    refusals = read_raw(spark, data_dir, "rejected_loans")
+    counts = value_counts(refusals, "loan_title", RARE_TITLE_ROWS)
     return counts.withColumnsRenamed({"level": "title", "level_count": "title_count"})
 
 
+@job
+def loan_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Granted loans and distinct refusals per calendar month, to show drift in what is accepted.
+
+    Applications whose date cannot be read are counted in a row without year and month.
+    """
+    granted = complete_rows(read_table(spark, data_dir, "accepted_loans"), ["loan_amnt"])
+    refused = read_table(spark, data_dir, "rejected_loans").distinct()
+    months = {
+        "accepted": granted.select(date_parts("issue_d", MONTH_PATTERN).alias("applied")),
+        "rejected": refused.select(date_parts("application_date", DAY_PATTERN).alias("applied")),
+    }
+    counts = {status: F.count_if(F.col("app_status") == status) for status in months}
+    return (
+        union_tagged(months, "app_status")
+        .groupBy("applied.year", "applied.month")
+        .agg(
+            *[count.alias(f"{status}_count") for status, count in counts.items()],
+            (counts["accepted"] / F.count("*")).alias("acceptance_rate"),
+        )
+    )
+
+
 @job
 def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of interest rates for each term, on one shared axis."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import array_literal
 from tablewright.ml.preparation import FeatureRoles, learn_encoder, learn_statistics
 from tablewright.ml.training import save_model
+from tablewright.operators.categories import label_encode
 from tablewright.operators.cleaning import complete_rows, exclude_rows, split_by_known_levels
-from tablewright.operators.reshaping import repeat_rows
+from tablewright.operators.reshaping import melt, repeat_rows
 from tablewright.operators.sampling import with_balanced_copies
 from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE, ORDERED_LEVELS
@@ -24,6 +25,7 @@ MATRIX_ROLES = FeatureRoles(
     categorical=("home_ownership", "purpose"),
 )
 CREDIT_FILE_ROLES = FeatureRoles(compressed=CREDIT_FILE, components=5)
+MANY_LEVEL_TEXTS = ("sub_grade", "addr_state", "zip_code", "emp_title")
 
 
 def _real_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,15 @@ def loan_feature_matrix(
     return encoder.transform(loans).select("id", F.inline(cells))
 
 
+@job
+def loan_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's texts with too many levels for 0/1 columns, coded by their sorted position."""
+    loans = read_raw(spark, data_dir, "accepted_loans")
+    cells = melt(loans, MANY_LEVEL_TEXTS, ["id"], kind="string").dropna()
+    coded = label_encode(cells, "value", "code", by=["feature"])
+    return coded.select("id", "feature", F.col("value").alias("level"), "code")
+
+
 @job
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's credit file as its scores on the five leading principal components."""
@@ -75,7 +86,7 @@ def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Weights that make all grades count equally, and each loan's copies in the written resample."""
+    """Weights that make all grades count equally, and each loan's copies in a written resample."""
     loans = read_raw(spark, data_dir, "accepted_loans")
     drawn = with_balanced_copies(loans, ["id"], "grade")
     resample = repeat_rows(drawn, "copies", "balanced_weight").select(*loans.columns, "copy_no")

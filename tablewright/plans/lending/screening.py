@@ -21,7 +21,9 @@ WEAK_CORRELATION = 0.1
 SIMILAR_FEATURES = {
     "enquiries": SimilarFeatures(("inq_last_6mths", "inq_last_12m", "acc_open_past_24mths")),
     "burden": SimilarFeatures(("dti", "revol_util", "loan_amnt")),
-    "limits": SimilarFeatures(("total_rev_hi_lim", "total_bc_limit", "bc_open_to_buy"), rising=False),
+    "limits": SimilarFeatures(
+        ("total_rev_hi_lim", "total_bc_limit", "bc_open_to_buy"), rising=False
+    ),
 }
 CODED_FEATURES = (
     "term",
@@ -51,7 +53,8 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures whose rank correlation with the rate is not weak, strongest first."""
     loans, rho = read_table(spark, data_dir, "accepted_loans"), F.col("rho")
-    pairs = correlation.spearman_pairs(loans, [("int_rate", name) for name in numeric_columns(loans)])
+    with_rate = [("int_rate", name) for name in numeric_columns(loans)]
+    pairs = correlation.spearman_pairs(loans, with_rate)
     strong = pairs.where(F.abs(rho) > WEAK_CORRELATION).select(
         F.col("feature_b").alias("feature"),
         F.when(rho > 0, "positive").otherwise("negative").alias("direction"),

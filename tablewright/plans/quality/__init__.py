@@ -1 +1 @@
-"""Data-quality reports that span the credit and lending tables."""
+"""Checks on whatever has been delivered: first loads, sizes, gaps and repeated rows."""

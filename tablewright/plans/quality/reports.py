@@ -1,16 +1,26 @@
-"""Missing values in the wide tables, and repeated rows in the keyless ones."""
+"""The sizes of all tables, missing values in the wide ones and repeats in the keyless ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import profiling
+from tablewright.operators.cleaning import numeric_columns, text_columns
 from tablewright.operators.reshaping import union_tagged
 from tablewright.plans import job
 from tablewright.runtime import parallel_map
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.schemas import CREDIT_TABLES
 from tablewright.sources.tables import read_raw
 
+ALL_TABLES = (
+    *CREDIT_TABLES,
+    "accepted_loans",
+    "rejected_loans",
+    "football_matches",
+    "player_seasons",
+    "scoring_requests",
+)
 WIDE_TABLES = ("applications", "previous_application", "accepted_loans", "rejected_loans")
 KEYLESS_TABLES = (
     "bureau_balance",
@@ -21,15 +31,35 @@ KEYLESS_TABLES = (
 )
 
 
+@job
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and the numeric and text columns of every raw table, to check a delivery by."""
+
+    def shape(name: str) -> DataFrame:
+        table = read_raw(spark, data_dir, name)
+        return table.selectExpr(
+            "count(*) AS row_count",
+            f"{len(table.columns)} AS column_count",
+            f"{len(numeric_columns(table))} AS numeric_columns",
+            f"{len(text_columns(table))} AS text_columns",
+        )
+
+    return union_tagged(dict(zip(ALL_TABLES, parallel_map(shape, ALL_TABLES))), "table_name")
+
+
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the missing values of every column of the wide raw tables."""
-    profiles = {name: profiling.null_profile(read_raw(spark, data_dir, name)) for name in WIDE_TABLES}
+    profiles = {
+        name: profiling.null_profile(read_raw(spark, data_dir, name)) for name in WIDE_TABLES
+    }
     return union_tagged(profiles, "table_name")
 
 
 @job
-def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duplicate_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many rows of each keyless table repeat another; those rows are written for inspection."""
     output = OutputFolder(spark, output_dir)
 

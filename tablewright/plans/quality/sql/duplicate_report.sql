@@ -3,7 +3,8 @@ WITH sets (table_name, copies) AS (
     UNION ALL
     SELECT 'pos_cash_balance', count(*) FROM {{nan_free pos_cash_balance}} AS line GROUP BY line
     UNION ALL
-    SELECT 'credit_card_balance', count(*) FROM {{nan_free credit_card_balance}} AS line GROUP BY line
+    SELECT 'credit_card_balance', count(*)
+    FROM {{nan_free credit_card_balance}} AS line GROUP BY line
     UNION ALL
     SELECT 'installments_payments', count(*)
     FROM {{nan_free installments_payments}} AS line GROUP BY line

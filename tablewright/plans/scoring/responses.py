@@ -39,7 +39,10 @@ def default_responses(judged: DataFrame, models: Mapping[str, Transformer]) -> D
 
 @job
 def score_acceptance_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Accept or reject each good acceptance request, and quarantine the others with a reason.
 
@@ -69,7 +72,10 @@ def score_acceptance_requests(
 
 @job
 def score_default_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Decide each good default-risk request by its service's model, and quarantine the others.
 
@@ -88,6 +94,8 @@ def score_default_requests(
         output.set_aside("default_requests", refused_requests(judged))
         return judged
 
-    models, judged = in_parallel(lambda: parallel_map(saved_model, SERVICE_COHORTS), judged_requests)
+    models, judged = in_parallel(
+        lambda: parallel_map(saved_model, SERVICE_COHORTS), judged_requests
+    )
     responses = default_responses(judged, dict(zip(SERVICE_COHORTS, models)))
     return output.table("default_responses", responses)

@@ -23,9 +23,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_requests(requests: DataFrame, services: Collection[str]) -> DataFrame:
-    """The calls to these services with a verdict and their typed fields, and those to no service."""
+    """The calls to these services with a verdict and typed fields, and those to no service."""
     service = F.col("service")
-    parsed = [parse_requests(requests.where(service == one), SERVICE_FIELDS[one]) for one in services]
+    parsed = [
+        parse_requests(requests.where(service == one), SERVICE_FIELDS[one]) for one in services
+    ]
     unknown = requests.where(~service.isin(*SERVICE_FIELDS))
     return union_all([*parsed, unknown.withColumn("verdict", F.lit("unknown_service"))])
 
@@ -58,5 +60,7 @@ def validate_requests(
         lambda: output.set_aside("requests", refused_requests(judged)),
     )
     is_acceptance = F.col("service") == ACCEPTANCE
-    inputs = [F.when(is_acceptance, F.col(name)).alias(name) for name in request_columns(ACCEPTANCE)]
+    inputs = [
+        F.when(is_acceptance, F.col(name)).alias(name) for name in request_columns(ACCEPTANCE)
+    ]
     return judged.select("request_id", "service", "verdict", "filled_fields", *inputs)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -53,6 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors for the length of a block; lost parts are computed again."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in reversed(tables):
+            table.unpersist()
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Prepare a table of scalar columns for a join whose other side may have hot keys.
 

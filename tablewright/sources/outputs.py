@@ -6,10 +6,10 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.runtime import fresh_folder, small_table
+from tablewright.runtime import fresh_folder, in_parallel, small_table
 from tablewright.sources import files
 from tablewright.sources.csv import UNREADABLE_RECORD, write_csv
 
@@ -58,13 +58,13 @@ class OutputFolder:
     def load_records(self, name: str, records: DataFrame) -> DataFrame:
         """Store the readable records of a CSV scan as a table and set the others aside.
 
-        The files are parsed a second time only if the first pass met an unreadable record.
+        The files are parsed a second time only if a quick count shows that records were left out.
         """
-        unreadable, seen = F.col(UNREADABLE_RECORD).isNotNull(), Observation()
-        watched = records.observe(seen, F.count_if(unreadable).alias("unreadable"))
-        loaded = self.table(name, watched.where(~unreadable).drop(UNREADABLE_RECORD))
+        unreadable = F.col(UNREADABLE_RECORD).isNotNull()
+        loaded = self.table(name, records.where(~unreadable).drop(UNREADABLE_RECORD))
+        delivered, kept = in_parallel(records.count, loaded.count)
         # Spark only judges the columns that a query reads, so these records keep all of theirs.
-        refused = records.where(unreadable & F.lit(seen.get["unreadable"] > 0))
+        refused = records.where(unreadable & F.lit(kept < delivered))
         self.set_aside(name.removesuffix(".parquet"), refused)
         return loaded
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.cleaning import non_finite_as_null
+from tablewright.operators.rollups import best_per_group
+from tablewright.runtime import small_table
 from tablewright.sources import files
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.schemas import COLUMN_TYPES, schema_text
 
+BATCHES_PER_SNAPSHOT = 50
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,7 +31,7 @@ class Pace:
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, read with a table's declared schema."""
+    """The Parquet files that arrive anywhere under a folder, with a table's declared schema."""
     reader = spark.readStream.schema(schema_text(COLUMN_TYPES[table]))
     options = {"maxFilesPerTrigger": pace.files_per_batch, "recursiveFileLookup": True}
     return non_finite_as_null(reader.options(**options).parquet(str(folder)))
@@ -39,7 +44,7 @@ def start_batches(
     name: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Hand every batch of new or changed rows to ``handle``, keeping progress in the output folder."""
+    """Hand every batch of new or changed rows to ``handle``; progress is kept in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", output.path(f"progress/{name}")).start()
@@ -54,5 +59,35 @@ def read_batches(output: OutputFolder, name: str, schema: str) -> DataFrame:
     """All stored batches with their ``batch`` number; no rows before the first one."""
     schema = f"{schema}, batch bigint"
     if not files.exists(output.spark, output.path(name)):
-        return output.spark.createDataFrame([], schema)
+        return small_table(output.spark, [], schema)
     return output.spark.read.schema(schema).parquet(output.path(name))
+
+
+class ChangeLog:
+    """A table with one row per ``key``, stored as the rows that each batch changed.
+
+    Every so many batches a snapshot is written and then marked as finished. Readers start from the
+    newest marked one, so their work does not grow with the age of the stream.
+    """
+
+    def __init__(self, output: OutputFolder, name: str, schema: str, key: Sequence[str]):
+        self.output, self.schema, self.key = output, schema, key
+        self._changes, self._snapshots = f"{name}/changes", f"{name}/snapshots"
+        self._markers = output.path(f"{name}/finished_snapshots")
+
+    def _last_snapshot(self) -> int:
+        return max(map(int, files.child_names(self.output.spark, self._markers)), default=-1)
+
+    def current(self) -> DataFrame:
+        """Each key's row from the last batch that changed it."""
+        start, batch = self._last_snapshot(), F.col("batch")
+        snapshot = read_batches(self.output, self._snapshots, self.schema).where(batch == start)
+        changes = read_batches(self.output, self._changes, self.schema).where(batch > start)
+        return best_per_group(snapshot.unionByName(changes), self.key, ["batch"]).drop("batch")
+
+    def record(self, changed: DataFrame, batch: int) -> None:
+        """Store the rows that a batch changed; recording it again has no further effect."""
+        write_batch(self.output, self._changes, changed, batch)
+        if batch - self._last_snapshot() >= BATCHES_PER_SNAPSHOT:
+            write_batch(self.output, self._snapshots, self.current(), batch)
+            files.touch(self.output.spark, f"{self._markers}/{batch}")

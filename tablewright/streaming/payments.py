@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.operators.rollups import best_per_group
 from tablewright.plans import job
 from tablewright.plans.credit.payments import payment_figures
 from tablewright.sources.outputs import OutputFolder
-from tablewright.streaming.batches import (
-    Pace,
-    read_arrivals,
-    read_batches,
-    start_batches,
-    write_batch,
-)
+from tablewright.streaming.batches import ChangeLog, Pace, read_arrivals, start_batches
 
 _NAME = "payment_summary"
 _SCHEMA = """
@@ -29,6 +20,10 @@ _SCHEMA = """
 """
 
 
+def _stored_summary(output: OutputFolder) -> ChangeLog:
+    return ChangeLog(output, _NAME, _SCHEMA, ["sk_id_prev"])
+
+
 def start_payment_summary(
     spark: SparkSession, arrivals_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
@@ -44,13 +39,12 @@ def start_payment_summary(
         .agg(F.count("*").alias("payment_count"), *payment_figures())
         .select(*StructType.fromDDL(_SCHEMA).names)
     )
-    return start_batches(summary, partial(write_batch, output, _NAME), output, _NAME, pace)
+    return start_batches(summary, _stored_summary(output).record, output, _NAME, pace)
 
 
 def read_payment_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current summary: each contract's row from the last batch that changed it."""
-    changes = read_batches(OutputFolder(spark, output_dir), _NAME, _SCHEMA)
-    return best_per_group(changes, ["sk_id_prev"], ["batch"]).drop("batch")
+    return _stored_summary(OutputFolder(spark, output_dir)).current()
 
 
 @job

@@ -15,6 +15,7 @@ from tablewright.plans.credit.default_models import SERVICE_COHORTS
 from tablewright.plans.scoring.responses import default_responses
 from tablewright.plans.scoring.validation import judge_requests, refused_requests
 from tablewright.plans.services import SERVICE_FIELDS
+from tablewright.runtime import cached
 from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming.batches import (
     Pace,
@@ -46,13 +47,10 @@ def start_scoring(
     output = OutputFolder(spark, output_dir)
 
     def answer(requests: DataFrame, batch: int) -> None:
-        judged = judge_requests(requests.persist(), models).persist()
-        try:
+        judged = judge_requests(requests, models)
+        with cached(requests, judged):
             write_batch(output, _NAME, default_responses(judged, models), batch)
             write_batch(output, "quarantine/streamed_requests", refused_requests(judged), batch)
-        finally:
-            judged.unpersist()
-            requests.unpersist()
 
     arrivals = read_arrivals(spark, arrivals_dir, "scoring_requests", pace)
     served_elsewhere = arrivals["service"].isin(*(set(SERVICE_FIELDS) - set(models)))

@@ -48,6 +48,14 @@ def rough_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def rough_medium_data(medium_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The same damage on ten times the rows, enough defaults to tell a model's skill from luck."""
+    folder = tmp_path_factory.mktemp("rough_medium")
+    write_rough_copy(Path(medium_data), folder)
+    return str(folder)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small tables spread over several tasks and off the broadcast path, as large ones are."""

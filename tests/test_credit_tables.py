@@ -22,7 +22,12 @@ def statement(contract, month, status, **others):
 # Applicant 1 has every kind of history, 2 has only closed or unreported credits, and 3 has none.
 TABLES = {
     "applications": [
-        {"sk_id_curr": key, "amt_annuity": 10.0, "amt_income_total": 100.0, "organization_type": kind}
+        {
+            "sk_id_curr": key,
+            "amt_annuity": 10.0,
+            "amt_income_total": 100.0,
+            "organization_type": kind,
+        }
         for key, kind in [(1, "Trade: type 3"), (2, "Police"), (3, None)]
     ],
     "bureau": [
@@ -68,7 +73,9 @@ def data_files(output):
 
 def test_a_contract_with_both_kinds_of_statements_counts_twice(finished_run):
     (full, _, _), _ = finished_run
-    assert (full.sk_id_prev_count, full.sk_id_prev_active_count, full.amt_annuity_prev) == (3, 2, 10)
+    assert (full.sk_id_prev_count, full.sk_id_prev_active_count, full.amt_annuity_prev) == (
+        3, 2, 10
+    )
     assert (full.amt_annuity_sum_active_prev, full.dti_prev) == (10, 0.2)
 
 

@@ -20,8 +20,12 @@ from tests.support import load, mean_recall
 def test_tree_contributions_are_the_shapley_values_of_the_log_odds(spark):
     names = ["a", "b", "c"]
     rows = pd.DataFrame(np.random.default_rng(2).normal(size=(150, 3)), columns=names)
-    labelled = rows.assign(id=rows.index, flag=(rows["a"] * rows["b"] + rows["c"] / 2 > 0).astype(int))
-    table, task = spark.createDataFrame(labelled), Task(("id",), "flag", FeatureRoles(names), (0, 1))
+    labelled = rows.assign(
+        id=rows.index, flag=(rows["a"] * rows["b"] + rows["c"] / 2 > 0).astype(int)
+    )
+    table, task = spark.createDataFrame(labelled), Task(
+        ("id",), "flag", FeatureRoles(names), (0, 1)
+    )
     model = fit_model(table, task, Boosted(trees=5, max_depth=4, min_leaf=3), scaled=False)
     found = explain.tree_contributions(table.where("id = 3"), table, ["id"], model).toPandas()
 
@@ -46,7 +50,9 @@ def test_every_application_is_explained_by_every_feature(spark, rough_data):
     found = explanations.tree_contributions(spark, rough_data).toPandas()
     parts = found.pivot(index="sk_id_curr", columns="feature", values="contribution")
     assert parts.shape == (len(applications), len(CORE_FEATURES))
-    assert parts.loc[applications["target"].dropna().index].sum(axis=1).mean() == pytest.approx(0, abs=1e-9)
+    assert parts.loc[applications["target"].dropna().index].sum(axis=1).mean() == pytest.approx(
+        0, abs=1e-9
+    )
     sizes = found.groupby("feature")["mean_abs_contribution"].max()
     np.testing.assert_allclose(sizes, parts.abs().mean())
     assert sizes.idxmax().startswith("ext_source")
@@ -64,7 +70,9 @@ def test_permutation_importance_is_near_its_expectation(spark, medium_data):
     found = explanations.permutation_importance(spark, medium_data).toPandas().set_index("feature")
     assert list(found.loc["days_birth"]) == [pytest.approx(judge(scores)), 0, 0]
     for name in scores:
-        shuffled = [judge(scores.assign(**{name: random.permutation(scores[name])})) for _ in range(30)]
+        shuffled = [
+            judge(scores.assign(**{name: random.permutation(scores[name])})) for _ in range(30)
+        ]
         lost = judge(scores) - np.mean(shuffled)
         assert found.loc[name, "importance_mean"] == pytest.approx(lost, abs=0.01)
         assert found.loc[name, "importance_std"] > 0

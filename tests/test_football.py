@@ -188,7 +188,9 @@ def test_top_scorers(spark, rough_data, matches):
     for league, document in zip(matches["league"], matches["goal_xml"].map(parsed)):
         for goal in document.documentElement.getElementsByTagName("value") if document else []:
             ids = [(texts(goal, tag) or [""])[0] for tag in ("team", "player1")]
-            if all(re.fullmatch(r"\d+", one) for one in ids) and "o" not in texts(goal, "goal_type"):
+            if all(re.fullmatch(r"\d+", one) for one in ids) and "o" not in texts(
+                goal, "goal_type"
+            ):
                 tally[league, *map(int, ids)] += 1
     goals = pd.Series(tally, name="goals").rename_axis(["league", "team_api_id", "player_api_id"])
     scorers = goals.to_frame().assign(league_top=goals == goals.groupby("league").transform("max"))
@@ -308,7 +310,9 @@ def test_each_block_is_eliminated_on_its_own_complete_rows(spark, rough_data, mo
         names, ranks = list(block.index), dict.fromkeys(block.index, 1)
         rows, best_size = modelling_table.dropna(subset=names), block["selected"].sum()
         while len(names) > best_size:
-            weights = np.linalg.lstsq(rows[names] - rows[names].mean(), rows["home_team_goal"], 1e-10)
+            weights = np.linalg.lstsq(
+                rows[names] - rows[names].mean(), rows["home_team_goal"], 1e-10
+            )
             rank = len(names) - best_size + 1
             ranks[names.pop(np.abs(weights[0]).argmin())] = rank
         assert set(block["sample_size"]) == {len(rows)}
@@ -328,9 +332,13 @@ def test_goal_forecasts(spark, rough_data, past_and_latest, tmp_path):
     weights = np.linalg.lstsq(with_constant(past[names]), past[goals])[0]
     home, away = (with_constant(latest[names]) @ weights).T
     expected = latest[goals].assign(predicted_home_goals=home, predicted_away_goals=away)
-    assert_same_rows(forecasts.match_goals_model(spark, rough_data, tmp_path), expected.reset_index())
+    assert_same_rows(
+        forecasts.match_goals_model(spark, rough_data, tmp_path), expected.reset_index()
+    )
     scores = read_report(tmp_path, "goal_forecast_scores").set_index("side")
-    assert scores.loc["home", "mae"] == pytest.approx((latest["home_team_goal"] - home).abs().mean())
+    assert scores.loc["home", "mae"] == pytest.approx(
+        (latest["home_team_goal"] - home).abs().mean()
+    )
 
 
 def test_result_forecasts(spark, rough_data, past_and_latest, tmp_path):

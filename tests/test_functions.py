@@ -33,7 +33,9 @@ def test_rounding_agrees_with_numpy(spark):
 def test_percent_rounds_the_exact_quotient_half_to_even(spark):
     rows = [(1, 2000), (3, 2000), (1401, 2000), (1, 3), (0, 0)]
     percent = numeric.rounded_percent("part", "whole")
-    assert evaluate_column(spark, percent, "part long, whole long", rows) == [0, 0.2, 70, 33.3, None]
+    assert evaluate_column(spark, percent, "part long, whole long", rows) == [
+        0, 0.2, 70, 33.3, None
+    ]
 
 
 def test_bucket_edges_are_inclusive(spark):
@@ -51,7 +53,10 @@ def test_indicator_of_an_unknown_condition(spark, on_null):
 def test_combining_propagates_nulls_and_reducing_skips_them(spark):
     names, rows = ["a", "b.c"], [(2.0, 3.0), (2.0, None), (None, None)]
     results = F.array(
-        *[numeric.combine(names, how) for how in ("sum", "sum_of_squares", "product", "difference")],
+        *[
+            numeric.combine(names, how)
+            for how in ("sum", "sum_of_squares", "product", "difference")
+        ],
         numeric.row_sum(names),
         numeric.row_mean(names),
     )
@@ -101,6 +106,7 @@ def test_percent_texts(spark):
     [
         ("MMM-yyyy", "Mar-2019", ["mar-2019", "MAR-2019", "March-2019", "Mar-19", " Mar-2019"]),
         ("yyyy-MM-dd", "2019-03-27", ["2019-02-30", "2019-3-27", "27/03/2019", "2019-03-27 "]),
+        ("dd/MM/yyyy", "27/03/2019", ["30/02/2019", "2019-03-27"]),
     ],
 )
 def test_dates_must_be_real_and_exactly_spelled(spark, pattern, good, bad):

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tablewright.plans.credit.ingest import ingest_credit_exports
 from tablewright.plans.images.ingest import ingest_images
 from tablewright.plans.lending.ingest import ingest_loan_export
+from tablewright.plans.quality.ingest import ingest_undeclared_export
 from tablewright.runtime import small_table
 from tablewright.sources.csv import infer_column_types, read_csv, write_csv
 from tablewright.sources.outputs import OutputFolder
@@ -64,11 +65,27 @@ def test_a_loan_record_that_does_not_fit_is_set_aside(spark, tmp_path):
 def test_overrides_win_over_inferred_types(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("code,amount\n007,1.5\n")
     path = str(tmp_path)
-    assert infer_column_types(spark, path, {"code": "string"}) == {"code": "string", "amount": "double"}
+    types = infer_column_types(spark, path, {"code": "string"})
+    assert types == {"code": "string", "amount": "double"}
     with pytest.raises(ValueError, match="no column named cod"):
         infer_column_types(spark, path, {"cod": "string"})
 
 
+def test_an_undeclared_export_keeps_its_codes_and_loses_no_line(spark, tmp_path):
+    export, tables = tmp_path / "towns.csv", tmp_path / "tables"
+    export.write_text("code,town,size\n007,Orléans,12\n010,,\n011,Nîmes,3,extra\n", "latin-1")
+    totals = ingest_undeclared_export(spark, str(export), "towns", tables, "code", "latin-1")
+    assert totals.collect() == [
+        ("code", "string", 2, 0, 6),
+        ("town", "string", 2, 1, 7),
+        ("size", "int", 2, 1, None),
+    ]
+    assert read_raw(spark, tables, "towns").collect() == [
+        ("007", "Orléans", 12), ("010", None, None)
+    ]
+    assert read_counts(tables, "towns_set_aside") == {"towns": 1}
+
+
 def test_credit_exports_load_in_either_encoding_and_reruns_add_nothing(spark, tmp_path):
     exports, tables = tmp_path / "exports", tmp_path / "tables"
     for table in CREDIT_TABLES:
@@ -118,8 +135,10 @@ def test_images_arrive_as_red_green_blue_and_bad_files_are_set_aside(spark, tmp_
     (folder / "unlisted.png").write_bytes(png(2, 1, [[0, 0, 0]]))
     names = ["a b+c.png", "alpha.png", "broken.png", "absent.png"]
     manifest = small_table(spark, enumerate(names), "label int, file_name string")
+    manifest.write.parquet(str(tmp_path / "manifest"))
 
-    assert sorted(ingest_images(manifest, str(folder), output).collect()) == [
+    images = ingest_images(spark, str(folder), str(tmp_path / "manifest"), output)
+    assert sorted(images.collect()) == [
         (0, 2, 2, 65.5, 66.5, 67.5, 4),
         (1, 1, 1, 10, 20, 30, 10),
     ]

@@ -109,7 +109,9 @@ def test_the_newton_fit_agrees_with_spark_ml(first_folds):
     fold = first_folds["band"]
     model = fold.fit(learners.Logistic(c=0.05), fold.encoder())
     weighted = fold.statistics.rows.withColumn("weight", fold.labels.balancing_weight())
-    rows = fold.encoder().as_columns(model.transform(weighted), ["label", "weight", "probabilities"])
+    rows = fold.encoder().as_columns(
+        model.transform(weighted), ["label", "weight", "probabilities"]
+    )
     (fit,) = LogitTable(rows, ROLES.numeric, 3).fit([LogitSpec(ROLES.numeric, penalty=20)])
     both = np.array(rows.select("probabilities", fit.probabilities()).collect())
     np.testing.assert_allclose(both[:, 0], both[:, 1], atol=1e-3)

@@ -40,12 +40,15 @@ def acceptance(spark, small_data, trained):
 
 @pytest.fixture(scope="module")
 def defaults(spark, medium_data, trained):
-    return {name: job(spark, medium_data, trained).toPandas() for name, (job, _) in DEFAULT_JOBS.items()}
+    return {
+        name: job(spark, medium_data, trained).toPandas() for name, (job, _) in DEFAULT_JOBS.items()
+    }
 
 
 def test_acceptance_beats_the_employment_rule(acceptance, trained):
     assert_a_fifth_is_held_out(acceptance, "app_status")
-    assert ((acceptance["rejected_probability"] > 0.5) == (acceptance["predicted"] == "rejected")).all()
+    rejected = acceptance["predicted"] == "rejected"
+    assert ((acceptance["rejected_probability"] > 0.5) == rejected).all()
     test = acceptance[acceptance["split"] == "test"]
     by_rule = (test["employment_length"] == "< 1 year").map({True: "rejected", False: "accepted"})
     score = mean_recall(test["app_status"], test["predicted"])
@@ -107,7 +110,8 @@ def test_rates_beat_a_line_and_ignore_the_test_rates(spark, rough_data, tmp_path
     scored = rows.merge(loans[["id", "fico_range_high"]]).dropna()
     train, test = scored[scored["split"] == "train"], scored[scored["split"] == "test"]
     line = np.poly1d(np.polyfit(train["fico_range_high"], train["int_rate"], 1))
-    assert test["residual"].abs().mean() < (test["int_rate"] - line(test["fico_range_high"])).abs().mean()
+    line_errors = test["int_rate"] - line(test["fico_range_high"])
+    assert test["residual"].abs().mean() < line_errors.abs().mean()
 
     loans.loc[loans["id"].isin(rows.loc[rows["split"] == "test", "id"]), "int_rate"] = 99
     pq.write_table(pa.Table.from_pandas(loans), tmp_path / "accepted_loans.parquet")
@@ -129,7 +133,9 @@ def test_grades_are_recalled_well_above_chance(spark, rough_data, tmp_path):
 def test_the_vote_is_the_mean_of_its_members(spark, medium_data):
     scores = load(medium_data, "applications")[["sk_id_curr", "ext_source_2"]]
     rows = voting_ensemble(spark, medium_data).toPandas().merge(scores)
-    np.testing.assert_allclose(rows["p_vote"], rows[["p_logistic", "p_tree", "p_boosted"]].mean(axis=1))
+    np.testing.assert_allclose(
+        rows["p_vote"], rows[["p_logistic", "p_tree", "p_boosted"]].mean(axis=1)
+    )
     test = rows[rows["split"] == "test"].dropna()
     by_score = area_under_roc(test["target"], -test["ext_source_2"])
     assert area_under_roc(test["target"], test["p_vote"]) > by_score
@@ -139,7 +145,8 @@ def test_the_image_head_learns_its_training_classes(spark, rough_data, tmp_path)
     rows = image_class_model(spark, rough_data, tmp_path).toPandas()
     assert len(rows) == len(load(rough_data, "embeddings").dropna())
     assert_a_fifth_is_held_out(rows, "label")
-    assert ((rows["label_probability"] == rows["confidence"]) == (rows["label"] == rows["predicted"])).all()
+    right = rows["label"] == rows["predicted"]
+    assert ((rows["label_probability"] == rows["confidence"]) == right).all()
     losses = -np.log(rows["label_probability"]).groupby(rows["split"]).mean()
     assert losses["train"] < np.log(rows["label"].nunique())
     report = read_report(tmp_path, "image_class_scores").set_index("split")

@@ -74,7 +74,9 @@ def test_most_approximate_neighbours_are_true_ones(spark, medium_data):
     loans = load(medium_data, "accepted_loans").set_index("id")[[*CREDIT_FILE, "int_rate"]].dropna()
     rates = loans.pop("int_rate")
     points = standardised(loans)
-    found = approx_nearest_loans(spark, medium_data).toPandas().sort_values(["id", "neighbour_rank"])
+    found = approx_nearest_loans(spark, medium_data).toPandas().sort_values(
+        ["id", "neighbour_rank"]
+    )
     per_loan = found.groupby("id")
 
     assert list(found["neighbour_rank"]) == [1, 2, 3, 4, 5] * len(loans)
@@ -83,10 +85,14 @@ def test_most_approximate_neighbours_are_true_ones(spark, medium_data):
     gaps = points.loc[found["id"]].to_numpy() - points.loc[found["neighbour_id"]].to_numpy()
     np.testing.assert_allclose(found["distance"], np.linalg.norm(gaps, axis=1), atol=1e-9)
     np.testing.assert_allclose(found["neighbour_rate"], rates[found["neighbour_id"]])
-    np.testing.assert_allclose(found["estimated_rate"], per_loan["neighbour_rate"].transform("mean"))
+    np.testing.assert_allclose(
+        found["estimated_rate"], per_loan["neighbour_rate"].transform("mean")
+    )
 
     checked, everyone = points.sample(1_000, random_state=0), points.to_numpy()
-    fifth = checked.apply(lambda own: np.sort(np.linalg.norm(everyone - own, axis=1))[5], 1, raw=True)
+    fifth = checked.apply(
+        lambda own: np.sort(np.linalg.norm(everyone - own, axis=1))[5], 1, raw=True
+    )
     judged = found[found["id"].isin(checked.index)]
     assert (judged["distance"] <= judged["id"].map(fifth) + 1e-9).mean() > 0.95
 

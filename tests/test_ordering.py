@@ -75,6 +75,22 @@ def test_quantiles_equal_those_of_numpy(spark, monkeypatch, crowded_band_rows, g
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), tolerance=1e-8)
 
 
+@pytest.mark.usefixtures("layout")
+def test_quantiles_of_extreme_crowded_and_counted_values(spark):
+    groups = {
+        "extreme": [-1e300, -5e-324, -0.0, 0.0, 5e-324, 1e-200, 1e300],
+        "one band": [1e9 + step / 8 for step in range(300)],
+        None: [2.0] * 200 + [1.0, 3.0],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    counts = quantiles.count_values(small_table(spark, rows, "name string, value double"), ["name"])
+    marks = {"least": 0, "third": 1 / 3, "median": 0.5, "high": 0.999}
+    for name, *found in quantiles.exact_quantiles(counts, ["name"], marks).collect():
+        expected = np.quantile(groups.pop(name), list(marks.values()))
+        np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert not groups
+
+
 def test_a_value_on_a_bound_is_trimmed(spark):
     kept = quantiles.within_quantiles(spark.range(61), ["id"]).collect()
     assert sorted(row.id for row in kept) == list(range(4, 57))

@@ -112,8 +112,12 @@ def test_qq_points_match_numpy(spark, rough_data):
     assert points["feature"].nunique() == 3
     for feature, found in points.groupby("feature"):
         sample = applications[feature].quantile(levels)
-        np.testing.assert_allclose(found[["sample_quantile", "normal_quantile"]].T, [sample, normal])
-        np.testing.assert_allclose(found[["slope", "intercept"]], [np.polyfit(normal, sample, 1)] * 99)
+        np.testing.assert_allclose(
+            found[["sample_quantile", "normal_quantile"]].T, [sample, normal]
+        )
+        np.testing.assert_allclose(
+            found[["slope", "intercept"]], [np.polyfit(normal, sample, 1)] * 99
+        )
 
 
 def test_the_approximate_profile_stays_within_its_error(spark, rough_data):

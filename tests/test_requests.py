@@ -52,7 +52,9 @@ def judge(service, body):
 
 
 def assert_judged_like_python(spark, data_dir, output):
-    found = {row.request_id: row[1:] for row in validate_requests(spark, data_dir, output).collect()}
+    found = {
+        row.request_id: row[1:] for row in validate_requests(spark, data_dir, output).collect()
+    }
     requests = load(data_dir, "scoring_requests")
     assert set(found) == set(requests["request_id"])
     for key, _, service, body in requests.values:
@@ -72,10 +74,16 @@ def test_sample_requests_are_judged_and_each_stored_once(spark, medium_data, tmp
 def test_odd_values_in_every_kind_of_field(spark, tiny_data, tmp_path):
     good = '"Amount_Requested": 1, "Risk_Score": 2, "Employment_Length": "1 year", "dti": 3'
     keys = ("Amount Requested", "Risk_Score", "Employment Length", "dti", "DTI")
-    calls = [("acceptance", f'{{{good}, "{key}": {value}}}') for key in keys for value in ODD_VALUES]
+    calls = [
+        ("acceptance", f'{{{good}, "{key}": {value}}}') for key in keys for value in ODD_VALUES
+    ]
     calls += [("acceptance", f'{{"dti": {value}}}') for value in ODD_VALUES]
-    calls += [("default_full_history", f'{{"int_rate_plain_dif": {value}}}') for value in ODD_VALUES]
-    calls += [(service, body) for service in ("default_no_history", "other") for body in ("{}", None)]
+    calls += [
+        ("default_full_history", f'{{"int_rate_plain_dif": {value}}}') for value in ODD_VALUES
+    ]
+    calls += [
+        (service, body) for service in ("default_no_history", "other") for body in ("{}", None)
+    ]
     rows = [
         {"request_id": key, "received_at": datetime(2024, 1, 1), "service": service, "body": body}
         for key, (service, body) in enumerate(calls)
@@ -84,7 +92,9 @@ def test_odd_values_in_every_kind_of_field(spark, tiny_data, tmp_path):
     assert_judged_like_python(spark, tmp_path, tmp_path / "output")
 
 
-@pytest.mark.parametrize(("chance", "result"), [(0.5304, "No Payment Issues"), (0.5306, "Payment Issues")])
+@pytest.mark.parametrize(
+    ("chance", "result"), [(0.5304, "No Payment Issues"), (0.5306, "Payment Issues")]
+)
 def test_the_probability_is_rounded_before_it_meets_the_threshold(spark, chance, result):
     schema = "probabilities array<double>, best_threshold double"
     scored = small_table(spark, [([1 - chance, chance], 0.53)], schema)

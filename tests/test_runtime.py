@@ -34,6 +34,20 @@ def test_only_measured_small_tables_are_broadcast(spark, capsys, text_length, br
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+def test_an_exploded_table_is_not_broadcast_to_a_large_lookup(spark, capsys):
+    exploded = spark.range(10).selectExpr("explode(sequence(0L, 9999L)) AS id")
+    exploded.join(runtime.broadcast_if_small(spark.range(500), limit_bytes=100), "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_cached_tables_are_released_after_an_error(spark):
+    rows = spark.range(7)
+    with pytest.raises(KeyError), runtime.cached(rows):
+        assert rows.storageLevel.useMemory
+        raise KeyError
+    assert not rows.storageLevel.useMemory
+
+
 def test_a_table_beyond_its_bound_is_refused_rather_than_cut(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):

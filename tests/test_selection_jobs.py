@@ -17,23 +17,26 @@ def assert_marks_the_first_best(trials):
     assert list(trials.index[trials["best"]]) == [trials["mean_score"].idxmax()]
 
 
-def test_classifiers_are_scored_on_their_written_predictions(spark, rough_data, tmp_path):
-    found = comparison.classifier_cross_validation(spark, rough_data, tmp_path, folds=2).toPandas()
+def test_classifiers_are_scored_on_their_written_predictions(spark, rough_medium_data, tmp_path):
+    scores = comparison.classifier_cross_validation(spark, rough_medium_data, tmp_path, folds=2)
+    found = scores.toPandas()
     areas = found[found["metric"] == "roc_auc"].set_index(["model", "fold"])
     assert len(found) == 6 * 2 * 9
     assert set(areas.loc["majority", "score"]) == {0.5}
-    assert (areas.drop("majority")["mean_score"] > 0.6).all()
+    assert (areas.drop("majority")["mean_score"] > 0.65).all()
     for key, rows in pd.read_parquet(tmp_path / "held_out_predictions").groupby(["model", "fold"]):
         expected = area_under_roc(rows["label"], rows["probabilities"].str[1])
         assert areas.loc[key, "score"] == pytest.approx(expected)
-    unlabelled = load(rough_data, "applications")["target"].isna().sum()
+    unlabelled = load(rough_medium_data, "applications")["target"].isna().sum()
     assert len(pd.read_parquet(tmp_path / "unlabelled_predictions")) == 6 * unlabelled
 
 
 def test_every_regressor_beats_the_mean(spark, rough_data):
     found = regressor_cross_validation(spark, rough_data, folds=2).toPandas()
     means = found.pivot_table("score", "model", "metric")
-    np.testing.assert_allclose(found.pivot_table("mean_score", "model", "metric"), means, atol=1e-12)
+    np.testing.assert_allclose(
+        found.pivot_table("mean_score", "model", "metric"), means, atol=1e-12
+    )
     assert means.loc["mean", "r2"] <= 0
     assert means["mae"].idxmax() == "mean"
     assert means.loc["ridge", "mae"] == pytest.approx(means.loc["linear", "mae"], rel=0.01)
@@ -69,14 +72,16 @@ def test_random_settings_stay_within_their_ranges(spark, tiny_data):
     assert_marks_the_first_best(trials)
 
 
-def test_bayesian_search_tries_new_settings_and_tracks_the_best(spark, rough_data):
-    found = tuning.bayes_search(spark, rough_data, trial_count=6).toPandas()
+def test_bayesian_search_tries_new_settings_and_tracks_the_best(spark, rough_medium_data):
+    found = tuning.bayes_search(spark, rough_medium_data, trial_count=6).toPandas()
     assert found["model"].value_counts().to_dict() == dict.fromkeys(tuning.BAYES_SPACES, 6)
     for model, trials in found.groupby("model"):
         assert trials["settings"].is_unique
-        assert json.loads(trials["settings"].iloc[-1]).keys() == tuning.BAYES_SPACES[model][1].keys()
+        assert json.loads(
+            trials["settings"].iloc[-1]
+        ).keys() == tuning.BAYES_SPACES[model][1].keys()
         assert list(trials["best_so_far"]) == list(trials["mean_score"].cummax())
-        assert trials["mean_score"].max() > 0.6
+        assert trials["mean_score"].max() > 0.62
         assert_marks_the_first_best(trials)
 
 
@@ -99,12 +104,12 @@ def test_eliminated_feature_sets_are_nested(spark, rough_data):
     assert_marks_the_first_best(sizes)
 
 
-def test_the_methods_agree_on_an_outside_score_in_both_cohorts(spark, small_data, tmp_path):
-    found = default_feature_selection(spark, small_data, tmp_path, folds=2).toPandas()
+def test_the_methods_agree_on_an_outside_score_in_both_cohorts(spark, medium_data, tmp_path):
+    found = default_feature_selection(spark, medium_data, tmp_path, folds=2).toPandas()
     for _, cohort in found.set_index("feature").groupby("cohort"):
         assert cohort.index.is_unique and len(cohort) > 300
         assert (cohort.filter(like="by_").sum(axis=1) == cohort["votes"]).all()
-        assert cohort.filter(like="ext_", axis=0)["selected"].any()
+        assert cohort.filter(like="ext_", axis=0)["selected"].sum() >= 2
     without_history = found[found["cohort"] == "no_history"].set_index("feature")
     assert not without_history.loc["sk_id_bureau_count", "selected"]
     assert len(read_report(tmp_path, "feature_selection_overlap")) == 2 * 6

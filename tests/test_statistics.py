@@ -42,7 +42,9 @@ def test_pearson_uses_each_pairs_own_rows(spark, rough_data, loans):
     numbers = loans.select_dtypes("number")
     present = numbers.notna().astype(int)
     pairs = pd.DataFrame({"pair_count": (present.T @ present).stack(), "r": numbers.corr().stack()})
-    pairs = pairs.rename_axis(["feature_a", "feature_b"]).reset_index().query("feature_a < feature_b")
+    pairs = pairs.rename_axis(["feature_a", "feature_b"]).reset_index().query(
+        "feature_a < feature_b"
+    )
     expected = pairs.assign(r_shown=pairs["r"].mask(pairs["r"].abs() < 0.1, 0))
     assert_same_rows(screening.pearson_matrix(spark, rough_data), expected)
 
@@ -87,7 +89,9 @@ def test_each_group_keeps_the_feature_closest_to_the_rate(spark, rough_data, loa
         best = closeness.idxmax() if group.rising else closeness.idxmin()
         for name in group.members:
             echo = rho.loc[name, best]
-            expected.append((name, title, closeness[name], best, echo, name != best and echo > 0.01))
+            expected.append(
+                (name, title, closeness[name], best, echo, name != best and echo > 0.01)
+            )
     found = screening.prune_correlated(spark, rough_data)
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
@@ -114,7 +118,9 @@ def test_class_tests_of_coded_features(spark, rough_data, applications):
         by_class = coded.groupby(rows["target"])
         fair = coded.sum() * by_class.size() / len(rows)
         chi2 = ((by_class.sum() - fair) ** 2 / fair).sum()
-        f_p_value, chi2_p_value = student_p_value(f_score**0.5, freedom), math.erfc((chi2 / 2) ** 0.5)
+        f_p_value, chi2_p_value = student_p_value(f_score**0.5, freedom), math.erfc(
+            (chi2 / 2) ** 0.5
+        )
         expected.append((name, len(rows), f_score, f_p_value, chi2, chi2_p_value))
     found = credit_screening.class_dependency_tests(spark, rough_data)
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), tolerance=1e-7)
@@ -190,7 +196,9 @@ def test_ridge_weights_and_their_cross_validated_error(spark, rough_data, loans)
     found = screening.ridge_importance(spark, rough_data).toPandas()
     assert len(found) == 80
     for exponent, fit in found.set_index("feature").groupby("alpha_exponent"):
-        weights = np.linalg.solve(design.T @ design + 10.0**exponent * np.eye(16), design.T @ centred)
+        weights = np.linalg.solve(
+            design.T @ design + 10.0**exponent * np.eye(16), design.T @ centred
+        )
         np.testing.assert_allclose(fit["coefficient"][list(design)], weights, rtol=1e-7)
         assert list(fit["importance_rank"]) == list(fit["coefficient"].abs().rank(ascending=False))
         in_sample = (centred - design @ weights).abs().mean()
@@ -202,7 +210,9 @@ def test_residuals_along_the_prediction(spark, rough_data, loans, tmp_path):
     rows = loans[[*assessment.DIAGNOSED_FEATURES, "int_rate"]].dropna()
     actual = rows.pop("int_rate")
     predicted = with_constant(rows) @ np.linalg.lstsq(with_constant(rows), actual)[0]
-    fitted = pd.DataFrame({"predicted": predicted, "actual": actual, "residual": actual - predicted})
+    fitted = pd.DataFrame(
+        {"predicted": predicted, "actual": actual, "residual": actual - predicted}
+    )
     bins = np.minimum(19, (20 * (predicted - predicted.min()) / np.ptp(predicted)).astype(int))
     expected = [
         (number, len(part), *part.mean(), part["residual"].std())

@@ -14,7 +14,7 @@ from tablewright.plans.credit.decisions import SCORECARD_WEIGHTS
 from tablewright.plans.credit.default_models import SERVICE_COHORTS
 from tablewright.plans.definitions import sql_definition
 from tablewright.plans.scoring.validation import judge_requests, read_requests
-from tablewright.streaming import payments, scoring
+from tablewright.streaming import batches, payments, scoring
 from tablewright.streaming.batches import Pace
 from tablewright.streaming.statements import PRECEDENCE, ContractStates, merge_new_deliveries
 from tests.support import assert_same_rows, load, run_sql
@@ -35,12 +35,17 @@ def forget_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_the_streamed_payment_summary_equals_the_batch_rollup(spark, rough_data, tmp_path):
+@pytest.mark.parametrize("batches_per_snapshot", [2, 50])
+def test_the_streamed_payment_summary_equals_the_batch_rollup(
+    spark, rough_data, tmp_path, monkeypatch, batches_per_snapshot
+):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
     arrivals, output = tmp_path / "arrivals", tmp_path / "output"
     assert payments.read_payment_summary(spark, output).isEmpty()
     for part in (2, 0):
         deliver(rough_data, "installments_payments", part, arrivals)
-    payments.start_payment_summary(spark, arrivals, output, Pace(files_per_batch=1)).awaitTermination()
+    file_by_file = Pace(files_per_batch=1)
+    payments.start_payment_summary(spark, arrivals, output, file_by_file).awaitTermination()
     forget_last_commit(output)
     deliver(rough_data, "installments_payments", 1, arrivals)
     found = payments.update_payment_summary(spark, arrivals, output)
@@ -49,6 +54,7 @@ def test_the_streamed_payment_summary_equals_the_batch_rollup(spark, rough_data,
     rollup = run_sql(sql_definition("payment_rollup"), rough_data).to_pandas()
     expected = rollup.assign(payment_count=rollup["sk_id_prev"].map(counts))
     assert_same_rows(found, expected[found.columns])
+    assert len(list(output.glob("*/snapshots/batch=*"))) == 3 // batches_per_snapshot
 
 
 def test_each_request_is_answered_or_quarantined_exactly_once(spark, rough_data, tmp_path):
@@ -61,9 +67,13 @@ def test_each_request_is_answered_or_quarantined_exactly_once(spark, rough_data,
         deliver(rough_data, "scoring_requests", part, arrivals)
     found = scoring.answer_new_requests(spark, arrivals, output)
 
-    judged, expected = judge_requests(read_requests(spark, rough_data), SERVICE_COHORTS).collect(), []
+    judged, expected = judge_requests(
+        read_requests(spark, rough_data), SERVICE_COHORTS
+    ).collect(), []
     for row in (row for row in judged if row.verdict == "ok"):
-        terms = [w * (0.5 if row[name] is None else row[name]) for name, w in SCORECARD_WEIGHTS.items()]
+        terms = [
+            w * (0.5 if row[name] is None else row[name]) for name, w in SCORECARD_WEIGHTS.items()
+        ]
         chance = round(1 / (1 + math.exp(-3.5 - sum(terms))), 3)
         threshold = 0.53 if row.service == "default_full_history" else 0.47
         result = "Payment Issues" if chance > threshold else "No Payment Issues"
@@ -93,7 +103,11 @@ def test_contract_states_survive_repeats_and_an_interrupted_merge(spark, rough_d
     found = merge_new_deliveries(spark, deliveries, output)
     assert states.merged_deliveries() == ["2024-03", "2024-01", "2024-02", "2024-02-again"]
     statements = pd.concat(
-        load(rough_data, table).assign(product=product) for product, table in STATEMENT_TABLES.items()
+        load(
+            rough_data, table
+        ).assign(product=product) for product, table in STATEMENT_TABLES.items()
     )
     ranked = statements.sort_values(list(PRECEDENCE), na_position="first")
-    assert_same_rows(found, ranked.drop_duplicates(["product", "sk_id_prev"], keep="last")[found.columns])
+    assert_same_rows(
+        found, ranked.drop_duplicates(["product", "sk_id_prev"], keep="last")[found.columns]
+    )

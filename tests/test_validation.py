@@ -39,7 +39,9 @@ def test_each_fold_learns_fills_and_weights_without_its_held_out_rows(spark, row
 
 
 def test_all_binary_metrics_match_their_definitions(spark, rows):
-    validation = CrossValidation(spark.createDataFrame(rows), Task(("id",), "flag", ROLES, (0, 1)), 2)
+    validation = CrossValidation(
+        spark.createDataFrame(rows), Task(("id",), "flag", ROLES, (0, 1)), 2
+    )
     predictions = validation.predictions({"logistic": Candidate(Logistic())})
     found = validation.score_table(predictions).where("fold = 0").toPandas()
     first = predictions.where("fold = 0").toPandas()
