@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column
-from tablewright.runtime import attach_group_figures, materialize, partition_count
+from tablewright.operators.rollups import attach_group_figures
+from tablewright.runtime import broadcast_if_small, materialize, partition_count
 
 # Part files carry five digits, so their names sort in order only up to this many.
 _MOST_ORDERED_FILES = 100_000
@@ -48,7 +49,7 @@ def with_running_totals(
         *[_in_earlier_slices(name, by).alias(f"{name}_running") for name in weights],
     )
     return (
-        attach_group_figures(sliced, figures, ["_slice", *by])
+        attach_group_figures(sliced, broadcast_if_small(figures), ["_slice", *by])
         .withColumns({name: F.col(name) + local for name, local in running.items()})
         .drop("_slice")
     )
@@ -76,7 +77,7 @@ def with_row_numbers(
             F.sum("_rows").over(Window.partitionBy(*by)).alias("group_size"),
             (_in_earlier_slices("_rows", by) + 1 - F.col("_first")).alias("_shift"),
         )
-        located = attach_group_figures(sliced, figures, ["_slice", *by])
+        located = attach_group_figures(sliced, broadcast_if_small(figures), ["_slice", *by])
     numbered = located.withColumn("row_number", F.col("_place") + F.col("_shift"))
     return numbered.drop("_slice", "_place", "_shift")
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import as_column, quoted
 from tablewright.operators.ordering import with_running_totals
 from tablewright.operators.reshaping import melt
-from tablewright.runtime import attach_group_figures, materialize
+from tablewright.operators.rollups import attach_group_figures
+from tablewright.runtime import broadcast_if_small
 
 # A band with more rows than this is ranked by several tasks.
 CROWDED_BAND_ROWS = 1_000_000
@@ -53,7 +54,7 @@ def _rank_deciding_values(values: DataFrame, by: Sequence[str], served: Column)
         .where("value IS NOT NULL")
         .withColumn("band", F.expr(_BAND))
     )
-    deciding = materialize(
+    deciding = broadcast_if_small(
         banded.groupBy(*band)
         .agg(rows.alias("rows"))
         .withColumn("rows_running", rows.over(group.orderBy("band")))

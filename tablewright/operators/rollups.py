@@ -76,6 +76,13 @@ def enrich(
     return table.join(rollup, key, "left")
 
 
+def attach_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the rows whose group has figures, and add those; null is a group like any other."""
+    keys = {name: f"_group_key_{number}" for number, name in enumerate(by)}
+    same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in keys.items())
+    return rows.join(figures.withColumnsRenamed(keys), F.expr(same)).drop(*keys.values())
+
+
 def align_on_key(rollups: Iterable[DataFrame], key: str | list[str]) -> DataFrame:
     """Put rollups side by side, with a row for every key that any of them has."""
     return reduce(lambda left, right: left.join(right, key, "full"), rollups)

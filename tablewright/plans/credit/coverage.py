@@ -9,7 +9,7 @@ from tablewright.operators.reshaping import union_all, union_tagged
 from tablewright.operators.rollups import orphan_keys
 from tablewright.plans import job
 from tablewright.sources.schemas import CREDIT_TABLES
-from tablewright.sources.tables import read_raw
+from tablewright.sources.tables import read_raw, read_several
 
 FULL_HISTORY = "full_history"
 NO_HISTORY = "no_history"
@@ -40,18 +40,16 @@ def with_history_cohort(applications: DataFrame, data_dir: str) -> DataFrame:
 
     Statements count through the earlier application they belong to, not by their own applicant.
     """
-
-    def keys(table: str, *names: str) -> DataFrame:
-        return read_raw(applications.sparkSession, data_dir, table).select(*names)
-
-    statements = {kind: keys(table, "sk_id_prev") for kind, table in STATEMENT_TABLES.items()}
+    tables = ["bureau", "previous_application", *STATEMENT_TABLES.values()]
+    raw = read_several(applications.sparkSession, data_dir, tables)
+    statements = {kind: raw[table].select("sk_id_prev") for kind, table in STATEMENT_TABLES.items()}
     per_contract = (
         union_tagged(statements, "kind")
         .groupBy("sk_id_prev")
         .agg(*[F.bool_or(F.col("kind") == kind).alias(f"has_{kind}") for kind in statements])
     )
-    contracts = keys("previous_application", "sk_id_prev", "sk_id_curr")
-    credits = keys("bureau", "sk_id_curr").withColumn("has_bureau", F.lit(True))
+    contracts = raw["previous_application"].select("sk_id_prev", "sk_id_curr")
+    credits = raw["bureau"].select("sk_id_curr").withColumn("has_bureau", F.lit(True))
     per_applicant = (
         union_all([credits, contracts.join(per_contract, "sk_id_prev")])
         .groupBy("sk_id_curr")
@@ -76,9 +74,8 @@ def contract_history_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         **STATEMENT_TABLES,
         "payment": "installments_payments",
     }
-    rows = union_tagged(
-        {kind: read_raw(spark, data_dir, table) for kind, table in tables.items()}, "kind"
-    )
+    raw = read_several(spark, data_dir, tables.values())
+    rows = union_tagged({kind: raw[table] for kind, table in tables.items()}, "kind")
     per_applicant = rows.groupBy("sk_id_prev", "sk_id_curr").agg(
         *[F.sum(F.when(F.col("kind") == kind, 1)).alias(f"{kind}_rows") for kind in tables],
         F.max("months_balance").alias("latest_month"),
@@ -94,7 +91,7 @@ def contract_history_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def orphan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of history rows without a parent row, which the rollups leave out."""
-    tables = {name: read_raw(spark, data_dir, name) for name in CREDIT_TABLES}
+    tables = read_several(spark, data_dir, CREDIT_TABLES)
     orphans = {
         child: orphan_keys(tables[child], tables[parent], key).select(
             F.col(key).alias("missing_id"), F.lit(parent).alias("parent_table"), "row_count"

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tablewright.operators.rollups import require_same_row_count, summaries
 from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES, home_goal_difference, home_result
-from tablewright.plans.football.history import past_meetings, recent_form, summarise_seasons
+from tablewright.plans.football.history import (
+    earlier_seasons,
+    past_meetings,
+    recent_form,
+    summarise_seasons,
+)
 from tablewright.runtime import broadcast_if_small, in_parallel
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw, read_table
@@ -96,9 +101,17 @@ def matches_with_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age, rating, ball control and keeping of both line-ups of each match."""
-    return rate_lineups(*read_matches_and_players(spark, data_dir))
+def lineup_stats(spark: SparkSession, data_dir: str, previous_season: bool = False) -> DataFrame:
+    """Age, rating, ball control and keeping of both line-ups of each match.
+
+    A rating of the match's own season may have been given after it; ``previous_season`` rules
+    that out by taking the ratings of the season before.
+    """
+    matches, players = read_matches_and_players(spark, data_dir)
+    if previous_season:
+        dated = matches.join(earlier_seasons(matches, 1), ["country", "season"], "left")
+        matches = dated.withColumn("season", F.col("earlier"))
+    return rate_lineups(matches, players)
 
 
 @job

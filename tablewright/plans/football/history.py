@@ -65,7 +65,7 @@ def summarise_seasons(matches: DataFrame, measures: Sequence[str] = MEASURES) ->
     )
 
 
-def _earlier_seasons(matches: DataFrame, count: int) -> DataFrame:
+def earlier_seasons(matches: DataFrame, count: int) -> DataFrame:
     """One row per ``country``, ``season`` and each of the up to ``count`` seasons before it."""
     just_before = Window.partitionBy("country").orderBy("season").rowsBetween(-count, -1)
     seasons = matches.select("country", "season").distinct()
@@ -89,7 +89,7 @@ def recent_form(
     columns += [(side, "home_advantage", "home_advantage_goals") for side in SIDES]
     return (
         matches.selectExpr(MATCH, "country", "season", f"inline(array({teams}))")
-        .join(_earlier_seasons(matches, seasons), ["country", "season"], "left")
+        .join(earlier_seasons(matches, seasons), ["country", "season"], "left")
         .join(broadcast_if_small(past), ["team_api_id", "earlier"], "left")
         .groupBy(MATCH)
         .agg(
@@ -120,7 +120,7 @@ def past_meetings(matches: DataFrame, seasons: int = PAIRING_SEASONS) -> DataFra
         for side in SIDES
     }
     records = (
-        meetings.join(_earlier_seasons(matches, seasons), ["country", "earlier"])
+        meetings.join(earlier_seasons(matches, seasons), ["country", "earlier"])
         .groupBy(*_FIXTURE)
         .agg(*[figure.alias(name) for name, figure in (counts | goals).items()])
     )
@@ -135,13 +135,13 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' performance in the two seasons before each match, never in its own."""
+def team_form(spark: SparkSession, data_dir: str, seasons: int = FORM_SEASONS) -> DataFrame:
+    """Both teams' performance in the seasons just before each match, never in its own."""
     matches = read_raw(spark, data_dir, "football_matches")
-    return recent_form(matches, summarise_seasons(matches))
+    return recent_form(matches, summarise_seasons(matches), seasons=seasons)
 
 
 @job
-def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals that each match's teams scored against each other in the five seasons before."""
-    return past_meetings(read_raw(spark, data_dir, "football_matches"))
+def head_to_head(spark: SparkSession, data_dir: str, seasons: int = PAIRING_SEASONS) -> DataFrame:
+    """The goals that each match's teams scored against each other in the seasons just before."""
+    return past_meetings(read_raw(spark, data_dir, "football_matches"), seasons)

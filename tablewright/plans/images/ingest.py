@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import array_mean
 from tablewright.plans import job
-from tablewright.runtime import in_parallel, materialize
-from tablewright.sources.images import CHANNELS, read_images
+from tablewright.sources.images import CHANNELS, read_images, unusable_images
 from tablewright.sources.outputs import OutputFolder
 
 
@@ -23,12 +22,8 @@ def ingest_images(
     at a glance whether colours and rows arrived in the right order.
     """
     output, manifest = OutputFolder(spark, output_dir), spark.read.parquet(manifest_path)
-    decoded, usable = materialize(read_images(image_dir, manifest)), F.col("problem").isNull()
-    unusable = decoded.where(~usable).select(*manifest.columns, "problem")
-    images, _ = in_parallel(
-        lambda: output.table("images", decoded.where(usable).drop("problem")),
-        lambda: output.set_aside("images", unusable),
-    )
+    images = output.table("images", read_images(image_dir, manifest))
+    output.set_aside("images", unusable_images(image_dir, manifest, images))
     return images.select(
         *manifest.drop("file_name").columns,
         "height",

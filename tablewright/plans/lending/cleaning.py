@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import finite
+from tablewright.functions.random import seeded_hash
 from tablewright.functions.text import date_parts, parse_percent, recode
 from tablewright.operators.cleaning import complete_rows, nan_as_null, non_finite_as_null
-from tablewright.operators.profiling import (
-    PruningRules,
-    input_quality,
-    pruning_report,
-    repeated_rows,
-)
+from tablewright.operators.profiling import PruningRules, input_quality, pruning_report
 from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.sampling import rate_for_size, sample_rows
 from tablewright.plans import job
@@ -25,6 +21,8 @@ from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw, read_table
 
 SAMPLE_SIZE = 10_000
+# A hash that tells applications apart for seeded draws, since refused ones have no id.
+ROW_KEY = "row_key"
 ACCEPTED_RULES = PruningRules()
 REJECTED_RULES = PruningRules(max_missing_pct=None, max_levels=1_010)
 
@@ -64,8 +62,9 @@ def tidy_accepted(loans: DataFrame) -> DataFrame:
 
 
 def tidy_rejected(distinct_applications: DataFrame) -> DataFrame:
-    """Refused applications with their date and percent texts turned into numbers."""
+    """Refused applications with a key, and their date and percent texts turned into numbers."""
     numbers = {
+        ROW_KEY: seeded_hash(distinct_applications.columns, "rejected"),
         "applied_year": date_parts("application_date", DAY_PATTERN)["year"],
         "dti": finite(parse_percent("debt_to_income_ratio")),
     }
@@ -73,21 +72,27 @@ def tidy_rejected(distinct_applications: DataFrame) -> DataFrame:
     return parsed.drop("application_date", "debt_to_income_ratio")
 
 
-def label_decisions(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Both cleaned tables under shared column names, told apart by ``app_status``."""
+def label_decisions(
+    accepted: DataFrame, rejected: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Both cleaned tables under shared column names, told apart by ``app_status``.
+
+    ``keep`` lists further columns that both tables have.
+    """
     renamed = [F.col(source).alias(name) for name, source in SHARED_COLUMNS.items()]
     sides = {
-        "accepted": accepted.select("id", *renamed),
-        "rejected": rejected.select(*SHARED_COLUMNS),
+        "accepted": accepted.select("id", *renamed, *keep),
+        "rejected": rejected.select(*SHARED_COLUMNS, *keep),
     }
     return union_tagged(sides, "app_status")
 
 
 def decision_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled decisions as one lazy plan over the raw tables."""
+    """The labelled decisions with their ``row_key``, as one lazy plan over the raw tables."""
     accepted = tidy_accepted(read_table(spark, data_dir, "accepted_loans"))
     rejected = tidy_rejected(read_table(spark, data_dir, "rejected_loans").distinct())
-    return label_decisions(accepted, rejected)
+    keyed = accepted.withColumn(ROW_KEY, seeded_hash(["id"], "accepted"))
+    return label_decisions(keyed, rejected, keep=[ROW_KEY])
 
 
 def _accepted_verdicts(raw: DataFrame) -> DataFrame:
@@ -100,15 +105,16 @@ def _prune_and_store(
     cleaned: DataFrame,
     verdicts: DataFrame,
     protected: Sequence[str],
-    key: Sequence[str] | None,
+    key: str,
 ) -> DataFrame:
     """Write the cleaned table without its rejected columns, their list, and a CSV sample."""
     dropped = materialize(verdicts.where(F.col("dropped") & ~F.col("column_name").isin(*protected)))
-    stored = output.table(name, cleaned.drop(*[row.column_name for row in dropped.collect()]))
+    pruned = cleaned.drop(*[row.column_name for row in dropped.collect()])
+    stored = output.table(name, pruned.drop(ROW_KEY))
 
     def write_sample() -> None:
-        rate = rate_for_size(SAMPLE_SIZE, stored.count())
-        output.csv(f"{name}_sample", sample_rows(stored, rate, key), single_file=True)
+        sample = sample_rows(pruned, rate_for_size(SAMPLE_SIZE, stored.count()), [key])
+        output.csv(f"{name}_sample", sample.drop(ROW_KEY), single_file=True)
 
     in_parallel(write_sample, lambda: output.report(f"{name}_dropped_columns", dropped))
     return stored.select(*protected)
@@ -123,7 +129,7 @@ def clean_accepted_loans(
     name, cleaned = "clean_accepted_loans", tidy_accepted(non_finite_as_null(raw))
     verdicts = _accepted_verdicts(raw)
     return in_parallel(
-        lambda: _prune_and_store(output, name, cleaned, verdicts, ACCEPTED_CORE, ["id"]),
+        lambda: _prune_and_store(output, name, cleaned, verdicts, ACCEPTED_CORE, "id"),
         lambda: output.report(f"{name}_input_quality", input_quality(raw)),
     )[0]
 
@@ -138,12 +144,16 @@ def clean_rejected_loans(
     cleaned, verdicts = tidy_rejected(distinct), pruning_report(raw, distinct, REJECTED_RULES)
 
     def count_repeats() -> None:
-        before, after, left = in_parallel(raw.count, distinct.count, repeated_rows(distinct).count)
-        counts = {"rows": before, "repeats_before": before - after, "repeats_after": left}
+        rows, after = in_parallel(raw.count, input_quality(distinct).first)
+        counts = {
+            "rows": rows,
+            "repeats_before": rows - after.row_count,
+            "repeats_after": after.repeated_rows,
+        }
         output.report_counts(f"{name}_repeats", counts)
 
     return in_parallel(
-        lambda: _prune_and_store(output, name, cleaned, verdicts, list(SHARED_COLUMNS), None),
+        lambda: _prune_and_store(output, name, cleaned, verdicts, list(SHARED_COLUMNS), ROW_KEY),
         count_repeats,
     )[0]
 
@@ -180,7 +190,8 @@ def proportional_loan_sample(
     """About ``size`` refusals and granted loans at the same rate, so their ratio is kept."""
     decisions = materialize(decision_view(spark, data_dir))
     rate = rate_for_size(size, decisions.where("app_status = 'rejected'").count())
-    sample = materialize(sample_rows(decisions, rate).withColumn("sample_rate", F.lit(rate)))
+    drawn = sample_rows(decisions, rate, [ROW_KEY]).drop(ROW_KEY)
+    sample = materialize(drawn.withColumn("sample_rate", F.lit(rate)))
     OutputFolder(spark, output_dir).csv("loan_decision_sample", sample, single_file=True)
     return sample
 

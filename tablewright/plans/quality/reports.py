@@ -11,7 +11,7 @@ from tablewright.plans import job
 from tablewright.runtime import parallel_map
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.schemas import CREDIT_TABLES
-from tablewright.sources.tables import read_raw
+from tablewright.sources.tables import read_raw, read_several
 
 ALL_TABLES = (
     *CREDIT_TABLES,
@@ -34,25 +34,23 @@ KEYLESS_TABLES = (
 @job
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the numeric and text columns of every raw table, to check a delivery by."""
-
-    def shape(name: str) -> DataFrame:
-        table = read_raw(spark, data_dir, name)
-        return table.selectExpr(
+    shapes = {
+        name: table.selectExpr(
             "count(*) AS row_count",
             f"{len(table.columns)} AS column_count",
             f"{len(numeric_columns(table))} AS numeric_columns",
             f"{len(text_columns(table))} AS text_columns",
         )
-
-    return union_tagged(dict(zip(ALL_TABLES, parallel_map(shape, ALL_TABLES))), "table_name")
+        for name, table in read_several(spark, data_dir, ALL_TABLES).items()
+    }
+    return union_tagged(shapes, "table_name")
 
 
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the missing values of every column of the wide raw tables."""
-    profiles = {
-        name: profiling.null_profile(read_raw(spark, data_dir, name)) for name in WIDE_TABLES
-    }
+    tables = read_several(spark, data_dir, WIDE_TABLES)
+    profiles = {name: profiling.null_profile(table) for name, table in tables.items()}
     return union_tagged(profiles, "table_name")
 
 

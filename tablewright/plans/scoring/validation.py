@@ -18,8 +18,9 @@ from tablewright.sources.tables import read_raw
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, however often it was delivered."""
-    deliveries = use_all_cores(read_raw(spark, data_dir, "scoring_requests"), "request_id")
-    return deliveries.dropDuplicates(["request_id", "service"])
+    deliveries = read_raw(spark, data_dir, "scoring_requests")
+    requests = deliveries.dropDuplicates(["request_id", "service"])
+    return use_all_cores(requests, "request_id", deliveries)
 
 
 def judge_requests(requests: DataFrame, services: Collection[str]) -> DataFrame:

@@ -85,26 +85,22 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> Dat
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
-def attach_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep the rows whose group has figures, and add those; null is a group like any other."""
-    keys = {name: f"_group_key_{number}" for number, name in enumerate(by)}
-    lookup = broadcast_if_small(figures.withColumnsRenamed(keys))
-    same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in keys.items())
-    return rows.join(lookup, F.expr(same)).drop(*keys.values())
-
-
 def partition_count(rows: DataFrame) -> int:
     """The number of tasks that read ``rows``."""
     return rows.rdd.getNumPartitions()
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a small scan evenly ahead of costly per-row work; leave a large scan alone.
+def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Ahead of costly per-row work, spread the rows if their scan leaves most cores idle.
 
-    A scan with at most one task per core may have all its rows in a single row group.
+    ``scan`` is the file scan that the rows come from, unless they are one themselves.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if partition_count(scan) <= cores else scan
+    scan = rows if scan is None else scan
+    cores, busy = rows.sparkSession.sparkContext.defaultParallelism, partition_count(scan)
+    if cores // 2 < busy <= cores:
+        # A file may be cut into more tasks than it has row groups; this reads only its footer.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, key) if busy <= cores // 2 else rows
 
 
 def only_row(aggregate: DataFrame) -> Row:

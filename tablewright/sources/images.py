@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.runtime import broadcast_if_small
+
 CHANNELS = ("red", "green", "blue")
 
 
@@ -28,23 +30,35 @@ def colour_planes(image: Column) -> Column:
     return F.arrow_udf(_colour_planes, planes)(image["data"], image["nChannels"])
 
 
+def _file_name(uri: Column) -> Column:
+    # In a URI a plus sign stands for itself.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def read_images(folder: str, manifest: DataFrame) -> DataFrame:
-    """The manifest's rows with the ``height``, ``width`` and colour planes of their images.
+    """The manifest's rows whose file decodes, with its ``height``, ``width`` and colour planes.
 
-    The manifest's ``file_name`` names a file directly inside ``folder``. Where that file cannot
-    be used, ``problem`` is ``missing`` or ``undecodable``.
+    The manifest's ``file_name`` names a file directly inside ``folder``.
     """
     image = F.col("image")
-    # The origin is a URI, in which a plus sign stands for itself.
-    encoded_name = F.replace(F.substring_index(image["origin"], "/", -1), F.lit("+"), F.lit("%2B"))
-    decoded = (
-        manifest.sparkSession.read.format("image")
-        .load(folder)
-        .select(F.url_decode(encoded_name).alias("file_name"), image)
+    files = manifest.sparkSession.read.format("image").load(folder)
+    return (
+        files.where(image["height"] >= 0)
+        .select(_file_name(image["origin"]), image)
+        .join(broadcast_if_small(manifest), "file_name")
+        .withColumn("planes", colour_planes(image))
+        .select(*manifest.columns, "image.height", "image.width", "planes.*")
     )
-    problem = F.when(image.isNull(), "missing").when(image["height"] < 0, "undecodable")
-    # Decoded images are far larger than their files, so file sizes must not suggest a broadcast.
-    joined = manifest.join(decoded.hint("merge"), "file_name", "left")
-    return joined.withColumn("planes", colour_planes(image)).select(
-        *manifest.columns, "image.height", "image.width", "planes.*", problem.alias("problem")
+
+
+def unusable_images(folder: str, manifest: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The other rows of the manifest, whose ``problem`` is ``missing`` or ``undecodable``."""
+    listing = manifest.sparkSession.read.format("binaryFile").load(folder)
+    present = listing.select(_file_name(F.col("_metadata.file_path")), "length")
+    problem = F.when(F.col("length").isNull(), "missing").otherwise("undecodable")
+    return (
+        manifest.join(decoded.select("file_name"), "file_name", "left_anti")
+        .join(present, "file_name", "left")
+        .select(*manifest.columns, problem.alias("problem"))
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.cleaning import non_finite_as_null
+from tablewright.runtime import parallel_map
 from tablewright.sources.schemas import COLUMN_TYPES
 
 
@@ -35,3 +38,13 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if faults:
         raise ValueError(f"Table {name} does not fit its schema: {'; '.join(faults)}")
     return table
+
+
+def read_several(
+    spark: SparkSession,
+    data_dir: str,
+    names: Collection[str],
+    read: Callable[[SparkSession, str, str], DataFrame] = read_raw,
+) -> dict[str, DataFrame]:
+    """The named tables, whose files are listed and opened side by side."""
+    return dict(zip(names, parallel_map(lambda name: read(spark, data_dir, name), names)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,20 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, pace: Pace) -> D
     return non_finite_as_null(reader.options(**options).parquet(str(folder)))
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row ever. There is no watermark, so a repeat is known however late it is.
+
+    Spark sends all rows of a key to the one task that keeps its state. So each task first thins
+    out the copies in what it reads, and a flood of retries is gone before the shuffle.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -19,6 +19,7 @@ from tablewright.runtime import cached
 from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming.batches import (
     Pace,
+    first_deliveries,
     read_arrivals,
     read_batches,
     start_batches,
@@ -41,8 +42,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer the requests of each service that has a model, and quarantine the invalid ones.
 
-    The ids seen so far are kept without a watermark, so a request that is delivered again is
-    recognised however late that happens.
+    A request that is delivered again is recognised, however late that happens.
     """
     output = OutputFolder(spark, output_dir)
 
@@ -54,8 +54,8 @@ def start_scoring(
 
     arrivals = read_arrivals(spark, arrivals_dir, "scoring_requests", pace)
     served_elsewhere = arrivals["service"].isin(*(set(SERVICE_FIELDS) - set(models)))
-    first_deliveries = arrivals.where(~served_elsewhere).dropDuplicates(["request_id"])
-    return start_batches(first_deliveries, answer, output, _NAME, pace)
+    requests = first_deliveries(arrivals.where(~served_elsewhere), "request_id")
+    return start_batches(requests, answer, output, _NAME, pace)
 
 
 def read_responses(spark: SparkSession, output_dir: str) -> DataFrame:

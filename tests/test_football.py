@@ -25,6 +25,7 @@ from tests.support import (
     standardised,
     student_p_value,
     with_constant,
+    write_rows,
 )
 
 LINEUP = list(features.LINEUP_MEASURES)
@@ -356,3 +357,19 @@ def test_result_forecasts(spark, rough_data, past_and_latest, tmp_path):
     baseline = (expected["home_winner"] == past["home_winner"].mode()[0]).mean()
     scores = read_report(tmp_path, "result_forecast_scores").iloc[0]
     assert list(scores) == pytest.approx([accuracy, baseline])
+
+
+def test_line_ups_can_be_rated_by_the_season_before(spark, tiny_data, tmp_path):
+    seasons = {"2015/2016": 60.0, "2016/2017": 70.0}
+    matches = [
+        {"match_api_id": number, "country": "A", "season": season, "home_player_1": 9}
+        for number, season in enumerate(seasons)
+    ]
+    ratings = [
+        {"player_api_id": 9, "season": season, "overall_rating": rating}
+        for season, rating in seasons.items()
+    ]
+    write_rows(tmp_path, tiny_data, "football_matches", matches)
+    write_rows(tmp_path, tiny_data, "player_seasons", ratings)
+    rated = features.lineup_stats(spark, tmp_path, previous_season=True)
+    assert dict(rated.select("match_api_id", "home_overall_rating").collect()) == {0: None, 1: 60}

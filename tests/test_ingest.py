@@ -131,9 +131,9 @@ def test_images_arrive_as_red_green_blue_and_bad_files_are_set_aside(spark, tmp_
     folder.mkdir()
     (folder / "a b+c.png").write_bytes(png(2, 2, [[1, 2, 3, 4, 5, 6], [7, 8, 9, 250, 251, 252]]))
     (folder / "alpha.png").write_bytes(png(6, 1, [[10, 20, 30, 255]]))
-    (folder / "broken.png").write_bytes(b"not an image")
+    (folder / "broken 1%.png").write_bytes(b"not an image")
     (folder / "unlisted.png").write_bytes(png(2, 1, [[0, 0, 0]]))
-    names = ["a b+c.png", "alpha.png", "broken.png", "absent.png"]
+    names = ["a b+c.png", "alpha.png", "broken 1%.png", "absent.png"]
     manifest = small_table(spark, enumerate(names), "label int, file_name string")
     manifest.write.parquet(str(tmp_path / "manifest"))
 
