@@ -161,9 +161,14 @@ def learn_statistics(
     rows: DataFrame, roles: FeatureRoles, training_sets: Sequence[Column], medians: bool = True
 ) -> list[TrainingStatistics]:
     """Statistics for several overlapping training sets, each a condition, in shared passes."""
-    numbers = F.array(*[F.when(member, number) for number, member in enumerate(training_sets)])
-    members = rows.withColumn("_set", F.explode(numbers)).where(F.col("_set").isNotNull())
-    by, values = ["_set", "feature"], melt(members, roles.numbers, ["_set"])
+    members = rows.withColumn("_memberships", F.array(*training_sets))
+
+    def cells_per_set(names: Sequence[str], kind: str) -> DataFrame:
+        cells = melt(members, names, ["_memberships"], kind)
+        sets = F.posexplode("_memberships").alias("_set", "_is_member")
+        return cells.select(sets, "feature", "value").where("_is_member")
+
+    by, values = ["_set", "feature"], cells_per_set(roles.numbers, "double")
     learned = [TrainingStatistics(rows.where(member), roles) for member in training_sets]
 
     def learn_moments() -> None:
@@ -183,7 +188,7 @@ def learn_statistics(
             learned[row["_set"]].medians[row.feature] = row.quantile
 
     def learn_levels() -> None:
-        counts = melt(members, roles.texts, ["_set"], "string").dropna().groupBy(*by, "value")
+        counts = cells_per_set(roles.texts, "string").dropna().groupBy(*by, "value")
         limit = MOST_LEVEL_COLUMNS * len(learned)
         for number, name, level, count in collect_bounded(counts.count(), limit, "levels"):
             learned[number].levels[name][level] = count

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.runtime import broadcast_if_small
+from tablewright.runtime import broadcast_if_small, partition_count
 
 CHANNELS = ("red", "green", "blue")
 
+# Spark gives a task at most 32 files, however small they are.
+_SCAN_TASKS_MERGED = 32
+
 
 def _colour_planes(data: pa.Array, channel_counts: pa.Array) -> pa.Array:
     """Split Spark's blue-green-red(-alpha) or grey bytes into one array per colour."""
@@ -30,6 +33,13 @@ def colour_planes(image: Column) -> Column:
     return F.arrow_udf(_colour_planes, planes)(image["data"], image["nChannels"])
 
 
+def _scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """The folder's files, up to about a thousand per task, so that few files are written."""
+    files = spark.read.format(source).load(folder)
+    tasks = partition_count(files) // _SCAN_TASKS_MERGED
+    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def _file_name(uri: Column) -> Column:
     # In a URI a plus sign stands for itself.
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
@@ -42,9 +52,9 @@ def read_images(folder: str, manifest: DataFrame) -> DataFrame:
     The manifest's ``file_name`` names a file directly inside ``folder``.
     """
     image = F.col("image")
-    files = manifest.sparkSession.read.format("image").load(folder)
     return (
-        files.where(image["height"] >= 0)
+        _scan(manifest.sparkSession, folder, "image")
+        .where(image["height"] >= 0)
         .select(_file_name(image["origin"]), image)
         .join(broadcast_if_small(manifest), "file_name")
         .withColumn("planes", colour_planes(image))
@@ -54,7 +64,7 @@ def read_images(folder: str, manifest: DataFrame) -> DataFrame:
 
 def unusable_images(folder: str, manifest: DataFrame, decoded: DataFrame) -> DataFrame:
     """The other rows of the manifest, whose ``problem`` is ``missing`` or ``undecodable``."""
-    listing = manifest.sparkSession.read.format("binaryFile").load(folder)
+    listing = _scan(manifest.sparkSession, folder, "binaryFile")
     present = listing.select(_file_name(F.col("_metadata.file_path")), "length")
     problem = F.when(F.col("length").isNull(), "missing").otherwise("undecodable")
     return (
