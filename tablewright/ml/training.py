@@ -84,7 +84,7 @@ def fit_best(
 
 def save_model(model: PipelineModel, output: OutputFolder, name: str) -> None:
     """Save preparation and model together under ``models``, in place of an earlier version."""
-    model.write().overwrite().save(output.path(f"models/{name}"))
+    model.write().overwrite().save(output.claim(f"models/{name}"))
 
 
 def load_model(output: OutputFolder, name: str) -> PipelineModel:

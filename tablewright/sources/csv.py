@@ -20,13 +20,13 @@ _DIALECT = {
 _CHARSETS = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1", "auto": "ISO-8859-1"}
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of CSV files in place of an earlier one.
+def write_csv(rows: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
+    """Write a folder of CSV files; ``mode`` is Spark's save mode.
 
     ``single_file`` sends the finished rows through one task, so it suits small results only.
     """
     rows = rows.repartition(1) if single_file else rows
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+    rows.write.options(**_DIALECT).csv(path, mode=mode)
 
 
 def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:

@@ -23,22 +23,32 @@ class OutputFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = fresh_folder(spark, "output") if root is None else str(root).rstrip("/")
-        log.info("Results go to %s", self.root)
+        if root is None:
+            root = fresh_folder(spark, "output")
+            log.info("Results go to %s", root)
+        self.spark, self.root = spark, str(root).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the result of this name lies."""
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write a result to. Anything there that no job has written is an error."""
+        marker = self.path(f"_written/{name}")
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is no job's result and is not replaced")
+            files.touch(self.spark, marker)
+        return self.path(name)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of it."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.claim(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame, single_file: bool = False) -> None:
         """Write a folder of CSV files with a header, named ``<name>.csv``."""
-        write_csv(rows, self.path(f"{name}.csv"), single_file)
+        write_csv(rows, self.claim(f"{name}.csv"), single_file, mode="overwrite")
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a short table for people to read, as one CSV file under ``reports``."""

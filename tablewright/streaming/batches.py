@@ -61,14 +61,23 @@ def start_batches(
     pace: Pace,
 ) -> StreamingQuery:
     """Hand every batch of new or changed rows to ``handle``; progress is kept in ``output``."""
+
+    def handle_in_few_files(rows: DataFrame, batch: int) -> None:
+        # The state keeps all shuffle partitions for good, however few rows a batch has.
+        handle(rows.coalesce(stream.sparkSession.sparkContext.defaultParallelism), batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", output.path(f"progress/{name}")).start()
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_in_few_files)
+        .trigger(**trigger)
+        .start(checkpointLocation=output.path(f"progress/{name}"))
+    )
 
 
-def write_batch(output: OutputFolder, name: str, rows: DataFrame, batch: int) -> None:
-    """Store a batch in its own partition, so that a replay replaces it and adds nothing."""
-    output.table(f"{name}/batch={batch}", rows)
+def write_batch(output: OutputFolder, name: str, rows: DataFrame, batch: int) -> DataFrame:
+    """Store a batch in its own partition, so that a replay replaces it, and return a scan of it."""
+    return output.table(f"{name}/batch={batch}", rows)
 
 
 def read_batches(output: OutputFolder, name: str, schema: str) -> DataFrame:

@@ -47,8 +47,9 @@ def start_scoring(
     output = OutputFolder(spark, output_dir)
 
     def answer(requests: DataFrame, batch: int) -> None:
-        judged = judge_requests(requests, models)
-        with cached(requests, judged):
+        # Every read of the batch would update the state again, so it is read once, into a table.
+        judged = judge_requests(write_batch(output, "streamed_requests", requests, batch), models)
+        with cached(judged):
             write_batch(output, _NAME, default_responses(judged, models), batch)
             write_batch(output, "quarantine/streamed_requests", refused_requests(judged), batch)
 

@@ -7,6 +7,7 @@ import pytest
 
 from tablewright import runtime
 from tablewright.operators import batches
+from tablewright.sources.outputs import OutputFolder
 
 
 def session_without_checkpoint_folder(master, configured):
@@ -48,6 +49,15 @@ def test_cached_tables_are_released_after_an_error(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_only_earlier_results_are_replaced(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("someone's own file")
+    for size in (3, 2):
+        assert OutputFolder(spark, tmp_path).table("numbers", spark.range(size)).count() == size
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        OutputFolder(spark, tmp_path).csv("notes", spark.range(1))
+    assert (tmp_path / "notes.csv").read_text() == "someone's own file"
+
+
 def test_a_table_beyond_its_bound_is_refused_rather_than_cut(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):

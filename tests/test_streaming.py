@@ -10,14 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablewright.plans.credit.coverage import STATEMENT_TABLES
-from tablewright.plans.credit.decisions import SCORECARD_WEIGHTS
+from tablewright.plans.credit.decisions import SCORECARD_WEIGHTS, scorecard_model
 from tablewright.plans.credit.default_models import SERVICE_COHORTS
 from tablewright.plans.definitions import sql_definition
 from tablewright.plans.scoring.validation import judge_requests, read_requests
 from tablewright.streaming import batches, payments, scoring
 from tablewright.streaming.batches import Pace
 from tablewright.streaming.statements import PRECEDENCE, ContractStates, merge_new_deliveries
-from tests.support import assert_same_rows, load, run_sql
+from tests.support import assert_same_rows, load, run_sql, write_rows
 
 
 def deliver(data_dir, table, part, folder):
@@ -83,6 +83,21 @@ def test_each_request_is_answered_or_quarantined_exactly_once(spark, rough_data,
     assert sorted(quarantined) == sorted(row.request_id for row in judged if row.verdict != "ok")
 
 
+def test_a_flood_of_retries_reaches_the_state_once(spark, tiny_data, tmp_path):
+    # The requests are made up for the test.
+    calls = [
+        {"request_id": number, "service": "default_no_history", "body": "{}"}
+        for number in [1] * 5_000 + [2, 3]
+    ]
+    write_rows(tmp_path / "arrivals", tiny_data, "scoring_requests", calls)
+    models = {service: scorecard_model(cohort) for service, cohort in SERVICE_COHORTS.items()}
+    stream = scoring.start_scoring(spark, tmp_path / "arrivals", tmp_path / "output", models)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert scoring.read_responses(spark, tmp_path / "output").count() == 3
+
+
 def test_contract_states_survive_repeats_and_an_interrupted_merge(spark, rough_data, tmp_path):
     deliveries, output = tmp_path / "deliveries", tmp_path / "output"
 
