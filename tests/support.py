@@ -52,7 +52,7 @@ def write_rough_copy(source: Path, target: Path) -> None:
     """Damage a copy of the tables on purpose, within their guarantees, and cut it into files."""
     random = np.random.default_rng(7)
     for name, (filled, has_key) in GUARANTEES.items():
-        table = pq.read_table(source / f"{name}.parquet")
+        table = pq.read_table(source / f"{name}.parquet").combine_chunks()
         count = len(table)
         for place, field in enumerate(table.schema):
             values, draws = table[field.name], random.random(count)

@@ -169,7 +169,8 @@ def test_team_form(spark, rough_data, form):
 def test_the_modelling_table_keeps_every_match(spark, rough_data, modelling_table, tmp_path):
     found = features.match_features(spark, rough_data, tmp_path)
     assert_same_rows(found, modelling_table.reset_index())
-    assert {"team_season_stats", "match_features"} == {path.name for path in tmp_path.iterdir()}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"team_season_stats", "match_features", "_written"}
 
 
 def test_history_features_never_see_their_own_or_later_seasons(spark, small_data):

@@ -70,3 +70,11 @@ def test_loans_are_encoded_by_what_earlier_loans_teach(spark, rough_data, tmp_pa
     assert list(set_aside.values()) == [(~known).sum()]
     (encoder,) = load_model(OutputFolder(spark, tmp_path), "loan_encoder").stages
     assert set(encoder.qualified_names) == set(expected["feature"])
+
+
+def test_the_union_needs_only_the_tables_of_an_earlier_cleaning(spark, tiny_data, tmp_path):
+    first = cleaning.loan_decision_union(spark, tiny_data, tmp_path / "first").toArrow()
+    again = cleaning.loan_decision_union(
+        spark, tmp_path / "no raw tables", tmp_path / "again", cleaned_dir=tmp_path / "first"
+    )
+    assert_same_rows(again, first)
