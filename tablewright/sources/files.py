@@ -30,6 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of bytes and the number of files at or below ``path``."""
+    system, location = _resolve(spark, path)
+    content = system.getContentSummary(location)
+    return content.getLength(), content.getFileCount()
+
+
 def describe(spark: SparkSession, path: str) -> str:
     """Location, size, file count and modification time: a text that changes with the content."""
     system, location = _resolve(spark, path)
