@@ -23,6 +23,13 @@ _BATCH_BYTES = 2**22
 _SEQUENCES_PER_POOL = 2**32
 
 
+def _encoder(definition: str) -> WordMemo:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordMemo(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) -> pa.RecordBatch:
     counts = -(-totals // limit)
     owner = np.repeat(np.arange(len(totals)), counts)
@@ -49,11 +56,9 @@ def cut_into_pieces(
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Tokenizer.from_str(definition.value)
-        encode.no_truncation()
-        encode.no_padding()
-        memo = WordMemo(lambda words: [encode.encode(w, add_special_tokens=False).ids for w in words])
+        memo = None
         for batch in bounded_batches(batches, _BATCH_BYTES):
+            memo = memo or _encoder(definition.value)
             ids, bounds = memo(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)

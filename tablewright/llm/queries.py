@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablewright.llm.chat import expand_replies, read_turns, trained_text
 from tablewright.llm.corpus import read_corpus
+from tablewright.llm.language_model import score_bytes, score_words
 from tablewright.llm.mixing import cycling_weights, plan_mix
 from tablewright.llm.packing import cut_into_pieces, pack_pieces
 from tablewright.llm.quality import judge_quality
 from tablewright.llm.repeats import bytes_outside, find_repeats
 from tablewright.llm.simhash import near_duplicate_groups
+from tablewright.llm.token_counts import count_prefix_tokens, longest_prefix
 
 SOURCE_WEIGHTS = (3, 1, 2)
+TOKEN_LIMIT = 512
+
+_CONVERSATION_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_examples": pa.int64(),
+    }
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +87,64 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     groups = near_duplicate_groups(read_corpus(spark, data_dir))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    transcript, trained = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_examples"), 0)
+    for part in parts:
+        for turn in part["turns"] or ():
+            transcript.update(f"{turn['role']}\n{turn['text']}\n".encode())
+            totals["n_turns"] += 1
+        trained.update(part["trained"].encode())
+        totals["loss_chars"] += len(part["trained"])
+        totals["formatted_chars"] += part["chars"]
+        totals["n_examples"] += part["part"] == 0
+    digests = {"turns_sha256": transcript.hexdigest(), "loss_sha256": trained.hexdigest()}
+    return {"conv_id": conv_id} | totals | digests
+
+
+def _digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be split, so each conversation streams through it part by part."""
+    parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+    rows = (_digest_conversation(*group) for group in groupby(parts, itemgetter("conv_id")))
+    while some := list(islice(rows, 4096)):
+        yield pa.RecordBatch.from_pylist(some, _CONVERSATION_DIGESTS)
+
+
+def chat_examples(turns: DataFrame) -> DataFrame:
+    """Per conversation, the turns and the trained text that can be read back from its examples."""
+    parts = expand_replies(turns).select(
+        "conv_id",
+        "n_turns",
+        "part",
+        F.when(F.col("is_whole"), read_turns(F.col("text"))).alias("turns"),
+        trained_text().alias("trained"),
+        F.length("text").alias("chars"),
+    )
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
+    return ordered.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGESTS))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by bytes and by words, with a tenth of them held out."""
+    docs = read_corpus(spark, data_dir)
+    training = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 != 0, F.lit(False))
+    by_words = score_words(docs, training)
+    by_bytes = score_bytes(docs, training).dropDuplicates(["row"])
+    both = by_words.join(by_bytes, "row").withColumn("doc_id", F.col("row.doc_id"))
+    held_out = (~training).alias("held_out")
+    return both.select("doc_id", held_out, *by_words.columns[1:], "score", "bits_per_byte")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and how many of its characters fit into the limit."""
+    counts = F.col("prefix_tokens")
+    total = F.element_at(counts, -1).cast("long")
+    return count_prefix_tokens(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total.alias("n_tokens"),
+        (total > TOKEN_LIMIT).alias("over_limit"),
+        longest_prefix(counts, TOKEN_LIMIT).cast("long").alias("chars_within_limit"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -71,7 +71,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Maps texts to integers word by word, and remembers recent words within a fixed size."""
 
-    def __init__(self, numbers_of: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, numbers_of: Callable[[str], Sequence[int]]):
         self._numbers_of = numbers_of
         self._words = pa.array([], pa.large_binary())
         self._numbers = pa.array([], pa.large_list(pa.int32()))
@@ -80,8 +80,8 @@ class WordMemo:
         learned = [self._numbers]
         for start in range(len(self._words), len(words), _WORDS_PER_CALL):
             new = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            numbers = self._numbers_of([word.decode(errors="replace") for word in new])
-            learned.append(pa.array(list(numbers), self._numbers.type))
+            numbers = [self._numbers_of(word.decode(errors="replace")) for word in new]
+            learned.append(pa.array(numbers, self._numbers.type))
         self._words, self._numbers = words, pa.concat_arrays(learned)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

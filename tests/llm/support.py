@@ -16,7 +16,7 @@ from tablewright.runtime import small_table
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = (
     "doc row spans variant rest size unit draw copies shard order fingerprint text_hash copy "
-    "votes kept n_words piece length offset ids key count held_out position a.b"
+    "votes kept n_words piece length offset ids key count held_out position fault a.b"
 ).split()
 
 ODD_TEXTS = (
@@ -47,7 +47,8 @@ def ascii_lower(text: str | None) -> str:
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.select("*", *[F.lit(f"own {name}").alias(name) for name in CLASHING_NAMES])
+    added = [name for name in CLASHING_NAMES if name not in table.columns]
+    return table.select("*", *[F.lit(f"own {name}").alias(name) for name in added])
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
