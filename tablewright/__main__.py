@@ -13,6 +13,7 @@ from tablewright.session import start_session
 _ARGUMENT_KINDS = {
     "str": {"type": str},
     "int": {"type": int},
+    "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
 }
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,13 +29,22 @@ def _texts(element: ElementTree.Element, tags: Sequence[str]) -> dict[str, list[
     return {tag: [found.text or "" for found in element.iter(tag)] for tag in tags}
 
 
+def _parse(text: str) -> ElementTree.Element:
+    """The root of a document, with names as they are written; namespaces play no part."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(text, True)
+    return builder.close()
+
+
 def _read_documents(
     document: ColumnOrName, read: Callable[[ElementTree.Element], object], result: pa.DataType
 ) -> Column:
     def read_one(text: str | None) -> object:
         try:
-            return read(ElementTree.fromstring(text)) if text else None
-        except ElementTree.ParseError:
+            return read(_parse(text)) if text else None
+        except expat.ExpatError:
             return None
 
     def read_xml(texts: pa.Array) -> pa.Array:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import array_literal, as_column, quoted
 from tablewright.functions.random import Seed
+from tablewright.ml.ensembles import AveragedLogits
 from tablewright.ml.evaluation import evaluate, greater_is_better
+from tablewright.ml.preparation import FeatureEncoder
+from tablewright.ml.stages import LeafAverage
 from tablewright.ml.tasks import Task
-from tablewright.ml.trees import Leaf, leaves_of, tree_stage
+from tablewright.ml.trees import Condition, Leaf, leaf_answers, leaves_of, tree_stage
 from tablewright.operators.batches import fold_batches, stack_lists
 from tablewright.operators.sampling import DEFAULT_SEED, repeated, shuffled
 from tablewright.runtime import materialize, only_row
@@ -74,17 +78,21 @@ def permutation_importance(
 
 
 def _contribution_rows(
-    explained: DataFrame, key: Sequence[str], names: Sequence[str], base_value: float
+    explained: DataFrame,
+    key: Sequence[str],
+    names: Sequence[str],
+    figures: Mapping[str, Sequence[float]],
+    judged: str = "true",
 ) -> DataFrame:
     """One row per key and feature, from the arrays ``feature_value`` and ``contribution``."""
     sizes = ", ".join(f"avg(abs(contribution[{place}]))" for place in range(len(names)))
-    (mean_sizes,) = only_row(explained.selectExpr(f"array({sizes})"))
+    (mean_sizes,) = only_row(explained.where(judged).selectExpr(f"array({sizes})"))
+    per_feature = {**figures, "mean_abs_contribution": mean_sizes}
     cells = F.arrays_zip(
         array_literal(names, "string").alias("feature"),
         "feature_value",
         "contribution",
-        array_literal([base_value] * len(names), "double").alias("base_value"),
-        array_literal(mean_sizes, "double").alias("mean_abs_contribution"),
+        *[array_literal(values, "double").alias(name) for name, values in per_feature.items()],
     )
     return explained.select(*key, F.inline(cells))
 
@@ -95,10 +103,12 @@ def linear_contributions(
     key: Sequence[str],
     intercept: float,
     weights: Mapping[str, float],
+    judged: str = "true",
 ) -> DataFrame:
     """Each row's linear score as its value at the background means plus one part per feature.
 
     The features must have no gaps. Without background rows there is nothing to explain against.
+    The mean size of a feature's parts is taken over the rows that meet the condition ``judged``.
     """
     means = only_row(background.agg(*[F.avg(quoted(name)) for name in weights]))
     if means[0] is None:
@@ -110,20 +120,45 @@ def linear_contributions(
         F.array(*[weight * (value - mean) for value, weight, mean in terms]).alias("contribution"),
     )
     base_value = intercept + sum(weight * mean for _, weight, mean in terms)
-    return _contribution_rows(explained, key, list(weights), base_value)
+    figures = {
+        "coefficient": list(weights.values()),
+        "background_mean": means,
+        "base_value": [base_value] * len(weights),
+    }
+    return _contribution_rows(explained, key, list(weights), figures, judged)
+
+
+def mean_logit_line(model: PipelineModel) -> tuple[float, dict[str, float]]:
+    """The mean log-odds of bagged logistic models, as an intercept and a weight per raw input."""
+    stages = {type(stage): stage for stage in model.stages}
+    terms = [output["terms"][0] for output in stages[FeatureEncoder]["outputs"]]
+    lines = stages.get(AveragedLogits, {"weights": [[0] * (len(terms) + 1)]})["weights"]
+    intercept, *slopes = np.mean(lines, axis=0).tolist()
+    weights = {name: slope * factor for (name, _, _, factor), slope in zip(terms, slopes)}
+    return intercept - sum(weights[name] * mean for name, _, mean, _ in terms), weights
 
 
-def _path_features(leaf: Leaf) -> list[int]:
-    return sorted({step.feature for step in leaf.path})
+@dataclass(frozen=True)
+class _Box:
+    """A leaf's value, with its conditions grouped by the ``players`` whose features they test."""
 
+    value: float
+    players: list[int]
+    conditions: list[list[Condition]]
 
-def _patterns(leaf: Leaf, rows: np.ndarray) -> np.ndarray:
-    """Per row, one bit for each feature on the leaf's path: whether it meets all its conditions."""
-    features = _path_features(leaf)
-    missed = np.zeros(len(rows), int)
-    for feature, above, threshold in leaf.path:
-        missed |= ((rows[:, feature] > threshold) != above) << features.index(feature)
-    return 2 ** len(features) - 1 - missed
+    @staticmethod
+    def of(leaf: Leaf, player_of: Sequence[int]) -> _Box:
+        players = sorted({player_of[step.feature] for step in leaf.path})
+        own = [[step for step in leaf.path if player_of[step.feature] == one] for one in players]
+        return _Box(leaf.value, players, own)
+
+    def patterns(self, rows: np.ndarray) -> np.ndarray:
+        """Per row, one bit for each player: whether the row meets all of its conditions."""
+        met = np.zeros(len(rows), np.int32)
+        for bit, steps in enumerate(self.conditions):
+            passed = [(rows[:, step.feature] > step.threshold) == step.above for step in steps]
+            met |= np.logical_and.reduce(passed) * np.int32(1 << bit)
+        return met
 
 
 def _shapley_table(shares: np.ndarray) -> np.ndarray:
@@ -144,58 +179,84 @@ def _shapley_table(shares: np.ndarray) -> np.ndarray:
 
 
 def _score_leaves(model: PipelineModel) -> list[Leaf]:
-    """Leaves that add up to the model's score: its prediction, or the log-odds of class 1."""
+    """Leaves that add up to the model's score.
+
+    That is its prediction, or for class 1 the log-odds of boosted trees and the probability of
+    any others.
+    """
     trees = tree_stage(model)
-    if isinstance(trees, GBTClassificationModel):
-        return [Leaf(leaf.path, 2 * leaf.value) for leaf in leaves_of(trees)]
-    if isinstance(trees, GBTRegressionModel | DecisionTreeRegressionModel):
-        return leaves_of(trees)
     if trees is None:
         return []
-    raise ValueError("Contributions need boosted trees or a regression tree")
-
-
-def _contributions(leaves: Sequence[Leaf], tables: Sequence[np.ndarray]) -> Column:
-    def contributions(values: pa.Array) -> pa.Array:
-        rows = np.asfortranarray(stack_lists(values))
-        totals = np.zeros(rows.shape)
-        for leaf, table in zip(leaves, tables):
-            totals[:, _path_features(leaf)] += table[_patterns(leaf, rows)]
-        lists = pa.FixedSizeListArray.from_arrays(totals.ravel(), rows.shape[1])
-        return lists.cast(pa.list_(pa.float64()))
-
-    return F.arrow_udf(contributions, "array<double>")("feature_values")
+    leaves = leaves_of(trees)
+    if isinstance(trees, GBTClassificationModel):
+        return [Leaf(leaf.path, 2 * leaf.value) for leaf in leaves]
+    if isinstance(trees, GBTRegressionModel):
+        return leaves
+    pruned = [stage["answers"] for stage in model.stages if isinstance(stage, LeafAverage)]
+    answers = pruned[0] if pruned else leaf_answers(trees)
+    values = [answer[:2][-1] / len(answers) for tree in answers for answer in tree]
+    return [Leaf(leaf.path, value) for leaf, value in zip(leaves, values, strict=True)]
 
 
-def tree_contributions(
-    table: DataFrame, background: DataFrame, key: Sequence[str], model: PipelineModel
-) -> DataFrame:
-    """Exact Shapley contributions to a tree model's score, against every background row.
+def _shapley_values(
+    background: DataFrame, model: PipelineModel, player_of: Sequence[int]
+) -> tuple[Column, float | None]:
+    """An encoded row's contribution per player, and the background's mean score if there is one.
 
     To a leaf, a row is only the set of its conditions that the row meets. One pass counts the
     background rows per leaf and such pattern, which fixes a small lookup table per leaf, and a
     second pass looks the rows up. No row is ever paired with another.
     """
-    encoder, leaves = model.stages[0], _score_leaves(model)
+    encoder, width = model.stages[0], max(player_of) + 1
+    boxes = [_Box.of(leaf, player_of) for leaf in _score_leaves(model)]
 
     def count_patterns(rows: np.ndarray) -> list[np.ndarray]:
-        return [
-            np.bincount(_patterns(leaf, rows), minlength=2 ** len(_path_features(leaf)))
-            for leaf in leaves
-        ]
+        return [np.bincount(box.patterns(rows), minlength=2 ** len(box.players)) for box in boxes]
 
     def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
 
     counts = fold_batches(encoder.as_columns(background), encoder.names, count_patterns, add)
-    if not counts:
-        table, counts = table.where(F.lit(False)), []
-    shares = [count / count.sum() for count in counts]
-    tables = [leaf.value * _shapley_table(share) for leaf, share in zip(leaves, shares)]
-    explained = encoder.transform(table).select(
-        *key,
-        F.col("feature_values").alias("feature_value"),
-        _contributions(leaves, tables).alias("contribution"),
+    shares = [count / count.sum() for count in counts or ()]
+    tables = [box.value * _shapley_table(share) for box, share in zip(boxes, shares)]
+
+    def contributions(values: pa.Array) -> pa.Array:
+        rows = np.asfortranarray(stack_lists(values))
+        totals = np.zeros((len(rows), width), order="F")
+        for box, table in zip(boxes, tables):
+            patterns = box.patterns(rows)
+            for player, worth in zip(box.players, table.T):
+                totals[:, player] += worth.take(patterns)
+        return pa.FixedSizeListArray.from_arrays(totals.ravel(), width).cast(pa.list_(pa.float64()))
+
+    base_value = float(sum(box.value * share[-1] for box, share in zip(boxes, shares)))
+    column = F.arrow_udf(contributions, "array<double>")("feature_values")
+    return column, base_value if shares else None
+
+
+def tree_contributions(
+    table: DataFrame, background: DataFrame, key: Sequence[str], model: PipelineModel
+) -> DataFrame:
+    """Exact Shapley contributions of the encoded features, against every background row."""
+    encoder = model.stages[0]
+    contribution, base_value = _shapley_values(background, model, range(len(encoder.names)))
+    explained = encoder.transform(table.where(F.lit(base_value is not None))).select(
+        *key, F.col("feature_values").alias("feature_value"), contribution.alias("contribution")
     )
-    base_value = float(sum(leaf.value * share[-1] for leaf, share in zip(leaves, shares)))
-    return _contribution_rows(materialize(explained), key, encoder.names, base_value)
+    figures = {"base_value": [base_value] * len(encoder.names)}
+    return _contribution_rows(materialize(explained), key, encoder.names, figures)
+
+
+def with_input_contributions(
+    scored: DataFrame, background: DataFrame, model: PipelineModel
+) -> DataFrame:
+    """To rows with a forest's ``probabilities``, add a ``base_value`` and ``contributions``.
+
+    There is one exact Shapley value per input column of the encoder, whatever its levels.
+    """
+    encoder = model.stages[0]
+    player_of = [encoder.inputs.index(name) for (name,) in encoder.sources]
+    contributions, base_value = _shapley_values(background, model, player_of)
+    base = F.get("probabilities", 1) if base_value is None else F.lit(base_value)
+    added = [base.alias("base_value"), contributions.alias("contributions")]
+    return encoder.transform(scored).select(*scored.columns, *added)

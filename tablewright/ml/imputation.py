@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablewright.functions.columns import quoted, sql_double
-from tablewright.functions.random import seeded_uniform
+from tablewright.functions.columns import quoted
+from tablewright.functions.random import seeded_hash, seeded_uniform
 from tablewright.ml.stages import TableStage
 from tablewright.operators.batches import stack_lists
 from tablewright.operators.blocks import BlockLayout, Cells, meet_in_blocks
-from tablewright.operators.neighbours import smallest_per_row
+from tablewright.operators.neighbours import Distance, NeighbourIndex, smallest_per_row
+from tablewright.operators.ordering import top_per_group
 from tablewright.operators.reshaping import melt
-from tablewright.runtime import materialize
+from tablewright.runtime import broadcast_if_small, materialize
 
 # A row is placed among the donors by its own values, which only works for columns it mostly has.
 _LEAST_LAYOUT_COMPLETENESS = 0.95
@@ -35,10 +36,14 @@ def _on_grid(standardised: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fill_cell(
-    rows: np.ndarray, donors: np.ndarray, means: np.ndarray, scales: np.ndarray, count: int
+    rows: np.ndarray, donors: np.ndarray, means: np.ndarray, scales: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
-    """Give each gap the mean of the nearest donors that have it, or else the column's mean."""
-    filled = np.where(np.isnan(rows), means, rows)
+    """Give each gap the mean of its column's ``wanted`` nearest donors; with fewer it stays open.
+
+    A row without values is near nothing, so it takes the means, as does a column without donors.
+    """
+    hopeless = np.isnan(rows).all(axis=1, keepdims=True) | (wanted == 0)
+    filled = np.where(np.isnan(rows) & hopeless, means, rows)
     points, mask = _on_grid((rows - means) / scales)
     sites, site_mask = _on_grid((donors - means) / scales)
     site_terms = np.hstack([site_mask, -2 * sites, sites * sites]).T
@@ -46,10 +51,10 @@ def _fill_cell(
     distances = np.where(shared > 0, squares / np.maximum(shared, 1), np.inf)
     for column in np.flatnonzero(~mask.all(axis=0) & site_mask.any(axis=0)):
         needy, able = np.flatnonzero(mask[:, column] == 0), np.flatnonzero(site_mask[:, column])
-        places, gaps = smallest_per_row(distances[np.ix_(needy, able)], count)
-        found = np.isfinite(gaps)
-        totals, served = (donors[able[places], column] * found).sum(axis=1), found.any(axis=1)
-        filled[needy[served], column] = totals[served] / found.sum(axis=1)[served]
+        places, gaps = smallest_per_row(distances[np.ix_(needy, able)], wanted[column])
+        served = np.isfinite(gaps).all(axis=1)
+        given = donors[able[places[served]], column]
+        filled[needy[served], column] = given[:, 0] + (given - given[:, :1]).mean(axis=1)
     return filled
 
 
@@ -58,7 +63,8 @@ class NeighbourFill(TableStage):
 
     All training rows are kept as donors, in blocks laid out along the most complete columns. A
     row is compared with the few hundred in its own cell, so the neighbours are approximate, but
-    they depend on nothing except the row's own values.
+    they depend on nothing except the row's own values. Where gaps cluster, so that a cell has too
+    few donors for a column, the search goes on through other cells and blocks until it has enough.
     """
 
     @staticmethod
@@ -73,13 +79,14 @@ class NeighbourFill(TableStage):
         layout_columns = np.flatnonzero(usable >= _LEAST_LAYOUT_COMPLETENESS * usable.max())
         state = {
             "columns": list(names),
-            "count": count,
+            "wanted": [min(count, donors) for donors in present],
             "means": [mean or 0.0 for mean in means],
             "scales": [scale if wide else 1.0 for scale, wide in zip(scales, varies)],
             "layout_columns": layout_columns.tolist(),
         }
         draft = NeighbourFill(**state)
-        donors = rows.select(F.lit(0).alias("space"), "draw", draft._point(), draft._values())
+        values = draft._values()
+        donors = rows.select(F.lit(0).alias("space"), "draw", draft._point(values), values)
         layout = BlockLayout.plan(donors)
         block = layout.block(F.col("space"), F.col("point"), F.col("draw")).alias("block")
         tables = {
@@ -97,20 +104,45 @@ class NeighbourFill(TableStage):
         values = ", ".join(f"double({quoted(name)})" for name in self["columns"])
         return F.expr(f"array({values})").alias("_values")
 
-    def _point(self) -> Column:
-        names, means, scales = self["columns"], self["means"], self["scales"]
-        axes = ", ".join(
-            f"coalesce(({quoted(names[i])} - {sql_double(means[i])}) / {sql_double(scales[i])}, 0)"
-            for i in self["layout_columns"]
+    def _point(self, values: Column) -> Column:
+        means, scales = self["means"], self["scales"]
+        axes = [(values[i] - means[i]) / scales[i] for i in self["layout_columns"]]
+        return F.array(*[F.coalesce(axis, F.lit(0.0)) for axis in axes]).alias("point")
+
+    def _search_further(self, rows: DataFrame) -> DataFrame:
+        """Fill the gaps left open, as NaN, from the donors that lie nearest in the whole layout."""
+        spot, count = seeded_hash(self["columns"], "spot"), max(self["wanted"])
+        cells = F.posexplode("_values").alias("space", "value")
+        located = rows.select(spot.alias("id"), self._point(self._values()), cells)
+        gaps = located.where("isnan(value)")
+        columns = [row.space for row in gaps.select("space").distinct().collect()]
+        if not columns:
+            return rows
+        donors = self.tables["donors"].withColumnRenamed("draw", "id")
+        donors = donors.select("id", self._point(F.col("_values")), cells).dropna()
+        index = NeighbourIndex(donors.where(F.col("space").isin(columns)), count)
+        found = index.candidates(gaps.dropDuplicates(["space", "id"]), Distance())
+        fills = (
+            top_per_group(found, ["id", "space"], ["distance", "neighbour_id"], count)
+            .groupBy("id", "space")
+            .agg(F.avg("value").alias("fill"))
+            .groupBy(F.col("id").alias("_spot"))
+            .agg(*[F.expr(f"max(IF(space = {i}, fill, NULL)) AS _{i}") for i in columns])
         )
-        return F.expr(f"array({axes})").alias("point")
+        values = [F.col("_values")[i] for i in range(len(self["columns"]))]
+        for i in columns:
+            values[i] = F.nanvl(values[i], F.col(f"_{i}"))
+        joined = rows.join(broadcast_if_small(fills), spot == F.col("_spot"), "left")
+        return joined.withColumn("_values", F.array(*values)).drop(*fills.columns)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         layout = BlockLayout.from_arrow(self.tables["layout"].toArrow(), self["block_rows"])
-        means, scales, count = np.array(self["means"]), np.array(self["scales"]), self["count"]
-        with_values = rows.drop(*self.filled_names).select("*", self._values())
-        block = layout.block(F.lit(0), self._point(), seeded_uniform(["_values"], "fill"))
-        placed = materialize(with_values.withColumn("block", block))
+        means, scales, wanted = (np.array(self[name]) for name in ("means", "scales", "wanted"))
+        # Were the array inlined into the filters below, the optimiser would derive a constraint
+        # for every subset of its columns. Generating it keeps it opaque.
+        gathered = F.explode(F.array(self._values())).alias("_values")
+        with_values = rows.drop(*self.filled_names).select("*", gathered)
+        point, draw = self._point(F.col("_values")), seeded_uniform(["_values"], "fill")
         schema = with_values.schema.toNullable()
         arrow_schema, axes = to_arrow_schema(schema), self["layout_columns"]
 
@@ -118,18 +150,20 @@ class NeighbourFill(TableStage):
             return np.nan_to_num((values - means) / scales)[:, axes]
 
         def fill(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            known = stack_lists(donors.sort_by("draw")["_values"]) if len(donors) else means[None]
+            known = np.full((1, len(means)), np.nan)
+            if len(donors):
+                known = stack_lists(donors.sort_by("draw")["_values"])
             filled, cells = stack_lists(visits["_values"]).copy(), Cells(points_of(known))
             homes = cells.home(points_of(filled))
             for needy, able in cells.meetings(np.arange(len(filled)), homes):
-                filled[needy] = _fill_cell(filled[needy], known[able], means, scales, count)
+                filled[needy] = _fill_cell(filled[needy], known[able], means, scales, wanted)
             values = pa.FixedSizeListArray.from_arrays(filled.ravel(), len(means))
             result = visits.select(schema.names[:-1]).append_column("_values", values)
             return result.cast(arrow_schema)
 
         has_gap = F.array_size(F.array_compact("_values")) < len(means)
-        gappy, donors = placed.where(has_gap), self.tables["donors"]
-        repaired = meet_in_blocks(gappy, donors, layout, fill, schema)
-        complete = repaired.unionByName(placed.where(~has_gap).drop("block"))
+        gappy = with_values.where(has_gap).withColumn("block", layout.block(F.lit(0), point, draw))
+        repaired = materialize(meet_in_blocks(gappy, self.tables["donors"], layout, fill, schema))
+        complete = self._search_further(repaired).unionByName(with_values.where(~has_gap))
         outputs = [f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(self.filled_names)]
         return complete.selectExpr("*", *outputs).drop("_values")

@@ -6,7 +6,8 @@ not grow with its training table.
 
 from __future__ import annotations
 
-import json
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import sql_double
+from tablewright.ml.boosting import boost_patiently
 from tablewright.ml.logit import LogitSpec, LogitTable
-from tablewright.ml.stages import Formula, ProbabilityArray, TableStage
+from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
-from tablewright.ml.trees import NodeTotals
+from tablewright.ml.trees import NodeTotals, leaf_answers
 from tablewright.operators.linear_summary import LinearSummary, summarise, summarise_bootstraps
 from tablewright.operators.neighbours import (
     Distance,
@@ -39,11 +41,13 @@ from tablewright.operators.neighbours import (
 from tablewright.operators.sampling import DEFAULT_SEED
 from tablewright.runtime import materialize
 
-# Fewer rows than this leave too small a holdout to judge when boosting should stop.
-_LEAST_ROWS_FOR_HOLDOUT = 200
-# A Newton pass costs the square of the width, and leaves an error near the square of its step.
-_WIDEST_NEWTON_FIT = 100
-_LAST_NEWTON_STEP = 1e-3
+log = logging.getLogger(__name__)
+
+# How far either solver may leave a logistic model's weights from their optimum. Newton's method
+# leaves about the square of its last step, and the loss that L-BFGS watches is off by the square.
+LOGISTIC_TOLERANCE = 1e-5
+# A Newton pass costs the square of the width.
+_WIDEST_NEWTON_FIT = 400
 
 
 def constant_model(labels: LabelCounts) -> Formula:
@@ -88,16 +92,28 @@ class Learner:
         return [variant.fit(training) for variant in variants]
 
 
-def _answering(model: Transformer, training: TrainingSet) -> list[Transformer]:
+def _fit_iteratively(estimator: LogisticRegression | LinearSVC, rows: DataFrame) -> Transformer:
+    model = estimator.fit(rows)
+    summary = model.summary() if callable(model.summary) else model.summary
+    if summary.totalIterations >= estimator.getMaxIter():
+        family = type(estimator).__name__
+        log.warning("%s did not converge in %d iterations", family, estimator.getMaxIter())
+    return model
+
+
+def answering(model: Transformer, is_regression: bool) -> list[Transformer]:
     """Make a Spark ML model add the answer column and nothing else."""
-    if training.is_regression:
+    if is_regression:
         return [model.setPredictionCol("predicted")]
     return [model.setPredictionCol("").setRawPredictionCol(""), ProbabilityArray()]
 
 
 def _linear_formula(line: Sequence[float]) -> str:
     intercept, *weights = map(sql_double, line)
-    return " + ".join([intercept, *[f"feature_values[{i}] * {w}" for i, w in enumerate(weights)]])
+    terms = [intercept, *[f"feature_values[{i}] * {w}" for i, w in enumerate(weights)]]
+    # Brackets keep the expression tree of a wide model shallow enough for the analyser's stack.
+    groups = (terms[start : start + 20] for start in range(0, len(terms), 20))
+    return " + ".join(f"({' + '.join(group)})" for group in groups)
 
 
 def two_class_lines(
@@ -107,7 +123,10 @@ def two_class_lines(
     names = tuple(training.value_names)
     # One weight vector is the difference of two per-class ones, which doubles the penalty.
     specs = [LogitSpec(names, 2 / c, False, bootstrap) for c, bootstrap in models]
-    fits = LogitTable(training.as_columns(), names, classes=2).fit(specs, _LAST_NEWTON_STEP)
+    table = LogitTable(training.as_columns(), names, classes=2)
+    fits = table.fit(specs, math.sqrt(LOGISTIC_TOLERANCE))
+    if unfinished := sum(not fit.converged for fit in fits):
+        log.warning("%d of %d logistic models did not converge", unfinished, len(fits))
     return [(2 * fit.class_weights()[1]).tolist() for fit in fits]
 
 
@@ -124,11 +143,17 @@ class Logistic(Learner):
     """Binary or multinomial logistic regression; ``c`` is the inverse of its L2 penalty."""
 
     c: float = 1.0
+    iterations: int = 300
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        penalty = 1 / (self.c * training.labels.rows)
-        estimator = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
-        return _answering(estimator.fit(training.rows), training)
+        estimator = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / (self.c * training.labels.rows),
+            standardization=False,
+            maxIter=self.iterations,
+            tol=LOGISTIC_TOLERANCE**2,
+        )
+        return answering(_fit_iteratively(estimator, training.rows), is_regression=False)
 
     def shared_work(self) -> Learner:
         return Logistic()
@@ -148,19 +173,20 @@ class LinearSvm(Learner):
     """A linear support-vector classifier, with probabilities from a logistic fit to its margin."""
 
     c: float = 1.0
-    iterations: int = 30
+    iterations: int = 100
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        machine = LinearSVC(
+        estimator = LinearSVC(
             weightCol="weight",
             regParam=1 / (self.c * training.labels.rows),
             standardization=False,
             maxIter=self.iterations,
             rawPredictionCol="margin",
-        ).fit(training.rows)
+        )
+        machine = _fit_iteratively(estimator, training.rows)
         margins = machine.setPredictionCol("").transform(training.rows)
         calibration = LogisticRegression(featuresCol="margin", weightCol="weight").fit(margins)
-        return [machine, *_answering(calibration, training)]
+        return [machine, *answering(calibration, is_regression=False)]
 
 
 @dataclass(frozen=True)
@@ -220,22 +246,14 @@ class Tree(Learner):
             maxDepth=self.max_depth,
             seed=DEFAULT_SEED,
         ).fit(training.rows)
-        stages = _answering(tree, training)
+        stages = answering(tree, training.is_regression)
         if all(variant.min_split <= 2 * self.min_leaf for variant in variants):
             return [stages] * len(variants)
 
         classes = range(len(training.labels.per_class or ()))
         outcomes = [f"double(label = {place})" for place in classes] or ["label"]
         nodes = NodeTotals(tree.setLeafCol("leaf").setPredictionCol(""), training.rows, outcomes)
-
-        def by_leaf(min_split: int) -> Formula:
-            answers = json.dumps(nodes.answers(min_split))
-            answer = f"from_json('{answers}', 'array<array<double>>')[int(leaf)]"
-            if training.is_regression:
-                return Formula({"predicted": f"{answer}[0]"}, drop=("leaf",))
-            return Formula({"probabilities": answer}, drop=("leaf", "probability"))
-
-        return [[tree, by_leaf(variant.min_split)] for variant in variants]
+        return [[tree, LeafAverage(answers=[nodes.answers(one.min_split)])] for one in variants]
 
 
 @dataclass(frozen=True)
@@ -248,6 +266,7 @@ class Forest(Learner):
     min_leaf: int = 5
     max_depth: int = 7
     features_per_split: str = "auto"
+    min_split: int = 2
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
         family = RandomForestRegressor if training.is_regression else RandomForestClassifier
@@ -259,40 +278,58 @@ class Forest(Learner):
             featureSubsetStrategy=self.features_per_split,
             seed=DEFAULT_SEED,
         )
-        return _answering(estimator.fit(training.rows), training)
+        forest = estimator.fit(training.rows)
+        stages = answering(forest, training.is_regression)
+        if self.min_split <= 2 * self.min_leaf:
+            return stages
+        answers = leaf_answers(forest, self.min_split)
+        return [forest.setLeafCol("leaf").setPredictionCol(""), LeafAverage(answers=answers)]
 
 
 @dataclass(frozen=True)
 class Boosted(Learner):
-    """Gradient-boosted trees that stop once a held-out share of the rows stops improving."""
+    """Up to ``trees`` gradient-boosted trees, of which those are kept that serve a holdout best.
 
-    trees: int = 20
+    Boosting ends once ``patience`` trees in a row have not lowered the held-out loss. Each tree
+    sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
+    """
+
+    trees: int = 50
     max_depth: int = 3
     step: float = 0.15
     min_leaf: int = 20
     holdout: float = 0.1
+    patience: int = 5
+    row_share: float = 1.0
+    feature_share: float = 1.0
 
-    def _fit(self, training: TrainingSet) -> list[Transformer]:
-        if not training.is_regression and len(training.labels.per_class) > 2:
-            raise ValueError("Boosted trees tell two classes apart; wrap them in OneAgainstRest")
-        family = GBTRegressor if training.is_regression else GBTClassifier
-        estimator = family(
+    def estimator(self, is_regression: bool) -> GBTClassifier | GBTRegressor:
+        """Spark ML's booster with these settings."""
+        return (GBTRegressor if is_regression else GBTClassifier)(
             weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.step,
-            minInstancesPerNode=min(self.min_leaf, max(1, training.labels.rows // 10)),
-            validationTol=0.0,
+            minInstancesPerNode=self.min_leaf,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
             seed=DEFAULT_SEED,
         )
-        if self.holdout and training.labels.rows >= _LEAST_ROWS_FOR_HOLDOUT:
-            estimator.setValidationIndicatorCol("held_out")
-        rows = training.rows.withColumn("held_out", F.col("draw") < self.holdout)
-        return _answering(estimator.fit(rows), training)
+
+    def _fit(self, training: TrainingSet) -> list[Transformer]:
+        if not training.is_regression and len(training.labels.per_class) > 2:
+            raise ValueError("Boosted trees tell two classes apart; wrap them in OneAgainstRest")
+        estimator, held = self.estimator(training.is_regression), F.col("draw") < self.holdout
+        rest, held_out = training.rows.where(~held), training.rows.where(held)
+        if self.holdout and 0 < held_out.count() < training.labels.rows:
+            model = boost_patiently(estimator, rest, held_out, self.patience).best_model()
+        else:
+            model = estimator.fit(training.rows)
+        return answering(model, training.is_regression)
 
 
 class NeighbourVote(TableStage):
-    """Answers with the labels of the exactly nearest training rows."""
+    """Answers with the labels of the nearest training rows."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         rows = materialize(rows.withColumn("_spot", F.xxhash64("feature_values")))
@@ -302,23 +339,32 @@ class NeighbourVote(TableStage):
         value = F.col("value")
         if self["classes"]:
             shares = [mean((value == place).cast("double")) for place in range(self["classes"])]
-            answer = F.array(*shares).alias("probabilities")
+            votes = [share * weight for share, weight in zip(shares, self["class_weights"])]
+            answer = F.array(*[vote / sum(votes) for vote in votes]).alias("probabilities")
         else:
             answer = mean(value).alias("predicted")
-        neighbours = index.nearest(spots, Distance(self["distance"]))
+        neighbours = index.nearest(spots, Distance(self["distance"]), reach=self["reach"])
         answers = neighbours.groupBy(F.col("id").alias("_spot")).agg(answer)
         return rows.join(materialize(answers), "_spot").drop("_spot")
 
 
 @dataclass(frozen=True)
 class Neighbours(Learner):
-    """The vote or mean of the ``count`` nearest training rows, plain or by inverse distance."""
+    """The vote or mean of the ``count`` nearest training rows, plain or by inverse distance.
+
+    A ``balanced`` vote weights all classes equally. A ``reach`` below 1 makes the search
+    approximate, down to 0 for only the block of rows that a query falls in.
+    """
 
     count: int = 5
     by_distance: bool = False
     distance: str = "euclidean"
+    balanced: bool = False
+    reach: float = 1.0
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
         donors = as_points(training.rows, "draw", F.col("feature_values"), "label")
-        classes = len(training.labels.per_class or ())
-        return [NeighbourVote({"donors": donors}, classes=classes, **vars(self))]
+        sizes = training.labels.per_class or ()
+        weights = [1 / max(size, 1) if self.balanced else 1 for size in sizes]
+        state = {"classes": len(sizes), "class_weights": weights, **vars(self)}
+        return [NeighbourVote({"donors": donors}, **state)]

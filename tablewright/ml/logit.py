@@ -26,6 +26,8 @@ from tablewright.runtime import small_table
 
 _MOST_PASSES = 60
 _FLAT_CURVATURE = 1e-10
+# Wide models take turns, so that the sums which a task returns stay within this many numbers.
+_SUMS_PER_PASS = 2**20
 
 _INFERENCE_SCHEMA = """
     outcome string, term string, coefficient double, std_error double, row_count bigint,
@@ -169,8 +171,11 @@ class LogitTable:
             unfinished = [fit for fit in fits if not fit.finished]
             if not unfinished:
                 break
-            for fit, sums in zip(unfinished, self._one_pass(unfinished)):
-                fit.advance(sums, summary.count, tolerance)
+            together = max(1, _SUMS_PER_PASS // max(fit.weights.size for fit in unfinished) ** 2)
+            for start in range(0, len(unfinished), together):
+                turn = unfinished[start : start + together]
+                for fit, sums in zip(turn, self._one_pass(turn)):
+                    fit.advance(sums, summary.count, tolerance)
         return fits
 
     def class_sizes(self) -> list[int]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted, sql_double, sql_text
 from tablewright.ml.stages import Stage
-from tablewright.operators.categories import MOST_LEVEL_COLUMNS
+from tablewright.operators.categories import collect_levels
 from tablewright.operators.components import Components
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.quantiles import quantile_points
 from tablewright.operators.reshaping import melt
-from tablewright.runtime import collect_bounded, in_parallel
+from tablewright.runtime import in_parallel
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,16 @@ class FeatureRoles:
         """The text input columns."""
         return [*self.ordered, *self.categorical]
 
+    def within(self, columns: Collection[str]) -> FeatureRoles:
+        """These roles for only those inputs that are among the columns."""
+        numeric, categorical, compressed = (
+            tuple(name for name in names if name in columns)
+            for names in (self.numeric, self.categorical, self.compressed)
+        )
+        ordered = {name: levels for name, levels in self.ordered.items() if name in columns}
+        components = min(self.components, len(compressed))
+        return FeatureRoles(numeric, ordered, categorical, compressed, components)
+
 
 def _formula(output: Mapping) -> str:
     if "terms" in output:
@@ -80,6 +90,19 @@ class FeatureEncoder(Stage):
         """The names with their role in front: ``num__``, ``pca__``, ``ord__`` or ``cat__``."""
         return [f"{output['role']}__{output['name']}" for output in self["outputs"]]
 
+    @property
+    def sources(self) -> list[list[str]]:
+        """For each encoded feature, the input columns that it is made from."""
+        return [
+            [term[0] for term in output["terms"]] if "terms" in output else [output["column"]]
+            for output in self["outputs"]
+        ]
+
+    @property
+    def inputs(self) -> list[str]:
+        """The input columns that any feature is made from, each once."""
+        return list(dict.fromkeys(name for names in self.sources for name in names))
+
     def restricted(self, names: Collection[str]) -> FeatureEncoder:
         """An encoder of only the named features."""
         return FeatureEncoder(outputs=[one for one in self["outputs"] if one["name"] in names])
@@ -104,7 +127,7 @@ class TrainingStatistics:
     roles: FeatureRoles
     moments: dict[str, Row] = field(default_factory=dict)
     medians: dict[str, float] = field(default_factory=dict)
-    levels: dict[str, dict[str, int]] = field(default_factory=lambda: defaultdict(dict))
+    levels: dict[str, Counter] = field(default_factory=lambda: defaultdict(Counter))
 
     def _term(self, name: str, fill: str, scaled: bool) -> tuple[str, float, float, float]:
         """The column with its fill, and the filled column's mean and inverse deviation."""
@@ -157,20 +180,38 @@ class TrainingStatistics:
         return FeatureEncoder(outputs=outputs)
 
 
+def _pooled(parts: Sequence[Row]) -> Row:
+    """The moments of disjoint sets of rows, as those of their union."""
+    filled = [part for part in parts if part.present]
+    present = sum(part.present for part in filled)
+    mean = math.fsum(part.present / present * part.mean for part in filled)
+    squares = [one.present / present * (one.variance + (one.mean - mean) ** 2) for one in filled]
+    return Row(
+        rows=sum(part.rows for part in parts),
+        present=present,
+        mean=mean,
+        variance=math.fsum(squares),
+        least=min((part.least for part in filled), default=None),
+        greatest=max((part.greatest for part in filled), default=None),
+    )
+
+
 def learn_statistics(
     rows: DataFrame, roles: FeatureRoles, training_sets: Sequence[Column], medians: bool = True
 ) -> list[TrainingStatistics]:
-    """Statistics for several overlapping training sets, each a condition, in shared passes."""
-    members = rows.withColumn("_memberships", F.array(*training_sets))
+    """Statistics for several overlapping training sets, each a condition, in shared passes.
 
-    def cells_per_set(names: Sequence[str], kind: str) -> DataFrame:
-        cells = melt(members, names, ["_memberships"], kind)
-        sets = F.posexplode("_memberships").alias("_set", "_is_member")
-        return cells.select(sets, "feature", "value").where("_is_member")
-
-    by, values = ["_set", "feature"], cells_per_set(roles.numbers, "double")
+    Cells are aggregated once per combination of sets that rows are in, which for folds is once per
+    fold, and only the aggregates are merged for each set.
+    """
+    digits = [F.when(member, "1").otherwise("0") for member in training_sets]
+    members, by = rows.withColumn("memberships", F.concat(*digits)), ["memberships", "feature"]
+    values = melt(members, roles.numbers, ["memberships"])
     learned = [TrainingStatistics(rows.where(member), roles) for member in training_sets]
 
+    def sets_of(memberships: str) -> list[int]:
+        return [number for number, digit in enumerate(memberships) if digit == "1"]
+
     def learn_moments() -> None:
         moments = values.groupBy(*by).agg(
             F.count("*").alias("rows"),
@@ -180,18 +221,23 @@ def learn_statistics(
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
         )
+        parts = defaultdict(list)
         for row in moments.collect():
-            learned[row["_set"]].moments[row.feature] = row
+            for number in sets_of(row.memberships):
+                parts[number, row.feature].append(row)
+        for (number, name), own in parts.items():
+            learned[number].moments[name] = _pooled(own)
 
     def learn_medians() -> None:
-        for row in quantile_points(values, by, [0.5]).collect():
-            learned[row["_set"]].medians[row.feature] = row.quantile
+        for row in quantile_points(values, ["feature"], [0.5], len(learned)).collect():
+            learned[row.set_no].medians[row.feature] = row.quantile
 
     def learn_levels() -> None:
-        counts = cells_per_set(roles.texts, "string").dropna().groupBy(*by, "value")
-        limit = MOST_LEVEL_COLUMNS * len(learned)
-        for number, name, level, count in collect_bounded(counts.count(), limit, "levels"):
-            learned[number].levels[name][level] = count
+        texts = melt(members, roles.texts, ["memberships"], "string").dropna()
+        counts = collect_levels(texts.groupBy(*by, "value").count(), len(learned))
+        for memberships, name, level, count in counts:
+            for number in sets_of(memberships):
+                learned[number].levels[name][level] += count
 
     needed = {
         learn_moments: roles.numbers,

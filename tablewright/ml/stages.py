@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import (
     DefaultParamsReadable,
@@ -13,9 +13,11 @@ from pyspark.ml.util import (
     DefaultParamsWritable,
     DefaultParamsWriter,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import array_literal
+
 
 class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted stage whose whole state is a few JSON values, read as ``stage["name"]``."""
@@ -77,3 +79,41 @@ class ProbabilityArray(Stage):
     def _transform(self, rows: DataFrame) -> DataFrame:
         with_array = rows.withColumn("probabilities", vector_to_array("probability"))
         return with_array.drop("probability", "margin")
+
+
+class FeatureSubset(Stage):
+    """Narrows the vector ``features``, which trees read, to some ``places`` of all values."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        places = array_literal(self["places"], "int")
+        vector = array_to_vector(F.transform(places, lambda place: F.col("feature_values")[place]))
+        size = {"ml_attr": {"num_attrs": len(self["places"])}}
+        return rows.drop("features").select("*", vector.alias("features", metadata=size))
+
+
+class LeafAverage(Stage):
+    """Replaces a tree model's ``leaf`` by the mean of the ``answers`` listed per tree and leaf."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        def mean(outcome: int) -> Column:
+            table = [[answer[outcome] for answer in tree] for tree in self["answers"]]
+            own = F.zip_with(
+                array_literal(table, "array<double>"),
+                "leaf",
+                lambda tree, leaf: tree[leaf.cast("int")],
+            )
+            return F.aggregate(own, F.lit(0.0), lambda total, value: total + value) / len(table)
+
+        means = [mean(outcome) for outcome in range(len(self["answers"][0][0]))]
+        answer = {"predicted": means[0]} if len(means) == 1 else {"probabilities": F.array(*means)}
+        is_one_tree = dict(rows.dtypes)["leaf"] == "double"
+        leaves = F.array("leaf") if is_one_tree else vector_to_array("leaf")
+        return rows.withColumn("leaf", leaves).withColumns(answer).drop("leaf", "probability")
+
+
+class Threshold(Stage):
+    """Has the second class ``predicted`` where its probability is strictly above ``threshold``."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        flagged = F.get("probabilities", 1) > self["threshold"]
+        return rows.withColumn("predicted", flagged.cast("int"))

@@ -71,6 +71,10 @@ class Task:
             return target.cast("double")
         return F.nullif(F.array_position(F.lit(list(self.classes)), target), F.lit(0)) - 1.0
 
+    def draw(self) -> Column:
+        """The uniform number from which a fit takes all its random choices about a row."""
+        return seeded_uniform(self.key, "fit")
+
     def class_at(self, position: Column) -> Column:
         """The class with this position."""
         return F.get(F.lit(list(self.classes)), position)
@@ -89,7 +93,7 @@ class Task:
         values = rows.count() * len(rows.columns)
         full_tasks = values / _MOST_VALUES_PER_TASK
         tasks = math.ceil(max(1, math.sqrt(values / values_per_task), full_tasks))
-        drawn = rows.withColumns({"label": self.label(), "draw": seeded_uniform(self.key, "fit")})
+        drawn = rows.withColumns({"label": self.label(), "draw": self.draw()})
         return materialize(drawn.repartition(tasks, "draw").sortWithinPartitions("draw"))
 
     def count_labels(self, rows: DataFrame, training_sets: Sequence[Column]) -> list[LabelCounts]:

@@ -16,10 +16,10 @@ from tablewright.ml.preparation import learn_encoder
 from tablewright.ml.tasks import Task, TrainingSet
 from tablewright.operators.metrics import most_probable
 from tablewright.operators.reshaping import union_tagged
-from tablewright.runtime import in_parallel, materialize, parallel_map
+from tablewright.runtime import in_parallel, parallel_map
 from tablewright.sources.outputs import OutputFolder
 
-_HEADLINE_METRICS = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "roc_auc")
+HEADLINE_METRICS = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "roc_auc")
 _RELOAD_TOLERANCE = 1e-9
 
 
@@ -35,11 +35,12 @@ def fit_model(
 
     Gaps in numbers take the ``median``, the ``mean`` or the mean of three near ``neighbours``.
     """
-    rows, roles, stages = task.arrange(rows, learner.values_per_task), task.features, []
+    roles, stages = task.features, []
     if fill == "neighbours":
-        filler = NeighbourFill.learn(rows, roles.numeric)
-        rows = task.arrange(materialize(filler.transform(rows)), learner.values_per_task)
+        filler = NeighbourFill.learn(rows.withColumn("draw", task.draw()), roles.numeric)
+        rows = filler.transform(rows)
         roles, stages, fill = replace(roles, numeric=tuple(filler.filled_names)), [filler], "mean"
+    rows = task.arrange(rows, learner.values_per_task)
     encoder, (labels,) = in_parallel(
         lambda: learn_encoder(rows, roles, fill, scaled),
         lambda: task.count_labels(rows, [F.lit(True)]),
@@ -111,7 +112,7 @@ def scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
     baseline = constant_model(labels).transform(test)
     if task.classes is not None:
         baseline = baseline.withColumn("predicted", most_probable())
-    names = _HEADLINE_METRICS if len(task.classes or ()) == 2 else None
+    names = HEADLINE_METRICS if len(task.classes or ()) == 2 else None
     both = union_tagged({"model": test, "baseline": baseline}, "model")
     scores = evaluate(both, ["model"], task, names)
     return scores.groupBy("metric").pivot("model", ["model", "baseline"]).max("score")
@@ -120,26 +121,19 @@ def scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
 def release(
     model: PipelineModel, split_rows: DataFrame, task: Task, output: OutputFolder, name: str
 ) -> DataFrame:
-    """Save a fitted model, and store and return its predictions for all rows.
+    """Save a fitted model, and store and return its reloaded copy's predictions for all rows.
 
-    The job stops if the reloaded copy answers a test row differently. The test scores are reported
+    The job stops if the fitted model answers a test row differently. The test scores are reported
     beside those of a baseline that ignores the features. A class is ``predicted`` by its position.
     """
-
-    def save_and_reload() -> PipelineModel:
-        save_model(model, output, name)
-        return load_model(output, name)
-
-    answered = model.transform(split_rows)
+    save_model(model, output, name)
+    answered = load_model(output, name).transform(split_rows)
     if "predicted" not in answered.columns:
         answered = answered.withColumn("predicted", most_probable())
-
-    def store_and_assess() -> DataFrame:
-        kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted"])
-        stored = output.table(f"{name}_predictions", answered.select(*kept))
-        output.report(f"{name}_test_scores", scores_beside_baseline(stored, task))
-        return stored
-
-    reloaded, predictions = in_parallel(save_and_reload, store_and_assess)
-    _require_same_answers(reloaded, rows_of(predictions, "test"), task)
+    kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted"])
+    predictions = output.table(f"{name}_predictions", answered.select(*kept))
+    in_parallel(
+        lambda: output.report(f"{name}_test_scores", scores_beside_baseline(predictions, task)),
+        lambda: _require_same_answers(model, rows_of(predictions, "test"), task),
+    )
     return predictions

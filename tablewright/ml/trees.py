@@ -10,9 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.runtime import fresh_folder
+
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 _LEAF = re.compile(r"( +)Predict: (\S+)")
 _TREE = re.compile(r" +Tree \d+ \(weight (\S+)\):")
@@ -73,6 +75,29 @@ class NodeTotals:
         return answers
 
 
+def leaf_answers(trees: Transformer, min_split: int = 0) -> list[list[list[float]]]:
+    """Per tree and leaf, the class shares or the mean, where no node below ``min_split`` is split.
+
+    Spark ML shows its nodes' totals only in the saved form of a model, so it is saved and read.
+    """
+    spark = SparkSession.active()
+    folder = fresh_folder(spark, "trees")
+    trees.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    parts = ("treeID", "nodeData.*") if "treeID" in saved.columns else ("0 AS treeID", "*")
+    nodes = saved.selectExpr(*parts).drop("split").toArrow().to_pylist()
+    answers, inherited, has_classes = defaultdict(list), {}, hasattr(type(trees), "numClasses")
+    for node in sorted(nodes, key=lambda one: (one["treeID"], one["id"])):
+        tree, totals = node["treeID"], node["impurityStats"]
+        own = [one / (sum(totals) or 1) for one in totals] if has_classes else [node["prediction"]]
+        answer = inherited.get((tree, node["id"]), own)
+        if node["leftChild"] < 0:
+            answers[tree].append(answer)
+        elif node["rawCount"] < min_split:
+            inherited[tree, node["leftChild"]] = inherited[tree, node["rightChild"]] = answer
+    return list(answers.values())
+
+
 def tree_stage(model: PipelineModel) -> Transformer | None:
     """The pipeline's tree model; None if its training rows left nothing to split."""
     return next((stage for stage in model.stages if hasattr(type(stage), "toDebugString")), None)
@@ -85,8 +110,7 @@ def split_shares(model: PipelineModel) -> dict[str, float]:
     return {name: splits[str(place)] / (splits.total() or 1) for place, name in enumerate(names)}
 
 
-def gain_shares(model: PipelineModel) -> dict[str, float]:
-    """Each encoded feature's share of the impurity that the splits remove."""
-    trees, names = tree_stage(model), model.stages[0].names
-    gains = trees.featureImportances.toArray().tolist() if trees else [0.0] * len(names)
-    return dict(zip(names, gains))
+def gain_shares(model: PipelineModel, width: int) -> list[float]:
+    """For each of the ``width`` features that the trees saw, its share of the impurity removed."""
+    trees = tree_stage(model)
+    return trees.featureImportances.toArray().tolist() if trees else [0.0] * width

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column, distinct_names, quoted
@@ -15,15 +15,24 @@ from tablewright.operators.ordering import with_row_numbers, with_running_totals
 from tablewright.operators.reshaping import melt
 from tablewright.runtime import broadcast_if_small, collect_bounded, materialize
 
-# Each level becomes a column, and a table wider than this is a mistake in the choice of columns.
-MOST_LEVEL_COLUMNS = 10_000
+LEVEL_LIMIT_SETTING = "spark.tablewright.maxLevels"
+
+
+def collect_levels(levels: DataFrame, sets: int = 1) -> list[Row]:
+    """The rows of a table with one row per level, in each of so many ``sets``.
+
+    Each level becomes a column, so more than ``spark.tablewright.maxLevels`` (10,000 unless set)
+    are taken for a mistake in the choice of columns.
+    """
+    limit = int(levels.sparkSession.conf.get(LEVEL_LIMIT_SETTING, "10000"))
+    return collect_bounded(levels, limit * sets, f"levels; {LEVEL_LIMIT_SETTING} allows more")
 
 
 def find_levels(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     """The sorted non-null levels of each column, from one pass."""
     pairs = melt(table, names, kind="string").dropna().distinct()
     levels = {name: [] for name in names}
-    for name, level in sorted(collect_bounded(pairs, MOST_LEVEL_COLUMNS, "levels")):
+    for name, level in sorted(collect_levels(pairs)):
         levels[name].append(level)
     return levels
 

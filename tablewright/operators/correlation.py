@@ -10,16 +10,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import quoted, sql_text
 from tablewright.functions.tails import significance_stars, student_tails
 from tablewright.operators.batches import fold_batches
 from tablewright.operators.cleaning import nan_as_null
 from tablewright.operators.ordering import with_running_totals
-from tablewright.runtime import broadcast_if_small, small_table
+from tablewright.operators.reshaping import melt
+from tablewright.operators.rollups import look_up_skewed
+from tablewright.runtime import broadcast_if_small, materialize, small_table
 
 # A variance this small beside the sum of squares it came from has lost too many digits.
 _CANCELLATION = 1e-6
 _ROUNDING_NOISE = 1e-12
+_MOST_HOT_VALUES = 50_000
 
 
 def _pairwise_moments(rows: np.ndarray) -> np.ndarray:
@@ -96,12 +99,8 @@ def _with_centred_rank(counts: DataFrame, value: str) -> DataFrame:
     return ranked.withColumn("rank", F.expr("(2 * rows_running - rows - rows_total) / 2"))
 
 
-def spearman_pairs(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Spearman's ``rho`` per pair, ranked within the pair's own rows; ties share their mean rank.
-
-    Only distinct values are ranked. The first column's ranks are summed per value of the second,
-    so the rows are joined once and never sorted.
-    """
+def _spearman_by_pair(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Join each row once per pair: the first column's ranks are summed per value of the second."""
     cells = ", ".join(
         f"struct({number} AS pair, double({quoted(a)}) AS x, double({quoted(b)}) AS y)"
         for number, (a, b) in enumerate(pairs)
@@ -132,6 +131,65 @@ def spearman_pairs(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     return asked.join(found, "pair", "left").drop("pair").fillna(0, ["pair_count"])
 
 
+def _centred_ranks(points: DataFrame) -> DataFrame:
+    """Per column and distinct value, its ``ranks`` among the rows that have each other column.
+
+    They are average ranks minus their mean. ``is_hot`` marks a bounded number of frequent values.
+    """
+    partners = [f"has_{name}" for name in points.columns]
+    flagged = points.withColumns(dict(zip(partners, map(F.isnotnull, points.columns))))
+    counts = (
+        melt(flagged, points.columns, partners)
+        .dropna()
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in partners])
+    )
+    ranks = ", ".join(f"(2 * {name}_running - {name} - {name}_total) / 2" for name in partners)
+    return with_running_totals(counts, ["feature"], ["value"], ["rows", *partners]).selectExpr(
+        "feature",
+        "value",
+        f"rows * {_MOST_HOT_VALUES} >= rows_total AS is_hot",
+        f"array({ranks}) AS ranks",
+    )
+
+
+def _spearman_by_column(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Join each row once per column, whose values are ranked once for all its partners."""
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    points = table.selectExpr(*[f"double({quoted(one)}) AS x{i}" for i, one in enumerate(names)])
+    ranks, ranked = materialize(_centred_ranks(points)), points
+    with_rare_values = ranks.where("NOT is_hot").select("feature").distinct()
+    long_tailed = {row.feature for row in with_rare_values.collect()}
+    for name in points.columns:
+        own = ranks.where(F.col("feature") == name)
+        lookup = own.selectExpr(f"value AS {name}", "is_hot", f"ranks AS {name}_ranks")
+        if name in long_tailed:
+            ranked = look_up_skewed(ranked, lookup, name, f"{name}_ranks", points.columns)
+        else:
+            ranked = ranked.join(F.broadcast(lookup.drop("is_hot")), name, "left")
+
+    def figures(first: str, second: str) -> str:
+        a, b = names.index(first), names.index(second)
+        x, y, both = f"x{a}_ranks[{b}]", f"x{b}_ranks[{a}]", f"isnotnull(x{a}) AND isnotnull(x{b})"
+        spread = f"sum(IF({both}, {x} * {x}, 0)) * sum(IF({both}, {y} * {y}, 0))"
+        return f"""struct({sql_text(first)} AS feature_a, {sql_text(second)} AS feature_b,
+            count_if({both}) AS pair_count, try_divide(sum({x} * {y}), sqrt({spread})) AS rho)"""
+
+    summed = ranked.selectExpr(f"array({', '.join(figures(*pair) for pair in pairs)}) AS pairs")
+    clipped = F.expr("IF(abs(rho) > 1, sign(rho), rho)")
+    return summed.select(F.inline("pairs")).withColumn("rho", clipped)
+
+
+def spearman_pairs(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Spearman's ``rho`` per pair, ranked within the pair's own rows; ties share their mean rank.
+
+    Only distinct values are ranked, so the rows are never sorted. They meet their ranks once per
+    pair or once per column, whichever there are fewer of.
+    """
+    columns = {name for pair in pairs for name in pair}
+    return (_spearman_by_column if len(pairs) > len(columns) else _spearman_by_pair)(table, pairs)
+
+
 def with_significance(pairs: DataFrame, coefficient: str) -> DataFrame:
     """Add the two-sided ``p_value`` and its ``stars``; below three rows nothing is claimed."""
     r, freedom = F.col(coefficient), F.col("pair_count") - 2

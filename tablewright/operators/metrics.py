@@ -201,8 +201,8 @@ def multiclass_auc(predictions: DataFrame, by: Sequence[str], classes: int) -> D
     )
 
 
-def threshold_scores(scored: DataFrame, by: Sequence[str], groups: DataFrame) -> DataFrame:
-    """Workload, precision, recall and F1 of flagging scores above 0%, 1%, ... 100%.
+def threshold_outcomes(scored: DataFrame, by: Sequence[str], groups: DataFrame) -> DataFrame:
+    """The confusion counts of flagging scores above 0%, 1%, ... 100%, and their scores.
 
     ``groups`` lists the values of ``by``; one without rows scores 0 throughout. Rows are counted
     once, at the highest threshold they exceed, so the table is not multiplied by the thresholds.
@@ -221,16 +221,29 @@ def threshold_scores(scored: DataFrame, by: Sequence[str], groups: DataFrame) ->
     above = whole.orderBy(F.desc("threshold_pct"))
     flagged, hits = F.sum("rows").over(above), F.sum("positives").over(above)
     positives = F.sum("positives").over(whole)
+    negatives = F.sum("rows").over(whole) - positives
+    cleared = negatives - flagged + hits
+    mean_recall = (ratio_or_zero(hits, positives) + ratio_or_zero(cleared, negatives)) / 2
     return counts.select(
         *by,
         "threshold_pct",
+        hits.alias("tp"),
+        (flagged - hits).alias("fp"),
+        (positives - hits).alias("fn"),
+        cleared.alias("tn"),
         ratio_or_zero(flagged, F.sum("rows").over(whole)).alias("flagged_share"),
         ratio_or_zero(hits, flagged).alias("precision_score"),
         ratio_or_zero(hits, positives).alias("recall_score"),
         ratio_or_zero(2 * hits, flagged + positives).alias("f1_score"),
+        mean_recall.alias("balanced_accuracy"),
     ).where(F.col("threshold_pct") >= 0)
 
 
+def threshold_scores(scored: DataFrame, by: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Of :func:`threshold_outcomes`, just the workload, precision, recall and F1."""
+    return threshold_outcomes(scored, by, groups).drop("tp", "fp", "fn", "tn", "balanced_accuracy")
+
+
 def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """R squared, explained variance, mean and exact median absolute error, MSE and RMSE."""
     error = F.col("label") - F.col("predicted")

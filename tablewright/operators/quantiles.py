@@ -45,22 +45,36 @@ def _steps_served(wanted: Sequence[int], steps: int) -> Column:
     return F.expr(f"IF({first} <= {last}, {listed}, array())")
 
 
-def _rank_deciding_values(values: DataFrame, by: Sequence[str], served: Column) -> DataFrame:
+def _rank_deciding_values(
+    values: DataFrame, by: Sequence[str], served: Column, sets: int
+) -> DataFrame:
     """The distinct values of the bands that serve a quantile, with their place in the group."""
     weight = "rows" if "rows" in values.columns else "1L AS rows"
-    band, group, rows = [*by, "band"], Window.partitionBy(*by), F.sum("rows")
+    groups, tags = ([*by, "set_no"], [*by, "memberships"]) if sets else (by, by)
+    band, group, rows = [*groups, "band"], Window.partitionBy(*groups), F.sum("rows")
     banded = (
-        values.selectExpr(*map(quoted, by), "double(value) AS value", weight)
+        values.selectExpr(*map(quoted, tags), "double(value) AS value", weight)
         .where("value IS NOT NULL")
         .withColumn("band", F.expr(_BAND))
     )
+
+    def per_set(cells: DataFrame, *keys: str) -> DataFrame:
+        counted = cells.groupBy(*tags, *keys).agg(rows.alias("rows"))
+        spread = counted.withColumn("set_no", F.explode(F.lit(list(range(sets)))))
+        return spread.where("substring(memberships, set_no + 1, 1) = '1'")
+
     deciding = broadcast_if_small(
-        banded.groupBy(*band)
+        (per_set(banded, "band") if sets else banded)
+        .groupBy(*band)
         .agg(rows.alias("rows"))
         .withColumn("rows_running", rows.over(group.orderBy("band")))
         .withColumn("group_rows", rows.over(group))
         .where(F.array_size(served) > 0)
     )
+    if sets:
+        wanted = deciding.select(F.struct(*by, "band").alias("_wanted"))
+        near = banded.join(wanted, F.struct(*by, "band") == F.col("_wanted"), "left_semi")
+        banded = per_set(near, "band", "value")
     offsets = deciding.select(*band, "group_rows", F.expr("rows_running - rows AS rows_below"))
     counts = (
         attach_group_figures(banded, offsets, band)
@@ -76,23 +90,27 @@ def _rank_deciding_values(values: DataFrame, by: Sequence[str], served: Column)
 
 
 def quantile_points(
-    values: DataFrame, by: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], sets: int = 0
 ) -> DataFrame:
     """One row per group and ``probability`` with its ``quantile``.
 
     The quantile at p lies at position p * (n - 1) of the sorted values and is interpolated
     linearly. Positions are worked out in whole numbers, so one that hits a value is exact.
+
+    With overlapping ``sets``, there is a row for each ``set_no`` too. Each value then comes with
+    the text ``memberships``, of one digit 0 or 1 per set, and is counted once for all its sets.
     """
     fractions = [Fraction(p).limit_denominator(_FINEST_DENOMINATOR) for p in probabilities]
     steps = math.lcm(*[fraction.denominator for fraction in fractions])
     served = _steps_served(sorted({int(fraction * steps) for fraction in fractions}), steps)
     beyond = f"max(step * (group_rows - 1) % {steps} / {steps})"
+    groups = [*by, "set_no"] if sets else by
     return (
-        _rank_deciding_values(values, by, served)
+        _rank_deciding_values(values, by, served, sets)
         .withColumn("step", F.explode(served))
-        .groupBy(*by, "step")
+        .groupBy(*groups, "step")
         .agg(F.expr(f"min(value) + (max(value) - min(value)) * {beyond} AS quantile"))
-        .select(*by, F.expr(f"step / {steps} AS probability"), "quantile")
+        .select(*groups, F.expr(f"step / {steps} AS probability"), "quantile")
     )
 
 

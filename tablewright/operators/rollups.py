@@ -83,6 +83,23 @@ def attach_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str])
     return rows.join(figures.withColumnsRenamed(keys), F.expr(same)).drop(*keys.values())
 
 
+def look_up_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, value: str, scatter: Sequence[str]
+) -> DataFrame:
+    """Left-join a ``value`` from a lookup of any size, without gathering a frequent key's rows.
+
+    The keys marked ``is_hot``, whose number the caller has to bound, are broadcast. Their rows, and
+    those without a key, are scattered by the columns in ``scatter`` while the others are joined.
+    """
+    hot = F.broadcast(lookup.where("is_hot").select(key, F.col(value).alias("_hot")))
+    rare = lookup.where("NOT is_hot").select(key, value, F.xxhash64(key).alias("_lane"))
+    is_served = F.col("_hot").isNotNull() | F.col(key).isNull()
+    lane = F.when(is_served, F.xxhash64(*scatter)).otherwise(F.xxhash64(key))
+    placed = rows.join(hot, key, "left").withColumn("_lane", lane)
+    joined = placed.join(rare, [key, "_lane"], "left")
+    return joined.withColumn(value, F.coalesce("_hot", value)).drop("_hot", "_lane")
+
+
 def align_on_key(rollups: Iterable[DataFrame], key: str | list[str]) -> DataFrame:
     """Put rollups side by side, with a row for every key that any of them has."""
     return reduce(lambda left, right: left.join(right, key, "full"), rollups)

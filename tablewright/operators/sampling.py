@@ -6,9 +6,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.random import Seed, seeded_hash, seeded_poisson, seeded_uniform
@@ -18,6 +18,8 @@ from tablewright.runtime import broadcast_if_small, only_row
 
 DEFAULT_SEED = 1
 
+_BAND_BITS = 14
+
 
 def rate_for_size(size: int, row_count: int) -> float:
     """The sampling rate that leaves about ``size`` of ``row_count`` rows, or all if fewer."""
@@ -46,6 +48,31 @@ def _nearest_whole(size: Column, share: float) -> Column:
     return F.floor(size * share + 0.5)
 
 
+def _last_draws(draws: DataFrame, ranks: Mapping[str, Column]) -> DataFrame:
+    """Per ``_stratum``, the ``_draw`` at each rank, which is an expression of its ``size``.
+
+    Draws are counted in narrow bands, and only the bands in which a rank falls are sorted.
+    """
+    banded = draws.select("_stratum", "_draw", F.shiftright("_draw", 64 - _BAND_BITS).alias("band"))
+    stratum, count, before = Window.partitionBy("_stratum"), F.col("count"), F.col("before")
+    holds_rank = [(rank - before).between(1, count) for rank in ranks.values()]
+    deciding = (
+        banded.groupBy("_stratum", "band")
+        .count()
+        .withColumn("size", F.sum(count).over(stratum))
+        .withColumn("before", F.sum(count).over(stratum.orderBy("band")) - count)
+        .where(F.array_contains(F.array(*holds_rank), True))
+    )
+    number = before + F.row_number().over(Window.partitionBy("_stratum", "band").orderBy("_draw"))
+    found = {name: F.when(F.col("number") == rank, F.col("_draw")) for name, rank in ranks.items()}
+    return (
+        banded.join(broadcast_if_small(deciding), ["_stratum", "band"])
+        .withColumn("number", number)
+        .groupBy("_stratum")
+        .agg(*[F.max(draw).alias(name) for name, draw in found.items()])
+    )
+
+
 def with_split(
     table: DataFrame,
     key: Sequence[str],
@@ -56,17 +83,22 @@ def with_split(
 ) -> DataFrame:
     """Add ``split``: of each stratum a share is ``test``, a share of the rest ``validation``.
 
-    The remainder is ``train``. Sizes are exact, to the nearest row.
+    The remainder is ``train``. Sizes are exact, to the nearest row. Two scans of the keys find a
+    cut-off for each stratum's hashes, so the rows are neither sorted nor shuffled.
     """
-    size, number = F.col("group_size"), F.col("row_number")
+    size, draw = F.col("size"), F.col("_draw")
     tested = _nearest_whole(size, test)
+    ranks = {"_tested": tested, "_held": tested + _nearest_whole(size - tested, validation)}
+    drawn = table.withColumns(
+        {"_stratum": F.struct(F.lit(0), *strata), "_draw": seeded_hash(key, f"split/{seed}")}
+    )
     split = (
-        F.when(number <= tested, "test")
-        .when(number <= tested + _nearest_whole(size - tested, validation), "validation")
+        F.when(draw <= F.col("_tested"), "test")
+        .when(draw <= F.col("_held"), "validation")
         .otherwise("train")
     )
-    numbered = shuffled(table, key, strata, f"split/{seed}")
-    return numbered.select(*table.columns, split.alias("split"))
+    cut_offs = broadcast_if_small(_last_draws(drawn, ranks))
+    return drawn.join(cut_offs, "_stratum", "left").select(*table.columns, split.alias("split"))
 
 
 def with_folds(

@@ -21,7 +21,7 @@ from tablewright.plans.credit.applications import (
 )
 from tablewright.plans.credit.comparison import default_task
 from tablewright.plans.credit.decisions import THRESHOLDS, Decision
-from tablewright.plans.credit.wide_table import applicant_view, has_history
+from tablewright.plans.credit.wide_table import WIDE_TABLE, applicant_view, cohort_members
 from tablewright.runtime import materialize
 from tablewright.sources.outputs import OutputFolder
 
@@ -32,55 +32,79 @@ SERVICE_COHORTS = {
 DEFAULT_LEARNER = BaggedLogistic(members=100, c=0.1)
 
 
-def _task(service: str) -> Task:
+def service_task(service: str) -> Task:
+    """Predicting payment trouble from the fields of a service's requests."""
     return default_task(FeatureRoles(services.request_columns(service)))
 
 
-def _cohort_rows(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
-    if cohort == coverage.NO_HISTORY:
-        applications = with_application_features(read_labelled(spark, data_dir))
-        applicants = coverage.with_history_cohort(applications, data_dir)
-    else:
-        flagged = applicant_view(spark, data_dir).withColumns(has_history())
-        applicants = flagged.withColumn("cohort", coverage.cohort())
-    return applicants.where(F.col("cohort") == cohort)
+def _cohort_rows(
+    spark: SparkSession, data_dir: str, service: str, prepared_dir: str | None
+) -> DataFrame:
+    """The labelled rows of a service's cohort, stored here unless they are stored already."""
+    task, cohort = service_task(service), SERVICE_COHORTS[service]
+    if prepared_dir is not None:
+        wide = OutputFolder(spark, prepared_dir).read(WIDE_TABLE)
+        return task.labelled(cohort_members(wide, cohort))
+    if cohort == coverage.FULL_HISTORY:
+        return materialize(task.labelled(cohort_members(applicant_view(spark, data_dir), cohort)))
+    applications = with_application_features(read_labelled(spark, data_dir))
+    applicants = coverage.with_history_cohort(applications, data_dir)
+    return materialize(task.labelled(applicants.where(F.col("cohort") == cohort)))
 
 
 def fit_default_model(
-    spark: SparkSession, data_dir: str, service: str
+    spark: SparkSession, data_dir: str, service: str, prepared_dir: str | None = None
 ) -> tuple[PipelineModel, DataFrame]:
     """A service's model with its threshold, and its cohort split into training and test rows.
 
     Gaps are filled from near training rows, features are standardised, and a hundred logistic
     models on bootstrap samples are averaged.
     """
-    task, cohort = _task(service), SERVICE_COHORTS[service]
-    labelled = materialize(task.labelled(_cohort_rows(spark, data_dir, cohort)))
-    rows = materialize(with_split(labelled, task.key, task.strata))
+    task, threshold = service_task(service), THRESHOLDS[SERVICE_COHORTS[service]]
+    rows = with_split(_cohort_rows(spark, data_dir, service, prepared_dir), task.key, task.strata)
     model = fit_model(rows_of(rows, "train"), task, DEFAULT_LEARNER, fill="neighbours")
-    return PipelineModel([*model.stages, Decision(threshold=THRESHOLDS[cohort])]), rows
+    return PipelineModel([*model.stages, Decision(threshold=threshold)]), rows
 
 
-def _train_and_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None, service: str
+def train_service(
+    spark: SparkSession,
+    data_dir: str,
+    output: OutputFolder,
+    service: str,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    model, rows = fit_default_model(spark, data_dir, service)
-    predictions = release(model, rows, _task(service), OutputFolder(spark, output_dir), service)
+    """Fit and release a service's model, and return its verdict on the cohort's applicants."""
+    model, rows = fit_default_model(spark, data_dir, service, prepared_dir)
+    predictions = release(model, rows, service_task(service), output, service)
     probability = F.get("probabilities", 1).alias("probability")
     return predictions.select(KEY, TARGET, "split", probability, "predicted")
 
 
 @job
 def default_model_full_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Train, assess and save the model for applicants with bureau, loan and card history."""
-    return _train_and_release(spark, data_dir, output_dir, services.FULL_HISTORY)
+    """Train, assess and save the model for applicants with bureau, loan and card history.
+
+    With ``prepared_dir``, the output folder of ``applicant_features``, no raw table is read.
+    """
+    output = OutputFolder(spark, output_dir)
+    return train_service(spark, data_dir, output, services.FULL_HISTORY, prepared_dir)
 
 
 @job
 def default_model_no_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Train, assess and save the model for applicants of whom only the application is known."""
-    return _train_and_release(spark, data_dir, output_dir, services.NO_HISTORY)
+    """Train, assess and save the model for applicants of whom only the application is known.
+
+    With ``prepared_dir``, the output folder of ``applicant_features``, no raw table is read.
+    """
+    output = OutputFolder(spark, output_dir)
+    return train_service(spark, data_dir, output, services.NO_HISTORY, prepared_dir)

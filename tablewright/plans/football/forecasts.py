@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import array_literal
+from tablewright.functions.numeric import finite
 from tablewright.functions.text import level_position
-from tablewright.ml.learners import Baseline, Logistic, Tree
+from tablewright.ml.ensembles import Bagging, OneAgainstRest
+from tablewright.ml.learners import Baseline, Boosted, Logistic, Tree
 from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
@@ -14,7 +19,7 @@ from tablewright.ml.validation import Candidate, CrossValidation
 from tablewright.operators.cleaning import complete_rows
 from tablewright.operators.linear_summary import summarise
 from tablewright.operators.metrics import most_probable, regression_scores
-from tablewright.operators.reshaping import union_tagged
+from tablewright.operators.reshaping import union_all, union_tagged
 from tablewright.operators.rollups import share_where
 from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES
@@ -27,7 +32,7 @@ from tablewright.plans.football.features import (
 )
 from tablewright.plans.football.history import recent_form, summarise_seasons
 from tablewright.plans.football.inference import OVERALL_RATINGS, RESULTS
-from tablewright.runtime import in_parallel, materialize, only_row
+from tablewright.runtime import collect_bounded, in_parallel, materialize, only_row, parallel_map
 from tablewright.sources.outputs import OutputFolder
 
 FORECAST_FEATURES = (*[f"{side}_team_goal_diff_season" for side in SIDES], *OVERALL_RATINGS)
@@ -37,21 +42,76 @@ RESULT_CLASSIFIERS = {
     "logistic": Logistic(),
     "tree": Tree(min_leaf=20, max_depth=4),
 }
+RESULT_ENSEMBLES = {"bagged_logistic": Bagging(Logistic()), "boosted": OneAgainstRest(Boosted())}
+# The home side's results, each with the column of its decimal odds.
+RESULT_ODDS = {"Win": "odds_home", "Draw": "odds_draw", "Loss": "odds_away"}
 
+_OWN_FORECASTS = {"accuracy": "predicted", "majority_class_accuracy": "majority"}
+_MOST_SEASONS = 1_000
 
-def _past_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The matches that have all forecast features: before the latest season, and in it."""
-    matches, players = read_matches_and_players(spark, data_dir)
-    *features, (latest_season,) = in_parallel(
+
+def _usable_matches(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """The matches that have all forecast features, with their outcomes."""
+    features = in_parallel(
         lambda: recent_form(matches, summarise_seasons(matches, ["goal_diff"]), ["goal_diff"]),
         lambda: rate_lineups(matches, players),
-        lambda: only_row(matches.agg(F.max("season"))),
     )
-    usable = materialize(complete_rows(with_outcomes(matches, features), FORECAST_FEATURES))
+    return materialize(complete_rows(with_outcomes(matches, features), FORECAST_FEATURES))
+
+
+def _past_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usable matches before the latest season, and those in it."""
+    matches, players = read_matches_and_players(spark, data_dir)
+    usable, (latest_season,) = in_parallel(
+        lambda: _usable_matches(matches, players), lambda: only_row(matches.agg(F.max("season")))
+    )
     is_latest = F.col("season") == F.lit(latest_season)
     return usable.where(~is_latest), usable.where(is_latest)
 
 
+def _forecast_results(past: DataFrame, coming: DataFrame) -> DataFrame:
+    """The chances of the coming matches by a model of the past ones; nothing without a past."""
+    sizes = dict(past.groupBy("home_winner").count().collect())
+    seen = sorted(sizes) or list(RESULTS)
+    labelled = past.withColumn("label", level_position("home_winner", seen))
+    table = LogitTable(labelled, FORECAST_FEATURES, len(seen))
+    (fit,) = table.fit([LogitSpec(FORECAST_FEATURES, penalty=1.0)])
+
+    def chance(result: str) -> Column:
+        return F.get("probabilities", seen.index(result)) if result in seen else F.lit(0.0)
+
+    return (
+        coming.where(F.lit(bool(sizes)))
+        .withColumn("probabilities", fit.probabilities())
+        .select(
+            MATCH,
+            "season",
+            F.lit(sum(sizes.values())).cast("long").alias("training_count"),
+            "home_winner",
+            *[chance(result).alias(f"p_{result.lower()}") for result in RESULT_ODDS],
+            F.get(F.lit(seen), most_probable()).alias("predicted"),
+            F.lit(max(seen, key=lambda one: sizes.get(one, 0))).alias("majority"),
+        )
+    )
+
+
+def _accuracies(forecasts: Mapping[str, str]) -> list[Column]:
+    actual = F.col("home_winner")
+    return [share_where(actual == F.col(column)).alias(name) for name, column in forecasts.items()]
+
+
+def _ratings_before(players: DataFrame, seasons: Sequence[str]) -> DataFrame:
+    """For each of the seasons, every player's rows of their own last season before it."""
+    career = Window.partitionBy("player_api_id").orderBy("season")
+    rated = players.select("player_api_id", "season").distinct()
+    spells = rated.withColumn("until", F.lead("season").over(career))
+    served = F.filter(
+        array_literal(seasons, "string"),
+        lambda season: (season > F.col("season")) & (season <= F.coalesce("until", season)),
+    )
+    return players.join(spells, ["player_api_id", "season"]).withColumn("season", F.explode(served))
+
+
 @job
 def match_goals_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -77,44 +137,53 @@ def match_result_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The chances of a home win, draw and loss in the latest season, and the likeliest of them."""
-    past, latest = _past_and_latest(spark, data_dir)
-    sizes = dict(past.groupBy("home_winner").count().collect())
-    seen = sorted(sizes) or list(RESULTS)
-    labelled = past.withColumn("label", level_position("home_winner", seen))
-    table = LogitTable(labelled, FORECAST_FEATURES, len(seen))
-    (fit,) = table.fit([LogitSpec(FORECAST_FEATURES, penalty=1.0)])
+    forecasts = _forecast_results(*_past_and_latest(spark, data_dir))
+    scores = forecasts.agg(*_accuracies(_OWN_FORECASTS))
+    OutputFolder(spark, output_dir).report("result_forecast_scores", scores)
+    return forecasts.drop("season", "training_count", "majority")
 
-    def chance(result: str) -> Column:
-        return F.get("probabilities", seen.index(result)) if result in seen else F.lit(0.0)
 
-    forecasts = (
-        latest.where(F.lit(bool(sizes)))
-        .withColumn("probabilities", fit.probabilities())
-        .select(
-            MATCH,
-            "home_winner",
-            *[chance(result).alias(f"p_{result.lower()}") for result in ("Win", "Draw", "Loss")],
-            F.get(F.lit(seen), most_probable()).alias("predicted"),
-        )
-    )
-    actual, most_frequent = F.col("home_winner"), max(seen, key=lambda one: sizes.get(one, 0))
-    scores = forecasts.agg(
-        share_where(actual == F.col("predicted")).alias("accuracy"),
-        share_where(actual == most_frequent).alias("majority_class_accuracy"),
+@job
+def match_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast every season from only the results and ratings before it, beside the bookmaker.
+
+    A report gives each season's accuracy of the model, the majority class and the bookmaker's
+    favourite, all on the matches that have usable odds.
+    """
+    matches, players = read_matches_and_players(spark, data_dir)
+    played = collect_bounded(matches.select("season").distinct(), _MOST_SEASONS, "seasons")
+    seasons, season = sorted(row.season for row in played) or [""], F.col("season")
+    usable = _usable_matches(matches, _ratings_before(players, seasons))
+    replayed = parallel_map(
+        lambda one: _forecast_results(usable.where(season < one), usable.where(season == one)),
+        seasons,
     )
-    OutputFolder(spark, output_dir).report("result_forecast_scores", scores)
-    return forecasts
+    inverses = [F.when(finite(odds) > 0, 1 / F.col(odds)) for odds in RESULT_ODDS.values()]
+    book = {
+        f"book_{result.lower()}": inverse / sum(inverses)
+        for result, inverse in zip(RESULT_ODDS, inverses)
+    }
+    forecasts = union_all(replayed).join(matches.withColumns(book).select(MATCH, *book), MATCH)
+
+    priced = forecasts.dropna(subset=list(book)).withColumn("book", F.array(*book))
+    judged = priced.withColumn("favourite", F.get(F.lit(list(RESULT_ODDS)), most_probable("book")))
+    scores = _accuracies({**_OWN_FORECASTS, "bookmaker_accuracy": "favourite"})
+    per_season = judged.groupBy("season").agg(F.count("*").alias("matches"), *scores)
+    OutputFolder(spark, output_dir).report("backtest_scores", per_season)
+    return forecasts.drop("majority")
 
 
 @job
 def result_cross_validation(
-    spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 1
+    spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 1, ensembles: bool = False
 ) -> DataFrame:
     """How well the line-ups alone tell wins, draws and losses apart, by all multiclass metrics.
 
     There is one row per model, stratified fold and metric, with its mean and deviation over folds.
+    ``ensembles`` adds bagged logistic models and boosted trees, at many times the cost.
     """
+    learners = {**RESULT_CLASSIFIERS, **(RESULT_ENSEMBLES if ensembles else {})}
     matches = materialize(LINEUP_TASK.labelled(matches_with_lineups(spark, data_dir)))
     validation = CrossValidation(matches, LINEUP_TASK, folds, repeats)
-    candidates = {name: Candidate(learner) for name, learner in RESULT_CLASSIFIERS.items()}
+    candidates = {name: Candidate(learner) for name, learner in learners.items()}
     return validation.score_table(materialize(validation.predictions(candidates)))

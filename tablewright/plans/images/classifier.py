@@ -10,12 +10,12 @@ from tablewright.ml.learners import Logistic
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_model, rows_of
-from tablewright.operators.categories import MOST_LEVEL_COLUMNS
+from tablewright.operators.categories import collect_levels
 from tablewright.operators.metrics import most_probable
 from tablewright.operators.rollups import share_where
 from tablewright.operators.sampling import with_split
 from tablewright.plans import job
-from tablewright.runtime import collect_bounded, materialize
+from tablewright.runtime import materialize
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw
 
@@ -40,7 +40,7 @@ def image_class_model(
     output = OutputFolder(spark, output_dir)
     images = usable_embeddings(read_raw(spark, data_dir, "embeddings"), width)
     split = materialize(with_split(images, ["vec_id"], ["label"], test=0.2, validation=0.2))
-    labels = collect_bounded(split.select("label").distinct(), MOST_LEVEL_COLUMNS, "image classes")
+    labels = collect_levels(split.select("label").distinct())
     values = {f"value_{place}": f"double(embedding[{place}])" for place in range(width)}
     classes = tuple(sorted(row.label for row in labels))
     task = Task(("vec_id",), "image_class", FeatureRoles(tuple(values)), classes)

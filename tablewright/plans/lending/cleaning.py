@@ -16,7 +16,7 @@ from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.sampling import rate_for_size, sample_rows
 from tablewright.plans import job
 from tablewright.plans.lending.columns import DAY_PATTERN, MONTH_PATTERN, POST_DECISION
-from tablewright.runtime import in_parallel, materialize
+from tablewright.runtime import in_parallel, materialize, parallel_map
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw, read_table
 
@@ -87,10 +87,23 @@ def label_decisions(
     return union_tagged(sides, "app_status")
 
 
-def decision_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled decisions with their ``row_key``, as one lazy plan over the raw tables."""
-    accepted = tidy_accepted(read_table(spark, data_dir, "accepted_loans"))
-    rejected = tidy_rejected(read_table(spark, data_dir, "rejected_loans").distinct())
+def granted_loans(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
+    """The cleaned loans stored in ``prepared_dir``, or else a lazy cleaning of the raw ones."""
+    if prepared_dir is None:
+        return tidy_accepted(read_table(spark, data_dir, "accepted_loans"))
+    return OutputFolder(spark, prepared_dir).read("clean_accepted_loans")
+
+
+def decision_view(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
+    """The labelled decisions with their ``row_key``, as one lazy plan.
+
+    It reads the cleaned tables in ``prepared_dir``, or without one the raw tables.
+    """
+    accepted = granted_loans(spark, data_dir, prepared_dir)
+    if prepared_dir is None:
+        rejected = tidy_rejected(read_table(spark, data_dir, "rejected_loans").distinct())
+    else:
+        rejected = OutputFolder(spark, prepared_dir).read("clean_rejected_loans")
     keyed = accepted.withColumn(ROW_KEY, seeded_hash(["id"], "accepted"))
     return label_decisions(keyed, rejected, keep=[ROW_KEY])
 
@@ -110,10 +123,10 @@ def _prune_and_store(
     """Write the cleaned table without its rejected columns, their list, and a CSV sample."""
     dropped = materialize(verdicts.where(F.col("dropped") & ~F.col("column_name").isin(*protected)))
     pruned = cleaned.drop(*[row.column_name for row in dropped.collect()])
-    stored = output.table(name, pruned.drop(ROW_KEY))
+    stored = output.table(name, pruned)
 
     def write_sample() -> None:
-        sample = sample_rows(pruned, rate_for_size(SAMPLE_SIZE, stored.count()), [key])
+        sample = sample_rows(stored, rate_for_size(SAMPLE_SIZE, stored.count()), [key])
         output.csv(f"{name}_sample", sample.drop(ROW_KEY), single_file=True)
 
     in_parallel(write_sample, lambda: output.report(f"{name}_dropped_columns", dropped))
@@ -158,6 +171,15 @@ def clean_rejected_loans(
     )[0]
 
 
+def prepare_loans(
+    spark: SparkSession, data_dir: str, output: OutputFolder, refusals: bool = True
+) -> str:
+    """Run the cleaning of granted loans, and of ``refusals``, and return the folder they are in."""
+    jobs = [clean_accepted_loans, clean_rejected_loans] if refusals else [clean_accepted_loans]
+    parallel_map(lambda clean: clean(spark, data_dir, output.root), jobs)
+    return output.root
+
+
 @job
 def loan_decision_union(
     spark: SparkSession,
@@ -170,15 +192,8 @@ def loan_decision_union(
     ``cleaned_dir`` is the output folder of the two cleaning jobs. Without one, they are run first.
     """
     output = OutputFolder(spark, output_dir)
-    if cleaned_dir is None:
-        in_parallel(
-            lambda: clean_accepted_loans(spark, data_dir, output.root),
-            lambda: clean_rejected_loans(spark, data_dir, output.root),
-        )
-    cleaned = OutputFolder(spark, cleaned_dir or output.root)
-    accepted = spark.read.parquet(cleaned.path("clean_accepted_loans"))
-    rejected = spark.read.parquet(cleaned.path("clean_rejected_loans"))
-    decisions = label_decisions(accepted, rejected)
+    cleaned_dir = cleaned_dir or prepare_loans(spark, data_dir, output)
+    decisions = decision_view(spark, data_dir, cleaned_dir).drop(ROW_KEY)
     output.csv("loan_decisions", decisions)
     return decisions
 

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import job
+from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE
 from tablewright.sources.csv import read_csv, read_header
 from tablewright.sources.outputs import OutputFolder
 
-# The columns of each export that hold text, even where it looks numeric, as ids and codes do.
-TEXT_COLUMNS = {
-    "accepted_loans": """
-        id term grade sub_grade emp_title emp_length home_ownership verification_status issue_d
-        loan_status pymnt_plan loan_desc purpose zip_code addr_state earliest_cr_line
-        application_type initial_list_status policy_code hardship_flag hardship_reason last_pymnt_d
-    """.split(),
-    "rejected_loans": """
-        application_date loan_title debt_to_income_ratio zip_code state_code employment_length
-        policy_code
-    """.split(),
+_OTHER_LOAN_NUMBERS = """
+    int_rate annual_inc_joint fico_range_low delinq_2yrs inq_last_12m mo_sin_old_il_acct
+    pub_rec_bankruptcies mths_since_last_delinq mths_since_last_record installment funded_amnt
+    funded_amnt_inv out_prncp total_pymnt recoveries last_fico_range_low last_fico_range_high
+""".split()
+# The columns of each export that hold numbers.
+NUMBER_COLUMNS = {
+    "accepted_loans": (*BORROWER_NUMBERS, *CREDIT_FILE, *_OTHER_LOAN_NUMBERS),
+    "rejected_loans": ("amount_requested", "risk_score"),
 }
 
 
@@ -30,15 +27,24 @@ def ingest_loan_export(
     export_dir: str,
     output_dir: str | None = None,
     table: str = "accepted_loans",
-    overrides: Mapping[str, str] | None = None,
+    overrides: str = "",
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load a folder of UTF-8 loan CSV files as the Parquet table of that name, and return it.
 
-    The header decides which columns there are. Each is a number unless it is known to be text or
-    ``overrides`` gives its type, so no pass is spent on guessing and the types never depend on
-    the content. Records that do not fit are set aside and counted.
+    The header decides which columns there are. Each is text unless it is known to be a number or
+    ``overrides`` gives its type, as in ``tax_liens:int,dti:string``. So no pass is spent on
+    guessing, and an unknown column loses no row. Records that do not fit are set aside and counted.
+
+    ``multiline`` allows line breaks inside quotes but makes each file one task. By default only
+    granted loans, which have free text, are read that way.
     """
-    known = {**dict.fromkeys(TEXT_COLUMNS[table], "string"), **(overrides or {})}
-    types = {name: known.get(name, "double") for name in read_header(spark, export_dir)}
-    records = read_csv(spark, export_dir, types, multiline=True)
+    header = read_header(spark, export_dir)
+    given = dict(entry.split(":") for entry in overrides.split(",") if entry)
+    if unknown := sorted(set(given) - set(header)):
+        raise ValueError(f"The files in {export_dir} have no column named {', '.join(unknown)}")
+    known = {**dict.fromkeys(NUMBER_COLUMNS[table], "double"), **given}
+    types = {name: known.get(name, "string") for name in header}
+    multiline = table == "accepted_loans" if multiline is None else multiline
+    records = read_csv(spark, export_dir, types, multiline=multiline)
     return OutputFolder(spark, output_dir).load_records(f"{table}.parquet", records)

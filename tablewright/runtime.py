@@ -56,7 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
-    """Keep tables on the executors for the length of a block; lost parts are computed again."""
+    """Keep tables on the executors for the length of a block; lost parts are computed again.
+
+    A table that an enclosing block already keeps is left to that block.
+    """
+    tables = [table for table in tables if not table.storageLevel.useMemory]
     for table in tables:
         table.persist()
     try:

@@ -46,6 +46,10 @@ class OutputFolder:
         rows.write.parquet(self.claim(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def read(self, name: str) -> DataFrame:
+        """A scan of a table that a job has written here."""
+        return self.spark.read.parquet(self.path(name))
+
     def csv(self, name: str, rows: DataFrame, single_file: bool = False) -> None:
         """Write a folder of CSV files with a header, named ``<name>.csv``."""
         write_csv(rows, self.claim(f"{name}.csv"), single_file, mode="overwrite")
@@ -69,6 +73,7 @@ class OutputFolder:
         """Store the readable records of a CSV scan as a table and set the others aside.
 
         The files are parsed a second time only if a quick count shows that records were left out.
+        If all of them were, the types must be wrong, and the job fails.
         """
         unreadable = F.col(UNREADABLE_RECORD).isNotNull()
         loaded = self.table(name, records.where(~unreadable).drop(UNREADABLE_RECORD))
@@ -76,6 +81,8 @@ class OutputFolder:
         # Spark only judges the columns that a query reads, so these records keep all of theirs.
         refused = records.where(unreadable & F.lit(kept < delivered))
         self.set_aside(name.removesuffix(".parquet"), refused)
+        if delivered and not kept:
+            raise ValueError(f"None of the {delivered} records for {name} fits the column types")
         return loaded
 
     def stage(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
@@ -88,7 +95,7 @@ class OutputFolder:
         marker = f"{self.path(name)}/_FINISHED_{hashlib.sha256(state.encode()).hexdigest()[:24]}"
         if files.exists(self.spark, marker):
             log.info("Reusing the finished stage %s", name)
-            return self.spark.read.parquet(self.path(name))
+            return self.read(name)
         result = self.table(name, build())
         files.touch(self.spark, marker)
         return result

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -92,23 +93,33 @@ class ChangeLog:
     """A table with one row per ``key``, stored as the rows that each batch changed.
 
     Every so many batches a snapshot is written and then marked as finished. Readers start from the
-    newest marked one, so their work does not grow with the age of the stream.
+    newest marked one, so their work does not grow with the age of the stream. Of a key's rows, the
+    one that is greatest in ``merit`` counts: by default, that of the last batch.
     """
 
-    def __init__(self, output: OutputFolder, name: str, schema: str, key: Sequence[str]):
-        self.output, self.schema, self.key = output, schema, key
+    def __init__(
+        self,
+        output: OutputFolder,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        merit: Sequence[str] = ("batch",),
+    ):
+        self.output, self.schema, self.key, self.merit = output, schema, key, merit
         self._changes, self._snapshots = f"{name}/changes", f"{name}/snapshots"
         self._markers = output.path(f"{name}/finished_snapshots")
 
-    def _last_snapshot(self) -> int:
-        return max(map(int, files.child_names(self.output.spark, self._markers)), default=-1)
+    def _last_snapshot(self, up_to: int = sys.maxsize) -> int:
+        finished = map(int, files.child_names(self.output.spark, self._markers))
+        return max((batch for batch in finished if batch <= up_to), default=-1)
 
-    def current(self) -> DataFrame:
-        """Each key's row from the last batch that changed it."""
-        start, batch = self._last_snapshot(), F.col("batch")
+    def current(self, up_to: int = sys.maxsize) -> DataFrame:
+        """Each key's row after all batches, or after those ``up_to`` a number."""
+        start, batch = self._last_snapshot(up_to), F.col("batch")
         snapshot = read_batches(self.output, self._snapshots, self.schema).where(batch == start)
-        changes = read_batches(self.output, self._changes, self.schema).where(batch > start)
-        return best_per_group(snapshot.unionByName(changes), self.key, ["batch"]).drop("batch")
+        changes = read_batches(self.output, self._changes, self.schema)
+        contenders = snapshot.unionByName(changes.where(batch.between(start + 1, up_to)))
+        return best_per_group(contenders, self.key, self.merit).drop("batch")
 
     def record(self, changed: DataFrame, batch: int) -> None:
         """Store the rows that a batch changed; recording it again has no further effect."""

@@ -1,22 +1,23 @@
 """Each contract's current state, merged from deliveries of monthly statements.
 
-A merge writes a new numbered version of the state and then marks it with the name of its delivery.
-Readers take the newest marked version, so an interrupted merge changes nothing for them. Older
-versions stay where they are, for the storage's own retention rules to remove.
+A merge stores only its delivery's winning statements, under the next number, and then marks that
+number with the delivery's name. Readers stop at the last marked number, so an interrupted merge
+changes nothing for them. Every so many deliveries the state is compacted into a snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablewright.operators.reshaping import union_all, union_tagged
+from tablewright.operators.reshaping import union_tagged
 from tablewright.operators.rollups import best_per_group
 from tablewright.plans import job
 from tablewright.plans.credit.coverage import STATEMENT_TABLES
-from tablewright.runtime import small_table
 from tablewright.sources import files
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.schemas import COLUMN_TYPES, schema_text
+from tablewright.streaming.batches import ChangeLog
 
 # The statement that is greatest in these columns wins. They are all the columns of a state, so
 # the winner does not depend on the order of deliveries.
@@ -35,6 +36,7 @@ class ContractStates:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output = spark, OutputFolder(spark, output_dir)
         self._markers = self.output.path("contract_states/merged")
+        self._log = ChangeLog(self.output, "contract_states", _SCHEMA, _KEY, PRECEDENCE)
 
     def merged_deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, in order."""
@@ -42,18 +44,13 @@ class ContractStates:
 
     def current(self) -> DataFrame:
         """The state after the last finished merge."""
-        version = len(self.merged_deliveries())
-        if not version:
-            return small_table(self.spark, [], _SCHEMA)
-        path = self.output.path(f"contract_states/version-{version:08}")
-        return self.spark.read.schema(_SCHEMA).parquet(path)
+        return self._log.current(up_to=len(self.merged_deliveries()))
 
     def merge(self, delivery: str, statements: DataFrame) -> None:
         """Insert new contracts and update known ones from statements that have a ``product``."""
-        version, known = len(self.merged_deliveries()) + 1, self.current()
-        contenders = union_all([known, statements.select(*known.columns)])
-        winners = best_per_group(contenders, _KEY, PRECEDENCE)
-        self.output.table(f"contract_states/version-{version:08}", winners)
+        version = len(self.merged_deliveries()) + 1
+        delivered = statements.select(StructType.fromDDL(_SCHEMA).names)
+        self._log.record(best_per_group(delivered, _KEY, PRECEDENCE), version)
         files.touch(self.spark, f"{self._markers}/{version:08}-{delivery}")
 
 

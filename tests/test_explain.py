@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tablewright.ml import explain
-from tablewright.ml.learners import Boosted
+from tablewright.ml.learners import Boosted, Forest
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_model
@@ -17,7 +17,14 @@ from tablewright.plans.credit.decisions import SCORECARD_INTERCEPT, SCORECARD_WE
 from tests.support import load, mean_recall
 
 
-def test_tree_contributions_are_the_shapley_values_of_the_log_odds(spark):
+@pytest.mark.parametrize(
+    ("learner", "score"),
+    [
+        (Boosted(trees=5, max_depth=4, min_leaf=3), "ln(probabilities[1] / probabilities[0])"),
+        (Forest(trees=5, max_depth=4, min_leaf=3, min_split=30), "probabilities[1]"),
+    ],
+)
+def test_tree_contributions_are_the_shapley_values_of_the_score(spark, learner, score):
     names = ["a", "b", "c"]
     rows = pd.DataFrame(np.random.default_rng(2).normal(size=(150, 3)), columns=names)
     labelled = rows.assign(
@@ -26,15 +33,15 @@ def test_tree_contributions_are_the_shapley_values_of_the_log_odds(spark):
     table, task = spark.createDataFrame(labelled), Task(
         ("id",), "flag", FeatureRoles(names), (0, 1)
     )
-    model = fit_model(table, task, Boosted(trees=5, max_depth=4, min_leaf=3), scaled=False)
+    model = fit_model(table, task, learner, scaled=False)
     found = explain.tree_contributions(table.where("id = 3"), table, ["id"], model).toPandas()
 
     orders = list(permutations(names))
     coalitions = {"".join(sorted(order[:size])) for order in orders for size in range(4)}
     hybrids = pd.concat(rows.assign(**rows.loc[3, list(one)], coalition=one) for one in coalitions)
     scored = model.transform(spark.createDataFrame(hybrids))
-    log_odds = scored.selectExpr("coalition", "ln(probabilities[1] / probabilities[0]) AS score")
-    worth = {frozenset(one): mean for one, mean in log_odds.groupBy("coalition").avg().collect()}
+    scores = scored.selectExpr("coalition", f"{score} AS score")
+    worth = {frozenset(one): mean for one, mean in scores.groupBy("coalition").avg().collect()}
 
     def gain(name, order):
         before = frozenset(order[: order.index(name)])

@@ -192,3 +192,9 @@ def test_only_exactly_one_strict_object_is_a_json_object(spark):
     others += ["{'a': 1}", '{"a": 01}', '{"a": 1,}', '{"a": "x', '{"a": [1', '{"a":', '{"a": "\t"}']
     verdicts = evaluate_column(spark, json.is_json_object("x"), "x string", objects + others)
     assert verdicts == [True] * len(objects) + [False] * len(others)
+
+
+def test_xml_namespaces_and_prefixed_attributes_hide_nothing(spark):
+    cells = ['<a xmlns="u"><team>7</team></a>', '<a><team x:k="1">7</team></a>']
+    teams = xml.xml_texts("cell", ["team"]).team
+    assert evaluate_column(spark, teams, "cell string", cells) == [["7"], ["7"]]

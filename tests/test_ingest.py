@@ -62,6 +62,15 @@ def test_a_loan_record_that_does_not_fit_is_set_aside(spark, tmp_path):
     assert read_counts(tmp_path / "tables", "accepted_loans_set_aside") == {"accepted_loans": 1}
 
 
+def test_unlisted_loan_columns_load_as_text_unless_overridden(spark, tmp_path):
+    export = tmp_path / "loans.csv"
+    export.write_text("id,loan_amnt,title,tax_liens\n1,5,Car,0\n2,6,Roof,2\n")
+    loaded = ingest_loan_export(spark, str(export), overrides="tax_liens:int", multiline=False)
+    assert sorted(loaded.collect()) == [("1", 5.0, "Car", 0), ("2", 6.0, "Roof", 2)]
+    with pytest.raises(ValueError, match="None of the 2 records"):
+        ingest_loan_export(spark, str(export), overrides="title:double")
+
+
 def test_overrides_win_over_inferred_types(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("code,amount\n007,1.5\n")
     path = str(tmp_path)

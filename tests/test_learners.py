@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tablewright.ml import ensembles, learners
@@ -151,3 +152,40 @@ def test_unseen_levels_and_empty_columns_encode_as_zeros(spark):
     later = encoder.transform(small_table(spark, [(None, "new"), (None, None)], schema))
     assert encoder.qualified_names == ["num__empty", "cat__kind_a", "cat__kind_b"]
     assert later.select(F.col("feature_values")).collect() == [([0, 0, 0],), ([0, 1, 0],)]
+
+
+def test_boosting_keeps_its_settings_and_its_holdout_on_few_rows(planted):
+    learner = learners.Boosted(min_leaf=40, row_share=0.9, feature_share=0.8, patience=2)
+    unlearnable = Task(("id",), "x", FeatureRoles(numeric=("y", "noise")))
+    trees = tree_stage(fit_model(planted.where("id < 150"), unlearnable, learner))
+    settings = (trees.getMinInstancesPerNode(), trees.getSubsamplingRate())
+    assert (*settings, trees.getFeatureSubsetStrategy()) == (40, 0.9, "0.8")
+    assert trees.getNumTrees < learner.trees
+
+
+def test_both_logistic_solvers_reach_the_same_model(first_folds):
+    fold, learner = first_folds["flag"], learners.Logistic(c=0.5)
+    training = fold.training_set(fold.encoder())
+    alone, shared = learner.fit(training), learner.fit_variants([learner] * 2, training)[0]
+    first, second = (
+        PipelineModel(stages).transform(training.rows).select("probabilities").collect()
+        for stages in (alone, shared)
+    )
+    np.testing.assert_allclose(first, second, atol=learners.LOGISTIC_TOLERANCE)
+
+
+@pytest.mark.parametrize("family", [learners.Logistic, learners.LinearSvm])
+def test_a_fit_that_runs_out_of_iterations_says_so(first_folds, caplog, family):
+    fold = first_folds["flag"]
+    fold.fit(family(iterations=2), fold.encoder())
+    assert "did not converge in 2 iterations" in caplog.text
+
+
+def test_a_forest_of_one_tree_honours_the_split_size_as_that_tree_does(first_folds):
+    fold, settings = first_folds["flag"], {"min_leaf": 2, "min_split": 150, "max_depth": 5}
+    tree, forest = (
+        fold.fit(learner, fold.encoder()).transform(fold.held_out).select("probabilities").collect()
+        for learner in (learners.Tree(**settings), learners.Forest(trees=1, **settings))
+    )
+    assert len({tuple(row[0]) for row in forest}) < 12
+    assert np.abs(np.array(tree) - np.array(forest)).mean() < 0.1

@@ -223,3 +223,15 @@ def test_residuals_along_the_prediction(spark, rough_data, loans, tmp_path):
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), tolerance=1e-8)
     assert len(pd.read_parquet(tmp_path / "rate_residuals")) == len(rows)
     assert len(read_report(tmp_path, "rate_residual_quantiles")) == 99
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_spearman_is_the_same_when_only_frequent_ranks_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_MOST_HOT_VALUES", 10)
+    table = spark.range(300).selectExpr(
+        "id % 2 a", "IF(id % 3 = 0, 0, sin(id)) b", "IF(id % 4 = 0, NULL, b + a) c", "id d"
+    )
+    pairs = [(x, y) for x in table.columns for y in table.columns if x < y]
+    expected = table.toPandas().corr("spearman")
+    for row in correlation.spearman_pairs(table, pairs).collect():
+        assert row.rho == pytest.approx(expected.loc[row.feature_a, row.feature_b])

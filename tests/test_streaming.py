@@ -126,3 +126,15 @@ def test_contract_states_survive_repeats_and_an_interrupted_merge(spark, rough_d
     assert_same_rows(
         found, ranked.drop_duplicates(["product", "sk_id_prev"], keep="last")[found.columns]
     )
+
+
+def test_a_delivery_stores_only_its_own_contracts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
+    states = ContractStates(spark, tmp_path)
+    fixed = ["'pos' AS product", "1L AS sk_id_curr", "'A' AS name_contract_status", "0 AS sk_dpd"]
+    for contracts, month in ((5, -3), (2, -1), (1, -2)):
+        rows = spark.range(contracts).selectExpr("id sk_id_prev", f"{month} months_balance", *fixed)
+        states.merge(f"month{month}", rows)
+    assert len(pd.read_parquet(tmp_path / "contract_states" / "changes")) == 5 + 2 + 1
+    months = states.current().sort("sk_id_prev").toPandas()["months_balance"]
+    assert list(months) == [-1, -1, -3, -3, -3]
