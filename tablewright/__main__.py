@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tablewright.catalog import Job, jobs
 from tablewright.session import start_session
@@ -33,20 +33,20 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job: all of the catalogue, unless others are ``offered``."""
     parser = argparse.ArgumentParser(prog="python -m tablewright", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     job, path, shown = arguments.pop("job"), arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
