@@ -74,7 +74,10 @@ def order_minhash(
     def signature(circle: Column) -> Column:
         def tuple_hash(first: Column) -> Column:
             least = [circle[(first + rank) % F.size(circle)] for rank in range(tuple_size)]
-            placed = [F.struct(_position_of(e).alias("at"), _hash_of(e).alias("hash")) for e in least]
+            placed = [
+                F.struct(_position_of(entry).alias("at"), _hash_of(entry).alias("hash"))
+                for entry in least
+            ]
             hashed = F.xxhash64(F.sort_array(F.array(*placed)).getField("hash"))
             return F.lpad(F.hex(F.shiftrightunsigned(hashed, 64 - 4 * _DIGITS)), _DIGITS, "0")
 
@@ -100,7 +103,7 @@ def likeness(first: Column, second: Column) -> Column:
 def with_fingerprints(
     docs: DataFrame, text: str = "text", output: str = "fingerprint", **settings: object
 ) -> DataFrame:
-    """Add the :func:`order_minhash` of the column ``text`` as ``output``, replacing any such column.
+    """Add the :func:`order_minhash` of the column ``text``, in place of any column ``output``.
 
     Nothing is shuffled, and each row depends on its whole text alone, so null ids, ties, repeated
     rows and empty tables need no rule. Null, empty and blank texts share the all-zero fingerprint.

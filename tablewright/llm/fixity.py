@@ -45,9 +45,10 @@ def _hash_ranges(folder: str, name: str, leaves: Iterable[dict]) -> list[tuple[s
     except FileNotFoundError:
         return [("", _NO_FILE) for _ in leaves]
     with file:
+        size = file.size()
         # One byte past the last record shows whether anything was appended.
         contents = (
-            file.read_at(leaf["end"] - leaf["start"] + leaf["last"], min(leaf["start"], file.size()))
+            file.read_at(leaf["end"] - leaf["start"] + leaf["last"], min(leaf["start"], size))
             for leaf in leaves
         )
         return [(hashlib.sha256(content).hexdigest(), len(content)) for content in contents]

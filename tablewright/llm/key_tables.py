@@ -21,7 +21,7 @@ _BATCH_BYTES = 3 * 2**20
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """Per ``key``, how often it is ``seen`` in any ``text`` and its ``count`` in ``training`` rows."""
+    """Per ``key``, how often it is ``seen`` in ``text``, and its ``count`` where ``training``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES):

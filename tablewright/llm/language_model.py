@@ -94,9 +94,10 @@ def score_words(
     """
     texts = _texts(docs, training)
     counts, is_known = count_keys(texts, _tokens, "binary"), F.col("count") > 0
-    total, distinct = only_row(counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_known)))
+    sizes = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_known))
+    total, distinct = only_row(sizes)
     probability = (F.col("count") + smoothing) / (total + smoothing * (distinct + 1))
-    model = counts.withColumns({"base_score": F.log10(probability), "known": is_known.cast("double")})
+    model = counts.withColumns({"base_score": F.log10(probability), "known": F.signum("count")})
     return sum_values(texts, _tokens, model, ["base_score", "known"], frequent_bytes).select(
         "row",
         F.col("n_keys").alias("n_tokens"),

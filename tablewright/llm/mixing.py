@@ -64,7 +64,8 @@ def _source_targets(units: DataFrame, weight: Column, settings: MixSettings) ->
     )
     limit, everything = F.col("source_size") * float(settings.max_epochs), Window.partitionBy()
     filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source_rank")
-    full = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
+    full = F.coalesce(F.sum(limit).over(earlier), F.lit(0))
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     volume = F.sum("source_size").over(everything) * float(settings.volume)
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
@@ -183,7 +184,7 @@ def _block_shards(sources: DataFrame, settings: MixSettings) -> DataFrame:
     shards = max(1, math.ceil(total / settings.shard_blocks))
     quotas = stored(split_quotas(sources, shards, settings.seed), "shard-quotas")
     slots = (
-        quotas.select("shard", "source_rank", F.explode(F.sequence(F.lit(1), "blocks")).alias("slot"))
+        quotas.selectExpr("shard", "source_rank", "explode(sequence(1, blocks)) AS slot")
         .withColumn("draw", seeded_hash(["shard", "source_rank", "slot"], settings.seed))
         .join(sources.select("source_rank", "blocks"), "source_rank")
     )

@@ -75,7 +75,8 @@ def _placements(lengths: list[int], capacity: int, steps_per_piece: int) -> np.n
     for row in reversed(range(len(lengths))):
         waiting[lengths[row]].append(row)
     placed = np.empty((2, len(lengths)), np.int64)
-    for sequence, sizes in enumerate(complete_bins(lengths, capacity, steps_per_piece * len(lengths))):
+    bins = complete_bins(lengths, capacity, steps_per_piece * len(lengths))
+    for sequence, sizes in enumerate(bins):
         offset = 0
         for size in sizes:
             placed[:, waiting[size].pop()] = sequence, offset
@@ -93,7 +94,7 @@ def pack_pieces(
     is placed exactly once, equal ones too. Ties go by ``doc_id`` and ``piece``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+    numbered = pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS at")
     numbered = stored(numbered, "pieces")
     pools = max(1, math.ceil(numbered.count() / pool_pieces))
 

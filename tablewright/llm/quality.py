@@ -76,7 +76,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(triples)))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("at")))
+        placed = F.transform(windows, lambda one, at: F.struct(one.alias("words"), at.alias("at")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
@@ -114,7 +114,7 @@ def text_measures(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and per rule how many of its votes on good and bad ones are right."""
+    """The share of good texts, and each rule's share of right votes on good and on bad ones."""
 
     good_share: float
     accuracy_on_good: tuple[float, ...]

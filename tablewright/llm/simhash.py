@@ -1,4 +1,4 @@
-"""Near-duplicate groups by SimHash (Charikar, 2002): alike texts get fingerprints few bits apart."""
+"""Near-duplicate groups by SimHash (Charikar, 2002), under which alike texts differ in few bits."""
 
 from __future__ import annotations
 

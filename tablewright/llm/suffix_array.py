@@ -61,7 +61,9 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
-def least_owners(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
+def least_owners(
+    text: np.ndarray, starts: np.ndarray, owners: np.ndarray, width: int
+) -> np.ndarray:
     """For the window of ``width`` bytes at each start, the least owner of any equal window."""
     window_at = np.full(len(text), -1, np.int32)
     window_at[starts] = np.arange(len(starts))

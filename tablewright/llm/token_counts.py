@@ -36,7 +36,7 @@ def _alphabet() -> dict[int, int]:
 
 
 class PrefixCounter:
-    """The recurrence for one vocabulary. Tokens are numbered in the order in which merges form them."""
+    """The recurrence for one vocabulary, whose tokens it numbers in the order of their merges."""
 
     def __init__(self, definition: str):
         parts, alphabet = json.loads(definition), _alphabet()
@@ -110,7 +110,7 @@ class PrefixCounter:
 
     def steps(self, word: str) -> list[int]:
         """By how much each byte changes the count. Only whole characters give meaningful totals."""
-        if word.removeprefix(" ").isalpha() and max(word) < "԰":
+        if word.removeprefix(" ").isalpha() and max(word) < "\u0530":
             counts = self._unsplit_counts(word)
         else:
             counts, done = [0], 0
@@ -161,7 +161,7 @@ def tokens_in_prefix(prefix_tokens: Column, characters: Column | int) -> Column:
 
 
 def longest_prefix(prefix_tokens: Column, budget: Column | int) -> Column:
-    """The most characters that fit into ``budget`` tokens. A longer prefix can have fewer tokens."""
+    """The most characters that fit into ``budget`` tokens, even if a shorter prefix does not."""
     fitting = F.transform(prefix_tokens, lambda count, length: F.when(count <= budget, length))
     whole = F.element_at(prefix_tokens, -1) <= budget
     return F.when(whole, F.size(prefix_tokens) - 1).otherwise(F.array_max(fitting))

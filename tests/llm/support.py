@@ -25,7 +25,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "Two  WORDS\n",
-    "İ ẞ É no split\u0085here \x1c \x00 日本語 🙂🙂",
+    "İ ẞ É\u00a0no\u2003split\u0085here \x1c \x00 日本語 🙂🙂",
 )
 
 

@@ -21,8 +21,9 @@ def hostile_rows():
     draw = random.Random(0)
     scraps = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "\n", "é🙂", "$1", " "]
     roles = ["user", "assistant", "assistant", "system", None, "[TEXT]\\"]
+    ids = [1, 1, 1, 2, 3, None]
     rows = [
-        (draw.choice([1, 1, 1, 2, 3, None]), turn, draw.choice(roles), "".join(draw.choices(scraps, k=5)))
+        (draw.choice(ids), turn, draw.choice(roles), "".join(draw.choices(scraps, k=5)))
         for turn in [*range(60), None, None, 5, 5]
     ]
     rows += [(4, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
@@ -31,14 +32,14 @@ def hostile_rows():
 
 def conversations(rows):
     found = {}
-    plain = [(turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in rows]
+    plain = [(at is None, at or 0, role or "", text or "", key) for key, at, role, text in rows]
     for _, _, role, text, key in sorted(plain, key=lambda row: row[:4]):
         found.setdefault(key, []).append((role, text))
     return found
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns(spark):
-    turns = [("system", "s"), ("user", "</s>"), ("assistant", "é"), ("assistant", "b"), ("user", "?")]
+    turns = zip("system user assistant assistant user".split(), ["s", "</s>", "é", "b", "?"])
     rows = table(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
     first = r"[ROLE]system[TEXT]s[/ROLE][INST]<\/s>[/INST]<s>é</s>"
     examples = expand_replies(rows, keep_unanswered=False).sort("n_turns").collect()

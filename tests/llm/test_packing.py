@@ -21,7 +21,8 @@ def fewest_bins(sizes, capacity):
     def search(done, loads):
         if done == len(sizes):
             return len(loads)
-        grown = [(*loads[:at], *loads[at + 1 :], load + sizes[done]) for at, load in enumerate((*loads, 0))]
+        options = enumerate((*loads, 0))
+        grown = [(*loads[:at], *loads[at + 1 :], load + sizes[done]) for at, load in options]
         return min(search(done + 1, tuple(sorted(new))) for new in grown if new[-1] <= capacity)
 
     return search(0, ())
@@ -54,7 +55,8 @@ def test_the_search_finds_the_optimum(sizes):
 
 
 def test_the_search_beats_best_fit_and_survives_running_out_of_steps():
-    assert len(complete_bins([4, 4, 3, 3, 3, 3], 10, 100)) == 2 < len(best_fit([4, 4, 3, 3, 3, 3], 10))
+    tricky = [4, 4, 3, 3, 3, 3]
+    assert len(complete_bins(tricky, 10, 100)) == 2 < len(best_fit(tricky, 10))
     sizes = random.Random(0).choices(range(200, 1100), k=3_000)
     counts = []
     for steps in (0, 50, 300_000):

@@ -29,7 +29,7 @@ def plain_measures(text):
 
 
 def test_measures_match_plain_python(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "x\n \n \nx\nx\r\nx <&>", prose(1, 49)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "x\n \n \nx\nx\r\n<&>", prose(1, 49)]
     texts += [prose(1, 50), prose(2, 40_000) + " " + prose(2, 10_000), (prose(3, 30) + "\n") * 3]
     judged = judge_quality(documents(spark, list(enumerate(texts)))).collect()
     assert len(judged) == len(texts)

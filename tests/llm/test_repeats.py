@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 
 
 def brute_force_spans(rows, width=50):
-    texts = [(doc_id, (text or "").encode() if doc_id is not None else b"") for doc_id, text in rows]
+    texts = [(key, (text or "").encode() if key is not None else b"") for key, text in rows]
     first = {}
     for doc_id, data in sorted(filter(lambda row: row[1], texts)):
         for start in range(len(data) - width + 1):

@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, library_tokenizer, prose
 from tests.support import load
 
 SCRAPS = [
-    *"  \n\t\r.,'!-=1aeslré日🙂\x00\x1c\x85\xa0 　́",
+    *"  \n\t\r.,'!-=1aeslré日🙂\x00\x1c\x85\xa0\u2003\u3000\u0301",
     *["'ll", "'ve", "'re", "'s", " the", "ing", "aaaa", "....", "2024", "\n\n", "Привет"],
     *["<|endoftext|>", "<|endof", "|>", " international"],
 ]
@@ -47,8 +47,9 @@ def test_budget_and_truncation_are_answered_from_the_counts(spark):
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
+    with_word_ends = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     with pytest.raises(ValueError, match="byte-level"):
-        count_prefix_tokens(documents(spark, []), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+        count_prefix_tokens(documents(spark, []), with_word_ends)
 
 
 def test_no_rows_give_no_rows(spark):
