@@ -10,7 +10,7 @@ from tablewright.plans.credit import comparison, screening, tuning
 from tablewright.plans.credit.feature_selection import default_feature_selection
 from tablewright.plans.lending.acceptance import random_search
 from tablewright.plans.lending.assessment import regressor_cross_validation
-from tests.support import area_under_roc, load, read_report
+from tests.support import area_under_roc, load, mean_recall, read_report
 
 
 def assert_marks_the_first_best(trials):
@@ -65,6 +65,14 @@ def test_halving_passes_the_better_half_on_to_twice_the_rows(spark, tiny_data):
         assert set(following["candidate"]) == set(rung["candidate"][: len(following)])
 
 
+def test_tuned_logistic_models_beat_flagging_low_outside_scores(spark, medium_data):
+    rows = load(medium_data, "applications").dropna(subset="target")
+    by_rule = mean_recall(rows["target"], rows["ext_source_2"] < rows["ext_source_2"].median())
+    by_grid = tuning.grid_search(spark, medium_data).where("best AND model = 'logistic'").first()
+    by_halving = tuning.halving_search(spark, medium_data).sort("round_no").tail(1)[0]
+    assert min(by_grid.mean_score, by_halving.mean_score) >= by_rule
+
+
 def test_random_settings_stay_within_their_ranges(spark, tiny_data):
     trials = random_search(spark, tiny_data, trial_count=4).toPandas()
     assert trials["min_split"].between(10, 40).all() and trials["min_leaf"].between(1, 20).all()
