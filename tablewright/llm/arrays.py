@@ -16,6 +16,12 @@ def bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of :func:`bytes_and_bounds`, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Slices that hold at most ``limit`` bytes in the column ``text``, or else a single row."""
     for batch in batches:

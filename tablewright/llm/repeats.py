@@ -59,7 +59,7 @@ class _Sharding:
         probes = stretches.minimizers(windows, max(GRAM, self.width // 3 * 2))
         heads, lengths = runs(probes)
         order = np.argsort(probes[heads])
-        owners = stretches.documents(windows[heads])[order]
+        owners = stretches.owners()[heads[order]]
         firsts, counts = runs(probes[heads[order]])
         several = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
         marked = np.empty(len(heads), bool)
@@ -77,8 +77,10 @@ class _Sharding:
             part_of = self.routes(stretches, windows[chosen]) // self.shards % count
             parts = [chosen[part_of == part] for part in range(count)]
         for part in filter(len, parts):
-            few, owners = stretches.only(windows[part]), stretches.documents(windows[part])
-            marked[part] = least_owners(few.text, few.windows(), owners, self.width) < owners
+            few = stretches.only(windows[part])
+            merged, becomes = few.distinct()
+            least = least_owners(merged.text, merged.windows(), merged.owners(), self.width)
+            marked[part] = least[becomes] < few.owners()
         return marked
 
     def read_documents(self, batches: Batches) -> Iterator[Stretches]:
@@ -146,7 +148,7 @@ class _Sharding:
             _, repeats = stretches.locate(windows[self.repeated(stretches, windows)])
             doc_id, variant, start, count = np.concatenate([earlier, repeats]).T.copy()
             end = start + count + self.width - 1
-            yield pa.record_batch({"doc_id": doc_id, "variant": variant, "start": start, "end": end})
+            yield pa.record_batch(dict(doc_id=doc_id, variant=variant, start=start, end=end))
 
 
 def _blocks(dealt: Iterable[tuple]) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import zstandard
 
-from tablewright.llm.arrays import bounds_of, ranges, runs
+from tablewright.llm.arrays import binary_array, bounds_of, bytes_and_bounds, ranges, runs
 from tablewright.llm.suffix_array import gram_offsets, grams
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -79,12 +79,9 @@ class Stretches:
         """All windows, in ascending order. None crosses from one stretch to the next."""
         return ranges(self._begins, self.places[:, 3])
 
-    def _rows(self, windows: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._begins, windows, "right") - 1
-
-    def documents(self, windows: np.ndarray) -> np.ndarray:
-        """The document that each window comes from."""
-        return self.places[self._rows(windows), 0]
+    def owners(self) -> np.ndarray:
+        """The document that each of these windows comes from."""
+        return np.repeat(self.places[:, 0], self.places[:, 3])
 
     def minimizers(self, windows: np.ndarray, size: int) -> np.ndarray:
         """For ascending windows, the least hash of any ``size`` consecutive bytes in each."""
@@ -101,7 +98,7 @@ class Stretches:
         """The first window and the place of each run of neighbours among ascending windows."""
         heads, counts = runs(windows - np.arange(len(windows)))
         firsts = windows[heads]
-        rows = self._rows(firsts)
+        rows = np.searchsorted(self._begins, firsts, "right") - 1
         places = self.places[rows]
         places[:, 2] += firsts - self._begins[rows]
         places[:, 3] = counts
@@ -112,3 +109,16 @@ class Stretches:
         firsts, places = self.locate(windows)
         text = self.text[ranges(firsts, places[:, 3] + self.width - 1)]
         return Stretches(self.width, text, places)
+
+    def distinct(self) -> tuple[Stretches, np.ndarray]:
+        """One of each set of equal stretches, under their least document.
+
+        Also returns, for each of the present windows, which of the remaining ones it has become.
+        """
+        texts = binary_array(self.text, np.append(self._begins, len(self.text)))
+        codes = texts.dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(codes, return_index=True)
+        places = self.places[firsts]
+        np.minimum.at(places[:, 0], codes, self.places[:, 0])
+        merged = Stretches(self.width, bytes_and_bounds(texts.take(firsts))[0], places)
+        return merged, ranges(bounds_of(places[:, 3])[codes], self.places[:, 3])
