@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import whole_text
 from tablewright.operators.ordering import with_row_numbers
+from tablewright.runtime import broadcast_if_small
 
 USER_OPEN, USER_CLOSE = "[INST]", "[/INST]"
 REPLY_OPEN, REPLY_CLOSE = "<s>", "</s>"
 ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROL_STRINGS = (USER_OPEN, USER_CLOSE, REPLY_OPEN, REPLY_CLOSE, ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE)
 
+_ROW_NAMES = ("conv_id", "n_turns", "is_whole", "part")
+
 
 def _any_of(*markers: str) -> str:
     return "|".join(map(re.escape, markers))
@@ -58,12 +61,28 @@ def trained_text() -> Column:
     return unescape(F.substring("text", F.col("loss_start") + 1, length))
 
 
-def _formatted_parts(turns: DataFrame, part_turns: int, keep_unanswered: bool) -> DataFrame:
-    """Each run of ``part_turns`` turns as one text, with the places where an example ends."""
+def _numbered_turns(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that fit into one part, and those of the longer ones.
+
+    A plain window numbers the former. The latter are numbered in slices, since one may be huge.
+    """
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
     )
-    numbered = with_row_numbers(rows, ["conv_id"], [F.isnull("turn"), "turn", "role", "text"])
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_small(sizes.where(F.col("count") > part_turns))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (rows.join(long_ids, is_long, how) for how in ("left_anti", "left_semi"))
+    order, whole = [F.isnull("turn"), "turn", "role", "text"], Window.partitionBy("conv_id")
+    places = {
+        "row_number": F.row_number().over(whole.orderBy(*order)).cast("long"),
+        "group_size": F.count("*").over(whole),
+    }
+    return short.withColumns(places), with_row_numbers(long, ["conv_id"], order)
+
+
+def _formatted_parts(numbered: DataFrame, part_turns: int, keep_unanswered: bool) -> DataFrame:
+    """Each run of ``part_turns`` turns as one text, with the places where an example ends."""
     said, is_reply = escape(F.col("text")), F.col("role") == "assistant"
     named = F.concat(F.lit(ROLE_OPEN), escape(F.col("role")), F.lit(ROLE_TEXT))
     formatted = (
@@ -91,6 +110,22 @@ def _formatted_parts(turns: DataFrame, part_turns: int, keep_unanswered: bool) -
     )
 
 
+def _closing_rows(parts: DataFrame) -> DataFrame:
+    """Each example's last part, cut off after its last turn."""
+    ends = parts.select("conv_id", "part", "text", F.inline("ends"))
+    return ends.select(*_ROW_NAMES, F.left("text", "end").alias("text"), "loss_start", "loss_end")
+
+
+def _context_rows(parts: DataFrame) -> DataFrame:
+    """Each example's earlier parts, in which nothing is trained."""
+    keyed = parts.withColumn("conversation", F.struct("conv_id"))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
+    ends = keyed.where("part > 0").select("conversation", "part", F.inline("ends"))
+    wanted = ends.select("conversation", "n_turns", "is_whole", earlier)
+    context = wanted.join(keyed, ["conversation", "part"])
+    return context.select(*_ROW_NAMES, "text", F.lit(0), F.lit(0))
+
+
 def expand_replies(
     turns: DataFrame, keep_unanswered: bool = True, part_turns: int = 128
 ) -> DataFrame:
@@ -106,13 +141,8 @@ def expand_replies(
     Turns go by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn.
     Other columns are ignored, and no rows give no rows.
     """
-    parts = _formatted_parts(turns, part_turns, keep_unanswered)
-    ends = parts.select("conv_id", "part", "text", F.inline("ends"))
-    names = ["conv_id", "n_turns", "is_whole", "part"]
-    closing = ends.select(*names, F.left("text", "end").alias("text"), "loss_start", "loss_end")
-
-    conversation = F.struct("conv_id").alias("conversation")
-    earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
-    wanted = ends.where("part > 0").select(conversation, "n_turns", "is_whole", earlier)
-    context = wanted.join(parts.select(conversation, "*"), ["conversation", "part"])
-    return closing.union(context.select(*names, "text", F.lit(0), F.lit(0)))
+    short, long = (
+        _formatted_parts(numbered, part_turns, keep_unanswered)
+        for numbered in _numbered_turns(turns, part_turns)
+    )
+    return _closing_rows(short.union(long)).union(_context_rows(long))
