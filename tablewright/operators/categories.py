@@ -89,7 +89,7 @@ def value_counts(
     lumped = counts.groupBy(label.alias("level")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("level_count"), F.lit(1).alias("one")
     )
-    ranked = with_running_totals(lumped, [], [F.desc("row_count"), "level"], ["row_count", "one"])
+    ranked = with_running_totals(lumped, [], [-F.col("row_count"), "level"], ["row_count", "one"])
     return ranked.select(
         "level",
         "row_count",

@@ -122,7 +122,8 @@ def ranking_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(F.col("label") != 1).alias("negatives"),
     )
     hits, false_alarms = F.col("positives_running"), F.col("negatives_running")
-    return with_running_totals(counts, by, [F.desc("score")], ["positives", "negatives"]).select(
+    from_the_top = [F.isnull("score"), -F.col("score")]
+    return with_running_totals(counts, by, from_the_top, ["positives", "negatives"]).select(
         *by,
         "score",
         "positives",

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column
 from tablewright.operators.rollups import attach_group_figures
-from tablewright.runtime import broadcast_if_small, materialize, partition_count
+from tablewright.runtime import broadcast_if_small, materialize, only_row, partition_count
 
 # Part files carry five digits, so their names sort in order only up to this many.
 _MOST_ORDERED_FILES = 100_000
+# Slices differ in size and reach their tasks by a hash, so each task gets several.
+_SLICES_PER_TASK = 4
 
 
 def _in_earlier_slices(total: str, by: Sequence[str]) -> Column:
@@ -24,23 +26,42 @@ def _in_earlier_slices(total: str, by: Sequence[str]) -> Column:
     return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
+def _slice_of(stored: DataFrame, order: Sequence[ColumnOrName]) -> Column:
+    """A row's sorted slice, by binary search among sampled cuts. They only affect the balance."""
+    key = F.struct(*[as_column(part).alias(f"_{at}") for at, part in enumerate(order)])
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rate = min(1.0, _SLICES_PER_TASK * tasks / max(1, stored.count()))
+    sampled = stored.sample(rate, seed=0).agg(F.collect_list(key).alias("cuts"))
+    (written,) = only_row(sampled.select(F.to_json("cuts")))
+    cuts = F.sort_array(F.from_json(F.lit(written), sampled.schema["cuts"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in range((_SLICES_PER_TASK * tasks).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
 ) -> DataFrame:
     """Add ``<weight>_running``, up to and including the row, and the group's ``<weight>_total``.
 
-    ``order`` should tell the rows of a group apart, as it does after grouping by it.
+    ``order`` lists ascending values, so a number is negated to count from its top. They should tell
+    the rows of a group apart, as they do after grouping by them. The rows are shuffled once.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    stored = materialize(rows)
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"{name}_running": F.sum(name).over(so_far) for name in weights}
-    if partition_count(sliced) <= 1:
+    if partition_count(stored) <= 1:
         whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
+        sliced = stored.withColumn("_slice", F.spark_partition_id())
         return sliced.withColumns({**totals, **running}).drop("_slice")
 
+    # Generated, so that the search is not inlined into the join's keys and run again there.
+    sliced = stored.withColumn("_slice", F.explode(F.array(_slice_of(stored, [*by, *order]))))
     per_slice = sliced.groupBy("_slice", *by).agg(*[F.sum(name).alias(name) for name in weights])
     figures = per_slice.select(
         "_slice",

@@ -40,7 +40,7 @@ def league_goal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     rates = scoring.groupBy("goals_per_match").count()
-    ranks = with_running_totals(rates, [], [F.desc("goals_per_match")], ["count"]).selectExpr(
+    ranks = with_running_totals(rates, [], [-F.col("goals_per_match")], ["count"]).selectExpr(
         "goals_per_match", "int(count_running - count + 1) AS goal_rank"
     )
     sizes, goal_figures = scoring.columns[:4], scoring.columns[4:]

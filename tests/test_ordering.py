@@ -34,10 +34,30 @@ def test_running_totals_continue_across_slices(spark, skewed):
     groups = skewed.sort_values("place", ascending=False).groupby("group", dropna=False)["weight"]
     expected = skewed.assign(weight_total=groups.transform("sum"), weight_running=groups.cumsum())
     rows = spark.createDataFrame(skewed)
-    found = ordering.with_running_totals(rows, ["group"], [F.desc("place")], ["weight"])
+    found = ordering.with_running_totals(rows, ["group"], [-F.col("place")], ["weight"])
     assert_same_rows(found, expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_running_totals_shuffle_once_and_split_the_hot_group(spark, skewed, capsys):
+    rows = spark.createDataFrame(skewed).repartition(4)
+    found = ordering.with_running_totals(rows, ["group"], ["place"], ["weight"])
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    tasks = found.withColumn("task", F.spark_partition_id()).toPandas().query("group == 'hot'")
+    assert tasks["task"].value_counts(normalize=True).max() < 0.5
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_running_totals_order_nulls_infinities_and_odd_texts(spark, partitions):
+    numbers, texts = [None, -np.inf, -1e300, 0.0, 5e-324, np.inf], [None, "", '"', "é", "🙂"]
+    ordered = [(number, text, 1) for number in numbers for text in texts]
+    rows = small_table(spark, ordered, "x double, text string, one int").repartition(partitions)
+    found = ordering.with_running_totals(rows, [], ["x", "text"], ["one"]).sort("one_running")
+    assert found.collect() == [(*row, 30, place) for place, row in enumerate(ordered, 1)]
+    assert ordering.with_running_totals(rows.where("one = 0"), [], ["x"], ["one"]).isEmpty()
+
+
 @pytest.mark.usefixtures("layout")
 def test_row_numbers_continue_across_slices(spark, skewed):
     groups = skewed.groupby("group", dropna=False)["place"]
