@@ -32,6 +32,7 @@ from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableS
 from tablewright.ml.tasks import LabelCounts, TrainingSet
 from tablewright.ml.trees import NodeTotals, leaf_answers
 from tablewright.operators.linear_summary import LinearSummary, summarise, summarise_bootstraps
+from tablewright.operators.lookups import look_up
 from tablewright.operators.neighbours import (
     Distance,
     NeighbourIndex,
@@ -345,7 +346,7 @@ class NeighbourVote(TableStage):
             answer = mean(value).alias("predicted")
         neighbours = index.nearest(spots, Distance(self["distance"]), reach=self["reach"])
         answers = neighbours.groupBy(F.col("id").alias("_spot")).agg(answer)
-        return rows.join(materialize(answers), "_spot").drop("_spot")
+        return look_up(rows, answers, ["_spot"]).drop("_spot")
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column, distinct_names, quoted
 from tablewright.functions.text import level_position
+from tablewright.operators.lookups import look_up
 from tablewright.operators.ordering import with_row_numbers, with_running_totals
 from tablewright.operators.reshaping import melt
-from tablewright.runtime import broadcast_if_small, collect_bounded, materialize
+from tablewright.runtime import collect_bounded, materialize
 
 LEVEL_LIMIT_SETTING = "spark.tablewright.maxLevels"
 
@@ -129,4 +130,4 @@ def label_encode(table: DataFrame, name: str, code: str, by: Sequence[str] = ())
     codes = with_row_numbers(values, by, [quoted(name)]).select(
         *by, quoted(name), (F.col("row_number") - 1).alias(code)
     )
-    return table.join(broadcast_if_small(codes), [*by, name], "left")
+    return look_up(table, codes, [*by, name])

@@ -14,10 +14,11 @@ from tablewright.functions.columns import quoted, sql_text
 from tablewright.functions.tails import significance_stars, student_tails
 from tablewright.operators.batches import fold_batches
 from tablewright.operators.cleaning import nan_as_null
+from tablewright.operators.lookups import look_up
 from tablewright.operators.ordering import with_running_totals
 from tablewright.operators.reshaping import melt
 from tablewright.operators.rollups import look_up_skewed
-from tablewright.runtime import broadcast_if_small, materialize, small_table
+from tablewright.runtime import materialize, small_table
 
 # A variance this small beside the sum of squares it came from has lost too many digits.
 _CANCELLATION = 1e-6
@@ -109,7 +110,7 @@ def _spearman_by_pair(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     rank, rows = F.col("rank"), F.count("*").alias("rows")
     x_ranks = _with_centred_rank(points.groupBy("pair", "x").agg(rows), "x")
     per_y = (
-        points.join(broadcast_if_small(x_ranks.select("pair", "x", "rank")), ["pair", "x"])
+        look_up(points, x_ranks.select("pair", "x", "rank"), ["pair", "x"])
         .groupBy("pair", "y")
         .agg(rows, F.sum(rank).alias("x_sum"), F.sum(rank * rank).alias("x_squares"))
     )

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookups import look_up
 from tablewright.operators.rollups import require_same_row_count, summaries
 from tablewright.plans import job
 from tablewright.plans.football.events import MATCH, SIDES, home_goal_difference, home_result
@@ -16,7 +17,7 @@ from tablewright.plans.football.history import (
     recent_form,
     summarise_seasons,
 )
-from tablewright.runtime import broadcast_if_small, in_parallel
+from tablewright.runtime import in_parallel
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_raw, read_table
 
@@ -51,13 +52,11 @@ def rate_lineups(matches: DataFrame, players: DataFrame) -> DataFrame:
             for name in AVERAGED_RATINGS
         ]
         figures.append(f"max({KEEPER_RATING}_max) {own} AS {side}_{KEEPER_RATING}")
-    return (
-        matches.select(MATCH, "season", F.inline(F.array(*map(_lineup, SIDES))))
-        .select(MATCH, "season", "side", F.explode_outer("players").alias("player_api_id"))
-        .join(broadcast_if_small(ratings), ["player_api_id", "season"], "left")
-        .groupBy(MATCH)
-        .agg(*map(F.expr, figures))
-    )
+    lineups = matches.select(MATCH, "season", F.inline(F.array(*map(_lineup, SIDES))))
+    player = F.explode_outer("players").alias("player_api_id")
+    fielded = lineups.select(MATCH, "season", "side", player)
+    rated = look_up(fielded, ratings, ["player_api_id", "season"])
+    return rated.groupBy(MATCH).agg(*map(F.expr, figures))
 
 
 def with_outcomes(matches: DataFrame, feature_tables: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import safe_ratio
+from tablewright.operators.lookups import look_up
 from tablewright.plans import job
 from tablewright.plans.football.events import EVENT_MEASURES, MATCH, SIDES, with_event_counts
 from tablewright.runtime import broadcast_if_small
@@ -87,10 +88,10 @@ def recent_form(
     )
     columns = [(side, f"total_{name}", f"team_{name}") for side in SIDES for name in measures]
     columns += [(side, "home_advantage", "home_advantage_goals") for side in SIDES]
+    playing = matches.selectExpr(MATCH, "country", "season", f"inline(array({teams}))")
+    looking_back = playing.join(earlier_seasons(matches, seasons), ["country", "season"], "left")
     return (
-        matches.selectExpr(MATCH, "country", "season", f"inline(array({teams}))")
-        .join(earlier_seasons(matches, seasons), ["country", "season"], "left")
-        .join(broadcast_if_small(past), ["team_api_id", "earlier"], "left")
+        look_up(looking_back, past, ["team_api_id", "earlier"])
         .groupBy(MATCH)
         .agg(
             *[
@@ -124,7 +125,7 @@ def past_meetings(matches: DataFrame, seasons: int = PAIRING_SEASONS) -> DataFra
         .groupBy(*_FIXTURE)
         .agg(*[figure.alias(name) for name, figure in (counts | goals).items()])
     )
-    known = matches.select(MATCH, *_FIXTURE).join(broadcast_if_small(records), _FIXTURE, "left")
+    known = look_up(matches.select(MATCH, *_FIXTURE), records, _FIXTURE)
     return known.drop(*_FIXTURE).fillna(0, list(counts))
 
 

@@ -70,6 +70,18 @@ def cached(*tables: DataFrame) -> Iterator[None]:
             table.unpersist()
 
 
+def fits_broadcast(stored: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Measure whether a stored table of scalars and arrays of doubles suits every executor."""
+    extra_bytes = {"string": "octet_length({})", "array<double>": "16 + 8 * array_size({})"}
+    row_bytes = [str(16 + 8 * len(stored.columns))] + [
+        f"coalesce({extra_bytes[kind].format(quoted(name))}, 0)"
+        for name, kind in stored.dtypes
+        if kind in extra_bytes
+    ]
+    size = only_row(stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"))[0]
+    return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Prepare a table of scalar columns for a join whose other side may have hot keys.
 
@@ -79,14 +91,7 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> Dat
     Spark underestimates once it is exploded, is never the one to be broadcast.
     """
     stored = materialize(lookup)
-    row_bytes = [str(16 + 8 * len(stored.columns))] + [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in stored.dtypes
-        if kind == "string"
-    ]
-    size = only_row(stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"))[0]
-    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored, limit_bytes) else stored.hint("merge")
 
 
 def partition_count(rows: DataFrame) -> int:
