@@ -21,6 +21,8 @@ REPLY_OPEN, REPLY_CLOSE = "<s>", "</s>"
 ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROL_STRINGS = (USER_OPEN, USER_CLOSE, REPLY_OPEN, REPLY_CLOSE, ROLE_OPEN, ROLE_TEXT, ROLE_CLOSE)
 
+PART_TURNS = 128
+
 _ROW_NAMES = ("conv_id", "n_turns", "is_whole", "part")
 
 
@@ -126,8 +128,22 @@ def _context_rows(parts: DataFrame) -> DataFrame:
     return context.select(*_ROW_NAMES, "text", F.lit(0), F.lit(0))
 
 
+def short_and_long_examples(
+    turns: DataFrame, keep_unanswered: bool = True, part_turns: int = PART_TURNS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`expand_replies` for conversations of one part, and for the longer ones.
+
+    The former are still partitioned by ``conv_id``, so work per conversation needs no shuffle.
+    """
+    short, long = (
+        _formatted_parts(numbered, part_turns, keep_unanswered)
+        for numbered in _numbered_turns(turns, part_turns)
+    )
+    return _closing_rows(short), _closing_rows(long).union(_context_rows(long))
+
+
 def expand_replies(
-    turns: DataFrame, keep_unanswered: bool = True, part_turns: int = 128
+    turns: DataFrame, keep_unanswered: bool = True, part_turns: int = PART_TURNS
 ) -> DataFrame:
     """One example per assistant turn: all turns up to it, with only that reply under the loss mask.
 
@@ -141,8 +157,5 @@ def expand_replies(
     Turns go by ``turn``, null last, and ties by role and text; a repeated row is a repeated turn.
     Other columns are ignored, and no rows give no rows.
     """
-    short, long = (
-        _formatted_parts(numbered, part_turns, keep_unanswered)
-        for numbered in _numbered_turns(turns, part_turns)
-    )
-    return _closing_rows(short.union(long)).union(_context_rows(long))
+    short, long = short_and_long_examples(turns, keep_unanswered, part_turns)
+    return short.union(long)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablewright.llm.chat import expand_replies, read_turns, trained_text
+from tablewright.llm.chat import read_turns, short_and_long_examples, trained_text
 from tablewright.llm.corpus import read_corpus
 from tablewright.llm.language_model import score_bytes, score_words
 from tablewright.llm.mixing import cycling_weights, plan_mix
@@ -112,9 +112,8 @@ def _digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist(some, _CONVERSATION_DIGESTS)
 
 
-def chat_examples(turns: DataFrame) -> DataFrame:
-    """Per conversation, the turns and the trained text that can be read back from its examples."""
-    parts = expand_replies(turns).select(
+def _read_back(examples: DataFrame) -> DataFrame:
+    parts = examples.select(
         "conv_id",
         "n_turns",
         "part",
@@ -126,6 +125,12 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGESTS))
 
 
+def chat_examples(turns: DataFrame) -> DataFrame:
+    """Per conversation, the turns and the trained text that can be read back from its examples."""
+    short, long = map(_read_back, short_and_long_examples(turns))
+    return short.union(long)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by bytes and by words, with a tenth of them held out."""
     docs = read_corpus(spark, data_dir)

@@ -64,13 +64,14 @@ def test_hostile_turns_read_back_exactly(spark, many_partitions, part_turns):
 
 
 def test_the_report_digests_turns_and_trained_text(spark):
-    expected = set()
-    for key, turns in conversations(hostile_rows()).items():
+    endless = [(6, turn, ("user", "assistant")[turn % 2], f"<s>{turn}") for turn in range(301)]
+    rows, expected = hostile_rows() + endless, set()
+    for key, turns in conversations(rows).items():
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, trained)]
         expected.add((key, len(turns), digests[0], len(trained), digests[1]))
-    assert {row[:5] for row in chat_examples(table(spark, hostile_rows())).collect()} == expected
+    assert {row[:5] for row in chat_examples(table(spark, rows)).collect()} == expected
 
 
 def test_no_rows_give_no_rows(spark):
