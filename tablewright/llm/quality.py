@@ -7,6 +7,7 @@ bad texts. A text is then judged by its posterior probability, so one shaky rule
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from tablewright.llm.corpus import BLANKS, WORD, fields_of, let, row_identity, stored, whole_text
 from tablewright.runtime import broadcast_if_small
 
+log = logging.getLogger(__name__)
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_RULES = 12
@@ -120,6 +123,10 @@ class LabelModel:
     accuracy_on_good: tuple[float, ...]
     accuracy_on_bad: tuple[float, ...]
 
+    def shares(self) -> tuple[float, ...]:
+        """All that the model has learned, in one row."""
+        return (self.good_share, *self.accuracy_on_good, *self.accuracy_on_bad)
+
     def prior_log_odds(self) -> float:
         """The log-odds of a text on which no rule votes."""
         return math.log(self.good_share / (1 - self.good_share))
@@ -160,10 +167,13 @@ def _refitted(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> Lab
     )
 
 
-def fit_label_model(voted: DataFrame, rule_count: int, steps: int = 100) -> LabelModel:
-    """Learn from the column ``votes`` of all rows.
+def fit_label_model(
+    voted: DataFrame, rule_count: int, steps: int = 100, tolerance: float = 1e-6
+) -> LabelModel:
+    """Learn from the column ``votes`` of all rows, until a step moves less than ``tolerance``.
 
     Spark counts the vote patterns, of which there are at most ``3 ** MAX_RULES`` for any corpus.
+    A fit that still moves after ``steps`` steps is returned with a warning.
     """
     if not 0 < rule_count <= MAX_RULES:
         raise ValueError(f"Expected 1 to {MAX_RULES} rules")
@@ -173,7 +183,10 @@ def fit_label_model(voted: DataFrame, rule_count: int, steps: int = 100) -> Labe
         _PRIOR_GOOD_SHARE, (_PRIOR_ON_GOOD,) * rule_count, (_PRIOR_ON_BAD,) * rule_count
     )
     for _ in range(steps):
-        model = _refitted(model, patterns)
+        before, model = model, _refitted(model, patterns)
+        if math.dist(before.shares(), model.shares()) < tolerance:
+            return model
+    log.warning("The rule accuracies did not converge in %d steps", steps)
     return model
 
 
