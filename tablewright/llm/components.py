@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import stored
+from tablewright.operators.lookups import look_up
 
 LINKS = "node long, parent long"
 
@@ -55,22 +56,20 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    # Stored, so that both sides of the next join are plain shuffles whose hot keys can be split.
-    least = links.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("least"))
-    return stored(least, "least-neighbours")
+    return links.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its least one."""
     least = _least_neighbours(_both_ways(links)).withColumnRenamed("node", "parent")
-    moved = links.join(least, "parent").select("node", F.col("least").alias("parent"))
+    moved = look_up(links, least, ["parent"]).select("node", F.col("least").alias("parent"))
     return stored(moved, "large-stars")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the least of them."""
-    least = _least_neighbours(links)
-    moved = links.join(least, "node").where("parent <> least").select("parent", "least")
+    least = stored(_least_neighbours(links), "least-neighbours")
+    moved = look_up(links, least, ["node"]).where("parent <> least").select("parent", "least")
     return stored(least.union(moved).toDF("node", "parent").distinct(), "small-stars")
 
 
@@ -78,7 +77,8 @@ def connected_components(links: DataFrame, task_links: int = 2**18) -> DataFrame
     """For stored links: each ``node`` but a component's least, with that least one as ``parent``.
 
     Large-star and small-star steps (Kiveris et al., 2014) run until only stars are left. Between
-    them, tasks contract about ``task_links`` links each, which saves most of the steps.
+    them, tasks contract about ``task_links`` links each, which saves most of the steps. The links
+    of a hub are spread over many tasks in every step.
     """
     while not _are_stars(links := _contracted(links, task_links)):
         links = _small_star(_large_star(links))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.components import connected_components
 from tablewright.llm.corpus import row_identity, stored, whole_text
 from tablewright.llm.hamming_trie import near_links
+from tablewright.operators.lookups import look_up
 
 _HASH_SEED = 42
 _HASHES_AT_ONCE = 2**15
@@ -49,7 +50,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``is_first``.
 
     Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the least
-    ``doc_id`` that a row can reach. Copies are searched once, so groups of any size stay cheap.
+    ``doc_id`` that a row can reach. Copies are searched once, and the members of a huge group get
+    their answer in many tasks, so groups of any size stay cheap.
 
     Null and blank texts have the fingerprint 0, which links like any other; long ones are read
     whole. A null ``doc_id`` sorts last. Rows with one id are grouped by their own texts, and a tie
@@ -66,13 +68,13 @@ def near_duplicate_groups(
         "fingerprint", "first", F.coalesce("parent", "fingerprint").alias("root")
     )
     rooted = stored(rooted, "fingerprint-roots")
-    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
-    groups = rooted.drop("first").join(firsts, "root")
-    return rows.join(groups, "fingerprint").select(
-        *rows.columns,
-        F.col("first.doc_id").alias("component_id"),
-        (rank == F.col("first")).alias("is_first"),
+    first = F.min("first")
+    firsts = rooted.groupBy("root").agg(
+        first.doc_id.alias("component_id"), first.text_hash.alias("first_hash")
     )
+    groups = look_up(rooted.drop("first"), firsts, ["root"]).drop("root")
+    is_first = F.expr("doc_id <=> component_id AND text_hash = first_hash").alias("is_first")
+    return look_up(rows, groups, ["fingerprint"]).select(*rows.columns, "component_id", is_first)
 
 
 def drop_near_duplicates(
