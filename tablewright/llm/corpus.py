@@ -40,6 +40,14 @@ def row_identity() -> Column:
     )
 
 
+def with_text(docs: DataFrame, doc: Column, text: Column) -> Column:
+    """A row of ``docs`` as a struct, with a new text and, if it has one, a new ``n_chars``."""
+    doc = doc.withField("text", text)
+    if "n_chars" in docs.columns:
+        return doc.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return doc
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

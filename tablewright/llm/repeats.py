@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.random import seeded_uniform
 from tablewright.llm.arrays import bytes_and_bounds, runs
-from tablewright.llm.corpus import let, stored, whole_text
+from tablewright.llm.corpus import let, stored, whole_text, with_text
 from tablewright.llm.stretches import Stretches, pack_places, scrambled, unpack_places
 from tablewright.llm.suffix_array import GRAM, least_owners
 from tablewright.runtime import broadcast_if_small, only_row
@@ -283,10 +283,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     is such a column. All other rows, those with null or empty texts too, stay as they are.
     """
     found = find_repeats(docs, min_bytes)
-    shortened = F.col("doc").withField("text", F.col("rest"))
-    if "n_chars" in docs.columns:
-        length = F.length("rest").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", length)
+    shortened = with_text(docs, F.col("doc"), F.col("rest"))
     untouched = F.size("spans") == 0
     rest = F.explode(F.array(text_outside(F.col("doc.text"), F.col("spans"))))
     return (

@@ -19,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewright.llm.arrays import bounded_batches, bytes_and_bounds
-from tablewright.llm.corpus import whole_text
+from tablewright.llm.corpus import whole_text, with_text
 from tablewright.llm.tokenizing import WordMemo, broadcast_tokenizer
 
+_COUNTS = "n_bytes long, prefix_tokens array<int>"
 _BATCH_BYTES = 2**21
 _REMEMBERED_PAIRS = 2**18
 
@@ -134,25 +136,31 @@ def _per_character(texts: pa.Array, steps: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.insert(counts, firsts[:-1], 0))
 
 
-def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes`` and ``prefix_tokens``, the counts for 0, 1, ... characters.
-
-    Each count is what the tokenizer gives for that prefix alone, without begin or end tokens. A
-    null or empty text has the single count 0, and long texts are counted whole. Ids are only
-    carried, repeated rows stay, other columns are ignored, and no rows give no rows.
-    """
+def _counted(docs: DataFrame, carried: Column, tokenizer_path: str | None) -> DataFrame:
+    """Each row's ``carried`` value, followed by the counts of its text."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    texts = docs.select(carried, F.make_valid_utf8(whole_text()).alias("text"))
+    schema = StructType([texts.schema[0], *StructType.fromDDL(_COUNTS)])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = None
         for batch in bounded_batches(batches, _BATCH_BYTES):
             memo = memo or WordMemo(PrefixCounter(definition.value).steps)
             steps, bounds = memo(batch["text"])
-            columns = [batch["doc_id"], np.diff(bounds), _per_character(batch["text"], steps)]
-            yield pa.record_batch(columns, ["doc_id", "n_bytes", "prefix_tokens"])
+            columns = [batch[0], np.diff(bounds), _per_character(batch["text"], steps)]
+            yield pa.record_batch(columns, schema.names)
+
+    return texts.mapInArrow(count, schema)
+
+
+def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Per row: ``doc_id``, ``n_bytes`` and ``prefix_tokens``, the counts for 0, 1, ... characters.
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, prefix_tokens array<int>")
+    Each count is what the tokenizer gives for that prefix alone, without begin or end tokens. A
+    null or empty text has the single count 0, and long texts are counted whole. Ids are only
+    carried, repeated rows stay, other columns are ignored, and no rows give no rows.
+    """
+    return _counted(docs, F.col("doc_id").cast("long"), tokenizer_path)
 
 
 def tokens_in_prefix(prefix_tokens: Column, characters: Column | int) -> Column:
@@ -165,3 +173,18 @@ def longest_prefix(prefix_tokens: Column, budget: Column | int) -> Column:
     fitting = F.transform(prefix_tokens, lambda count, length: F.when(count <= budget, length))
     whole = F.element_at(prefix_tokens, -1) <= budget
     return F.when(whole, F.size(prefix_tokens) - 1).otherwise(F.array_max(fitting))
+
+
+def truncate_texts(docs: DataFrame, budget: int, tokenizer_path: str | None = None) -> DataFrame:
+    """The same rows, with each text cut to its longest prefix of at most ``budget`` tokens.
+
+    Nothing is shuffled. A text that is cut gets a new ``n_chars``, if there is such a column. All
+    other rows and cells, null texts and repeated rows too, stay as they are.
+    """
+    if budget < 0:
+        raise ValueError("A token budget cannot be negative")
+    counted = _counted(docs, F.struct("*").alias("doc"), tokenizer_path)
+    measured = counted.select("doc", longest_prefix(F.col("prefix_tokens"), budget).alias("fits"))
+    shortened = with_text(docs, F.col("doc"), F.left("doc.text", "fits"))
+    doc = F.when(F.col("fits") < F.length("doc.text"), shortened).otherwise(F.col("doc"))
+    return measured.select(doc.alias("doc")).select("doc.*")

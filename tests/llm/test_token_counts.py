@@ -2,12 +2,18 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.queries import token_counts
-from tablewright.llm.token_counts import count_prefix_tokens, longest_prefix, tokens_in_prefix
+from tablewright.llm.token_counts import (
+    count_prefix_tokens,
+    longest_prefix,
+    tokens_in_prefix,
+    truncate_texts,
+)
 from tests.llm.support import ODD_TEXTS, documents, library_tokenizer, prose
 from tests.support import load
 
@@ -46,6 +52,18 @@ def test_budget_and_truncation_are_answered_from_the_counts(spark):
     assert expected[0][1] > 2 and expected[0][2] == len("an international")
 
 
+def test_truncation_keeps_the_longest_prefix_that_fits_and_all_other_cells(spark):
+    def cut(text):
+        lengths = encoded_lengths([text[:end] for end in range(len(text) + 1)])
+        return text[: max(end for end, length in enumerate(lengths) if length <= 5)]
+
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 200)), (None, "an international agreement")] * 2
+    expected = documents(spark, [(doc_id, text and cut(text)) for doc_id, text in rows])
+    found = truncate_texts(documents(spark, rows, 2), 5)
+    assert found.dtypes == expected.dtypes
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with_word_ends = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     with pytest.raises(ValueError, match="byte-level"):
@@ -54,6 +72,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert count_prefix_tokens(documents(spark, [])).collect() == []
+    assert truncate_texts(documents(spark, []), 5).collect() == []
 
 
 def test_the_report_matches_the_library(spark, tiny_data):
