@@ -68,6 +68,15 @@ def _loss_and_derivatives(
     return np.concatenate([[loss], gradient.ravel(), np.block(hessian).ravel()])
 
 
+def _curves_everywhere(hessian: np.ndarray, least: float) -> bool:
+    """Whether all eigenvalues exceed ``least``, which one Cholesky factor shows without them."""
+    try:
+        np.linalg.cholesky(hessian - least * np.eye(len(hessian)))
+    except np.linalg.LinAlgError:
+        return False
+    return True
+
+
 class LogitFit:
     """One model's state during the passes, and its result after them.
 
@@ -97,7 +106,7 @@ class LogitFit:
         self.information = sums[1 + size :].reshape(size, size) + self._penalty
         # Where classes can be separated the loss flattens out and has no finite minimum.
         least_curvature = _FLAT_CURVATURE * (1 if self.spec.penalty else row_count)
-        if np.linalg.eigvalsh(self.information)[0] < least_curvature:
+        if not _curves_everywhere(self.information, least_curvature):
             self.finished = True
             return
         slope = sums[1 : 1 + size] + self._penalty @ flat

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.ensembles import BaggedLogistic
 from tablewright.ml.learners import Logistic
+from tablewright.ml.ridge_elimination import eliminate_with_ridge
 from tablewright.ml.search import grid
 from tablewright.ml.shortlists import ELIMINATION_STEP
 from tablewright.ml.training import release, rows_of
@@ -44,14 +46,16 @@ def default_model_release(
     """Select features, tune, set the threshold and save a default model per history cohort.
 
     Training reads only the wide table, which is built first unless ``prepared_dir`` holds it.
-    Elimination removes the share ``step`` of the features at a time. Every applicant of both
-    cohorts, labelled or not, is then scored by the reloaded model. A cohort whose training rows
-    lack an outcome gets no model and no rows.
+    Elimination removes the share ``step`` of the features at a time, or one if that is 0. It goes
+    by ridge weight, since the released model is linear too. Every applicant of both cohorts,
+    labelled or not, is then scored by the reloaded model. A cohort whose training rows lack an
+    outcome gets no model and no rows.
     """
     output = OutputFolder(spark, output_dir)
     wide = stored_wide_table(spark, data_dir, output, prepared_dir)
     penalties = grid(c=np.geomspace(0.01, 1000, trial_count).tolist())
-    task, recipe = wide_task(wide), Recipe(penalties, Logistic, BaggedLogistic, step, folds)
+    task, eliminate = wide_task(wide), partial(eliminate_with_ridge, step=step)
+    recipe = Recipe(eliminate, penalties, Logistic, BaggedLogistic, folds)
 
     def release_cohort(cohort: str) -> DataFrame:
         name, rows = f"tuned_{cohort}", split_cohort(wide, cohort)
