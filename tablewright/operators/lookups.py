@@ -24,20 +24,24 @@ def _lanes_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: math.ceil(count / share) for key, count in hot}
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a lookup of any size without gathering a hot key's rows in one task.
+def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join by a shuffle that does not gather a hot key's rows in one task.
 
-    A lookup that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    dealt into lanes by a hash of all their columns, and its lookup rows are copied to each lane.
+    The rows of each hot key are dealt into lanes by a hash of all their columns, and its lookup
+    rows are copied to each lane. ``rows`` are read twice, first to count their keys.
     """
-    stored = materialize(lookup)
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), "left")
-
     key_hash = F.xxhash64(*[as_column(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot = _lanes_of_hot_keys(rows, key_hash)
     lanes_of = F.map_from_arrays(array_literal(hot, "long"), array_literal(hot.values(), "long"))
     lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(as_column, rows.columns)), lanes))
-    copies = stored.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a lookup of any size: by broadcast if it is measured to be small, else in lanes."""
+    stored = materialize(lookup)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    return join_in_lanes(rows, stored, keys)
