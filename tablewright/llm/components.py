@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import stored
-from tablewright.operators.lookups import look_up
+from tablewright.operators.lookups import join_in_lanes
 
 LINKS = "node long, parent long"
 
@@ -62,14 +62,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its least one."""
     least = _least_neighbours(_both_ways(links)).withColumnRenamed("node", "parent")
-    moved = look_up(links, least, ["parent"]).select("node", F.col("least").alias("parent"))
+    moved = join_in_lanes(links, least, ["parent"]).select("node", F.col("least").alias("parent"))
     return stored(moved, "large-stars")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the least of them."""
     least = stored(_least_neighbours(links), "least-neighbours")
-    moved = look_up(links, least, ["node"]).where("parent <> least").select("parent", "least")
+    moved = join_in_lanes(links, least, ["node"]).where("parent <> least").select("parent", "least")
     return stored(least.union(moved).toDF("node", "parent").distinct(), "small-stars")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.components import connected_components
 from tablewright.llm.corpus import row_identity, stored, whole_text
 from tablewright.llm.hamming_trie import near_links
-from tablewright.operators.lookups import look_up
+from tablewright.operators.lookups import join_in_lanes
 
 _HASH_SEED = 42
 _HASHES_AT_ONCE = 2**15
@@ -63,7 +63,7 @@ def near_duplicate_groups(
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "fingerprints")
 
-    parents = connected_components(near_links(distinct, max_distance))
+    parents = connected_components(near_links(distinct, max_distance)).hint("merge")
     rooted = distinct.join(parents, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("parent", "fingerprint").alias("root")
     )
@@ -72,9 +72,10 @@ def near_duplicate_groups(
     firsts = rooted.groupBy("root").agg(
         first.doc_id.alias("component_id"), first.text_hash.alias("first_hash")
     )
-    groups = look_up(rooted.drop("first"), firsts, ["root"]).drop("root")
+    groups = join_in_lanes(rooted.drop("first"), firsts, ["root"]).drop("root")
     is_first = F.expr("doc_id <=> component_id AND text_hash = first_hash").alias("is_first")
-    return look_up(rows, groups, ["fingerprint"]).select(*rows.columns, "component_id", is_first)
+    grouped = join_in_lanes(rows, groups, ["fingerprint"])
+    return grouped.select(*rows.columns, "component_id", is_first)
 
 
 def drop_near_duplicates(
