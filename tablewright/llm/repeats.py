@@ -57,9 +57,11 @@ class _Sharding:
     def contested(self, stretches: Stretches, windows: np.ndarray) -> np.ndarray:
         """Mark the windows whose long minimizer occurs in two documents; no other can repeat."""
         probes = stretches.minimizers(windows, max(GRAM, self.width // 3 * 2))
-        heads, lengths = runs(probes)
+        owners = stretches.owners()
+        # A run is judged by its first window's owner, so it has to end where its document does.
+        heads, lengths = runs(probes, owners)
         order = np.argsort(probes[heads])
-        owners = stretches.owners()[heads[order]]
+        owners = owners[heads[order]]
         firsts, counts = runs(probes[heads[order]])
         several = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
         marked = np.empty(len(heads), bool)

@@ -15,6 +15,9 @@ from tablewright.llm.repeats import find_repeats, remove_repeats
 from tablewright.llm.suffix_array import sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, prose
 
+# Made up for the tests: 50 bytes, the shortest text that can be a repeat.
+ONE_WINDOW = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
+
 
 def brute_force_spans(rows, width=50):
     texts = [(key, (text or "").encode() if key is not None else b"") for key, text in rows]
@@ -30,8 +33,8 @@ def brute_force_spans(rows, width=50):
         yield tuple(run.span() for run in re.finditer(b"x+", covered))
 
 
-def assert_matches_brute_force(spark, rows, width=50, **options):
-    found = find_repeats(documents(spark, rows), width, **options).collect()
+def assert_matches_brute_force(spark, rows, width=50, partitions=3, **options):
+    found = find_repeats(documents(spark, rows, partitions), width, **options).collect()
     expected = [(*row, spans) for row, spans in zip(rows, brute_force_spans(rows, width))]
     actual = [(r.doc.doc_id, r.doc.text, tuple(map(tuple, r.spans))) for r in found]
     assert Counter(actual) == Counter(expected)
@@ -64,6 +67,17 @@ def test_spans_are_exact_however_the_windows_are_sharded(spark, options):
     assert_matches_brute_force(spark, overlapping_rows(), **options)
 
 
+@pytest.mark.parametrize("copies, partitions", [(2, 1), (1_000, 1), (2, 2), (1_000, 3)])
+def test_adjacent_copies_of_one_window_are_repeats(spark, copies, partitions):
+    rows = [(key, ONE_WINDOW) for key in range(copies)]
+    assert_matches_brute_force(spark, rows, partitions=partitions)
+
+
+def test_a_passage_that_ends_one_document_and_starts_the_next_is_a_repeat(spark):
+    rows = [(1, f"{prose(1, 20)}<{ONE_WINDOW}"), (2, f"{ONE_WINDOW}>{prose(2, 20)}")]
+    assert_matches_brute_force(spark, rows, partitions=1)
+
+
 def test_texts_longer_than_one_sort_are_searched_whole(spark):
     long = prose(1, 330_000)
     rows = [(1, long), (2, f"{long}|tail")]
