@@ -42,7 +42,7 @@ OPEN_STATUSES = ("Current", "Delayed")
 CLASSIFIER_TASKS = {ACCEPTANCE: ACCEPTANCE_TASK, STATUS_MODEL: STATUS_TASK}
 CLASSIFIER_JOBS = (acceptance_model, loan_status_model)
 _SHARED_VOTERS = {
-    "neighbours": Neighbours(count=25, reach=0.0),
+    "neighbours": Neighbours(count=25),
     "tree": Tree(min_leaf=20, max_depth=5),
 }
 VOTERS = {ACCEPTANCE: _SHARED_VOTERS, STATUS_MODEL: {**_SHARED_VOTERS, "logistic": Logistic()}}

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.ml.training import load_model
+from tablewright.ml.preparation import FeatureRoles
+from tablewright.ml.tasks import Task
+from tablewright.ml.training import fit_model, load_model
 from tablewright.plans.credit.default_models import fit_default_model
 from tablewright.plans.credit.explanations import explain_default_models
 from tablewright.plans.credit.release import default_model_release
@@ -116,6 +118,23 @@ def test_the_vote_and_the_forest_are_counted_at_every_threshold(spark, prepared,
     assert read_report(tmp_path, "lending_vote_members").model.nunique() == 6
 
 
+@pytest.mark.parametrize("name", saved_models.CLASSIFIER_TASKS)
+def test_the_vote_asks_the_nearest_rows_of_all_blocks(spark, name):
+    # Made-up points, enough of them to fill several blocks.
+    random, axes = np.random.default_rng(0), ["x", "y", "z"]
+    points, flags = random.normal(size=(3_200, 3)), random.integers(0, 2, 3_200)
+    table = pd.DataFrame(points, columns=axes).assign(flag=flags)
+    rows = spark.createDataFrame(table.reset_index())
+    task = Task(("index",), "flag", FeatureRoles(numeric=tuple(axes)), (0, 1))
+    voter = saved_models.VOTERS[name]["neighbours"]
+    model = fit_model(rows.where("index >= 200"), task, voter, scaled=False)
+    found = model.transform(rows.where("index < 200")).selectExpr("index", "probabilities[1]")
+
+    nearest = np.linalg.norm(points[:200, None] - points[200:], axis=2).argsort(axis=1)[:, :25]
+    shares = [share for _, share in sorted(found.collect())]
+    np.testing.assert_allclose(shares, flags[200:][nearest].mean(axis=1))
+
+
 def assert_reports_lead_to(choices, folder, name):
     path = read_report(folder, f"{name}_elimination").sort_values("feature_count")
     sweep = read_report(folder, f"{name}_thresholds").set_index("threshold_pct").sort_index()
