@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z, and no other letters, in lower case."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+
+
 def row_identity() -> Column:
     """A join key that is never null and tells rows apart unless id and text are both equal."""
     return F.struct(
