@@ -11,6 +11,9 @@ REPORTS = (
     queries.packed_pieces,
     queries.language_model_scores,
     queries.token_counts,
+    queries.page_articles,
+    queries.spelling_variants,
+    queries.verified_copy,
 )
 
 if __name__ == "__main__":

@@ -15,15 +15,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablewright.llm.chat import read_turns, short_and_long_examples, trained_text
 from tablewright.llm.corpus import read_corpus
 from tablewright.llm.language_model import score_bytes, score_words
+from tablewright.llm.main_text import extract_main_text
+from tablewright.llm.manifest import build_manifest
 from tablewright.llm.mixing import cycling_weights, plan_mix
 from tablewright.llm.packing import cut_into_pieces, pack_pieces
 from tablewright.llm.quality import judge_quality
 from tablewright.llm.repeats import bytes_outside, find_repeats
 from tablewright.llm.simhash import near_duplicate_groups
+from tablewright.llm.spelling import count_words, group_variants, letter_runs
 from tablewright.llm.token_counts import count_prefix_tokens, longest_prefix
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKEN_LIMIT = 512
+SHORTEST_WORD = 6
 
 _CONVERSATION_DIGESTS = pa.schema(
     {
@@ -153,3 +157,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         (total > TOKEN_LIMIT).alias("over_limit"),
         longest_prefix(counts, TOKEN_LIMIT).cast("long").alias("chars_within_limit"),
     )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and markup around it."""
+    articles = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", "n_chars")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents, with the word that it is probably a spelling of."""
+    occurrences = letter_runs(read_corpus(spark, data_dir), SHORTEST_WORD)
+    return group_variants(count_words(occurrences, SHORTEST_WORD))
+
+
+def proof_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row of a copy against the original's manifest, with a digest in place of its proof."""
+    siblings = F.transform("proof", lambda step: F.concat(step.left, step.right))
+    digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    checked = build_manifest(original).verify(copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def verified_copy(spark: SparkSession, data_dir: str, copy_dir: str) -> DataFrame:
+    """Which documents in ``copy_dir`` prove to be those in ``data_dir``, by a Merkle manifest."""
+    return proof_report(read_corpus(spark, data_dir), read_corpus(spark, copy_dir))
