@@ -1,169 +1,217 @@
-"""Filling gaps in many columns at once from nearby training rows."""
+"""Filling gaps in many columns at once from the exactly nearest training rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import quoted, sql_double
 from tablewright.functions.random import seeded_hash, seeded_uniform
 from tablewright.ml.stages import TableStage
-from tablewright.operators.batches import stack_lists
-from tablewright.operators.blocks import BlockLayout, Cells, meet_in_blocks
-from tablewright.operators.neighbours import Distance, NeighbourIndex, smallest_per_row
+from tablewright.operators.batches import as_lists, stack_lists
+from tablewright.operators.blocks import BlockLayout, block_rows_for, meet_in_blocks
+from tablewright.operators.gap_search import NOT_WANTED, DonorCells, Regions, gap_layout, row_bytes
+from tablewright.operators.lookups import look_up
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.reshaping import melt
-from tablewright.runtime import broadcast_if_small, materialize
+from tablewright.runtime import materialize
 
-# A row is placed among the donors by its own values, which only works for columns it mostly has.
-_LEAST_LAYOUT_COMPLETENESS = 0.95
-_GRID = 1024
+# The donor values that may travel to every task: 16 MiB of doubles.
+SHARED_VALUES = 2**21
 
+_VALUES_PER_SEARCH = 2**19
 
-def _on_grid(standardised: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Coordinates with 0 for gaps, and the 0/1 mask of present ones.
 
-    On a binary grid all sums of products are exact. A row's distances then do not depend on which
-    other rows share its matrix product, so equal rows always get equal fills.
-    """
-    snapped = np.rint(np.clip(np.nan_to_num(standardised), -_GRID, _GRID) * _GRID) / _GRID
-    return snapped, (~np.isnan(standardised)).astype(float)
+def _open_limits(rows: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(rows), np.inf, NOT_WANTED)
+
+
+def _in_portions(rows: np.ndarray, search: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Search for each distinct row once, a bounded number of them at a time."""
+    _, firsts, copies = np.unique(row_bytes(rows), return_index=True, return_inverse=True)
+    portions = np.array_split(firsts, math.ceil(len(firsts) * rows.shape[1] / _VALUES_PER_SEARCH))
+    return np.concatenate([search(rows[portion]) for portion in portions])[copies]
+
+
+def _values_of(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
-def _fill_cell(
-    rows: np.ndarray, donors: np.ndarray, means: np.ndarray, scales: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    """Give each gap the mean of its column's ``wanted`` nearest donors; with fewer it stays open.
+def _spot_of(names: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values and gaps."""
+    return F.array(seeded_hash(names, "spot"), seeded_hash(names, "spot again"))
 
-    A row without values is near nothing, so it takes the means, as does a column without donors.
+
+def _in_blocks(donors: DataFrame, present: Sequence[int], rows: int) -> tuple[dict, int]:
+    """The tables that index donors too many to share, and the rows per block.
+
+    The sample holds donors of even the rarest column, so that it bounds every search.
     """
-    hopeless = np.isnan(rows).all(axis=1, keepdims=True) | (wanted == 0)
-    filled = np.where(np.isnan(rows) & hopeless, means, rows)
-    points, mask = _on_grid((rows - means) / scales)
-    sites, site_mask = _on_grid((donors - means) / scales)
-    site_terms = np.hstack([site_mask, -2 * sites, sites * sites]).T
-    squares, shared = np.hstack([points * points, points, mask]) @ site_terms, mask @ site_mask.T
-    distances = np.where(shared > 0, squares / np.maximum(shared, 1), np.inf)
-    for column in np.flatnonzero(~mask.all(axis=0) & site_mask.any(axis=0)):
-        needy, able = np.flatnonzero(mask[:, column] == 0), np.flatnonzero(site_mask[:, column])
-        places, gaps = smallest_per_row(distances[np.ix_(needy, able)], wanted[column])
-        served = np.isfinite(gaps).all(axis=1)
-        given = donors[able[places[served]], column]
-        filled[needy[served], column] = given[:, 0] + (given - given[:, :1]).mean(axis=1)
-    return filled
+    affordable, columns = SHARED_VALUES / 2 / len(present), range(len(present))
+    rate, spark = min(1.0, affordable / rows), donors.sparkSession
+    rates = [
+        f"IF(_values[{at}] IS NULL, 0, {sql_double(affordable / len(present) / max(count, 1))})"
+        for at, count in enumerate(present)
+    ]
+    sample = materialize(donors.where(f"draw < greatest({sql_double(rate)}, {', '.join(rates)})"))
+    even = sample.where(F.col("draw") < rate).toArrow().sort_by("draw")["_values"]
+    drawn = stack_lists(even) if len(even) else np.empty((0, len(present)))
+    layout = gap_layout(drawn, rate, block_rows_for(rows))
+    block = layout.block(F.lit(0), F.col("_values"), F.col("draw")).alias("block")
+    placed = materialize(donors.select(block, "id", "_values"))
+    figures = [
+        F.expr(f"array({', '.join(f'{figure}(_values[{at}])' for at in columns)}) AS {figure}")
+        for figure in ("count", "min", "max")
+    ]
+    tables = {
+        "sample": sample.drop("draw"),
+        "donors": placed,
+        "layout": spark.createDataFrame(layout.to_arrow()),
+        "blocks": materialize(placed.groupBy("block").agg(F.count("*").alias("size"), *figures)),
+    }
+    return tables, layout.block_rows
 
 
 class NeighbourFill(TableStage):
-    """Adds ``<column>_filled``, in which gaps take the mean of a few near training rows.
+    """Adds ``<column>_filled``, in which a gap has the mean of its exactly nearest donors.
+
+    A gap's donors are the training rows that have its column and share another one with its row.
+    Distance is the mean squared difference over the shared columns, unscaled. A gap without
+    donors takes the column's training mean, or 0. Fills never rest on other fills.
 
-    All training rows are kept as donors, in blocks laid out along the most complete columns. A
-    row is compared with the few hundred in its own cell, so the neighbours are approximate, but
-    they depend on nothing except the row's own values. Where gaps cluster, so that a cell has too
-    few donors for a column, the search goes on through other cells and blocks until it has enough.
+    A bounded sample of the donors travels to every task. If that is all of them, nothing is
+    shuffled. Otherwise it only limits how far each gap's donors can be, and every distinct row
+    then visits the blocks of donors within those limits. Both ways choose the same donors.
     """
 
+    _cells: DonorCells | None = None
+
     @staticmethod
-    def learn(rows: DataFrame, names: Sequence[str], count: int = 3) -> NeighbourFill:
-        """Keep these rows, which have a uniform ``draw``, as the donors."""
-        moments = melt(rows, names).groupBy("feature").agg(
-            F.count("value"), F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value")
-        )
+    def learn(
+        rows: DataFrame, names: Sequence[str], count: int = 3, key: str = "draw"
+    ) -> NeighbourFill:
+        """Keep these rows as the donors; of equally near ones, those of smaller ``key`` count."""
+        mean = F.when(F.min("value") < F.max("value"), F.avg("value")).otherwise(F.min("value"))
+        moments = melt(rows, names).groupBy("feature").agg(F.count("*"), F.count("value"), mean)
         seen = {name: figures for name, *figures in moments.collect()}
-        present, means, scales, varies = zip(*[seen.get(name, (0, 0, 0, False)) for name in names])
-        usable = np.where(np.array(varies, bool), present, 0)
-        layout_columns = np.flatnonzero(usable >= _LEAST_LAYOUT_COMPLETENESS * usable.max())
-        state = {
-            "columns": list(names),
-            "wanted": [min(count, donors) for donors in present],
-            "means": [mean or 0.0 for mean in means],
-            "scales": [scale if wide else 1.0 for scale, wide in zip(scales, varies)],
-            "layout_columns": layout_columns.tolist(),
-        }
-        draft = NeighbourFill(**state)
-        values = draft._values()
-        donors = rows.select(F.lit(0).alias("space"), "draw", draft._point(values), values)
-        layout = BlockLayout.plan(donors)
-        block = layout.block(F.col("space"), F.col("point"), F.col("draw")).alias("block")
-        tables = {
-            "donors": materialize(donors.select(block, "draw", "_values")),
-            "layout": rows.sparkSession.createDataFrame(layout.to_arrow()),
-        }
-        return NeighbourFill(tables, block_rows=layout.block_rows, **state)
+        (total, *_), present, means = zip(*[seen.get(name, (0, 0, 0)) for name in names])
+        state = {"columns": list(names), "count": count, "means": [one or 0.0 for one in means]}
+        parts = (F.col(key).alias("id"), _values_of(names).alias("_values"))
+        if total * len(names) <= SHARED_VALUES:
+            return NeighbourFill({"sample": rows.select(*parts)}, **state)
+        # Of many equal donors only the first few can be chosen, so a hot row shrinks to those.
+        spots = rows.select(*parts, _spot_of(names).alias("spot"))
+        distinct = top_per_group(spots, ["spot"], ["id"], count)
+        draw = seeded_uniform(["id"], "donors").alias("draw")
+        donors = materialize(distinct.select("id", "_values", draw))
+        tables, block_rows = _in_blocks(donors, present, donors.count())
+        return NeighbourFill(tables, block_rows=block_rows, **state)
 
     @property
     def filled_names(self) -> list[str]:
         """The names of the added columns."""
         return [f"{name}_filled" for name in self["columns"]]
 
-    def _values(self) -> Column:
-        values = ", ".join(f"double({quoted(name)})" for name in self["columns"])
-        return F.expr(f"array({values})").alias("_values")
-
-    def _point(self, values: Column) -> Column:
-        means, scales = self["means"], self["scales"]
-        axes = [(values[i] - means[i]) / scales[i] for i in self["layout_columns"]]
-        return F.array(*[F.coalesce(axis, F.lit(0.0)) for axis in axes]).alias("point")
-
-    def _search_further(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps left open, as NaN, from the donors that lie nearest in the whole layout."""
-        spot, count = seeded_hash(self["columns"], "spot"), max(self["wanted"])
-        cells = F.posexplode("_values").alias("space", "value")
-        located = rows.select(spot.alias("id"), self._point(self._values()), cells)
-        gaps = located.where("isnan(value)")
-        columns = [row.space for row in gaps.select("space").distinct().collect()]
-        if not columns:
-            return rows
-        donors = self.tables["donors"].withColumnRenamed("draw", "id")
-        donors = donors.select("id", self._point(F.col("_values")), cells).dropna()
-        index = NeighbourIndex(donors.where(F.col("space").isin(columns)), count)
-        found = index.candidates(gaps.dropDuplicates(["space", "id"]), Distance())
-        fills = (
-            top_per_group(found, ["id", "space"], ["distance", "neighbour_id"], count)
-            .groupBy("id", "space")
-            .agg(F.avg("value").alias("fill"))
-            .groupBy(F.col("id").alias("_spot"))
-            .agg(*[F.expr(f"max(IF(space = {i}, fill, NULL)) AS _{i}") for i in columns])
+    def _sample(self) -> DonorCells:
+        if self._cells is None:
+            values = self.tables["sample"].toArrow().sort_by("id")["_values"]
+            blank = np.full((1, len(self["columns"])), np.nan)
+            self._cells = DonorCells(stack_lists(values) if len(values) else blank, self["count"])
+        return self._cells
+
+    def _layout(self) -> BlockLayout:
+        return BlockLayout.from_arrow(self.tables["layout"].toArrow(), self["block_rows"])
+
+    def _regions(self) -> Regions:
+        layout, blocks = self._layout(), self.tables["blocks"].toArrow()
+        figures = (stack_lists(blocks[name]) for name in ("count", "min", "max"))
+        return Regions.of(layout, blocks["block"].to_numpy(), blocks["size"].to_numpy(), *figures)
+
+    def _fills_from_sample(self) -> Column:
+        sample = self._sample()
+
+        def fills(rows: np.ndarray) -> np.ndarray:
+            places, distances = sample.nearest(rows, _open_limits(rows))
+            given, found = sample.donors[places, np.indices(places.shape)[1]], distances < np.inf
+            # Measured from the first donor, so that equal values have exactly that mean.
+            offsets = (given - given[..., :1]).sum(axis=2, where=found)
+            return given[..., 0] + offsets / np.where(found[..., 0], found.sum(axis=2), np.nan)
+
+        def fill(values: pa.Array) -> pa.Array:
+            return as_lists(_in_portions(stack_lists(values), fills))
+
+        return F.arrow_udf(fill, "array<double>")(_values_of(self["columns"]))
+
+    def visits(self, rows: DataFrame) -> DataFrame:
+        """Each distinct row with gaps, once for every ``block`` that may hold one of its donors."""
+        sample, regions, names = self._sample(), self._regions(), self["columns"]
+
+        def limits_of(values: np.ndarray) -> np.ndarray:
+            _, distances = sample.nearest(values, _open_limits(values))
+            return np.where(np.isnan(values), distances[..., -1], NOT_WANTED)
+
+        def plan(lists: pa.Array) -> pa.Array:
+            values, routes = stack_lists(lists), [[] for _ in range(len(lists))]
+            limits = _in_portions(values, limits_of)
+            for block, visitors in regions.visits(values, limits):
+                for row in visitors.tolist():
+                    routes[row].append(block)
+            fields = [as_lists(limits), pa.array(routes, pa.list_(pa.int64()))]
+            return pa.StructArray.from_arrays(fields, ["limits", "blocks"])
+
+        gappy = rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
+        distinct = gappy.select(*map(quoted, names)).distinct()
+        spots = distinct.select(_spot_of(names).alias("_spot"), _values_of(names).alias("_values"))
+        planned = F.arrow_udf(plan, "limits array<double>, blocks array<bigint>")("_values")
+        routed = materialize(spots.withColumn("route", planned))
+        block = F.explode("route.blocks").alias("block")
+        return routed.select("_spot", "_values", "route.limits", block)
+
+    def _fills_from_blocks(self, rows: DataFrame) -> DataFrame:
+        count, donors = self["count"], self.tables["donors"]
+        found = "_spot array<bigint>, place int, distance double, value double"
+        schema = StructType.fromDDL(found).add("id", donors.schema["id"].dataType)
+        arrow_schema, step = to_arrow_schema(schema), _VALUES_PER_SEARCH // len(self["columns"])
+
+        def search(visits: pa.Table, residents: pa.Table) -> pa.Table:
+            residents, offers = residents.sort_by("id"), []
+            cells = DonorCells(stack_lists(residents["_values"]), count)
+            for some in (visits.slice(start, step) for start in range(0, len(visits), step)):
+                chosen, far = cells.nearest(*map(stack_lists, (some["_values"], some["limits"])))
+                row, place, _ = at = np.nonzero(far < np.inf)
+                given = [cells.donors[chosen[at], place], residents["id"].take(chosen[at])]
+                columns = [some["_spot"].take(row), place, far[at], *given]
+                offers.append(pa.table(columns, names=arrow_schema.names).cast(arrow_schema))
+            return pa.concat_tables(offers)
+
+        offered = meet_in_blocks(self.visits(rows), donors, self._layout(), search, schema)
+        nearest = top_per_group(offered, ["_spot", "place"], ["distance", "id"], count)
+        mean = "given[0] + aggregate(given, 0D, (sum, one) -> sum + (one - given[0])) / size(given)"
+        in_order = f"transform(sequence(0, {len(self['columns']) - 1}), at -> fills[at]) AS _fills"
+        return (
+            nearest.groupBy("_spot", "place")
+            .agg(F.expr("sort_array(collect_list(struct(rank, value))).value AS given"))
+            .groupBy("_spot")
+            .agg(F.expr(f"map_from_entries(collect_list(struct(place, {mean}))) AS fills"))
+            .selectExpr("_spot", in_order)
         )
-        values = [F.col("_values")[i] for i in range(len(self["columns"]))]
-        for i in columns:
-            values[i] = F.nanvl(values[i], F.col(f"_{i}"))
-        joined = rows.join(broadcast_if_small(fills), spot == F.col("_spot"), "left")
-        return joined.withColumn("_values", F.array(*values)).drop(*fills.columns)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        layout = BlockLayout.from_arrow(self.tables["layout"].toArrow(), self["block_rows"])
-        means, scales, wanted = (np.array(self[name]) for name in ("means", "scales", "wanted"))
-        # Were the array inlined into the filters below, the optimiser would derive a constraint
-        # for every subset of its columns. Generating it keeps it opaque.
-        gathered = F.explode(F.array(self._values())).alias("_values")
-        with_values = rows.drop(*self.filled_names).select("*", gathered)
-        point, draw = self._point(F.col("_values")), seeded_uniform(["_values"], "fill")
-        schema = with_values.schema.toNullable()
-        arrow_schema, axes = to_arrow_schema(schema), self["layout_columns"]
-
-        def points_of(values: np.ndarray) -> np.ndarray:
-            return np.nan_to_num((values - means) / scales)[:, axes]
-
-        def fill(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            known = np.full((1, len(means)), np.nan)
-            if len(donors):
-                known = stack_lists(donors.sort_by("draw")["_values"])
-            filled, cells = stack_lists(visits["_values"]).copy(), Cells(points_of(known))
-            homes = cells.home(points_of(filled))
-            for needy, able in cells.meetings(np.arange(len(filled)), homes):
-                filled[needy] = _fill_cell(filled[needy], known[able], means, scales, wanted)
-            values = pa.FixedSizeListArray.from_arrays(filled.ravel(), len(means))
-            result = visits.select(schema.names[:-1]).append_column("_values", values)
-            return result.cast(arrow_schema)
-
-        has_gap = F.array_size(F.array_compact("_values")) < len(means)
-        gappy = with_values.where(has_gap).withColumn("block", layout.block(F.lit(0), point, draw))
-        repaired = materialize(meet_in_blocks(gappy, self.tables["donors"], layout, fill, schema))
-        complete = self._search_further(repaired).unionByName(with_values.where(~has_gap))
-        outputs = [f"_values[{i}] AS {quoted(name)}" for i, name in enumerate(self.filled_names)]
-        return complete.selectExpr("*", *outputs).drop("_values")
+        rows, names = rows.drop(*self.filled_names), self["columns"]
+        if "donors" in self.tables:
+            spotted = rows.withColumn("_spot", _spot_of(names))
+            served = look_up(spotted, self._fills_from_blocks(rows), ["_spot"])
+        else:
+            served = rows.withColumn("_fills", self._fills_from_sample())
+        outputs = [
+            f"coalesce(double({quoted(name)}), _fills[{at}], {sql_double(mean)}) AS {quoted(new)}"
+            for at, (name, new, mean) in enumerate(zip(names, self.filled_names, self["means"]))
+        ]
+        return served.selectExpr(*map(quoted, rows.columns), *outputs)

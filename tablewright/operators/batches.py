@@ -21,6 +21,7 @@ from tablewright.runtime import partition_count
 Partial = TypeVar("Partial")
 
 MERGE_FAN_IN = 64
+_MERGE_BYTES = 2**27
 
 
 def stack_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -31,16 +32,24 @@ def stack_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // len(lists))
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The reverse of :func:`stack_lists`."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
+    return pa.ListArray.from_arrays(bounds, pa.array(matrix.ravel(), from_pandas=True))
+
+
 def fold_batches(
     table: DataFrame,
     names: Sequence[str],
     condense: Callable[[np.ndarray], Partial],
     merge: Callable[[Partial, Partial], Partial],
+    result_bytes: int = 1,
 ) -> Partial | None:
     """Reduce numeric columns to one result whose size does not depend on the number of rows.
 
     ``condense`` gets a batch as a matrix with NaN for null, and returns arrays or tuples of them.
-    Results are merged in a tree, so no step sees more than a few dozen. An empty table gives None.
+    Results are merged in a tree, so no step sees more than a few dozen, and fewer if
+    ``result_bytes`` says that they are large. An empty table gives None.
     """
 
     def merged(partials: Iterable[Partial]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +72,9 @@ def fold_batches(
     numbers = [f"double({quoted(name)}) AS c{place}" for place, name in enumerate(names)]
     partials = table.selectExpr(*numbers).mapInArrow(condense_task, "partial binary")
     tasks = partition_count(partials)
-    while tasks > MERGE_FAN_IN:
-        tasks = math.ceil(tasks / MERGE_FAN_IN)
+    fan_in = max(2, min(MERGE_FAN_IN, _MERGE_BYTES // result_bytes))
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks).mapInArrow(merge_task, "partial binary")
     results = [pickle.loads(row.partial) for row in partials.collect()]
     return reduce(merge, results) if results else None

@@ -9,8 +9,10 @@ into cells in the same way, so a point is still compared with few others.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ _MOST_SAMPLE_VALUES = 2**23
 # An inner node sends points above ``cut`` on ``axis`` to node ``child + 1`` and the others to
 # ``child``; its own region spans ``low`` to ``high`` on that axis. A leaf has no child and owns
 # ``blocks`` blocks from ``first_block`` on, more than one only where points crowd together.
-_NODE = np.dtype(
+NODE = np.dtype(
     [
         ("axis", "i8"),
         ("cut", "f8"),
@@ -48,32 +50,64 @@ _NODE = np.dtype(
 )
 
 
+def block_rows_for(rows: int) -> int:
+    """The size of the blocks of a table with so many rows."""
+    return min(max(16 * math.isqrt(rows), _LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
+
+
+def halving_cut(values: np.ndarray, smallest_side: int) -> float | None:
+    """The cut between two distinct values that halves them best, if both sides get enough."""
+    values = np.sort(values)
+    sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
+    sizes = sizes[np.minimum(sizes, len(values) - sizes) >= smallest_side]
+    if not len(sizes):
+        return None
+    size = sizes[np.abs(2 * sizes - len(values)).argmin()]
+    below, above = values[size - 1], values[size]
+    return min((below + above) / 2, np.nextafter(above, below))
+
+
 def _best_cut(points: np.ndarray, smallest_side: int) -> tuple[int, float] | None:
-    """The cut between two distinct values that halves the points best along their widest axis."""
+    """The widest axis along which the points can be halved, and the cut."""
     for axis in np.argsort(-np.abs(points - points.mean(axis=0)).sum(axis=0), kind="stable"):
-        values = np.sort(points[:, axis])
-        sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
-        sizes = sizes[np.minimum(sizes, len(values) - sizes) >= smallest_side]
-        if len(sizes):
-            size = sizes[np.abs(2 * sizes - len(values)).argmin()]
-            below, above = values[size - 1], values[size]
-            return int(axis), min((below + above) / 2, np.nextafter(above, below))
+        if (cut := halving_cut(points[:, axis], smallest_side)) is not None:
+            return int(axis), cut
     return None
 
 
-@dataclass(frozen=True)
-class BlockLayout:
-    """A k-d partition for each of several spaces; node ``s`` is the root of space ``s``."""
+def each_block(
+    rows: np.ndarray, first_blocks: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row paired with so many blocks from its first one on."""
+    starts = np.repeat(first_blocks - (counts.cumsum() - counts), counts)
+    return np.repeat(rows, counts), starts + np.arange(counts.sum())
+
+
+class Layout(ABC):
+    """A division of several spaces into blocks of about ``block_rows`` points."""
 
-    nodes: np.ndarray
     block_rows: int
 
     @staticmethod
-    def plan(points: DataFrame) -> BlockLayout:
+    @abstractmethod
+    def from_samples(samples: Sequence[tuple[np.ndarray, float]], block_rows: int) -> Layout:
+        """Lay out blocks from each space's sampled points and the rate they were drawn at."""
+
+    @abstractmethod
+    def locate(self, space: int, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The block of each point."""
+
+    @abstractmethod
+    def blocks_within(
+        self, space: int, points: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """In row order, the pairs of a point's row and a block that may reach into its ball."""
+
+    @classmethod
+    def plan(cls, points: DataFrame) -> Self:
         """Lay out blocks for rows with a ``space`` from 0, a ``point`` and a uniform ``draw``."""
         sizes = points.groupBy("space").agg(F.count("*"), F.sum(F.size("point"))).collect()
-        balanced = 16 * math.isqrt(sum(rows for _, rows, _ in sizes))
-        block_rows = min(max(balanced, _LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
+        block_rows = block_rows_for(sum(rows for _, rows, _ in sizes))
         rates = [1.0] * (max((row.space for row in sizes), default=0) + 1)
         for space, _, values in sizes:
             affordable = _MOST_SAMPLE_VALUES / len(sizes) / max(values, 1)
@@ -84,7 +118,28 @@ class BlockLayout:
         for space, rate in enumerate(rates):
             members = sample.filter(pc.field("space") == space)["point"]
             samples.append((stack_lists(members) if len(members) else np.empty((0, 0)), rate))
-        return BlockLayout.from_samples(samples, block_rows)
+        return cls.from_samples(samples, block_rows)
+
+    def block(self, space: Column, point: Column, draw: Column) -> Column:
+        """:meth:`locate` as a column."""
+
+        def locate(spaces: pa.Array, points: pa.Array, draws: pa.Array) -> pa.Array:
+            numbers, shares = spaces.to_numpy(), draws.to_numpy()
+            blocks = np.zeros(len(numbers), np.int64)
+            for number in np.unique(numbers):
+                rows = numbers == number
+                blocks[rows] = self.locate(number, stack_lists(points.filter(rows)), shares[rows])
+            return pa.array(blocks)
+
+        return F.arrow_udf(locate, "bigint")(space, point, draw)
+
+
+@dataclass(frozen=True)
+class BlockLayout(Layout):
+    """A k-d partition for each of several spaces; node ``s`` is the root of space ``s``."""
+
+    nodes: np.ndarray
+    block_rows: int
 
     @staticmethod
     def from_samples(samples: Sequence[tuple[np.ndarray, float]], block_rows: int) -> BlockLayout:
@@ -107,18 +162,18 @@ class BlockLayout:
             above, on_axis = members[:, axis] > cut, np.arange(len(low)) == axis
             pending.append((members[~above], low, np.where(on_axis, cut, high), rate))
             pending.append((members[above], np.where(on_axis, cut, low), high, rate))
-        return BlockLayout(np.array(nodes, _NODE), block_rows)
+        return BlockLayout(np.array(nodes, NODE), block_rows)
 
     @staticmethod
     def from_arrow(nodes: pa.Table, block_rows: int) -> BlockLayout:
         """The layout whose nodes :meth:`to_arrow` stored."""
         ordered = nodes.sort_by("node")
-        columns = [ordered[name].to_numpy() for name in _NODE.names]
-        return BlockLayout(np.asarray(np.rec.fromarrays(columns, dtype=_NODE)), block_rows)
+        columns = [ordered[name].to_numpy() for name in NODE.names]
+        return BlockLayout(np.asarray(np.rec.fromarrays(columns, dtype=NODE)), block_rows)
 
     def to_arrow(self) -> pa.Table:
         """The layout as a table with one row per node."""
-        columns = {name: self.nodes[name].copy() for name in _NODE.names}
+        columns = {name: self.nodes[name].copy() for name in NODE.names}
         return pa.table({"node": np.arange(len(self.nodes)), **columns})
 
     def locate(self, space: int, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -130,19 +185,6 @@ class BlockLayout:
         leaves = self.nodes[at]
         return leaves["first_block"] + (draws * leaves["blocks"]).astype(int)
 
-    def block(self, space: Column, point: Column, draw: Column) -> Column:
-        """:meth:`locate` as a column."""
-
-        def locate(spaces: pa.Array, points: pa.Array, draws: pa.Array) -> pa.Array:
-            numbers, shares = spaces.to_numpy(), draws.to_numpy()
-            blocks = np.zeros(len(numbers), np.int64)
-            for number in np.unique(numbers):
-                rows = numbers == number
-                blocks[rows] = self.locate(number, stack_lists(points.filter(rows)), shares[rows])
-            return pa.array(blocks)
-
-        return F.arrow_udf(locate, "bigint")(space, point, draw)
-
     def blocks_within(
         self, space: int, points: np.ndarray, radii: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +206,7 @@ class BlockLayout:
             rows, gaps = np.append(rows, rows[crosses]), np.append(gaps, across[crosses])
         rows, leaves = np.concatenate(reached_rows), np.concatenate(reached)
         order = np.argsort(rows, kind="stable")
-        rows, leaves = rows[order], leaves[order]
-        counts = leaves["blocks"]
-        starts = np.repeat(leaves["first_block"] - (counts.cumsum() - counts), counts)
-        return np.repeat(rows, counts), starts + np.arange(counts.sum())
+        return each_block(rows[order], leaves["first_block"][order], leaves["blocks"][order])
 
 
 def _grouped(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -179,9 +218,9 @@ def _grouped(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndar
 class Cells:
     """Inside a task, the ``sites`` that live in one block, cut into cells of nearby ones."""
 
-    def __init__(self, sites: np.ndarray):
+    def __init__(self, sites: np.ndarray, kind: type[Layout]):
         step = max(1, CELL_ROWS // _SAMPLE_ROWS_PER_BLOCK)
-        self.layout = BlockLayout.from_samples([(sites[::step], 1 / step)], CELL_ROWS)
+        self.layout = kind.from_samples([(sites[::step], 1 / step)], CELL_ROWS)
         places = np.arange(len(sites))
         self._residents = dict(_grouped(places, self.layout.locate(0, sites, places / len(sites))))
 

@@ -27,14 +27,16 @@ def _lanes_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join by a shuffle that does not gather a hot key's rows in one task.
 
-    The rows of each hot key are dealt into lanes by a hash of all their columns, and its lookup
-    rows are copied to each lane. ``rows`` are read twice, first to count their keys.
+    The rows of each hot key are dealt into lanes by a hash of all their columns and of the task
+    that reads them, so even equal rows part. Its lookup rows are copied to each lane. ``rows`` are
+    read twice, first to count their keys.
     """
     key_hash = F.xxhash64(*[as_column(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot = _lanes_of_hot_keys(rows, key_hash)
     lanes_of = F.map_from_arrays(array_literal(hot, "long"), array_literal(hot.values(), "long"))
     lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(as_column, rows.columns)), lanes))
+    ticket = F.xxhash64(F.spark_partition_id(), *map(as_column, rows.columns))
+    dealt = rows.withColumn("_lane", F.pmod(ticket, lanes) if hot else F.lit(0))
     copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")
 

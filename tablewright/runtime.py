@@ -15,7 +15,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+    VariantType,
+)
 
 from tablewright.functions.columns import quoted
 
@@ -25,6 +34,8 @@ Result = TypeVar("Result")
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 CONCURRENT_ACTIONS = 8
 
+# Pools of threads nest, so long fits share this limit on how many of them run at a time.
+fitting_slots = threading.BoundedSemaphore(CONCURRENT_ACTIONS)
 _checkpoint_setup = threading.Lock()
 
 
@@ -70,20 +81,35 @@ def cached(*tables: DataFrame) -> Iterator[None]:
             table.unpersist()
 
 
+def _bytes_beyond_slot(value: str, kind: DataType) -> str | None:
+    """SQL for what a value takes besides its eight-byte slot in a row; None if it fits there."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(bigint(octet_length({value})), 0)"
+    if isinstance(kind, ArrayType):
+        each = _bytes_beyond_slot("element", kind.elementType)
+        summed = f"aggregate({value}, 16L, (size, element) -> size + 8 + {each})"
+        return f"coalesce({summed if each else f'16 + 8L * array_size({value})'}, 0)"
+    if isinstance(kind, MapType):
+        halves = {f"map_keys({value})": kind.keyType, f"map_values({value})": kind.valueType}
+        return " + ".join(_bytes_beyond_slot(half, ArrayType(own)) for half, own in halves.items())
+    if isinstance(kind, StructType):
+        fields = (_bytes_beyond_slot(f"{value}.{quoted(one.name)}", one.dataType) for one in kind)
+        return " + ".join([f"{16 + 8 * len(kind)}L", *filter(None, fields)])
+    if isinstance(kind, UserDefinedType | VariantType):
+        raise TypeError(f"Values of the type {kind.simpleString()} cannot be measured")
+    return None
+
+
 def fits_broadcast(stored: DataFrame, limit_bytes: int | None = None) -> bool:
-    """Measure whether a stored table of scalars and arrays of doubles suits every executor."""
-    extra_bytes = {"string": "octet_length({})", "array<double>": "16 + 8 * array_size({})"}
-    row_bytes = [str(16 + 8 * len(stored.columns))] + [
-        f"coalesce({extra_bytes[kind].format(quoted(name))}, 0)"
-        for name, kind in stored.dtypes
-        if kind in extra_bytes
-    ]
-    size = only_row(stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)"))[0]
+    """Measure whether a stored table, nested values included, suits every executor."""
+    row_bytes = _bytes_beyond_slot("whole", stored.schema)
+    rows = stored.selectExpr("struct(*) AS whole")
+    size = only_row(rows.selectExpr(f"coalesce(sum({row_bytes}), 0)"))[0]
     return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """Prepare a table of scalar columns for a join whose other side may have hot keys.
+    """Prepare a table for a join whose other side may have hot keys.
 
     The table is stored and measured. Within the limit it is broadcast, so the other side is not
     shuffled at all. Beyond it, the join reads two plain shuffles, which is the shape in which

@@ -33,3 +33,10 @@ def test_hot_and_missing_keys_reach_several_tasks(spark, rows, lookup, monkeypat
     with settings(spark, unaided):
         tasks = look_up(rows, lookup, ["key"]).select("value", F.spark_partition_id().alias("task"))
         assert tasks.toPandas()["task"].value_counts().max() < 6_000 / 6
+
+
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark):
+    long = "repeat('x', 5000)"
+    for value in (f"binary({long})", f"array(array(struct({long})))", f"map(1, {long})"):
+        table = spark.range(2).selectExpr(f"IF(id = 0, {value}, NULL) AS `a.b`")
+        assert runtime.fits_broadcast(table, 5_500) and not runtime.fits_broadcast(table, 5_000)

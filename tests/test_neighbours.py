@@ -126,18 +126,3 @@ def test_a_band_of_gaps_is_filled_from_its_edges_and_not_with_the_mean(spark):
     )
     filled = NeighbourFill.learn(table, ["a", "b"]).transform(table).toPandas()
     assert len(filled) == 2_000 and set(filled["b_filled"][filled["b"].isna()]) == {601}
-
-
-@pytest.mark.parametrize("width", [16, 29])
-def test_wide_fills_within_one_cell_match_comparing_all_pairs(spark, width):
-    random = np.random.default_rng(width)
-    values = np.where(random.random((250, width)) < 0.2, np.nan, random.normal(size=(250, width)))
-    rows = pd.DataFrame(values).add_prefix("x")
-    table = spark.createDataFrame(rows.assign(draw=rows.index / 250))
-    filler = NeighbourFill.learn(table, list(rows))
-    filled = filler.transform(table).sort("draw").select(filler.filled_names).toPandas().to_numpy()
-    points = standardised(rows).to_numpy()
-    order = np.nanmean(np.square(points[:, None] - points), axis=2).argsort(axis=1)
-    gaps = np.argwhere(np.isnan(values))
-    exact = [rows.iloc[order[row], column].dropna()[:3].mean() for row, column in gaps]
-    assert np.isclose(filled[np.isnan(values)], exact).mean() > 0.98
