@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.cleaning import non_finite_as_null
 from tablewright.plans import job
 from tablewright.plans.lending.columns import BORROWER_NUMBERS, CREDIT_FILE
 from tablewright.sources.csv import read_csv, read_header
@@ -29,15 +30,16 @@ def ingest_loan_export(
     table: str = "accepted_loans",
     overrides: str = "",
     multiline: bool | None = None,
+    only_finite: bool = False,
 ) -> DataFrame:
-    """Load a folder of UTF-8 loan CSV files as the Parquet table of that name, and return it.
+    """Load a UTF-8 loan CSV file, or a folder of them, as the Parquet table of that name.
 
     The header decides which columns there are. Each is text unless it is known to be a number or
     ``overrides`` gives its type, as in ``tax_liens:int,dti:string``. So no pass is spent on
     guessing, and an unknown column loses no row. Records that do not fit are set aside and counted.
 
-    ``multiline`` allows line breaks inside quotes but makes each file one task. By default only
-    granted loans, which have free text, are read that way.
+    ``multiline`` allows line breaks inside quotes but takes a second pass. By default only granted
+    loans, which have free text, are read that way. ``only_finite`` loads NaN and infinity as null.
     """
     header = read_header(spark, export_dir)
     given = dict(entry.split(":") for entry in overrides.split(",") if entry)
@@ -47,4 +49,5 @@ def ingest_loan_export(
     types = {name: known.get(name, "string") for name in header}
     multiline = table == "accepted_loans" if multiline is None else multiline
     records = read_csv(spark, export_dir, types, multiline=multiline)
+    records = non_finite_as_null(records) if only_finite else records
     return OutputFolder(spark, output_dir).load_records(f"{table}.parquet", records)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
+from tablewright.runtime import collect_bounded, fresh_folder
+from tablewright.sources.csv_records import split_records
 from tablewright.sources.schemas import schema_text
 
 UNREADABLE_RECORD = "unreadable_record"
@@ -18,6 +22,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _CHARSETS = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1", "auto": "ISO-8859-1"}
+_MOST_HEADER_SPELLINGS = 100
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
@@ -29,15 +34,33 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False, mode: str =
     rows.write.options(**_DIALECT).csv(path, mode=mode)
 
 
-def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:
+def _charset(encoding: str) -> str:
     if encoding not in _CHARSETS:
         raise ValueError(f"encoding must be one of {sorted(_CHARSETS)}, not {encoding!r}")
-    return spark.read.options(**_DIALECT, encoding=_CHARSETS[encoding], multiLine=multiline)
+    return _CHARSETS[encoding]
+
+
+def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, encoding=_charset(encoding))
 
 
 def read_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> list[str]:
     """The column names in the first line of the first file."""
-    return _reader(spark, encoding, multiline=False).csv(path).columns
+    return _reader(spark, encoding).csv(path).columns
+
+
+def _multiline_records(
+    spark: SparkSession, path: str, names: Collection[str], encoding: str
+) -> DataFrame:
+    """The text of each ``record`` but the headers, all of which have to list these names."""
+    is_utf8 = _charset(encoding) == "UTF-8"
+    text = "make_valid_utf8(string(record))" if is_utf8 else "decode(record, 'ISO-8859-1')"
+    records = split_records(spark, path).withColumn("record", F.expr(text))
+    headers = records.where("is_header").select("record").distinct()
+    for (header,) in collect_bounded(headers, _MOST_HEADER_SPELLINGS, "different headers"):
+        if next(csv.reader([header.lower()])) != [name.lower() for name in names]:
+            raise ValueError(f"A CSV header in {path} does not conform to the schema: {header}")
+    return records.where("NOT is_header")
 
 
 def infer_column_types(
@@ -48,11 +71,26 @@ def infer_column_types(
     multiline: bool = False,
 ) -> dict[str, str]:
     """The types that a pass over all files suggests, with ``overrides`` taking precedence."""
-    inferred = dict(_reader(spark, encoding, multiline).csv(path, inferSchema=True).dtypes)
-    unknown = sorted(set(overrides) - set(inferred))
-    if unknown:
+    names = read_header(spark, path, encoding)
+    if unknown := sorted(set(overrides) - set(names)):
         raise ValueError(f"The files in {path} have no column named {', '.join(unknown)}")
-    return {**inferred, **overrides}
+    if not multiline:
+        return dict(_reader(spark, encoding).csv(path, inferSchema=True).dtypes) | dict(overrides)
+    # A copy in which every record is one line can be split, and has the same types.
+    texts = read_csv(spark, path, dict.fromkeys(names, "string"), encoding, multiline)
+    folder = fresh_folder(spark, "csv-lines")
+    flattened = [F.regexp_replace(quoted(name), r"[\r\n]", "/").alias(name) for name in names]
+    write_csv(texts.where(F.isnull(UNREADABLE_RECORD)).select(*flattened), folder)
+    return infer_column_types(spark, folder, overrides)
+
+
+def _parse_records(records: DataFrame, column_types: Mapping[str, str], schema: str) -> DataFrame:
+    options = {**_DIALECT, "header": "false", "columnNameOfCorruptRecord": UNREADABLE_RECORD}
+    # Naming the task keeps filters on the fields from each parsing the record once more.
+    is_parsed = F.col("is_sound") & (F.spark_partition_id() >= 0)
+    parsed = records.withColumn("row", F.when(is_parsed, F.from_csv("record", schema, options)))
+    unreadable = f"IF(is_sound, row.{UNREADABLE_RECORD}, record) AS {UNREADABLE_RECORD}"
+    return parsed.selectExpr(*[f"row.{quoted(name)}" for name in column_types], unreadable)
 
 
 def read_csv(
@@ -67,12 +105,17 @@ def read_csv(
     A record that does not fit the types keeps its text in the extra column
     ``unreadable_record``. ``encoding`` is ``utf-8``, ``latin-1`` or ``auto``, which takes each
     value as UTF-8 where its bytes are valid UTF-8 and as Latin-1 otherwise. ``multiline`` allows
-    line breaks inside quotes, at the price of reading each file in one task.
+    line breaks inside quotes. Many tasks still share a file then, at the price of a second pass
+    and a stored copy of the records.
     """
     schema = schema_text({**column_types, UNREADABLE_RECORD: "string"})
-    records = _reader(spark, encoding, multiline).csv(
-        path, schema, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE_RECORD
-    )
+    if multiline:
+        texts = _multiline_records(spark, path, column_types, encoding)
+        records = _parse_records(texts, column_types, schema)
+    else:
+        records = _reader(spark, encoding).csv(
+            path, schema, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE_RECORD
+        )
     if encoding != "auto":
         return records
     as_utf8 = "coalesce(try_validate_utf8(string(encode({0}, 'ISO-8859-1'))), {0}) AS {0}"
