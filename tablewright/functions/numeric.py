@@ -6,11 +6,13 @@ import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, as_column, quoted
+from tablewright.functions.columns import ColumnOrName, array_literal, as_column, quoted
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -103,3 +105,12 @@ def days_to_months(start: ColumnOrName, end: ColumnOrName) -> Column:
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the log-odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def digamma(count: Column) -> Column:
+    """The digamma function of a positive whole number: by a table, and beyond it by a series."""
+    small = list(accumulate((1 / number for number in range(1, 40)), initial=-np.euler_gamma))
+    inverse = 1 / count.cast("double")
+    series = F.log(count) - inverse / 2 - inverse**2 / 12 + inverse**4 / 120 - inverse**6 / 252
+    listed = F.element_at(array_literal(small, "double"), count.cast("int"))
+    return F.when(count <= len(small), listed).otherwise(series)
