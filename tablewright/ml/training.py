@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -17,10 +18,12 @@ from tablewright.ml.tasks import Task, TrainingSet
 from tablewright.operators.metrics import most_probable
 from tablewright.operators.reshaping import union_tagged
 from tablewright.runtime import in_parallel, parallel_map
+from tablewright.sources import files
 from tablewright.sources.outputs import OutputFolder
 
 HEADLINE_METRICS = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "roc_auc")
 _RELOAD_TOLERANCE = 1e-9
+_PUBLISHED = "_PUBLISHED"
 
 
 def rows_of(split_rows: DataFrame, split: str) -> DataFrame:
@@ -33,7 +36,7 @@ def fit_model(
 ) -> PipelineModel:
     """Learn preparation and model from these rows alone.
 
-    Gaps in numbers take the ``median``, the ``mean`` or the mean of three near ``neighbours``.
+    Gaps in numbers take the ``median``, the ``mean`` or the mean of the three nearest ``neighbours``.
     """
     roles, stages = task.features, []
     if fill == "neighbours":
@@ -83,14 +86,34 @@ def fit_best(
     return models[best], {learners[place]: score for place, score in sorted(scores.items())}
 
 
+def _versions(output: OutputFolder, name: str) -> list[str]:
+    """The folders of all of a model's versions, published or not, oldest first."""
+    folder = output.path(f"models/{name}")
+    children = files.child_names(output.spark, folder)
+    return [f"{folder}/{child}" for child in children if re.fullmatch(r"v\d{6}", child)]
+
+
+def _save_draft(model: PipelineModel, output: OutputFolder, name: str) -> str:
+    latest = max((int(path[-6:]) for path in _versions(output, name)), default=0)
+    draft = f"{output.claim(f'models/{name}')}/v{latest + 1:06}"
+    model.save(draft)
+    return draft
+
+
 def save_model(model: PipelineModel, output: OutputFolder, name: str) -> None:
-    """Save preparation and model together under ``models``, in place of an earlier version."""
-    model.write().overwrite().save(output.claim(f"models/{name}"))
+    """Save preparation and model together under ``models``, as a new version.
+
+    It is published by a marker once it is complete, so a failed save leaves the last one in use.
+    """
+    files.touch(output.spark, f"{_save_draft(model, output, name)}/{_PUBLISHED}")
 
 
 def load_model(output: OutputFolder, name: str) -> PipelineModel:
-    """The model that :func:`save_model` left in this folder."""
-    return PipelineModel.load(output.path(f"models/{name}"))
+    """The latest published version of a model in this folder."""
+    for version in reversed(_versions(output, name)):
+        if files.exists(output.spark, f"{version}/{_PUBLISHED}"):
+            return PipelineModel.load(version)
+    raise FileNotFoundError(f"{output.root} holds no published model named {name}")
 
 
 def _require_same_answers(model: PipelineModel, stored: DataFrame, task: Task) -> None:
@@ -119,21 +142,28 @@ def scores_beside_baseline(predictions: DataFrame, task: Task) -> DataFrame:
 
 
 def release(
-    model: PipelineModel, split_rows: DataFrame, task: Task, output: OutputFolder, name: str
+    model: PipelineModel,
+    split_rows: DataFrame,
+    task: Task,
+    output: OutputFolder,
+    name: str,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Save a fitted model, and store and return its reloaded copy's predictions for all rows.
 
-    The job stops if the fitted model answers a test row differently. The test scores are reported
-    beside those of a baseline that ignores the features. A class is ``predicted`` by its position.
+    The job stops, and publishes nothing, if the fitted model answers a test row differently. The
+    test scores are reported beside those of a baseline that ignores the features. A class is
+    ``predicted`` by its position, and ``also`` names further outputs of the model to keep.
     """
-    save_model(model, output, name)
-    answered = load_model(output, name).transform(split_rows)
+    draft = _save_draft(model, output, name)
+    answered = PipelineModel.load(draft).transform(split_rows)
     if "predicted" not in answered.columns:
         answered = answered.withColumn("predicted", most_probable())
-    kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted"])
+    kept = dict.fromkeys([*split_rows.columns, task.answer, "predicted", *also])
     predictions = output.table(f"{name}_predictions", answered.select(*kept))
     in_parallel(
         lambda: output.report(f"{name}_test_scores", scores_beside_baseline(predictions, task)),
         lambda: _require_same_answers(model, rows_of(predictions, "test"), task),
     )
+    files.touch(output.spark, f"{draft}/{_PUBLISHED}")
     return predictions
