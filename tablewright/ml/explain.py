@@ -9,23 +9,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import array_literal, as_column, quoted
-from tablewright.functions.random import Seed
+from tablewright.functions.random import Seed, seeded_hash
 from tablewright.ml.ensembles import AveragedLogits
 from tablewright.ml.evaluation import evaluate, greater_is_better
 from tablewright.ml.preparation import FeatureEncoder
 from tablewright.ml.stages import LeafAverage
 from tablewright.ml.tasks import Task
-from tablewright.ml.trees import Condition, Leaf, leaf_answers, leaves_of, tree_stage
+from tablewright.ml.trees import BoostedTrees, Condition, Leaf, leaf_answers, leaves_of, tree_stage
 from tablewright.operators.batches import fold_batches, stack_lists
-from tablewright.operators.sampling import DEFAULT_SEED, repeated, shuffled
+from tablewright.operators.sampling import DEFAULT_SEED, repeated
 from tablewright.runtime import materialize, only_row
 
+_CIRCLE_ROWS = 256
+
 
 def permutation_importance(
     table: DataFrame,
@@ -37,37 +37,42 @@ def permutation_importance(
 ) -> DataFrame:
     """How much of its score the model loses when one input column is shuffled across all rows.
 
-    A shuffle is a join of two random numberings of the rows, so it is uniform over the whole
-    table without any task seeing all of it.
+    Each repeat deals the rows into small random circles, in which every row takes the value of the
+    next. Any other row is equally likely to be that one, and nothing is sorted across the table.
+    Only rows whose value changes go through the model again.
     """
     rows, names = task.labelled(table), [*task.features.numbers, *task.features.texts]
-    orders = materialize(
-        shuffled(repeated(rows, repeats + 1), [*task.key, "repeat_no"], ["repeat_no"], seed)
-    )
-    receivers = orders.where(F.col("repeat_no") == repeats).drop("repeat_no")
-    donors = orders.where(F.col("repeat_no") < repeats).select(
-        "repeat_no", "row_number", F.struct(*map(quoted, names)).alias("donor")
-    )
-    shuffled_input = {
-        name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(as_column(name))
-        for name in names
-    }
-    trials = (
-        receivers.join(donors, "row_number")
-        .withColumn("feature", F.explode(array_literal(names, "string")))
-        .withColumns(shuffled_input)
-        .drop("donor")
+    answered = model.transform(rows.withColumn("label", task.label()))
+    answers = [name for name in ("probabilities", "predicted") if name in answered.columns]
+    answered = materialize(answered.select(*map(quoted, task.columns), "label", *answers))
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ticket, own = seeded_hash([*task.key, "repeat_no"], seed), F.struct(*map(quoted, names))
+    circle = Window.partitionBy("repeat_no", "_circle").orderBy(ticket)
+    paired = (
+        repeated(answered, repeats)
+        .withColumn("_circle", F.pmod(ticket, F.lit(max(1, answered.count() // _CIRCLE_ROWS))))
+        .repartition(tasks, "repeat_no", "_circle")
+        .withColumn("_donor", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
     )
+    judged, donated = ["feature", "repeat_no", "label", *answers], F.col("_donor")
 
-    def scores(inputs: DataFrame, by: Sequence[str]) -> DataFrame:
-        answered = model.transform(inputs.withColumn("label", task.label()))
-        return evaluate(answered, by, task, [metric])
+    def trials(keeps_value: bool) -> DataFrame:
+        kept = {name: as_column(name).eqNullSafe(donated[name]) for name in names}
+        chosen = [F.when(same == keeps_value, name) for name, same in kept.items()]
+        return paired.withColumn("feature", F.explode(F.array_compact(F.array(*chosen))))
 
-    unshuffled = scores(rows.withColumn("feature", F.lit("none")), ["feature"]).collect()
+    swaps = {
+        name: F.when(F.col("feature") == name, donated[name]).otherwise(as_column(name))
+        for name in names
+    }
+    changed = model.transform(trials(keeps_value=False).drop(*answers).withColumns(swaps))
+    shuffled = changed.select(*judged).union(trials(keeps_value=True).select(*judged))
+    untouched = answered.withColumn("feature", F.lit("none"))
+    unshuffled = evaluate(untouched, ["feature"], task, [metric]).collect()
     baseline = F.lit(unshuffled[0].score if unshuffled else None).cast("double")
     lost = (baseline - F.col("score")) * (1 if greater_is_better(metric) else -1)
     return (
-        scores(trials, ["feature", "repeat_no"])
+        evaluate(shuffled, ["feature", "repeat_no"], task, [metric])
         .groupBy("feature")
         .agg(
             baseline.alias("baseline_score"),
@@ -188,9 +193,7 @@ def _score_leaves(model: PipelineModel) -> list[Leaf]:
     if trees is None:
         return []
     leaves = leaves_of(trees)
-    if isinstance(trees, GBTClassificationModel):
-        return [Leaf(leaf.path, 2 * leaf.value) for leaf in leaves]
-    if isinstance(trees, GBTRegressionModel):
+    if isinstance(trees, BoostedTrees):
         return leaves
     pruned = [stage["answers"] for stage in model.stages if isinstance(stage, LeafAverage)]
     answers = pruned[0] if pruned else leaf_answers(trees)

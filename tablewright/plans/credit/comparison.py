@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,13 +101,18 @@ def classifier_cross_validation(
     return validation.score_table(held_out, COMPARED_METRICS)
 
 
-@job
-def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default probabilities of three different models, and the decision of their mean."""
+def fit_vote(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The vote of three model families, and the labelled applications with their ``split``."""
     labelled = CORE_TASK.labelled(read_labelled(spark, data_dir))
     rows = materialize(with_split(labelled, [KEY], [TARGET]))
     ensemble = Voting(tuple((name, CLASSIFIERS[name]) for name in VOTERS))
-    model = fit_model(rows_of(rows, "train"), CORE_TASK, ensemble)
+    return fit_model(rows_of(rows, "train"), CORE_TASK, ensemble), rows
+
+
+@job
+def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default probabilities of three different models, and the decision of their mean."""
+    model, rows = fit_vote(spark, data_dir)
     vote = F.get("probabilities", 1)
     return model.transform(rows).select(
         KEY,
