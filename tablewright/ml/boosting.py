@@ -1,68 +1,244 @@
-"""Stopping Spark ML's gradient boosting with patience, which it does not offer itself."""
+"""Gradient boosting that can be continued, which Spark ML's own booster cannot.
+
+The training rows are stored with their ``margin``, the sum of the trees so far. Each round fits one
+Spark ML regression tree to the Newton step from that margin. So a run can stop on patience, or go
+back to an earlier tree and carry on with fewer features, without growing any tree twice.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import math
+import sys
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.random import seeded_uniform
+from tablewright.ml.trees import BoostedTrees, Leaf, leaves_of, node_arrays
+from tablewright.operators.batches import as_lists, stack_lists
+from tablewright.runtime import materialize
+
+BINS = 32
 
-BoostedModel = GBTClassificationModel | GBTRegressionModel
+_SAMPLE_ROWS, _SAMPLE_VALUES = 10_000, 2**21
+# The margin is stored again once a row has to walk this many levels of newer trees.
+_LEVELS_PER_STORE = 24
+# Keeps the Newton step of a confidently wrong row finite.
+_LEAST_CURVATURE = 0.01
+_TREES = "array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"
 
 
-def losses_by_tree_count(model: BoostedModel, rows: DataFrame) -> list[float]:
-    """The weighted mean squared error or log loss of the first 1, 2, ... trees, from one pass."""
-    if isinstance(model, GBTRegressionModel):
-        return list(model.evaluateEachIteration(rows, "squared"))
-    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+@dataclass(frozen=True)
+class Loss:
+    """A loss in SQL over ``label`` and ``margin``, with its negative gradient and curvature."""
+
+    value: str
+    descent: str
+    curvature: str
 
 
-def stopping_point(losses: Sequence[float], patience: int) -> int | None:
-    """The first count at which the last ``patience`` losses brought no new low."""
-    best = 0
-    for place, loss in enumerate(losses):
-        best = place if loss < losses[best] else best
-        if place - best >= patience:
-            return place + 1
-    return None
+SQUARED_ERROR = Loss("pow(label - margin, 2)", "label - margin", "1D")
+LOG_LOSS = Loss(
+    "greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))",
+    "label - 1 / (1 + exp(-margin))",
+    f"greatest(1 / (2 + 2 * cosh(margin)), {_LEAST_CURVATURE}D)",
+)
 
 
 @dataclass(frozen=True)
-class BoostingRun:
-    """The trees that were grown, and the held-out loss after each one up to the stop."""
+class Round:
+    """One tree over binned features, each feature's share of its gain, and the losses after it."""
 
-    grown: BoostedModel
-    losses: list[float]
+    leaves: list[Leaf]
+    gain_shares: dict[int, float]
+    training_loss: float = math.nan
+    held_out_loss: float = math.nan
 
     @property
-    def best_count(self) -> int:
-        """The number of trees with the least held-out loss; the smallest one on ties."""
-        return self.losses.index(min(self.losses)) + 1
+    def depth(self) -> int:
+        """The length of the longest path, but at least 1."""
+        return max(1, *(len(leaf.path) for leaf in self.leaves))
+
+    @property
+    def features(self) -> set[int]:
+        """The features that the tree splits on."""
+        return {step.feature for leaf in self.leaves for step in leaf.path}
+
+
+def _best_constant(loss: Loss, mean: float, mean_square: float) -> tuple[float, float]:
+    """The margin to start from, given the label's weighted moments, and its mean loss."""
+    if loss is SQUARED_ERROR:
+        return mean, mean_square - mean**2
+    share = min(max(mean, _LEAST_CURVATURE), 1 - _LEAST_CURVATURE)
+    return math.log(share / (1 - share)), -mean * math.log(share) - (1 - mean) * math.log1p(-share)
 
-    def best_model(self) -> BoostedModel:
-        """The model cut back to that many trees."""
-        whole, count = self.grown._java_obj, self.best_count
-        parts = (whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
-        cut = self.grown._new_java_obj(whole.getClass().getName(), whole.uid(), *parts)
-        return self.grown._copyValues(type(self.grown)(cut))
 
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """Cuts between distinct values: all if there are few, else those nearest to equal shares."""
+    distinct, counts = np.unique(values, return_counts=True)
+    after = np.arange(len(distinct) - 1)
+    if len(distinct) > BINS:
+        marks = np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(values) / BINS)
+        after = np.unique(np.minimum(marks, len(distinct) - 2))
+    return distinct[after] / 2 + distinct[after + 1] / 2
 
-def boost_patiently(
-    estimator: GBTClassifier | GBTRegressor, rows: DataFrame, held_out: DataFrame, patience: int
-) -> BoostingRun:
-    """Boost until ``patience`` trees in a row fail to help, or up to the estimator's limit.
 
-    A fit cannot be continued, but a longer one with the same seed begins with the same trees. So
-    the length is multiplied until the stop lies within it, which bounds the repeated work.
+def _outputs(rounds: Sequence[Round]) -> str:
+    """SQL for each tree's value of a row. The trees are data in it, so no code is compiled anew."""
+    trees = json.dumps([node_arrays(one.leaves) for one in rounds])
+    step = "(node, level) -> tree.left[node] + int(bins[tree.feature[node]] > tree.cut[node])"
+    walk = f"aggregate(sequence(1, {max((one.depth for one in rounds), default=1)}), 0, {step})"
+    return f"transform(from_json('{trees}', '{_TREES}'), tree -> tree.value[{walk}])"
+
+
+def _margin_after(outputs: str) -> str:
+    return f"aggregate({outputs}, margin, (total, output) -> total + output) AS margin"
+
+
+class Booster:
+    """A boosting run over encoded rows with a ``label``, a ``weight`` and a uniform ``draw``.
+
+    Rows that draw less than ``holdout`` only judge the trees, unless that would leave none on
+    either side. The features are binned once, by cuts from a bounded sample of the other rows.
+    ``tree_settings`` are those of Spark ML's forests, of which each round fits a single tree.
     """
-    limit = estimator.getMaxIter()
-    count = min(limit, 2 * patience + 2)
-    while True:
-        model = estimator.fit(rows, {estimator.maxIter: count})
-        losses = losses_by_tree_count(model, held_out)
-        stop = stopping_point(losses, patience)
-        if stop or count == limit:
-            return BoostingRun(model, losses[:stop])
-        count = limit if limit <= 5 * count else 3 * count
+
+    def __init__(self, rows: DataFrame, loss: Loss, step: float, holdout: float, **tree_settings):
+        self.loss, self.step, self._tree_settings = loss, step, tree_settings
+        self.rounds: list[Round] = []
+        self.trees_grown = 0
+        held, sizes = F.col("draw") < holdout, [F.count("*"), F.max(F.size("feature_values"))]
+        moments = [F.expr(f"sum(weight * pow(label, {power})) / sum(weight)") for power in (1, 2)]
+        sides = sorted(rows.groupBy(held).agg(*sizes, *moments).collect())
+        self.has_holdout, (_, count, width, *moments) = len(sides) == 2, sides[0]
+        self.start, self._start_loss = _best_constant(loss, *moments)
+        held &= F.lit(self.has_holdout)
+        rate = min(_SAMPLE_ROWS, _SAMPLE_VALUES / width) / count
+        drawn = rows.where(~held & (seeded_uniform(["draw"], "bins") < rate))
+        sample = stack_lists(drawn.select("feature_values").toArrow()[0])
+        self._edges = edges = [bin_edges(values) for values in sample.T]
+
+        def to_bins(values: pa.Array) -> pa.Array:
+            bins = map(np.searchsorted, edges, stack_lists(values).T)
+            return as_lists(np.column_stack(list(bins)).astype(np.int8))
+
+        bins = F.arrow_udf(to_bins, "array<tinyint>")("feature_values").alias("bins")
+        self._binned = materialize(rows.select(bins, "label", "weight", held.alias("held")))
+        self._offered = list(range(width))
+        self._rewind()
+
+    def _rewind(self) -> None:
+        self._stored, self._stored_count = self._binned.withColumn("margin", F.lit(self.start)), 0
+
+    @property
+    def best_count(self) -> int:
+        """The number of trees with the least held-out loss, the smallest on ties; else all."""
+        if not self.has_holdout or not self.rounds:
+            return len(self.rounds)
+        return int(np.argmin([one.held_out_loss for one in self.rounds])) + 1
+
+    def _unstored_levels(self) -> int:
+        return sum(one.depth for one in self.rounds[self._stored_count :])
+
+    def _with_margin(self, rows: DataFrame) -> DataFrame:
+        if self._stored_count == len(self.rounds):
+            return rows
+        others = [name for name in rows.columns if name != "margin"]
+        return rows.selectExpr(*others, _margin_after(_outputs(self.rounds[self._stored_count :])))
+
+    def _training_rows(self) -> DataFrame:
+        chosen = f"array({', '.join(f'bins[{at}]' for at in self._offered)})"
+        offered = F.expr("bins" if len(self._offered) == len(self._edges) else chosen)
+        vector = array_to_vector(offered.cast("array<double>"))
+        return self._stored.where("NOT held").withColumn("features", vector)
+
+    def _fit_tree(self, training: DataFrame) -> Round:
+        target = f"({self.loss.descent}) / {self.loss.curvature} AS label"
+        weight = f"weight * {self.loss.curvature} AS weight"
+        tree = RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
+            weightCol="weight",
+            maxBins=BINS,
+            seed=len(self.rounds),
+            **self._tree_settings,
+        ).fit(self._with_margin(training).selectExpr("features", target, weight))
+        self.trees_grown += 1
+
+        def shrunk(leaf: Leaf) -> Leaf:
+            path = (one._replace(feature=self._offered[one.feature]) for one in leaf.path)
+            return Leaf(tuple(path), self.step * leaf.value)
+
+        shares = zip(self._offered, tree.featureImportances.toArray().tolist())
+        return Round(list(map(shrunk, leaves_of(tree))), {at: one for at, one in shares if one})
+
+    def _judge(self, first: int) -> None:
+        """Record both mean losses of the rounds from ``first`` on, from one pass."""
+        outputs = f"{_outputs(self.rounds[self._stored_count :])} AS outputs"
+        ends = (first + 1 - self._stored_count, len(self.rounds) - self._stored_count)
+        numbers = f"explode(sequence{ends}) AS number"
+        margin = _margin_after("slice(outputs, 1, number)")
+        losses = (
+            self._stored.selectExpr("*", outputs)
+            .selectExpr("*", numbers)
+            .selectExpr("number", "held", "label", "weight", margin)
+            .groupBy("number", "held")
+            .agg(F.expr(f"sum(weight * ({self.loss.value})) / sum(weight)"))
+        )
+        for number, held, loss in losses.collect():
+            at, side = self._stored_count + number - 1, "held_out_loss" if held else "training_loss"
+            self.rounds[at] = replace(self.rounds[at], **{side: loss})
+
+    def grow(self, limit: int, patience: int) -> None:
+        """Add trees until ``patience`` in a row bring no new least held-out loss, up to ``limit``.
+
+        No stop can come sooner than that many trees after the best one, so they are grown first
+        and judged together.
+        """
+        patience = patience if self.has_holdout else sys.maxsize
+        while (first := len(self.rounds)) < (goal := min(limit, self.best_count + patience)):
+            if self._unstored_levels() >= _LEVELS_PER_STORE:
+                self._stored = materialize(self._with_margin(self._stored))
+                self._stored_count = first
+            training = self._training_rows()
+            while len(self.rounds) < goal and self._unstored_levels() < _LEVELS_PER_STORE:
+                self.rounds.append(self._fit_tree(training))
+            self._judge(first)
+
+    def restrict(self, features: Collection[int]) -> None:
+        """Offer only these features from now on, and take back the trees that this would change.
+
+        Those are all from the first that uses another feature. The earlier ones chose their splits
+        among more features, and would choose the same among these.
+        """
+        self._offered, allowed = sorted(features), set(features)
+        changed = (at for at, one in enumerate(self.rounds) if not one.features <= allowed)
+        del self.rounds[next(changed, len(self.rounds)) :]
+        if len(self.rounds) < self._stored_count:
+            self._rewind()
+
+    def best_model(self) -> BoostedTrees:
+        """The trees up to the best count, with their cuts turned back into feature values."""
+        rounds, gains = self.rounds[: self.best_count], np.zeros(len(self._edges))
+        for one, before in zip(rounds, [self._start_loss, *(one.training_loss for one in rounds)]):
+            for feature, share in one.gain_shares.items():
+                gains[feature] += share * max(before - one.training_loss, 0)
+
+        def unbinned(leaf: Leaf) -> Leaf:
+            cuts = (float(self._edges[one.feature][int(one.threshold)]) for one in leaf.path)
+            path = (one._replace(threshold=cut) for one, cut in zip(leaf.path, cuts))
+            return Leaf(tuple(path), leaf.value)
+
+        return BoostedTrees(
+            start=self.start,
+            trees=[node_arrays(list(map(unbinned, one.leaves))) for one in rounds],
+            gain_shares=(gains / (gains.sum() or 1)).tolist(),
+            is_regression=self.loss is SQUARED_ERROR,
+        )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -16,31 +17,27 @@ import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import sql_double
-from tablewright.ml.boosting import boost_patiently
+from tablewright.ml.boosting import LOG_LOSS, SQUARED_ERROR, Booster
 from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
 from tablewright.ml.trees import NodeTotals, leaf_answers
+from tablewright.operators.blocks import BlockLayout
+from tablewright.operators.centroids import CentroidLayout
 from tablewright.operators.linear_summary import LinearSummary, summarise, summarise_bootstraps
 from tablewright.operators.lookups import look_up
-from tablewright.operators.neighbours import (
-    Distance,
-    NeighbourIndex,
-    as_points,
-    inverse_distance_mean,
-)
+from tablewright.operators.neighbours import Distance, NeighbourIndex, as_points
 from tablewright.operators.sampling import DEFAULT_SEED
-from tablewright.runtime import materialize
+from tablewright.runtime import fitting_slots, materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +46,8 @@ log = logging.getLogger(__name__)
 LOGISTIC_TOLERANCE = 1e-5
 # A Newton pass costs the square of the width.
 _WIDEST_NEWTON_FIT = 400
+# Beyond this many dimensions, neighbours are sought around centroids.
+_WIDEST_AXIS_CUTS = 12
 
 
 def constant_model(labels: LabelCounts) -> Formula:
@@ -109,7 +108,8 @@ def answering(model: Transformer, is_regression: bool) -> list[Transformer]:
     return [model.setPredictionCol("").setRawPredictionCol(""), ProbabilityArray()]
 
 
-def _linear_formula(line: Sequence[float]) -> str:
+def linear_formula(line: Sequence[float]) -> str:
+    """SQL for an intercept, followed by one weight per encoded feature."""
     intercept, *weights = map(sql_double, line)
     terms = [intercept, *[f"feature_values[{i}] * {w}" for i, w in enumerate(weights)]]
     # Brackets keep the expression tree of a wide model shallow enough for the analyser's stack.
@@ -165,7 +165,7 @@ class Logistic(Learner):
         if len(training.labels.per_class) > 2 or training.width > _WIDEST_NEWTON_FIT:
             return super()._fit_variants(variants, training)
         lines = two_class_lines(training, [(variant.c, None) for variant in variants])
-        chances = [f"1 / (1 + exp(-({_linear_formula(line)})))" for line in lines]
+        chances = [f"1 / (1 + exp(-({linear_formula(line)})))" for line in lines]
         return [[Formula({"probabilities": f"array(1 - {one}, {one})"})] for one in chances]
 
 
@@ -209,13 +209,21 @@ class LeastSquares(Learner):
         return [fit.intercept, *fit.coefficients]
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
+        return self._fit_variants([self], training)[0]
+
+    def shared_work(self) -> Learner:
+        return replace(self, penalty=0.0)
+
+    def _fit_variants(
+        self, variants: Sequence[LeastSquares], training: TrainingSet
+    ) -> list[list[Transformer]]:
         rows, names = training.as_columns(), [*training.value_names, "label"]
         if self.bags:
             samples = summarise_bootstraps(rows, names, "draw", self.bags)
         else:
             samples = [summarise(rows, names)]
-        line = np.mean([self._line(sample) for sample in samples if sample.count], axis=0)
-        return [Formula({"predicted": _linear_formula(line)})]
+        lines = ([one._line(sample) for sample in samples if sample.count] for one in variants)
+        return [[Formula({"predicted": linear_formula(np.mean(own, axis=0))})] for own in lines]
 
 
 @dataclass(frozen=True)
@@ -291,62 +299,64 @@ class Forest(Learner):
 class Boosted(Learner):
     """Up to ``trees`` gradient-boosted trees, of which those are kept that serve a holdout best.
 
-    Boosting ends once ``patience`` trees in a row have not lowered the held-out loss. Each tree
-    sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
+    Boosting ends once ``patience`` trees in a row have not lowered the held-out loss; it warns if
+    the limit ends it first. Each tree takes the share ``step`` of a Newton step and sees
+    ``row_share`` of the rows, and each split sees ``feature_share`` of the features.
     """
 
-    trees: int = 50
+    trees: int = 1_000
     max_depth: int = 3
-    step: float = 0.15
+    step: float = 0.3
     min_leaf: int = 20
     holdout: float = 0.1
     patience: int = 5
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    def estimator(self, is_regression: bool) -> GBTClassifier | GBTRegressor:
-        """Spark ML's booster with these settings."""
-        return (GBTRegressor if is_regression else GBTClassifier)(
-            weightCol="weight",
-            maxIter=self.trees,
+    def booster(self, training: TrainingSet) -> Booster:
+        """A run with these settings that has no trees yet."""
+        if not training.is_regression and len(training.labels.per_class) > 2:
+            raise ValueError("Boosted trees tell two classes apart; wrap them in OneAgainstRest")
+        return Booster(
+            training.rows,
+            SQUARED_ERROR if training.is_regression else LOG_LOSS,
+            self.step,
+            self.holdout,
             maxDepth=self.max_depth,
-            stepSize=self.step,
             minInstancesPerNode=self.min_leaf,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=DEFAULT_SEED,
         )
 
+    def finish(self, booster: Booster) -> list[Transformer]:
+        """Carry a run on to its end, and return the stages of its best trees."""
+        booster.grow(self.trees, self.patience)
+        if booster.has_holdout and len(booster.rounds) - booster.best_count < self.patience:
+            log.warning("Boosting was still improving at its limit of %d trees", self.trees)
+        return [booster.best_model()]
+
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        if not training.is_regression and len(training.labels.per_class) > 2:
-            raise ValueError("Boosted trees tell two classes apart; wrap them in OneAgainstRest")
-        estimator, held = self.estimator(training.is_regression), F.col("draw") < self.holdout
-        rest, held_out = training.rows.where(~held), training.rows.where(held)
-        if self.holdout and 0 < held_out.count() < training.labels.rows:
-            model = boost_patiently(estimator, rest, held_out, self.patience).best_model()
-        else:
-            model = estimator.fit(training.rows)
-        return answering(model, training.is_regression)
+        with fitting_slots:
+            return self.finish(self.booster(training))
+
 
+class NeighbourList(TableStage):
+    """Adds a ``column`` that lists the label and distance of each row's nearest training rows.
 
-class NeighbourVote(TableStage):
-    """Answers with the labels of the nearest training rows."""
+    Rows that have the column already are left alone, so several votes can share one search.
+    """
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        if self["column"] in rows.columns:
+            return rows
         rows = materialize(rows.withColumn("_spot", F.xxhash64("feature_values")))
         spots = as_points(rows, "_spot", F.col("feature_values")).dropDuplicates(["id"])
-        index = NeighbourIndex(self.tables["donors"], self["count"])
-        mean = inverse_distance_mean if self["by_distance"] else F.avg
-        value = F.col("value")
-        if self["classes"]:
-            shares = [mean((value == place).cast("double")) for place in range(self["classes"])]
-            votes = [share * weight for share, weight in zip(shares, self["class_weights"])]
-            answer = F.array(*[vote / sum(votes) for vote in votes]).alias("probabilities")
-        else:
-            answer = mean(value).alias("predicted")
+        kind = CentroidLayout if self["width"] > _WIDEST_AXIS_CUTS else BlockLayout
+        index = NeighbourIndex(self.tables["donors"], self["count"], kind)
         neighbours = index.nearest(spots, Distance(self["distance"]), reach=self["reach"])
-        answers = neighbours.groupBy(F.col("id").alias("_spot")).agg(answer)
-        return look_up(rows, answers, ["_spot"]).drop("_spot")
+        listed = F.sort_array(F.collect_list(F.struct("rank", "distance", "value")))
+        lists = neighbours.groupBy(F.col("id").alias("_spot")).agg(listed.alias(self["column"]))
+        return look_up(rows, lists, ["_spot"]).drop("_spot")
 
 
 @dataclass(frozen=True)
@@ -363,9 +373,37 @@ class Neighbours(Learner):
     balanced: bool = False
     reach: float = 1.0
 
+    def _vote(self, column: str, labels: LabelCounts) -> Formula:
+        """Where some neighbours lie at distance 0, weighting by distance hears only those."""
+        by_distance = f"IF({column}[0].distance = 0, double(one.distance = 0), 1 / one.distance)"
+        voters, say = f"slice({column}, 1, {self.count})", by_distance if self.by_distance else "1"
+
+        def total(value: str) -> str:
+            return f"aggregate({voters}, 0D, (sum, one) -> sum + {say} * {value})"
+
+        if labels.per_class is None:
+            return Formula({"predicted": f"{total('one.value')} / {total('1')}"})
+        sizes = [max(size, 1) if self.balanced else 1 for size in labels.per_class]
+        votes = [f"{total(f'int(one.value = {at})')} / {size}" for at, size in enumerate(sizes)]
+        shares = ", ".join(f"{vote} / ({' + '.join(votes)})" for vote in votes)
+        return Formula({"probabilities": f"array({shares})"})
+
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        donors = as_points(training.rows, "draw", F.col("feature_values"), "label")
-        sizes = training.labels.per_class or ()
-        weights = [1 / max(size, 1) if self.balanced else 1 for size in sizes]
-        state = {"classes": len(sizes), "class_weights": weights, **vars(self)}
-        return [NeighbourVote({"donors": donors}, **state)]
+        search, vote = self._fit_variants([self], training)[0]
+        return [search, vote, Formula({}, drop=(search["column"],))]
+
+    def shared_work(self) -> Learner:
+        return Neighbours(distance=self.distance, reach=self.reach)
+
+    def _fit_variants(
+        self, variants: Sequence[Neighbours], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        search = NeighbourList(
+            {"donors": as_points(training.rows, "draw", F.col("feature_values"), "label")},
+            column=f"_neighbours_{uuid.uuid4().hex}",
+            count=max(variant.count for variant in variants),
+            width=training.width,
+            distance=self.distance,
+            reach=self.reach,
+        )
+        return [[search, one._vote(search["column"], training.labels)] for one in variants]

@@ -34,15 +34,21 @@ class _RidgeClassifier:
         self._system += shrinkage * np.eye(len(variances))
 
     def path(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per size, the places of the features kept, and the intercept followed by all weights."""
-        ranked = np.arange(len(self._pull))
+        """Per size, the places of the features kept, and the intercept followed by all weights.
+
+        The system is inverted once. Each feature then leaves by a rank-one downdate of the inverse,
+        which costs the square of the width where a new solution would cost its cube.
+        """
+        ranked, inverse = np.arange(len(self._pull)), np.linalg.inv(self._system)
+        weights = inverse @ self._pull
         for size in sizes:
-            kept = np.sort(ranked[:size])
-            weights = np.linalg.solve(self._system[np.ix_(kept, kept)], self._pull[kept])
-            slopes = np.zeros(len(self._pull))
-            slopes[kept] = weights / self._scales[kept]
+            for gone in ranked[size:]:
+                influence = inverse[:, gone] / inverse[gone, gone]
+                weights -= influence * weights[gone]
+                inverse -= np.outer(influence, inverse[gone])
+            kept, slopes = np.sort(ranked[:size]), weights / self._scales
             yield kept, np.append(self._means[-1] - self._means[:-1] @ slopes, slopes)
-            ranked = kept[np.argsort(-np.abs(weights).round(10), kind="stable")]
+            ranked = kept[np.argsort(-np.abs(weights[kept]).round(10), kind="stable")]
 
 
 def eliminate_with_ridge(

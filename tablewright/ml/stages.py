@@ -82,13 +82,18 @@ class ProbabilityArray(Stage):
 
 
 class FeatureSubset(Stage):
-    """Narrows the vector ``features``, which trees read, to some ``places`` of all values."""
+    """Narrows the encoded features to some ``places``, until the stage :meth:`undoing` it."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        places = array_literal(self["places"], "int")
-        vector = array_to_vector(F.transform(places, lambda place: F.col("feature_values")[place]))
+        places, whole = array_literal(self["places"], "int"), F.col("feature_values")
+        values = {"_all_values": whole, "feature_values": F.transform(places, lambda at: whole[at])}
         size = {"ml_attr": {"num_attrs": len(self["places"])}}
-        return rows.drop("features").select("*", vector.alias("features", metadata=size))
+        vector = array_to_vector("feature_values").alias("features", metadata=size)
+        return rows.drop("features").withColumns(values).select("*", vector)
+
+    def undoing(self) -> Formula:
+        """The stage that brings all of ``feature_values`` back."""
+        return Formula({"feature_values": "_all_values"}, drop=("_all_values", "features"))
 
 
 class LeafAverage(Stage):

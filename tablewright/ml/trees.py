@@ -1,18 +1,22 @@
-"""Looking inside the tree models that Spark ML has fitted."""
+"""Looking inside the tree models that Spark ML has fitted, and adding boosted ones up."""
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.ml.stages import Stage
+from tablewright.operators.batches import stack_lists
 from tablewright.runtime import fresh_folder
 
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
@@ -36,8 +40,69 @@ class Leaf:
     value: float
 
 
+def node_arrays(leaves: Sequence[Leaf]) -> dict[str, list]:
+    """A tree as lists over its nodes, with the root first.
+
+    A row goes on to node ``left``, or to the one after it if its ``feature`` is above ``cut``.
+    A leaf has a ``value`` and leads to itself.
+    """
+    nodes, numbers = {}, {(): 0}
+    for leaf in leaves:
+        for depth, step in enumerate(leaf.path):
+            route = leaf.path[:depth]
+            if numbers[route] not in nodes:
+                nodes[numbers[route]] = (step.feature, step.threshold, len(numbers), 0.0)
+                for above in (False, True):
+                    numbers[*route, step._replace(above=above)] = len(numbers)
+        nodes[numbers[leaf.path]] = (0, sys.float_info.max, numbers[leaf.path], leaf.value)
+    columns = zip(*(nodes[number] for number in range(len(nodes))))
+    return dict(zip(("feature", "cut", "left", "value"), map(list, columns)))
+
+
+class BoostedTrees(Stage):
+    """Adds ``trees`` of :func:`node_arrays` to ``start``: the prediction, or class 1's log-odds."""
+
+    def leaves(self) -> list[Leaf]:
+        """The start as a leaf that every row reaches, and the leaves of all trees."""
+        leaves = [Leaf((), self["start"])]
+        for tree in self["trees"]:
+            pending = [(0, ())]
+            for node, path in pending:
+                if tree["left"][node] == node:
+                    leaves.append(Leaf(path, tree["value"][node]))
+                    continue
+                for above in (False, True):
+                    step = Condition(tree["feature"][node], above, tree["cut"][node])
+                    pending.append((tree["left"][node] + above, (*path, step)))
+        return leaves
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        start, parts = self["start"], ("feature", "cut", "left", "value")
+        trees = [[np.array(tree[part]) for part in parts] for tree in self["trees"]]
+
+        def margins(lists: pa.Array) -> pa.Array:
+            values, total = stack_lists(lists), np.full(len(lists), start)
+            firsts = np.arange(len(lists)) * values.shape[1]
+            for feature, cut, left, value in trees:
+                nodes, before = np.zeros(len(lists), int), None
+                while not np.array_equal(nodes, before):
+                    is_above = values.take(firsts + feature[nodes]) > cut[nodes]
+                    nodes, before = left[nodes] + is_above, nodes
+                total += value[nodes]
+            return pa.array(total)
+
+        margin = F.arrow_udf(margins, "double")("feature_values")
+        if self["is_regression"]:
+            return rows.withColumn("predicted", margin)
+        chances = rows.withColumn("_chance", 1 / (1 + F.exp(-margin)))
+        both = F.array(1 - F.col("_chance"), "_chance")
+        return chances.withColumn("probabilities", both).drop("_chance")
+
+
 def leaves_of(trees: Transformer) -> list[Leaf]:
     """All leaves of a tree or an ensemble, in the order in which ``leafCol`` numbers them."""
+    if isinstance(trees, BoostedTrees):
+        return trees.leaves()
     leaves, open_branches, weight = [], {}, 1.0
     for line in trees.toDebugString.splitlines():
         if found := _TREE.fullmatch(line):
@@ -100,17 +165,25 @@ def leaf_answers(trees: Transformer, min_split: int = 0) -> list[list[list[float
 
 def tree_stage(model: PipelineModel) -> Transformer | None:
     """The pipeline's tree model; None if its training rows left nothing to split."""
-    return next((stage for stage in model.stages if hasattr(type(stage), "toDebugString")), None)
+    for stage in model.stages:
+        if isinstance(stage, BoostedTrees) or hasattr(type(stage), "toDebugString"):
+            return stage
+    return None
 
 
 def split_shares(model: PipelineModel) -> dict[str, float]:
     """Each encoded feature's share of the splits in a pipeline of an encoder and trees."""
     trees, names = tree_stage(model), model.stages[0].names
-    splits = Counter(re.findall(r"If \(feature (\d+) ", trees.toDebugString) if trees else [])
-    return {name: splits[str(place)] / (splits.total() or 1) for place, name in enumerate(names)}
+    paths = [leaf.path for leaf in leaves_of(trees)] if trees else []
+    # Each split is the last turn upwards on the way to exactly one leaf.
+    turns = ([step.feature for step in path if step.above] for path in paths)
+    splits = Counter(features[-1] for features in turns if features)
+    return {name: splits[place] / (splits.total() or 1) for place, name in enumerate(names)}
 
 
 def gain_shares(model: PipelineModel, width: int) -> list[float]:
     """For each of the ``width`` features that the trees saw, its share of the impurity removed."""
     trees = tree_stage(model)
+    if isinstance(trees, BoostedTrees):
+        return trees["gain_shares"]
     return trees.featureImportances.toArray().tolist() if trees else [0.0] * width

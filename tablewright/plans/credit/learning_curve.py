@@ -10,15 +10,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.boosting import boost_patiently, losses_by_tree_count
-from tablewright.ml.learners import Boosted, answering
+from tablewright.ml.learners import Boosted
 from tablewright.ml.preparation import learn_encoder
 from tablewright.ml.tasks import TrainingSet
 from tablewright.ml.training import save_model
 from tablewright.plans import job
 from tablewright.plans.credit.applications import read_labelled
 from tablewright.plans.credit.screening import numeric_task
-from tablewright.runtime import cached, only_row, parallel_map, small_table
+from tablewright.runtime import only_row, parallel_map, small_table
 from tablewright.sources.outputs import OutputFolder
 
 _CURVE = """
@@ -46,26 +45,29 @@ def boosting_learning_curve(
     and its model is saved with the ``best`` number of trees. All runs hold out the same tenth.
     """
     output, applications = OutputFolder(spark, output_dir), read_labelled(spark, data_dir)
-    task, learner = numeric_task(applications), Boosted(trees, max_depth, learning_rate)
-    rows = task.arrange(task.labelled(applications), learner.values_per_task)
+    task = numeric_task(applications)
+    rows = task.arrange(task.labelled(applications), Boosted.values_per_task)
     least, greatest = only_row(rows.agg(F.min("draw"), F.max("draw")))
     if least == greatest:
         return small_table(spark, [], _CURVE)
-    held = F.col("draw") < min(max(learner.holdout, math.nextafter(least, 1)), greatest)
+    holdout = min(max(Boosted.holdout, math.nextafter(least, 1)), greatest)
+    learner = Boosted(trees, max_depth, learning_rate, holdout=holdout, patience=patience)
+    held = F.col("draw") < holdout
     encoder = learn_encoder(rows.where(~held), task.features, scaled=False)
-    training, held_out = (
-        TrainingSet.encode(rows.where(member), encoder, labels).rows
-        for member, labels in zip([~held, held], task.count_labels(rows, [~held, held]))
-    )
+    labels, held_labels = task.count_labels(rows, [~held, held])
+    encoded = TrainingSet.encode(rows, encoder, labels)
+    weight = F.when(held, held_labels.balancing_weight()).otherwise(F.col("weight"))
+    training = replace(encoded, rows=encoded.rows.withColumn("weight", weight))
 
     def curve(percents: tuple[int, int]) -> list[tuple]:
         variant = replace(learner, row_share=percents[0] / 100, feature_share=percents[1] / 100)
-        run = boost_patiently(variant.estimator(is_regression=False), training, held_out, patience)
-        model = PipelineModel([encoder, *answering(run.best_model(), is_regression=False)])
+        run = variant.booster(training)
+        model = PipelineModel([encoder, *variant.finish(run)])
         save_model(model, output, "boosted_rows_{}_features_{}".format(*percents))
-        losses = zip(losses_by_tree_count(run.grown, training), run.losses)
-        return [(*percents, n, *both, n == run.best_count) for n, both in enumerate(losses, 1)]
+        return [
+            (*percents, count, one.training_loss, one.held_out_loss, count == run.best_count)
+            for count, one in enumerate(run.rounds, start=1)
+        ]
 
-    with cached(training, held_out):
-        curves = parallel_map(curve, dict.fromkeys(product((100, row_pct), (100, feature_pct))))
+    curves = parallel_map(curve, dict.fromkeys(product((100, row_pct), (100, feature_pct))))
     return small_table(spark, [row for points in curves for row in points], _CURVE)

@@ -14,7 +14,6 @@ from tablewright.ml.ensembles import BaggedLogistic
 from tablewright.ml.learners import Logistic
 from tablewright.ml.ridge_elimination import eliminate_with_ridge
 from tablewright.ml.search import grid
-from tablewright.ml.shortlists import ELIMINATION_STEP
 from tablewright.ml.training import release, rows_of
 from tablewright.ml.tuned import Recipe, tune_classifier
 from tablewright.operators.reshaping import union_all
@@ -39,14 +38,14 @@ def default_model_release(
     data_dir: str,
     output_dir: str | None = None,
     prepared_dir: str | None = None,
-    step: float = ELIMINATION_STEP,
+    step: float = 0.0,
     folds: int = 5,
     trial_count: int = 20,
 ) -> DataFrame:
     """Select features, tune, set the threshold and save a default model per history cohort.
 
     Training reads only the wide table, which is built first unless ``prepared_dir`` holds it.
-    Elimination removes the share ``step`` of the features at a time, or one if that is 0. It goes
+    Elimination removes one feature at a time, unless a share ``step`` of them is given. It goes
     by ridge weight, since the released model is linear too. Every applicant of both cohorts,
     labelled or not, is then scored by the reloaded model. A cohort whose training rows lack an
     outcome gets no model and no rows.

@@ -151,10 +151,14 @@ def lending_vote_thresholds(
     prepared_dir: str | None = None,
     trained_dir: str | None = None,
     boosted_trees: int = Boosted.trees,
+    tree_depth: int = _SHARED_VOTERS["tree"].max_depth,
+    reach: float = 1.0,
 ) -> DataFrame:
     """Test results at every threshold of the two saved forests and of a vote of other families.
 
     ``best`` marks each model's greatest F1. A report gives the test scores of the vote's members.
+    Neighbours are exact unless their ``reach`` is below 1; ``approx_similar_borrowers`` measures
+    what each reach finds and costs.
     """
     output = OutputFolder(spark, output_dir)
     prepared_dir = prepared_dir or prepare_loans(spark, data_dir, output)
@@ -162,6 +166,8 @@ def lending_vote_thresholds(
 
     def test_answers(name: str) -> DataFrame:
         task, voters = CLASSIFIER_TASKS[name], {**VOTERS[name], "boosted": Boosted(boosted_trees)}
+        voters["tree"] = replace(voters["tree"], max_depth=tree_depth)
+        voters["neighbours"] = replace(voters["neighbours"], reach=reach)
         if name == ACCEPTANCE:
             rows = split_decisions(spark, data_dir, output, prepared_dir)
         else:

@@ -24,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# One JVM that runs thousands of short jobs, as searches on small tables do, gains from these.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.broadcast.blockSize": "128k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def start_session(

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tablewright.session import start_session
+from tablewright.session import SINGLE_MACHINE_SETTINGS, start_session
 from tests.support import settings, write_rough_copy
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     test_settings = {
+        **SINGLE_MACHINE_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

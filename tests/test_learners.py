@@ -3,12 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tablewright.ml import ensembles, learners
+from tablewright.ml import boosting, ensembles, learners
 from tablewright.ml.logit import LogitSpec, LogitTable, logit_inference
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
+from tablewright.ml.stages import Formula, TableStage
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_best, fit_model, load_model, save_model
 from tablewright.ml.trees import leaves_of, split_shares, tree_stage
@@ -154,13 +156,37 @@ def test_unseen_levels_and_empty_columns_encode_as_zeros(spark):
     assert later.select(F.col("feature_values")).collect() == [([0, 0, 0],), ([0, 1, 0],)]
 
 
-def test_boosting_keeps_its_settings_and_its_holdout_on_few_rows(planted):
+def test_boosting_keeps_its_settings_and_its_holdout_on_few_rows(planted, monkeypatch):
     learner = learners.Boosted(min_leaf=40, row_share=0.9, feature_share=0.8, patience=2)
-    unlearnable = Task(("id",), "x", FeatureRoles(numeric=("y", "noise")))
-    trees = tree_stage(fit_model(planted.where("id < 150"), unlearnable, learner))
-    settings = (trees.getMinInstancesPerNode(), trees.getSubsamplingRate())
-    assert (*settings, trees.getFeatureSubsetStrategy()) == (40, 0.9, "0.8")
-    assert trees.getNumTrees < learner.trees
+    unlearnable, grown = Task(("id",), "x", FeatureRoles(numeric=("y", "noise"))), []
+    monkeypatch.setattr(boosting, "leaves_of", lambda tree: grown.append(tree) or leaves_of(tree))
+    kept = tree_stage(fit_model(planted.where("id < 150"), unlearnable, learner))["trees"]
+    for tree in grown:
+        settings = (tree.getMinInstancesPerNode(), tree.getSubsamplingRate())
+        assert (*settings, tree.getFeatureSubsetStrategy()) == (40, 0.9, "0.8")
+    assert len(kept) + 2 == len({tree.getSeed() for tree in grown}) < 50
+
+
+def test_neighbour_votes_that_share_a_search_equal_those_that_do_not(first_folds):
+    fold = first_folds["flag"]
+    votes = [learners.Neighbours(3, by_distance=True, balanced=True), learners.Neighbours(9)]
+    training, rows = fold.training_set(fold.encoder()), fold.encoder().transform(fold.held_out)
+    alone, shared = (
+        sorted(PipelineModel(stages).transform(rows).select("id", "probabilities").collect())
+        for stages in (votes[0].fit(training), votes[0].fit_variants(votes, training)[0])
+    )
+    assert alone == shared
+
+
+def test_a_save_that_stops_halfway_leaves_the_earlier_model_in_use(spark, tmp_path):
+    output, rows = OutputFolder(spark, tmp_path), spark.range(1)
+    save_model(PipelineModel([Formula({"predicted": "1"})]), output, "model")
+    unwritable = TableStage({"rows": rows.selectExpr("string(raise_error('made up')) AS fault")})
+    with pytest.raises(PySparkException, match="made up"):
+        save_model(PipelineModel([Formula({"predicted": "2"}), unwritable]), output, "model")
+    assert load_model(output, "model").transform(rows).first().predicted == 1
+    save_model(PipelineModel([Formula({"predicted": "3"})]), output, "model")
+    assert load_model(output, "model").transform(rows).first().predicted == 3
 
 
 def test_both_logistic_solvers_reach_the_same_model(first_folds):

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.ml.boosting import stopping_point
 from tablewright.ml.learners import Tree
 from tablewright.ml.preparation import FeatureRoles, learn_statistics
 from tablewright.ml.selection import eliminate_with_trees, elimination_sizes
@@ -54,11 +53,6 @@ def test_statistics_of_overlapping_sets_equal_those_of_each_set(spark):
         assert statistics.levels["kind"] == own.kind.value_counts().to_dict()
 
 
-def test_patience_outlasts_a_setback_but_not_a_tie():
-    assert stopping_point([5, 6, 4, 4, 4, 1], patience=2) == 5
-    assert stopping_point([5, 6, 4, 4], patience=2) is None
-
-
 def test_each_boosting_run_ends_in_patience_and_keeps_its_best_trees(spark, small_data, tmp_path):
     curves = boosting_learning_curve(spark, small_data, tmp_path, 3, max_depth=1).toPandas()
     runs = curves.set_index("tree_count").groupby(["row_pct", "feature_pct"])
@@ -68,7 +62,7 @@ def test_each_boosting_run_ends_in_patience_and_keeps_its_best_trees(spark, smal
         assert list(run.index) == list(range(1, best + 4)) and list(run.index[run.best]) == [best]
         assert run.train_loss.iloc[-1] < run.train_loss.iloc[0]
         name = f"boosted_rows_{row_pct}_features_{feature_pct}"
-        assert tree_stage(load_model(OutputFolder(spark, tmp_path), name)).getNumTrees == best
+        assert len(tree_stage(load_model(OutputFolder(spark, tmp_path), name))["trees"]) == best
 
 
 def test_neighbour_scores_match_comparing_all_pairs(spark, rough_data):

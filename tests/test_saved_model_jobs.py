@@ -1,5 +1,7 @@
 """Training from stored tables alone, and the jobs that score, explain and challenge the results."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -168,9 +170,10 @@ def test_a_cohort_with_one_outcome_gets_no_model(spark, prepared, tmp_path):
 def test_the_released_status_model_carries_its_choices(spark, prepared, tmp_path):
     rows = loan_status_release(spark, NO_RAW_TABLES, tmp_path, prepared, 0.4, 2, 4).toPandas()
     _, settings = assert_reports_lead_to(chosen := rows.iloc[0], tmp_path, TUNED_STATUS)
-    assert settings == f'{{"min_split": {chosen.min_split}, "min_leaf": {chosen.min_leaf}}}'
     flagged = rows.charged_off_probability > rows.threshold
     assert rows.id.is_unique and (flagged == (rows.predicted == "Charged Off")).all()
     encoder, forest, *_ = load_model(OutputFolder(spark, tmp_path), TUNED_STATUS).stages
     assert sorted(encoder.inputs) == chosen.features.split(",")
     assert (forest.getNumTrees, forest.getMinInstancesPerNode()) == (100, chosen.min_leaf)
+    shipped = {"min_split": chosen.min_split, "min_leaf": chosen.min_leaf}
+    assert json.loads(settings) == {**shipped, "max_depth": forest.getMaxDepth()}
