@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,9 @@ WORD = f"[^{BLANKS}]+"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_setting_lock = threading.Lock()
+_open_blocks: dict[SparkSession, tuple[int, str]] = {}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts. A lone small file, which one task would read, is dealt to all cores."""
@@ -69,16 +74,30 @@ def fields_of(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Switch the session's clean-up on until the last of any overlapping blocks has ended."""
+    with _setting_lock:
+        blocks, before = _open_blocks.get(spark, (0, spark.conf.get(_FREE_SHUFFLE_FILES)))
+        _open_blocks[spark] = (blocks + 1, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            blocks, before = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = (blocks - 1, before)
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
     The shuffle files behind them are freed as soon as the table is complete.
     """
-    spark = rows.sparkSession
-    path, before = fresh_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
+    with _freeing_shuffle_files(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)

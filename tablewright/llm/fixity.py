@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import stored
 from tablewright.llm.warc import locate
-from tablewright.runtime import broadcast_if_small, only_row
+from tablewright.runtime import broadcast_if_small, only_row, small_table
 
 _LEAVES = "file string, position long, start long, end long, sha256 string, bytes_found long"
+_FAULTS = "file string, ordinal long, replica string, fault string"
 _NODE = ["file", "position"]
 _RECORDS_PER_READ = 256
 _NO_FILE = -1
@@ -117,6 +118,7 @@ def audit_replicas(index: DataFrame, replicas: Mapping[str, str], fan_out: int =
     ``extended`` if bytes follow the last one, and otherwise ``altered``. Inserted or deleted bytes
     displace, and so damage, all later records of a file. Files outside the index are not read.
     Index rows without a place are skipped, repeated ones count once, and no rows give no rows.
+    Neither do no replicas.
     """
     index = index.drop("replica", "fault").dropna(subset=["file", "ordinal", "offset", "length"])
     index = stored(index.dropDuplicates(["file", "ordinal"]), "audited-index")
@@ -131,7 +133,7 @@ def audit_replicas(index: DataFrame, replicas: Mapping[str, str], fan_out: int =
     damaged = [
         differing_nodes(merkle_trees(index, folder, fan_out), expected)[-1]
         .select("file", "position", F.lit(name), fault)
-        .toDF("file", "ordinal", "replica", "fault")
         for name, folder in replicas.items()
     ]
-    return index.join(reduce(DataFrame.union, damaged), ["file", "ordinal"])
+    intact = small_table(index.sparkSession, [], _FAULTS)
+    return index.join(reduce(DataFrame.union, damaged, intact), ["file", "ordinal"])

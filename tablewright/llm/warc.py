@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from io import BufferedReader
 from itertools import chain
 from urllib.parse import quote
 
@@ -28,6 +29,7 @@ _INDEX = "file string, ordinal long, offset long, length long, sha256 string, ur
 _READ_BYTES = 2**16
 _BATCH_BYTES = 2**23
 _GZIP_WINDOW = 31
+_GZIP_START = b"\x1f\x8b\x08"
 
 
 def locate(folder: str) -> tuple[fs.FileSystem, str]:
@@ -93,46 +95,71 @@ def write_warc(
     return stored(chosen.mapInArrow(write, schema), "warc-index")
 
 
-def _records(file: pa.NativeFile) -> Iterator[dict]:
-    ordinal, offset, unread = 0, 0, file.read(_READ_BYTES)
-    while unread:
-        inflater, digest, parts, length = zlib.decompressobj(_GZIP_WINDOW), hashlib.sha256(), [], 0
-        while not inflater.eof:
-            if not unread:
-                raise EOFError(f"The record at offset {offset} is cut off")
-            parts.append(inflater.decompress(unread))
-            used = len(unread) - len(inflater.unused_data)
-            digest.update(unread[:used])
-            length, unread = length + used, inflater.unused_data or file.read(_READ_BYTES)
-        head, _, block = b"".join(parts).partition(b"\r\n\r\n")
-        fields = (line.decode(errors="replace").partition(":") for line in head.split(b"\r\n"))
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        yield {
-            "ordinal": ordinal,
-            "offset": offset,
-            "length": length,
-            "sha256": digest.hexdigest(),
-            "url": headers.get("warc-target-uri"),
-            "payload": block[: int(headers["content-length"])],
-        }
-        ordinal, offset = ordinal + 1, offset + length
+def _record_at(file: BufferedReader, offset: int) -> dict:
+    inflater, digest, parts, length = zlib.decompressobj(_GZIP_WINDOW), hashlib.sha256(), [], 0
+    file.seek(offset)
+    while not inflater.eof:
+        if not (unread := file.read(_READ_BYTES)):
+            raise ValueError("The record is cut off")
+        parts.append(inflater.decompress(unread))
+        used = len(unread) - len(inflater.unused_data)
+        digest.update(unread[:used])
+        length += used
+    head, _, block = b"".join(parts).partition(b"\r\n\r\n")
+    fields = (line.decode(errors="replace").partition(":") for line in head.split(b"\r\n"))
+    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    if not head.startswith(b"WARC/") or "content-length" not in headers:
+        raise ValueError("The record lacks its WARC headers")
+    return {
+        "length": length,
+        "sha256": digest.hexdigest(),
+        "url": headers.get("warc-target-uri"),
+        "payload": block[: int(headers["content-length"])],
+    }
+
+
+def _next_member(file: BufferedReader, offset: int, size: int) -> int:
+    """The first place after ``offset`` at which a gzip member may begin, or the file's size."""
+    for start in range(offset + 1, size, _READ_BYTES):
+        file.seek(start)
+        if (found := file.read(_READ_BYTES + len(_GZIP_START)).find(_GZIP_START)) >= 0:
+            return start + found
+    return size
+
+
+def _records(file: BufferedReader, size: int) -> Iterator[dict]:
+    """The readable records, and one entry for each stretch of bytes between them."""
+    offset, stretch = 0, None
+    while offset < size:
+        try:
+            record = _record_at(file, offset)
+        except (ValueError, zlib.error) as error:
+            stretch = stretch or {"offset": offset, "damage": str(error)}
+            offset = _next_member(file, offset, size)
+            stretch["length"] = offset - stretch["offset"]
+        else:
+            yield from filter(None, [stretch, record | {"offset": offset}])
+            offset, stretch = offset + record["length"], None
+    yield from filter(None, [stretch])
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The index columns and the ``payload`` of every record in a folder's ``.warc.gz`` files.
 
-    Files are streamed, so their size does not matter. A damaged one is an error.
+    Files are streamed, so their size does not matter. Bytes that are cut off, corrupt or without
+    WARC headers form one row up to the next readable record. It has no payload, and says what is
+    wrong in ``damage``. Other files are ignored, and an empty file or folder gives no rows.
     """
-    schema = StructType.fromDDL(f"{_INDEX}, payload binary")
+    schema = StructType.fromDDL(f"{_INDEX}, payload binary, damage string")
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (system, root), rows, size = locate(folder), [], 0
         for name in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            with system.open_input_stream(f"{root}/{name}", compression=None) as file:
-                for record in _records(file):
-                    rows.append(record | {"file": name})
-                    size += record["length"] + len(record["payload"])
+            with BufferedReader(system.open_input_file(f"{root}/{name}"), _BATCH_BYTES) as file:
+                for ordinal, record in enumerate(_records(file, file.raw.size())):
+                    rows.append(record | {"file": name, "ordinal": ordinal})
+                    size += record["length"] + len(record.get("payload", b""))
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0

@@ -1,12 +1,15 @@
 """WARC round trips, and audits of replicas whose damage is made up for the test."""
 
 import gzip
+import hashlib
+import random
 import shutil
 from collections import Counter
 
 import pytest
 
 from tablewright.llm.fixity import audit_replicas, differing_nodes, merkle_trees
+from tablewright.llm.queries import damaged_records
 from tablewright.llm.warc import read_warc, write_warc
 from tablewright.runtime import small_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
@@ -80,3 +83,28 @@ def test_one_flipped_bit_opens_one_branch(spark, archive, tmp_path):
 def test_no_rows_give_no_rows(spark, tmp_path):
     index = write_warc(small_table(spark, [], PAGE_COLUMNS), str(tmp_path), DATE)
     assert audit_replicas(index, {"primary": str(tmp_path)}).count() == index.count() == 0
+    assert read_warc(spark, str(tmp_path)).count() == 0
+
+
+def test_no_replicas_have_no_faults(archive):
+    assert audit_replicas(archive[1], {}).count() == 0
+
+
+def test_the_audit_and_the_reader_agree_with_hashing_every_record(spark, archive, tmp_path):
+    (folder, index), draw = archive, random.Random(0)
+    mirror = shutil.copytree(folder, tmp_path / "mirror")
+    for path in sorted(mirror.iterdir()):
+        flip_bit(path, draw.randrange(path.stat().st_size))
+        path.write_bytes(path.read_bytes()[:-5])
+    (mirror / "foreign.warc.gz").write_bytes(gzip.compress(b"no record"))
+    intact, damaged = set(), set()
+    for row in index.collect():
+        found = hashlib.sha256((mirror / row.file).read_bytes()[row.offset :][: row.length])
+        (intact if found.hexdigest() == row.sha256 else damaged).add((row.file, row.offset))
+
+    audited = damaged_records(spark, str(folder), str(mirror))
+    assert set(audited.select("file", "offset").collect()) == damaged
+    rows = read_warc(spark, str(mirror)).collect()
+    assert intact <= {(row.file, row.offset) for row in rows if row.damage is None}
+    assert {row.file for row in rows if row.damage} == {path.name for path in mirror.iterdir()}
+    assert sum(row.length for row in rows) == sum(path.stat().st_size for path in mirror.iterdir())
