@@ -11,6 +11,9 @@ REPORTS = (
     queries.packed_pieces,
     queries.language_model_scores,
     queries.token_counts,
+    queries.formatted_chats,
+    queries.document_fingerprints,
+    queries.damaged_records,
     queries.page_articles,
     queries.spelling_variants,
     queries.verified_copy,

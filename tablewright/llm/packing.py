@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import bounded_batches, bounds_of, ranges
 from tablewright.llm.bin_completion import complete_bins
 from tablewright.llm.corpus import stored, whole_text
 from tablewright.llm.tokenizing import WordMemo, broadcast_tokenizer
+from tablewright.operators.ordering import with_row_numbers
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH_BYTES = 2**22
@@ -89,30 +89,35 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
-    Pieces are dealt at random into pools of about ``pool_pieces``, and a task packs each pool by
-    bin completion. When a pool's search steps run out it keeps its best packing, so every piece
-    is placed exactly once, equal ones too. Ties go by ``doc_id`` and ``piece``.
+    Pieces are dealt in the order of a hash into pools of at most ``pool_pieces``, so the packing
+    does not depend on the files that they came from. A task packs each pool by bin completion, for
+    which it needs only the lengths. When a pool's search steps run out it keeps its best packing,
+    so every piece is placed exactly once, equal ones too. Ties go by ``doc_id`` and ``piece``.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces, names = pieces.drop("sequence_id", "offset"), ["doc_id", "piece", "length"]
     numbered = pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS at")
     numbered = stored(numbered, "pieces")
     pools = max(1, math.ceil(numbered.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(pool["row"])
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        sequence, offset = _placements(rows["length"].to_pylist(), capacity, steps_per_piece)
+        pool = pool.sort_by([(name, "ascending") for name in (*names, "at")])
+        sequence, offset = _placements(pool["length"].to_pylist(), capacity, steps_per_piece)
         sequence += pool["pool"][0].as_py() * _SEQUENCES_PER_POOL
-        return rows.append_column("sequence_id", [sequence]).append_column("offset", [offset])
+        return pa.table({"at": pool["at"], "sequence_id": sequence, "offset": offset})
 
-    schema = StructType(list(numbered.schema["row"].dataType))
-    schema = schema.add("sequence_id", LongType()).add("offset", LongType())
-    dealt = numbered.select("row", F.pmod(F.xxhash64("at"), F.lit(pools)).alias("pool"))
-    return dealt.groupBy("pool").applyInArrow(pack, schema)
+    outlines = numbered.select("at", *[f"row.{name}" for name in names])
+    shuffled = with_row_numbers(outlines, [], [F.xxhash64(*names), *names, "at"])
+    dealt = shuffled.withColumn("pool", (F.col("row_number") - 1) % pools)
+    places = dealt.groupBy("pool").applyInArrow(pack, "at long, sequence_id long, offset long")
+    return numbered.join(places.hint("shuffle_hash"), "at").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: the ``doc_ids`` and ``offsets`` of its pieces, and all their ``ids``."""
+    """Per ``sequence_id``: the ``doc_ids`` and ``offsets`` of its pieces, and all their ``ids``.
+
+    Null and repeated ids are listed like any other. Other columns are ignored, and no rows give no
+    rows.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

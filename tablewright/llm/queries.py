@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.chat import read_turns, short_and_long_examples, trained_text
 from tablewright.llm.corpus import read_corpus
+from tablewright.llm.fingerprints import with_fingerprints
+from tablewright.llm.fixity import audit_replicas
 from tablewright.llm.language_model import score_bytes, score_words
 from tablewright.llm.main_text import extract_main_text
 from tablewright.llm.manifest import build_manifest
@@ -24,6 +26,7 @@ from tablewright.llm.repeats import bytes_outside, find_repeats
 from tablewright.llm.simhash import near_duplicate_groups
 from tablewright.llm.spelling import count_words, group_variants, letter_runs
 from tablewright.llm.token_counts import count_prefix_tokens, longest_prefix
+from tablewright.llm.warc import read_warc
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKEN_LIMIT = 512
@@ -75,15 +78,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies, with a checksum in place of its token ids."""
-    pieces = cut_into_pieces(docs)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document, with a checksum beside its token ids."""
+    return cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 2,048 tokens."""
-    return packing_layout(read_corpus(spark, data_dir))
+    return pack_pieces(checked_pieces(read_corpus(spark, data_dir)).drop("ids"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> dict:
         trained.update(part["trained"].encode())
         totals["loss_chars"] += len(part["trained"])
         totals["formatted_chars"] += part["chars"]
-        totals["n_examples"] += part["part"] == 0
+        totals["n_examples"] += part["examples"]
     digests = {"turns_sha256": transcript.hexdigest(), "loss_sha256": trained.hexdigest()}
     return {"conv_id": conv_id} | totals | digests
 
@@ -116,23 +118,58 @@ def _digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist(some, _CONVERSATION_DIGESTS)
 
 
-def _read_back(examples: DataFrame) -> DataFrame:
-    parts = examples.select(
+def _readings(examples: DataFrame) -> DataFrame:
+    return examples.select(
         "conv_id",
         "n_turns",
         "part",
         F.when(F.col("is_whole"), read_turns(F.col("text"))).alias("turns"),
         trained_text().alias("trained"),
         F.length("text").alias("chars"),
+        F.expr("int(part = 0) AS examples"),
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
+
+
+def readings_to_hash(examples: DataFrame) -> DataFrame:
+    """What can be read from each part that has to be hashed, and one total of all the others.
+
+    A long conversation has quadratically many parts, but only linearly many are left here.
+    """
+    is_hashed = F.expr("turns IS NOT NULL OR trained <> ''")
+    place = [F.when(is_hashed, F.col(name)).alias(name) for name in ("n_turns", "part")]
+    texts = [F.first(name).alias(name) for name in ("turns", "trained")]
+    totals = [F.sum(name).alias(name) for name in ("chars", "examples")]
+    return _readings(examples).groupBy("conv_id", *place).agg(*texts, *totals)
+
+
+def _digests(readings: DataFrame) -> DataFrame:
+    ordered = readings.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
     return ordered.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGESTS))
 
 
 def chat_examples(turns: DataFrame) -> DataFrame:
-    """Per conversation, the turns and the trained text that can be read back from its examples."""
-    short, long = map(_read_back, short_and_long_examples(turns))
-    return short.union(long)
+    """Per conversation, the turns and the trained text that can be read back from its examples.
+
+    Null texts and roles are empty, null ids form one conversation, and no rows give no rows.
+    """
+    short, long = short_and_long_examples(turns)
+    return _digests(_readings(short)).union(_digests(readings_to_hash(long)))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's number of examples, with digests of what they hold and train on."""
+    return chat_examples(read_corpus(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint."""
+    return with_fingerprints(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def damaged_records(spark: SparkSession, primary_dir: str, mirror_dir: str) -> DataFrame:
+    """The readable records of a folder of WARC files that are damaged in its mirror."""
+    index = read_warc(spark, primary_dir).where("damage IS NULL").drop("payload", "damage")
+    return audit_replicas(index, {"mirror": mirror_dir})
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

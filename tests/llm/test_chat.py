@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat import CONTROL_STRINGS, expand_replies, read_turns, trained_text
-from tablewright.llm.queries import chat_examples
+from tablewright.llm.queries import chat_examples, readings_to_hash
 from tablewright.runtime import small_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 
@@ -76,3 +76,11 @@ def test_the_report_digests_turns_and_trained_text(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert chat_examples(table(spark, [])).count() == 0
+
+
+def test_the_rows_that_are_hashed_grow_linearly_with_a_conversation(spark):
+    turns = spark.range(1_280).selectExpr(
+        "0L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "'ok' AS text"
+    )
+    rows = readings_to_hash(expand_replies(turns)).collect()
+    assert len(rows) == 640 + 10 and sum(row.examples for row in rows) == 640

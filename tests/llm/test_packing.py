@@ -87,3 +87,15 @@ def test_the_report_is_as_tight_as_best_fit(spark, tiny_data):
     pieces = expected_pieces(zip(docs.doc_id, docs.text), 2048)
     assert sorted(row[:5] for row in placed) == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)
     assert assert_gapless(placed, 2048) <= len(best_fit([row.length for row in placed], 2048))
+
+
+def test_many_pools_pack_alike_under_any_file_layout_and_waste_little(spark):
+    pieces = spark.range(2_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS doc_id", "0 AS piece", "1 + pmod(xxhash64(doc_id), 900) AS length"
+    )
+    first, second = (
+        sorted(pack_pieces(layout, pool_pieces=250).collect())
+        for layout in (pieces, pieces.sort("length").repartition(5))
+    )
+    least = sum(row.length for row in first) / 2048
+    assert first == second and len({row.sequence_id for row in first}) < least + 2_000 / 250

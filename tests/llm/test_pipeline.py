@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -41,3 +43,17 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, name, s
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_written_sequences_decode_to_the_mixed_texts(spark, tmp_path):
+    rows = [(n, prose(n, 60_000 if n == 0 else 150), "web") for n in range(12)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    layout = corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out").toPandas()
+    ids = pd.read_parquet(tmp_path / "out" / "sequences").set_index("sequence_id").ids
+    mixed, tokenizer = pd.read_parquet(tmp_path / "out" / "mixed_documents"), library_tokenizer()
+    assert ids.str.len().sum() == 4 * layout.length.sum() and 0 in set(mixed.doc_id)
+    for doc in mixed.itertuples():
+        pieces = layout[layout.doc_id == doc.doc_id].drop_duplicates("piece").sort_values("piece")
+        places = pieces[["sequence_id", "length", "offset"]].values
+        read = [np.frombuffer(ids[own], "<u4", length, 4 * start) for own, length, start in places]
+        assert tokenizer.decode(np.concatenate(read)[:-1]) == doc.text
