@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.corpus import read_corpus, stored
 from tablewright.llm.mixing import cycling_weights, mix_documents
+from tablewright.llm.packing import assemble_sequences, pack_pieces
 from tablewright.llm.quality import keep_good_documents
-from tablewright.llm.queries import SOURCE_WEIGHTS, packing_layout
+from tablewright.llm.queries import SOURCE_WEIGHTS, checked_pieces
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.simhash import drop_near_duplicates
+from tablewright.sources.outputs import OutputFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes that a smaller id also holds; a document with nothing left goes."""
+    """Cut passages of 50 bytes that a smaller id also holds; a document with nothing left goes.
+
+    Null and empty texts have nothing to cut.
+    """
     return remove_repeats(docs, min_bytes=50)
 
 
@@ -38,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones each time, in sequences of 2,048."""
-    return packing_layout(docs)
+    """Place the token ids of every row, repeated ones each time, in sequences of 2,048.
+
+    A null or empty text is the end id alone.
+    """
+    return pack_pieces(checked_pieces(docs))
 
 
 STAGES = [
@@ -51,9 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the layout of the sequences."""
-    docs = read_corpus(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the layout of the sequences.
+
+    ``output_dir`` gets the ``sequences`` to train on, and the ``mixed_documents`` that they spell.
+    """
+    output, results = OutputFolder(spark, output_dir), [read_corpus(spark, sf_dir)]
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+        results.append(stored(stage(spark, results[-1], sf_dir), name))
+    *_, mixed, packed = results
+    output.table("mixed_documents", mixed)
+    output.table("sequences", assemble_sequences(packed))
+    return packed.drop("ids")
