@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.ml import boosting, ensembles, learners
 from tablewright.ml.logit import LogitSpec, LogitTable, logit_inference
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
-from tablewright.ml.stages import Formula, TableStage
+from tablewright.ml.stages import Formula
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_best, fit_model, load_model, save_model
 from tablewright.ml.trees import leaves_of, split_shares, tree_stage
@@ -181,7 +181,8 @@ def test_neighbour_votes_that_share_a_search_equal_those_that_do_not(first_folds
 def test_a_save_that_stops_halfway_leaves_the_earlier_model_in_use(spark, tmp_path):
     output, rows = OutputFolder(spark, tmp_path), spark.range(1)
     save_model(PipelineModel([Formula({"predicted": "1"})]), output, "model")
-    unwritable = TableStage({"rows": rows.selectExpr("string(raise_error('made up')) AS fault")})
+    failing = rows.selectExpr("string(raise_error('made up')) AS fault")
+    unwritable = learners.NeighbourList({"donors": failing})
     with pytest.raises(PySparkException, match="made up"):
         save_model(PipelineModel([Formula({"predicted": "2"}), unwritable]), output, "model")
     assert load_model(output, "model").transform(rows).first().predicted == 1

@@ -63,7 +63,7 @@ def test_training_stores_few_copies_of_its_rows(spark, prepared, tmp_path, monke
     fit_acceptance_model(spark, NO_RAW_TABLES, OutputFolder(spark, tmp_path), prepared)
     fit_default_model(spark, NO_RAW_TABLES, "default_full_history", prepared)
     assert sum("risk_score" in rows.columns for rows in stored) == 1
-    assert sum("ext_source_2" in rows.columns for rows in stored) == 2
+    assert sum("ext_source_2" in rows.columns for rows in stored) == 1
 
 
 def test_every_running_loan_is_scored_or_set_aside(spark, prepared, trained, tmp_path):
