@@ -66,7 +66,7 @@ class PageTree(HTMLParser):
         self.elements, self.blocks, self._skips = [Element("body", 0, {})], [], skips
         self._open, self._open_blocks, self._open_by_tag = [0], [0], defaultdict(list)
         self._pieces, self._link_chars, self._link, self._after_break = [], 0, 0, False
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
 

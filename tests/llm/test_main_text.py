@@ -94,7 +94,7 @@ def test_every_row_keeps_its_columns_whatever_its_page(spark):
         (None, ""),
         ("", ""),
         ("no markup 🙂", "no markup 🙂"),
-        ("<div>" * 20_000 + "deep &#" + "9" * 5_000, "deep �"),
+        ("<div>" * 20_000 + "deep &#" + "9" * 5_000, "deep \ufffd"),
         (paragraphs(long_story), "\n\n".join(long_story)),
         *[(LAYOUTS["semantic"], "\n\n".join([TITLE, *STORY]))] * 2,
     ]
