@@ -79,7 +79,7 @@ def fit_ridge_with_levels(
     )
     encoded = encoder.transform(dictionary.transform(rows))
     shape = (len(encoder.names), len(many_levels), dictionary.tables["levels"].count())
-    design = SparseDesign(encoded.selectExpr("label", "feature_values", "level_values ones"), *shape)
+    design = SparseDesign(encoded.withColumn("ones", F.col("level_values")), *shape)
     line, per_level = np.split(design.ridge(penalty), [1 + len(encoder.names)])
     effects = "aggregate(array_compact(level_values), 0D, (total, effect) -> total + effect)"
     answers = {

@@ -36,7 +36,7 @@ def fit_model(
 ) -> PipelineModel:
     """Learn preparation and model from these rows alone.
 
-    Gaps in numbers take the ``median``, the ``mean`` or the mean of the three nearest ``neighbours``.
+    Gaps in numbers take the ``median``, the ``mean`` or that of the three nearest ``neighbours``.
     """
     roles, stages = task.features, []
     if fill == "neighbours":

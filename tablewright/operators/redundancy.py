@@ -29,11 +29,11 @@ def explained_shares(
     predictions. Without a row that has a target, the result is None.
     """
     rows, width, levels = complete_rows(table, [target]), len(names), bins + 1
-    starts = level_starts(rows, names, bins)
+    starts = {name: np.array(own) for name, own in level_starts(rows, names, bins).items()}
 
     def count_levels(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values = batch[:, 1:].T
-        ranks = [np.searchsorted(starts[name], own, "right") - 1 for name, own in zip(names, values)]
+        ranks = [starts[name].searchsorted(own, "right") - 1 for name, own in zip(names, values)]
         codes = np.where(np.isfinite(values), ranks, bins)
         joint = np.zeros((width, width, levels * levels), np.int64)
         for a, b in zip(*np.triu_indices(width)):

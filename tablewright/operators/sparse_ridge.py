@@ -3,7 +3,7 @@
 Conjugate gradients solve the normal equations, with one pass over the rows per step. What makes
 such equations hard is that frequent levels add up to one another and to the intercept. So the dense
 features and the most frequent levels are solved exactly in every step, and each of the other levels
-on its own. That leaves a few dozen passes, where a general optimiser takes many hundreds.
+on its own, which leaves few steps to take.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ _MOST_STEPS = 1_000
 _ROUNDING = 1e-14
 
 
-def _column_sums(dense: np.ndarray, ones: np.ndarray, values: np.ndarray, levels: int) -> np.ndarray:
+def _column_sums(
+    dense: np.ndarray, ones: np.ndarray, values: np.ndarray, levels: int
+) -> np.ndarray:
     """Every column of the design times the rows' values."""
     per_level = np.bincount(ones.ravel(), np.repeat(values, ones.shape[1]), levels + 1)
     return np.append(values @ dense, per_level[:levels])

@@ -57,7 +57,7 @@ def test_every_tree_is_the_newton_step_from_the_stored_margin(training, monkeypa
         chance = 1 / (1 + np.exp(-margin))
         curvature = rows.weight * np.maximum(chance * (1 - chance), 0.01)
         for leaf in BoostedTrees(start=0, trees=[tree]).leaves()[1:]:
-            inside = np.all([(values[:, at] > cut) == above for at, above, cut in leaf.path], axis=0)
+            inside = np.all([(values[:, at] > cut) == above for at, above, cut in leaf.path], 0)
             descent = (rows.weight * (rows.label - chance))[inside & ~held].sum()
             assert leaf.value == pytest.approx(0.6 * descent / curvature[inside & ~held].sum())
             margin[inside] += leaf.value
@@ -103,7 +103,7 @@ def test_a_batch_of_proposals_spreads_around_the_promising_region():
     assert 0.5 < batch[0] < 0.75 and np.diff(np.sort(batch)).min() > 0.02
 
 
-def test_a_search_that_failed_goes_on_without_repeating_a_trial(spark, planted, tmp_path, monkeypatch):
+def test_a_failed_search_goes_on_without_repeating_a_trial(spark, planted, tmp_path, monkeypatch):
     validation, fitted, run = CrossValidation(planted, AMOUNT, folds=2), [], search._fold_scores
     problem = (search.candidates_of(LeastSquares), {"penalty": search.Uniform(1, 1e4, log=True)})
 
@@ -138,8 +138,9 @@ def test_the_rate_search_saves_and_tests_each_winner(spark, rough_data, tmp_path
         loans = pd.read_parquet(tmp_path / f"rate_{winner.model}_predictions")
         train, test = (loans[loans.split == split] for split in ("train", "test"))
         known = train.dropna(subset="fico_range_high")
-        line = np.polyval(np.polyfit(known.fico_range_high, known.int_rate, 1), test.fico_range_high)
+        line = np.poly1d(np.polyfit(known.fico_range_high, known.int_rate, 1))
         assert winner.test_mae == pytest.approx((test.int_rate - test.predicted).abs().mean())
-        assert winner.test_mae < (test.int_rate - line).abs().mean() and winner.row_count == len(loans)
+        assert winner.test_mae < (test.int_rate - line(test.fico_range_high)).abs().mean()
+        assert winner.row_count == len(loans)
     assert read_report(tmp_path, "rate_model_search").untuned_score.notna().sum() == 3
     assert TrialLedger(OutputFolder(spark, tmp_path), "rate_model_search").table().count() == 7

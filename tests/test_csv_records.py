@@ -42,7 +42,8 @@ def test_states_are_the_quote_parity_from_any_line_on(rows, data):
 @pytest.mark.usefixtures("tiny_ranges")
 @pytest.mark.parametrize(("ending", "encoding"), [("\n", "utf-8"), ("\r\n", "latin-1")])
 def test_many_tasks_read_what_one_task_reads(spark, tmp_path, ending, encoding):
-    draw, bits = random.Random(0), ["word ", '"', '""', ",", "\n", "\n\n", "\\", "é", '\n7,"x",1,y\n']
+    draw = random.Random(0)
+    bits = ["word ", '"', '""', ",", "\n", "\n\n", "\\", "é", '\n7,"x",1,y\n']
     notes = ["".join(draw.choices(bits, k=draw.randint(1, 9))) for _ in range(300)]
     notes[100] = "a line without quotes\n" * 150
     rows = [(number, note, number / 4, notes[-number]) for number, note in enumerate(notes)]
@@ -63,11 +64,12 @@ def test_stray_quotes_and_bad_records_do_not_harm_the_others(spark, tmp_path):
     good = [(number, "two\r\nlines", 1.0, "") for number in range(60)]
     odd = '\n100,a 5" disk,2,x\n101,"no\nnumber",many,x\n102,too few\n'
     header = ",".join(TYPES) + "\n"
-    (tmp_path / "a.csv").write_bytes(("﻿" + header + odd + as_csv(good)).encode())
+    (tmp_path / "a.csv").write_bytes(("\ufeff" + header + odd + as_csv(good)).encode())
     (tmp_path / "b.csv").write_text(header)
     (tmp_path / "c.csv").write_text("")
     found = sorted(read_csv(spark, str(tmp_path), TYPES, multiline=True).collect())
-    assert found[:61] == [*((*row[:3], None, None) for row in good), (100, 'a 5" disk', 2, "x", None)]
+    assert found[:60] == [(*row[:3], None, None) for row in good]
+    assert found[60] == (100, 'a 5" disk', 2, "x", None)
     assert [row[-1] for row in found[61:]] == ['101,"no\nnumber",many,x', "102,too few"]
     with pytest.raises(ValueError, match="header"):
         read_csv(spark, str(tmp_path), dict(reversed(TYPES.items())), multiline=True)

@@ -17,6 +17,8 @@ from tablewright.plans.credit.feature_matrix import applicant_feature_matrix
 from tablewright.plans.credit.wide_table import WIDE_TABLE
 from tablewright.sources.outputs import OutputFolder
 
+FEW_VALUES = st.sampled_from([np.nan, -3, 0, 1, 2, 50])
+
 
 def donors_by_distance(row, donors):
     """The places of the donors that share a column with the row, nearest first."""
@@ -57,7 +59,7 @@ def as_table(spark, values):
 
 
 @settings(deadline=None, max_examples=60)
-@given(arrays(float, (60, 4), elements=st.sampled_from([np.nan, -3, 0, 1, 2, 50]), fill=st.nothing()))
+@given(arrays(float, (60, 4), elements=FEW_VALUES, fill=st.nothing()))
 def test_no_bound_cuts_off_a_nearest_donor(values):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(gap_search, "CELL_DONORS", 4)
@@ -92,7 +94,8 @@ def test_shared_and_blocked_donors_both_give_the_exact_fills(spark, width, monke
 def test_too_few_donors_and_none_at_all(spark):
     values = np.array([[0.1, 5, np.nan], [0.1, np.nan, np.nan], [0.1, 8, np.nan], [np.nan] * 3])
     table, names = as_table(spark, values)
-    for donors, expected in ((table, [[0.1, 6.5, 0]] * 2), (table.limit(0), [[0.1, 0, 0], [0] * 3])):
+    cases = [(table, [[0.1, 6.5, 0]] * 2), (table.limit(0), [[0.1, 0, 0], [0] * 3])]
+    for donors, expected in cases:
         filler = NeighbourFill.learn(donors, names, key="id")
         found = filler.transform(table).where("id % 2 = 1").sort("id").select(filler.filled_names)
         assert list(map(list, found.collect())) == expected
@@ -108,7 +111,7 @@ def test_the_matrix_is_filled_from_labelled_rows_and_scaled_by_them(spark, tmp_p
     wide = rows.assign(sk_id_curr=rows.index, target=target, x0=rows.x0.fillna(np.inf), **flags)
     output.table(WIDE_TABLE, spark.createDataFrame(wide))
     found = applicant_feature_matrix(spark, "", tmp_path, tmp_path, ",".join(names)).toPandas()
-    cells = {name: found.pivot(index="sk_id_curr", columns="feature", values=name) for name in found}
+    cells = found.set_index(["sk_id_curr", "feature"]).unstack()
 
     filled = filled_by_brute_force(values[:290], values[target.notna()])
     training, unlearned = filled[target.notna()[:290]], np.nan_to_num(values[290:])
@@ -119,5 +122,7 @@ def test_the_matrix_is_filled_from_labelled_rows_and_scaled_by_them(spark, tmp_p
     np.testing.assert_allclose(cells["scaled_value"], scaled, atol=1e-9)
     written = pd.read_parquet(tmp_path / "full_history_matrix_scaled").sort_values("sk_id_curr")
     np.testing.assert_allclose(written[names], scaled[:290], atol=1e-9)
-    again = load_model(output, "full_history_preparation").transform(as_table(spark, values[:9])[0])
-    np.testing.assert_allclose([row.feature_values for row in again.collect()], scaled[:9], atol=1e-9)
+    new_applicants, _ = as_table(spark, values[:9])
+    saved = load_model(output, "full_history_preparation")
+    again = saved.transform(new_applicants).select("feature_values")
+    np.testing.assert_allclose(np.stack(again.toPandas().feature_values), scaled[:9], atol=1e-9)

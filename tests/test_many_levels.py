@@ -39,7 +39,8 @@ def test_every_rate_is_that_of_the_exact_minimiser(spark, rough_data, tmp_path):
     np.testing.assert_allclose(found.predicted_rate[loans.id], exact, atol=1e-3)
     np.testing.assert_array_equal(found.unseen_count[loans.id], unseen)
     levels = pd.read_parquet(tmp_path / "job_title_rate_levels")
-    np.testing.assert_allclose(levels.coefficient, weights[levels.feature + levels.level], atol=1e-3)
+    own_weights = weights[levels.feature + levels.level]
+    np.testing.assert_allclose(levels.coefficient, own_weights, atol=1e-3)
     assert set(levels.groupby("feature").training_count.sum()) == {trains.sum()}
     scores = read_report(tmp_path, "job_title_rate_test_scores").set_index("metric")
     assert scores.model["mae"] < scores.baseline["mae"]

@@ -59,7 +59,8 @@ def test_every_learning_curve_falls_below_the_loss_of_a_coin(spark, medium_data)
 
 def test_all_retrained_models_beat_their_baselines(trained):
     report = pd.read_parquet(trained / "retraining_report")
-    gains = (report.test_score - report.baseline_score) * report.metric.map({"roc_auc": 1, "mae": -1})
+    signs = report.metric.map({"roc_auc": 1, "mae": -1})
+    gains = signs * (report.test_score - report.baseline_score)
     assert len(gains) == 5 and (gains > 0.1).all()
 
 
