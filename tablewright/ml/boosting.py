@@ -30,6 +30,7 @@ BINS = 32
 _SAMPLE_ROWS, _SAMPLE_VALUES = 10_000, 2**21
 # The margin is stored again once a row has to walk this many levels of newer trees.
 _LEVELS_PER_STORE = 24
+_WIDEST_UNSTORED = 40
 # Keeps the Newton step of a confidently wrong row finite.
 _LEAST_CURVATURE = 0.01
 _TREES = "array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"
@@ -131,7 +132,7 @@ class Booster:
 
         bins = F.arrow_udf(to_bins, "array<tinyint>")("feature_values").alias("bins")
         self._binned = materialize(rows.select(bins, "label", "weight", held.alias("held")))
-        self._offered = list(range(width))
+        self._offered, self._training = list(range(width)), None
         self._rewind()
 
     def _rewind(self) -> None:
@@ -154,10 +155,14 @@ class Booster:
         return rows.selectExpr(*others, _margin_after(_outputs(self.rounds[self._stored_count :])))
 
     def _training_rows(self) -> DataFrame:
-        chosen = f"array({', '.join(f'bins[{at}]' for at in self._offered)})"
-        offered = F.expr("bins" if len(self._offered) == len(self._edges) else chosen)
-        vector = array_to_vector(offered.cast("array<double>"))
-        return self._stored.where("NOT held").withColumn("features", vector)
+        """With the offered features as a vector; a wide one is stored, as every tree reads it."""
+        if self._training is None:
+            chosen = f"array({', '.join(f'bins[{at}]' for at in self._offered)})"
+            offered = F.expr("bins" if len(self._offered) == len(self._edges) else chosen)
+            vector = array_to_vector(offered.cast("array<double>"))
+            rows = self._stored.where("NOT held").withColumn("features", vector)
+            self._training = materialize(rows) if len(self._offered) > _WIDEST_UNSTORED else rows
+        return self._training
 
     def _fit_tree(self, training: DataFrame) -> Round:
         target = f"({self.loss.descent}) / {self.loss.curvature} AS label"
@@ -206,7 +211,7 @@ class Booster:
         while (first := len(self.rounds)) < (goal := min(limit, self.best_count + patience)):
             if self._unstored_levels() >= _LEVELS_PER_STORE:
                 self._stored = materialize(self._with_margin(self._stored))
-                self._stored_count = first
+                self._stored_count, self._training = first, None
             training = self._training_rows()
             while len(self.rounds) < goal and self._unstored_levels() < _LEVELS_PER_STORE:
                 self.rounds.append(self._fit_tree(training))
@@ -218,7 +223,7 @@ class Booster:
         Those are all from the first that uses another feature. The earlier ones chose their splits
         among more features, and would choose the same among these.
         """
-        self._offered, allowed = sorted(features), set(features)
+        self._offered, self._training, allowed = sorted(features), None, set(features)
         changed = (at for at, one in enumerate(self.rounds) if not one.features <= allowed)
         del self.rounds[next(changed, len(self.rounds)) :]
         if len(self.rounds) < self._stored_count:

@@ -17,11 +17,12 @@ import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -340,6 +341,31 @@ class Boosted(Learner):
             return self.finish(self.booster(training))
 
 
+@dataclass(frozen=True)
+class BoostedAtOnce(Learner):
+    """Exactly so many ``trees`` from Spark ML's own booster.
+
+    It cannot stop on patience or be continued, but it prepares the rows once instead of once per
+    tree, which on a wide table is most of the work.
+    """
+
+    trees: int = 30
+    max_depth: int = 3
+    step: float = 0.15
+    min_leaf: int = 20
+
+    def _fit(self, training: TrainingSet) -> list[Transformer]:
+        estimator = (GBTRegressor if training.is_regression else GBTClassifier)(
+            weightCol="weight",
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            stepSize=self.step,
+            minInstancesPerNode=self.min_leaf,
+            seed=DEFAULT_SEED,
+        )
+        return answering(estimator.fit(training.rows), training.is_regression)
+
+
 class NeighbourList(TableStage):
     """Adds a ``column`` that lists the label and distance of each row's nearest training rows.
 
