@@ -7,10 +7,9 @@ back to an earlier tree and carry on with fewer features, without growing any tr
 
 from __future__ import annotations
 
-import json
 import math
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,10 +29,8 @@ BINS = 32
 _SAMPLE_ROWS, _SAMPLE_VALUES = 10_000, 2**21
 # The margin is stored again once a row has to walk this many levels of newer trees.
 _LEVELS_PER_STORE = 24
-_WIDEST_UNSTORED = 40
 # Keeps the Newton step of a confidently wrong row finite.
 _LEAST_CURVATURE = 0.01
-_TREES = "array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -91,16 +88,44 @@ def bin_edges(values: np.ndarray) -> np.ndarray:
     return distinct[after] / 2 + distinct[after + 1] / 2
 
 
-def _outputs(rounds: Sequence[Round]) -> str:
-    """SQL for each tree's value of a row. The trees are data in it, so no code is compiled anew."""
-    trees = json.dumps([node_arrays(one.leaves) for one in rounds])
-    step = "(node, level) -> tree.left[node] + int(bins[tree.feature[node]] > tree.cut[node])"
-    walk = f"aggregate(sequence(1, {max((one.depth for one in rounds), default=1)}), 0, {step})"
-    return f"transform(from_json('{trees}', '{_TREES}'), tree -> tree.value[{walk}])"
+def _lookup(table: Iterable[float], kind: str, place: str) -> str:
+    return f"CAST(split('{' '.join(map(str, table))}', ' ') AS array<{kind}>)[{place}]"
 
 
-def _margin_after(outputs: str) -> str:
-    return f"aggregate({outputs}, margin, (total, output) -> total + output) AS margin"
+def _walk(leaves: Sequence[Leaf], depth: int, name: str) -> Iterator[str]:
+    """SQL steps that set ``name`` to a row's place on each level, and at last to its leaf's value.
+
+    The tree is data in them, so all trees of one depth share their compiled code.
+    """
+    tree, nodes, place = node_arrays(leaves), [0], "root"
+    for _ in range(depth):
+        firsts, following = [], []
+        for node in nodes:
+            left = tree["left"][node]
+            firsts.append(len(following))
+            following += [node] if left == node else [left, left + 1]
+        feature = _lookup((tree["feature"][node] for node in nodes), "int", place)
+        cut = _lookup((int(min(tree["cut"][node], BINS)) for node in nodes), "int", place)
+        yield f"{_lookup(firsts, 'int', place)} + int(bins[{feature}] > {cut}) AS {name}"
+        nodes, place = following, name
+    yield f"{_lookup((tree['value'][node] for node in nodes), 'double', place)} AS {name}"
+
+
+def with_tree_outputs(rows: DataFrame, rounds: Sequence[Round]) -> tuple[DataFrame, list[str]]:
+    """Rows of ``bins`` with one more column for each tree's value, and the names of those.
+
+    Walks begin at the column ``root``. It holds 0, which as a literal would be folded into the code
+    together with each tree's first split.
+    """
+    kept, names = rows.columns, [f"tree{number}" for number in range(len(rounds))]
+    depth = max(one.depth for one in rounds)
+    for steps in zip(*(_walk(one.leaves, depth, name) for one, name in zip(rounds, names))):
+        rows = rows.selectExpr(*kept, *steps)
+    return rows, names
+
+
+def _margin_after(outputs: Sequence[str]) -> str:
+    return " + ".join(["margin", *outputs])
 
 
 class Booster:
@@ -131,12 +156,14 @@ class Booster:
             return as_lists(np.column_stack(list(bins)).astype(np.int8))
 
         bins = F.arrow_udf(to_bins, "array<tinyint>")("feature_values").alias("bins")
-        self._binned = materialize(rows.select(bins, "label", "weight", held.alias("held")))
+        beginning = F.lit(0).alias("root"), F.lit(self.start).alias("margin")
+        binned = rows.select(bins, "label", "weight", held.alias("held"), *beginning)
+        self._binned = materialize(binned)
         self._offered, self._training = list(range(width)), None
         self._rewind()
 
     def _rewind(self) -> None:
-        self._stored, self._stored_count = self._binned.withColumn("margin", F.lit(self.start)), 0
+        self._stored, self._stored_count = self._binned, 0
 
     @property
     def best_count(self) -> int:
@@ -149,19 +176,21 @@ class Booster:
         return sum(one.depth for one in self.rounds[self._stored_count :])
 
     def _with_margin(self, rows: DataFrame) -> DataFrame:
-        if self._stored_count == len(self.rounds):
-            return rows
+        """With the newer trees added, a few at a time so that no expression gets deep."""
         others = [name for name in rows.columns if name != "margin"]
-        return rows.selectExpr(*others, _margin_after(_outputs(self.rounds[self._stored_count :])))
+        for first in range(self._stored_count, len(self.rounds), _LEVELS_PER_STORE):
+            rows, outputs = with_tree_outputs(rows, self.rounds[first : first + _LEVELS_PER_STORE])
+            rows = rows.selectExpr(*others, f"{_margin_after(outputs)} AS margin")
+        return rows
 
     def _training_rows(self) -> DataFrame:
-        """With the offered features as a vector; a wide one is stored, as every tree reads it."""
+        """Stored with the offered features as a vector, which every tree reads several times."""
         if self._training is None:
             chosen = f"array({', '.join(f'bins[{at}]' for at in self._offered)})"
             offered = F.expr("bins" if len(self._offered) == len(self._edges) else chosen)
             vector = array_to_vector(offered.cast("array<double>"))
             rows = self._stored.where("NOT held").withColumn("features", vector)
-            self._training = materialize(rows) if len(self._offered) > _WIDEST_UNSTORED else rows
+            self._training = materialize(rows)
         return self._training
 
     def _fit_tree(self, training: DataFrame) -> Round:
@@ -186,19 +215,16 @@ class Booster:
 
     def _judge(self, first: int) -> None:
         """Record both mean losses of the rounds from ``first`` on, from one pass."""
-        outputs = f"{_outputs(self.rounds[self._stored_count :])} AS outputs"
-        ends = (first + 1 - self._stored_count, len(self.rounds) - self._stored_count)
-        numbers = f"explode(sequence{ends}) AS number"
-        margin = _margin_after("slice(outputs, 1, number)")
+        rows, outputs = with_tree_outputs(self._stored, self.rounds[self._stored_count :])
+        ends = range(first + 1 - self._stored_count, len(outputs) + 1)
+        margins = f"array({', '.join(_margin_after(outputs[:end]) for end in ends)})"
         losses = (
-            self._stored.selectExpr("*", outputs)
-            .selectExpr("*", numbers)
-            .selectExpr("number", "held", "label", "weight", margin)
+            rows.selectExpr("held", "label", "weight", f"posexplode({margins}) AS (number, margin)")
             .groupBy("number", "held")
             .agg(F.expr(f"sum(weight * ({self.loss.value})) / sum(weight)"))
         )
         for number, held, loss in losses.collect():
-            at, side = self._stored_count + number - 1, "held_out_loss" if held else "training_loss"
+            at, side = first + number, "held_out_loss" if held else "training_loss"
             self.rounds[at] = replace(self.rounds[at], **{side: loss})
 
     def grow(self, limit: int, patience: int) -> None:

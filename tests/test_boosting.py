@@ -6,15 +6,16 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablewright.ml import boosting, search
-from tablewright.ml.boosting import Booster, Round, bin_edges
+from tablewright.ml.boosting import Booster, Round, bin_edges, with_tree_outputs
 from tablewright.ml.learners import Boosted, LeastSquares
 from tablewright.ml.ledger import TrialLedger
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.selection import refit_from_scratch, refit_lazily
 from tablewright.ml.tasks import Task
-from tablewright.ml.trees import BoostedTrees, Leaf
+from tablewright.ml.trees import BoostedTrees, Condition, Leaf
 from tablewright.ml.validation import CrossValidation
 from tablewright.plans.lending.rate_search import rate_model_search
+from tablewright.runtime import materialize, small_table
 from tablewright.sources.outputs import OutputFolder
 from tests.support import read_report
 
@@ -43,6 +44,28 @@ def test_bins_part_distinct_values_even_beside_a_hot_one():
     assert edges[0] == 0.5 and len(edges) == 16 and not len(bin_edges(np.ones(9)))
 
 
+def test_uneven_trees_give_each_row_the_value_of_its_leaf(spark):
+    random = np.random.default_rng(1)
+
+    def leaves(path=()):
+        if len(path) == 5 or random.random() < 0.3:
+            return [Leaf(path, float(random.normal() * 10.0 ** random.integers(-9, 9)))]
+        at, cut = int(random.integers(4)), int(random.integers(62)) / 2
+        return [one for side in (False, True) for one in leaves((*path, Condition(at, side, cut)))]
+
+    rounds = [Round(leaves(), {}) for _ in range(8)] + [Round([Leaf((), 0.5)], {})]
+    cells = [(bins, 0) for bins in random.integers(boosting.BINS, size=(300, 4)).tolist()]
+    rows = materialize(small_table(spark, cells, "bins array<tinyint>, root int"))
+    walked, names = with_tree_outputs(rows, rounds)
+    for bins, *found in walked.select("bins", *names).collect():
+        assert found == [
+            leaf.value
+            for one in rounds
+            for leaf in one.leaves
+            if all((bins[at] > cut) == above for at, above, cut in leaf.path)
+        ]
+
+
 def test_every_tree_is_the_newton_step_from_the_stored_margin(training, monkeypatch):
     monkeypatch.setattr(boosting, "_LEVELS_PER_STORE", 5)
     learner = Boosted(max_depth=2, step=0.6, patience=3, holdout=0.3)
