@@ -14,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import WORD, let
+from tablewright.llm.corpus import BLANKS, let
+
+# A longer run without a blank is no word, as in Chinese or in encoded data: its characters count.
+LONGEST_WORD = 40
+TOKEN = f"(?<![^{BLANKS}])[^{BLANKS}]{{1,{LONGEST_WORD}}}+(?![^{BLANKS}])|[^{BLANKS}]"
 
 # A k-mer is one positive number: its hash, followed by these bits for its position.
 _POSITION_BITS = 30
@@ -63,12 +67,14 @@ def _numbered_kmers(tokens: Column, k: int) -> Column:
 
 
 def order_minhash(
-    text: Column, k: int = 5, tuple_size: int = 2, hashes: int = 64, token: str = WORD
+    text: Column, k: int = 5, tuple_size: int = 2, hashes: int = 64, token: str = TOKEN
 ) -> Column:
     """A text's fingerprint: eight hexadecimal digits for each of ``hashes`` ordered tuples.
 
-    Tokens are the matches of the pattern ``token``: words, or with ``(?s).`` characters. The first
-    k-mers of a text are shorter, so every token counts. Without tokens, all digits are 0.
+    Tokens are the matches of the pattern ``token``: by default words and the characters of longer
+    unspaced runs, or with ``(?s).`` all characters. The first k-mers of a text are shorter, so
+    every token counts. Texts of one or two tokens agree only if those are equal. Without tokens,
+    all digits are 0.
     """
 
     def signature(circle: Column) -> Column:

@@ -1,12 +1,17 @@
 """Order MinHash against a brute-force version, and its response to edits."""
 
+import random
+import re
 import struct
 from collections import Counter
+from itertools import product
+from operator import eq
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tablewright.llm.corpus import WORD
 from tablewright.llm.fingerprints import likeness, with_fingerprints
 from tablewright.runtime import materialize, small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
@@ -22,7 +27,8 @@ def chained_hash(*values):
 
 
 def brute_force_fingerprint(text, hashes=64):
-    words, seen, kmers = words_of(text), Counter(), []
+    words = [token for run in words_of(text) for token in (run if len(run) > 40 else [run])]
+    seen, kmers = Counter(), []
     for at in range(len(words)):
         plain = chained_hash(*reversed(words[max(0, at - 4) : at + 1])) >> 31 << 30
         kmers.append((at, chained_hash(plain, seen[plain]) >> 31 << 30 if seen[plain] else plain))
@@ -44,6 +50,7 @@ def mean_likeness(spark, pairs, **settings):
 
 def test_fingerprints_match_brute_force(spark):
     texts = [*ODD_TEXTS, "a " * 70, prose(1, 16) * 4, prose(2, 64), prose(3, 20_000)]
+    texts += [f"{sign * length} a\n{sign * length}" for sign in "x語🙂" for length in (40, 41)]
     docs = documents(spark, [(None, text) for text in texts] + [(1, "one")] * 2)
     rows = with_fingerprints(docs).collect()
     assert len(rows) == len(texts) + 2
@@ -63,9 +70,27 @@ def test_likeness_follows_edits_order_and_repetition(spark):
     assert against(lambda parts: prose(999, 600)) == 0
 
 
+def test_unspaced_texts_lose_likeness_by_degrees(spark):
+    draw = random.Random(0)
+    text, other = ("".join(map(chr, draw.sample(range(0x4E00, 0x9FFF), 2_000))) for _ in range(2))
+    assert mean_likeness(spark, [(text, text + "!"), (text, "!" + text)]) > 0.9
+    assert 0.2 < mean_likeness(spark, [(text, text[:1_500] + other[:500])]) < 0.55
+    assert mean_likeness(spark, [(text, other)]) == 0
+
+
+def test_likeness_is_the_share_of_agreeing_brute_force_hashes(spark):
+    texts = [None, "", "one", prose(0, 80), prose(0, 80) + " " + prose(1, 20), "ab" * 50, "ab" * 60]
+    pairs = list(product(texts, texts))
+    table = small_table(spark, pairs, "a string, b string")
+    table = materialize(with_fingerprints(with_fingerprints(table, "a", "x"), "b", "y"))
+    found = table.select("a", "b", likeness(F.col("x"), F.col("y"))).collect()
+    hashes = {text: re.findall(".{8}", brute_force_fingerprint(text)) for text in texts}
+    assert set(found) == {(a, b, sum(map(eq, hashes[a], hashes[b])) / 64) for a, b in pairs}
+
+
 def test_characters_can_be_the_tokens(spark):
     text = prose(0, 300).replace(" ", "").replace("\n", "")
-    assert mean_likeness(spark, [(text, text + "!")]) == 0
+    assert mean_likeness(spark, [(text, text + "!")], token=WORD) == 0
     assert mean_likeness(spark, [(text, text + "!")], token="(?s).", k=8) > 0.9
 
 
