@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import stored
-from tablewright.llm.warc import locate
+from tablewright.llm.warc import listed_files, locate
 from tablewright.runtime import broadcast_if_small, only_row, small_table
+from tablewright.sources import files
 
 _LEAVES = "file string, position long, start long, end long, sha256 string, bytes_found long"
 _FAULTS = "file string, ordinal long, replica string, fault string"
@@ -116,9 +117,9 @@ def audit_replicas(index: DataFrame, replicas: Mapping[str, str], fan_out: int =
 
     A record is ``missing`` with its file, ``truncated`` if the file ends before it does,
     ``extended`` if bytes follow the last one, and otherwise ``altered``. Inserted or deleted bytes
-    displace, and so damage, all later records of a file. Files outside the index are not read.
-    Index rows without a place are skipped, repeated ones count once, and no rows give no rows.
-    Neither do no replicas.
+    displace, and so damage, all later records of a file. Files outside the index are left to
+    :func:`stray_files`. Index rows without a place are skipped, repeated ones count once, and no
+    rows give no rows. Neither do no replicas.
     """
     index = index.drop("replica", "fault").dropna(subset=["file", "ordinal", "offset", "length"])
     index = stored(index.dropDuplicates(["file", "ordinal"]), "audited-index")
@@ -137,3 +138,20 @@ def audit_replicas(index: DataFrame, replicas: Mapping[str, str], fan_out: int =
     ]
     intact = small_table(index.sparkSession, [], _FAULTS)
     return index.join(reduce(DataFrame.union, damaged, intact), ["file", "ordinal"])
+
+
+def stray_files(index: DataFrame, replicas: Mapping[str, str]) -> DataFrame:
+    """Each ``file`` of a ``replica`` that the index does not name, with the ``fault`` "stray".
+
+    Only the folders' listings are read, as by :func:`listed_files`. An absent folder has no strays,
+    and under an empty index all files are. Null and repeated names and other columns are ignored.
+    """
+    spark = index.sparkSession
+    listings = [
+        listed_files(spark, folder).select("file", F.lit(name), F.lit("stray"))
+        for name, folder in replicas.items()
+        if files.exists(spark, folder)
+    ]
+    nothing = small_table(spark, [], _FAULTS).drop("ordinal")
+    known = index.select("file").distinct()
+    return reduce(DataFrame.union, listings, nothing).join(known, "file", "left_anti")

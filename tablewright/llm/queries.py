@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablewright.llm.chat import read_turns, short_and_long_examples, trained_text
 from tablewright.llm.corpus import read_corpus
 from tablewright.llm.fingerprints import with_fingerprints
-from tablewright.llm.fixity import audit_replicas
+from tablewright.llm.fixity import audit_replicas, stray_files
 from tablewright.llm.language_model import score_bytes, score_words
 from tablewright.llm.main_text import extract_main_text
 from tablewright.llm.manifest import build_manifest
@@ -26,7 +26,7 @@ from tablewright.llm.repeats import bytes_outside, find_repeats
 from tablewright.llm.simhash import near_duplicate_groups
 from tablewright.llm.spelling import count_words, group_variants, letter_runs
 from tablewright.llm.token_counts import count_prefix_tokens, longest_prefix
-from tablewright.llm.warc import read_warc
+from tablewright.llm.warc import listed_files, read_warc
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKEN_LIMIT = 512
@@ -167,9 +167,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def damaged_records(spark: SparkSession, primary_dir: str, mirror_dir: str) -> DataFrame:
-    """The readable records of a folder of WARC files that are damaged in its mirror."""
+    """The records of a WARC folder that are damaged in its mirror, and the mirror's stray files."""
     index = read_warc(spark, primary_dir).where("damage IS NULL").drop("payload", "damage")
-    return audit_replicas(index, {"mirror": mirror_dir})
+    replicas = {"mirror": mirror_dir}
+    strays = stray_files(listed_files(spark, primary_dir), replicas)
+    return audit_replicas(index, replicas).unionByName(strays, allowMissingColumns=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,12 @@ def _records(file: BufferedReader, size: int) -> Iterator[dict]:
     yield from filter(None, [stretch])
 
 
+def listed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The name of each ``file`` in a folder, but for empty ones and those that Spark hides."""
+    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern)
+    return listing.select(F.substring_index("path", "/", -1).alias("file"))
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The index columns and the ``payload`` of every record in a folder's ``.warc.gz`` files.
 
@@ -165,5 +171,4 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.gz")
-    return listing.select(F.substring_index("path", "/", -1)).mapInArrow(read, schema)
+    return listed_files(spark, folder, "*.warc.gz").mapInArrow(read, schema)

@@ -5,10 +5,11 @@ import hashlib
 import random
 import shutil
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from tablewright.llm.fixity import audit_replicas, differing_nodes, merkle_trees
+from tablewright.llm.fixity import audit_replicas, differing_nodes, merkle_trees, stray_files
 from tablewright.llm.queries import damaged_records
 from tablewright.llm.warc import read_warc, write_warc
 from tablewright.runtime import small_table
@@ -90,6 +91,35 @@ def test_no_replicas_have_no_faults(archive):
     assert audit_replicas(archive[1], {}).count() == 0
 
 
+def test_files_outside_the_index_are_strays(spark, archive, tmp_path):
+    folder, index = archive
+    mirror = shutil.copytree(folder, tmp_path / "mirror")
+    (mirror / "left over.txt").write_text("no record")
+    replicas = {"primary": str(folder), "mirror": str(mirror), "lost": str(tmp_path / "lost")}
+    assert stray_files(index, replicas).collect() == [("left over.txt", "mirror", "stray")]
+    unindexed = stray_files(index.limit(0), {"primary": str(folder)}).collect()
+    assert sorted(row.file for row in unindexed) == sorted(path.name for path in folder.iterdir())
+    assert stray_files(index, {}).count() == 0
+
+
+def test_roots_equal_those_recomputed_from_the_bytes(archive):
+    folder, index = archive
+
+    def node(kind, start, end, *contents):
+        spelled = " ".join(map(str, (kind, start, end, *contents)))
+        return start, end, hashlib.sha256(spelled.encode()).hexdigest()
+
+    levels, nodes = merkle_trees(index, str(folder), 4), {}
+    for row in sorted(index.collect(), key=lambda row: row[:2]):
+        content = hashlib.sha256((folder / row.file).read_bytes()[row.offset :][: row.length])
+        leaf = node("leaf", row.offset, row.offset + row.length, content.hexdigest())
+        nodes.setdefault(row.file, []).append(leaf)
+    for _, name in product(levels[1:], nodes):
+        runs = [nodes[name][first : first + 4] for first in range(0, len(nodes[name]), 4)]
+        nodes[name] = [node("node", r[0][0], r[-1][1], *(one[2] for one in r)) for r in runs]
+    assert {row.file: [(row.start, row.end, row.digest)] for row in levels[-1].collect()} == nodes
+
+
 def test_the_audit_and_the_reader_agree_with_hashing_every_record(spark, archive, tmp_path):
     (folder, index), draw = archive, random.Random(0)
     mirror = shutil.copytree(folder, tmp_path / "mirror")
@@ -103,7 +133,7 @@ def test_the_audit_and_the_reader_agree_with_hashing_every_record(spark, archive
         (intact if found.hexdigest() == row.sha256 else damaged).add((row.file, row.offset))
 
     audited = damaged_records(spark, str(folder), str(mirror))
-    assert set(audited.select("file", "offset").collect()) == damaged
+    assert set(audited.select("file", "offset").collect()) == damaged | {("foreign.warc.gz", None)}
     rows = read_warc(spark, str(mirror)).collect()
     assert intact <= {(row.file, row.offset) for row in rows if row.damage is None}
     assert {row.file for row in rows if row.damage} == {path.name for path in mirror.iterdir()}
