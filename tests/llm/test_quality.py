@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tablewright.llm.quality import fit_label_model, judge_quality, keep_good_documents
@@ -28,6 +29,27 @@ def plain_measures(text):
     }
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation over single rows, with the priors counted as twenty texts."""
+    pro, contra = votes == 1, votes == -1
+    share, on_good, on_bad = 0.8, 0.98, 0.4
+    for _ in range(500):
+        if_good = share * (on_good**pro * (1 - on_good) ** contra).prod(axis=1)
+        if_bad = (1 - share) * (on_bad**contra * (1 - on_bad) ** pro).prod(axis=1)
+        good = if_good / (if_good + if_bad)
+        share = (good.sum() + 20 * 0.8) / (len(good) + 20)
+        on_good = (good @ pro + 20 * 0.98) / (good @ (pro | contra) + 20)
+        on_bad = ((1 - good) @ contra + 20 * 0.4) / ((1 - good) @ (pro | contra) + 20)
+    return good
+
+
+def test_posteriors_and_verdicts_match_a_fit_row_by_row(spark, small_data):
+    judged = judge_quality(spark.read.parquet(f"{small_data}/documents.parquet")).toPandas()
+    expected = plain_posteriors(np.stack(judged.votes))
+    np.testing.assert_allclose(judged.quality_probability, expected, atol=1e-4)
+    assert list(judged.kept) == list(~judged.base_failed & (expected >= 0.5))
+
+
 def test_measures_match_plain_python(spark):
     texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "x\n \n \nx\nx\r\n<&>", prose(1, 49)]
     texts += [prose(1, 50), prose(2, 40_000) + " " + prose(2, 10_000), (prose(3, 30) + "\n") * 3]
