@@ -9,10 +9,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 Bin = tuple[int, ...]
 
 
+class Packing(NamedTuple):
+    """The bins, and whether it is proven that fewer cannot hold the same sizes."""
+
+    bins: list[Bin]
+    is_optimal: bool
+
+
 def _lowest_bit(mask: int) -> int:
     return (mask & -mask).bit_length() - 1
 
@@ -120,7 +128,7 @@ class _Stock:
         self._add(largest, 1)
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
+def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> Packing:
     """Pack positive sizes into bins. The result is optimal unless the ``steps`` run out first.
 
     It is never worse than best fit, which also finishes the search's partial packing each time
@@ -150,4 +158,4 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
             best = min(best, path + best_fit(stock.sizes(), capacity), key=len)
         if waste <= affordable_waste():
             branches.append((stock.completions(affordable_waste() - waste), waste))
-    return best
+    return Packing(best, len(best) == floor or stock.steps > 0)

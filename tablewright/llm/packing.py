@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import bounded_batches, bounds_of, ranges
-from tablewright.llm.bin_completion import complete_bins
+from tablewright.llm.bin_completion import Bin, complete_bins
 from tablewright.llm.corpus import stored, whole_text
 from tablewright.llm.tokenizing import WordMemo, broadcast_tokenizer
 from tablewright.operators.ordering import with_row_numbers
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACES = "at long, sequence_id long, offset long, pool_optimal boolean"
 _BATCH_BYTES = 2**22
 _SEQUENCES_PER_POOL = 2**32
 
@@ -67,15 +68,12 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def _placements(lengths: list[int], capacity: int, steps_per_piece: int) -> np.ndarray:
+def _placements(lengths: list[int], bins: list[Bin]) -> np.ndarray:
     """The sequence and the offset of each piece of one pool."""
-    if not 0 < min(lengths) <= max(lengths) <= capacity:
-        raise ValueError(f"Every piece must hold 1 to {capacity} tokens")
     waiting = defaultdict(list)
     for row in reversed(range(len(lengths))):
         waiting[lengths[row]].append(row)
     placed = np.empty((2, len(lengths)), np.int64)
-    bins = complete_bins(lengths, capacity, steps_per_piece * len(lengths))
     for sequence, sizes in enumerate(bins):
         offset = 0
         for size in sizes:
@@ -93,23 +91,29 @@ def pack_pieces(
     does not depend on the files that they came from. A task packs each pool by bin completion, for
     which it needs only the lengths. When a pool's search steps run out it keeps its best packing,
     so every piece is placed exactly once, equal ones too. Ties go by ``doc_id`` and ``piece``.
+    A third column, ``pool_optimal``, is false where more steps might have saved a sequence.
     """
-    pieces, names = pieces.drop("sequence_id", "offset"), ["doc_id", "piece", "length"]
+    added, names = ["sequence_id", "offset", "pool_optimal"], ["doc_id", "piece", "length"]
+    pieces = pieces.drop(*added)
     numbered = pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS at")
     numbered = stored(numbered, "pieces")
     pools = max(1, math.ceil(numbered.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in (*names, "at")])
-        sequence, offset = _placements(pool["length"].to_pylist(), capacity, steps_per_piece)
+        lengths = pool["length"].to_pylist()
+        if not 0 < min(lengths) <= max(lengths) <= capacity:
+            raise ValueError(f"Every piece must hold 1 to {capacity} tokens")
+        bins, is_optimal = complete_bins(lengths, capacity, steps_per_piece * len(lengths))
+        sequence, offset = _placements(lengths, bins)
         sequence += pool["pool"][0].as_py() * _SEQUENCES_PER_POOL
-        return pa.table({"at": pool["at"], "sequence_id": sequence, "offset": offset})
+        return pa.table([pool["at"], sequence, offset, [is_optimal] * len(pool)], ["at", *added])
 
     outlines = numbered.select("at", *[f"row.{name}" for name in names])
     shuffled = with_row_numbers(outlines, [], [F.xxhash64(*names), *names, "at"])
     dealt = shuffled.withColumn("pool", (F.col("row_number") - 1) % pools)
-    places = dealt.groupBy("pool").applyInArrow(pack, "at long, sequence_id long, offset long")
-    return numbered.join(places.hint("shuffle_hash"), "at").select("row.*", "sequence_id", "offset")
+    places = dealt.groupBy("pool").applyInArrow(pack, _PLACES)
+    return numbered.join(places.hint("shuffle_hash"), "at").select("row.*", *added)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

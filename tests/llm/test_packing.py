@@ -49,18 +49,20 @@ def assert_gapless(rows, capacity):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 30) | st.integers(6, 14), max_size=11))
 def test_the_search_finds_the_optimum(sizes):
-    bins = complete_bins(sizes, 30, 10**6)
+    bins, is_optimal = complete_bins(sizes, 30, 10**6)
     assert sorted(sum(bins, ())) == sorted(sizes) and all(sum(held) <= 30 for held in bins)
-    assert least_bins(sizes, 30) <= len(bins) == fewest_bins(sizes, 30)
+    assert least_bins(sizes, 30) <= len(bins) == fewest_bins(sizes, 30) and is_optimal
+    for hurried in (complete_bins(sizes, 30, steps) for steps in (0, 3, 10, 30)):
+        assert len(hurried.bins) == len(bins) or not hurried.is_optimal
 
 
 def test_the_search_beats_best_fit_and_survives_running_out_of_steps():
     tricky = [4, 4, 3, 3, 3, 3]
-    assert len(complete_bins(tricky, 10, 100)) == 2 < len(best_fit(tricky, 10))
+    assert len(complete_bins(tricky, 10, 100).bins) == 2 < len(best_fit(tricky, 10))
     sizes = random.Random(0).choices(range(200, 1100), k=3_000)
     counts = []
     for steps in (0, 50, 300_000):
-        bins = complete_bins(sizes, 2048, steps)
+        bins = complete_bins(sizes, 2048, steps).bins
         assert sorted(sum(bins, ())) == sorted(sizes) and max(map(sum, bins)) <= 2048
         counts.append(len(bins))
     assert counts[0] == len(best_fit(sizes, 2048)) >= counts[1] > counts[2]
@@ -78,6 +80,14 @@ def test_sequences_hold_every_token_once(spark):
     assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in placed)
 
 
+def test_a_pool_whose_steps_ran_out_is_marked(spark):
+    pieces = spark.range(6).selectExpr("id AS doc_id", "0 AS piece", "IF(id < 2, 4, 3) AS length")
+    for steps, sequences, is_optimal in ((0, 3, False), (100, 2, True)):
+        placed = pack_pieces(pieces, capacity=10, steps_per_piece=steps).collect()
+        assert assert_gapless(placed, 10) == sequences
+        assert {row.pool_optimal for row in placed} == {is_optimal}
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []))).count() == 0
 
