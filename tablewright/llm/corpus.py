@@ -92,12 +92,13 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
-    The shuffle files behind them are freed as soon as the table is complete.
+    The shuffle files behind them are freed as soon as the table is complete. Without a
+    ``compression``, the session's Parquet codec is used.
     """
     spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
     with _freeing_shuffle_files(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

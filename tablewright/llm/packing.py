@@ -96,7 +96,8 @@ def pack_pieces(
     added, names = ["sequence_id", "offset", "pool_optimal"], ["doc_id", "piece", "length"]
     pieces = pieces.drop(*added)
     numbered = pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS at")
-    numbered = stored(numbered, "pieces")
+    # Token ids repeat in no long runs, so they need a codec with entropy coding.
+    numbered = stored(numbered, "pieces", compression="zstd")
     pools = max(1, math.ceil(numbered.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
