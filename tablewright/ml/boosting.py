@@ -7,6 +7,7 @@ back to an earlier tree and carry on with fewer features, without growing any tr
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -29,8 +30,12 @@ BINS = 32
 _SAMPLE_ROWS, _SAMPLE_VALUES = 10_000, 2**21
 # The margin is stored again once a row has to walk this many levels of newer trees.
 _LEVELS_PER_STORE = 24
+# With fewer rows, planning a compiled walk of the trees costs more than it saves.
+_LEAST_COMPILED_ROWS = 10_000
+_WIDEST_UNSTORED = 40
 # Keeps the Newton step of a confidently wrong row finite.
 _LEAST_CURVATURE = 0.01
+_TREES = "array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -111,8 +116,8 @@ def _walk(leaves: Sequence[Leaf], depth: int, name: str) -> Iterator[str]:
     yield f"{_lookup((tree['value'][node] for node in nodes), 'double', place)} AS {name}"
 
 
-def with_tree_outputs(rows: DataFrame, rounds: Sequence[Round]) -> tuple[DataFrame, list[str]]:
-    """Rows of ``bins`` with one more column for each tree's value, and the names of those.
+def compiled_outputs(rows: DataFrame, rounds: Sequence[Round]) -> tuple[DataFrame, list[str]]:
+    """Rows of ``bins`` with each tree's value added, and the SQL that reads each of those.
 
     Walks begin at the column ``root``. It holds 0, which as a literal would be folded into the code
     together with each tree's first split.
@@ -124,6 +129,15 @@ def with_tree_outputs(rows: DataFrame, rounds: Sequence[Round]) -> tuple[DataFra
     return rows, names
 
 
+def interpreted_outputs(rows: DataFrame, rounds: Sequence[Round]) -> tuple[DataFrame, list[str]]:
+    """The values of :func:`compiled_outputs` from one expression: quick to plan, slow per row."""
+    trees = json.dumps([node_arrays(one.leaves) for one in rounds])
+    step = "(node, level) -> tree.left[node] + int(bins[tree.feature[node]] > tree.cut[node])"
+    walk = f"aggregate(sequence(1, {max(one.depth for one in rounds)}), 0, {step})"
+    outputs = f"transform(from_json('{trees}', '{_TREES}'), tree -> tree.value[{walk}]) AS outputs"
+    return rows.selectExpr("*", outputs), [f"outputs[{number}]" for number in range(len(rounds))]
+
+
 def _margin_after(outputs: Sequence[str]) -> str:
     return " + ".join(["margin", *outputs])
 
@@ -145,6 +159,8 @@ class Booster:
         sides = sorted(rows.groupBy(held).agg(*sizes, *moments).collect())
         self.has_holdout, (_, count, width, *moments) = len(sides) == 2, sides[0]
         self.start, self._start_loss = _best_constant(loss, *moments)
+        self._is_large = count >= _LEAST_COMPILED_ROWS
+        self._outputs = compiled_outputs if self._is_large else interpreted_outputs
         held &= F.lit(self.has_holdout)
         rate = min(_SAMPLE_ROWS, _SAMPLE_VALUES / width) / count
         drawn = rows.where(~held & (seeded_uniform(["draw"], "bins") < rate))
@@ -179,18 +195,19 @@ class Booster:
         """With the newer trees added, a few at a time so that no expression gets deep."""
         others = [name for name in rows.columns if name != "margin"]
         for first in range(self._stored_count, len(self.rounds), _LEVELS_PER_STORE):
-            rows, outputs = with_tree_outputs(rows, self.rounds[first : first + _LEVELS_PER_STORE])
+            rows, outputs = self._outputs(rows, self.rounds[first : first + _LEVELS_PER_STORE])
             rows = rows.selectExpr(*others, f"{_margin_after(outputs)} AS margin")
         return rows
 
     def _training_rows(self) -> DataFrame:
-        """Stored with the offered features as a vector, which every tree reads several times."""
+        """With the offered features as a vector; stored if long or wide, as every tree reads it."""
         if self._training is None:
             chosen = f"array({', '.join(f'bins[{at}]' for at in self._offered)})"
             offered = F.expr("bins" if len(self._offered) == len(self._edges) else chosen)
             vector = array_to_vector(offered.cast("array<double>"))
             rows = self._stored.where("NOT held").withColumn("features", vector)
-            self._training = materialize(rows)
+            is_costly = self._is_large or len(self._offered) > _WIDEST_UNSTORED
+            self._training = materialize(rows) if is_costly else rows
         return self._training
 
     def _fit_tree(self, training: DataFrame) -> Round:
@@ -215,7 +232,7 @@ class Booster:
 
     def _judge(self, first: int) -> None:
         """Record both mean losses of the rounds from ``first`` on, from one pass."""
-        rows, outputs = with_tree_outputs(self._stored, self.rounds[self._stored_count :])
+        rows, outputs = self._outputs(self._stored, self.rounds[self._stored_count :])
         ends = range(first + 1 - self._stored_count, len(outputs) + 1)
         margins = f"array({', '.join(_margin_after(outputs[:end]) for end in ends)})"
         losses = (

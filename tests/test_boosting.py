@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablewright.ml import boosting, search
-from tablewright.ml.boosting import Booster, Round, bin_edges, with_tree_outputs
+from tablewright.ml.boosting import Booster, Round, bin_edges
 from tablewright.ml.learners import Boosted, LeastSquares
 from tablewright.ml.ledger import TrialLedger
 from tablewright.ml.preparation import FeatureRoles
@@ -44,7 +44,8 @@ def test_bins_part_distinct_values_even_beside_a_hot_one():
     assert edges[0] == 0.5 and len(edges) == 16 and not len(bin_edges(np.ones(9)))
 
 
-def test_uneven_trees_give_each_row_the_value_of_its_leaf(spark):
+@pytest.mark.parametrize("outputs", [boosting.compiled_outputs, boosting.interpreted_outputs])
+def test_uneven_trees_give_each_row_the_value_of_its_leaf(spark, outputs):
     random = np.random.default_rng(1)
 
     def leaves(path=()):
@@ -56,8 +57,8 @@ def test_uneven_trees_give_each_row_the_value_of_its_leaf(spark):
     rounds = [Round(leaves(), {}) for _ in range(8)] + [Round([Leaf((), 0.5)], {})]
     cells = [(bins, 0) for bins in random.integers(boosting.BINS, size=(300, 4)).tolist()]
     rows = materialize(small_table(spark, cells, "bins array<tinyint>, root int"))
-    walked, names = with_tree_outputs(rows, rounds)
-    for bins, *found in walked.select("bins", *names).collect():
+    walked, names = outputs(rows, rounds)
+    for bins, *found in walked.selectExpr("bins", *names).collect():
         assert found == [
             leaf.value
             for one in rounds
@@ -66,7 +67,9 @@ def test_uneven_trees_give_each_row_the_value_of_its_leaf(spark):
         ]
 
 
-def test_every_tree_is_the_newton_step_from_the_stored_margin(training, monkeypatch):
+@pytest.mark.parametrize("least_rows", [0, 10**6], ids=["compiled", "interpreted"])
+def test_every_tree_is_the_newton_step_from_the_stored_margin(training, monkeypatch, least_rows):
+    monkeypatch.setattr(boosting, "_LEAST_COMPILED_ROWS", least_rows)
     monkeypatch.setattr(boosting, "_LEVELS_PER_STORE", 5)
     learner = Boosted(max_depth=2, step=0.6, patience=3, holdout=0.3)
     booster = learner.booster(training)
