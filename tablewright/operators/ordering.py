@@ -42,6 +42,14 @@ def _slice_of(stored: DataFrame, order: Sequence[ColumnOrName]) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def _running_in_slice(
+    by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
+) -> dict[str, Column]:
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {f"{name}_running": F.sum(name).over(so_far) for name in weights}
+
+
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
 ) -> DataFrame:
@@ -51,15 +59,19 @@ def with_running_totals(
     the rows of a group apart, as they do after grouping by them. The rows are shuffled once.
     """
     stored = materialize(rows)
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"{name}_running": F.sum(name).over(so_far) for name in weights}
-    if partition_count(stored) <= 1:
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
-        sliced = stored.withColumn("_slice", F.spark_partition_id())
-        return sliced.withColumns({**totals, **running}).drop("_slice")
+    if partition_count(stored) > 1:
+        return running_totals_by_slices(stored, by, order, weights)
+    whole = Window.partitionBy("_slice", *by)
+    totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
+    sliced = stored.withColumn("_slice", F.spark_partition_id())
+    return sliced.withColumns(totals | _running_in_slice(by, order, weights)).drop("_slice")
 
+
+def running_totals_by_slices(
+    stored: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
+) -> DataFrame:
+    """:func:`with_running_totals` for rows that are stored already, by one plan at every size."""
+    running = _running_in_slice(by, order, weights)
     # Generated, so that the search is not inlined into the join's keys and run again there.
     sliced = stored.withColumn("_slice", F.explode(F.array(_slice_of(stored, [*by, *order]))))
     per_slice = sliced.groupBy("_slice", *by).agg(*[F.sum(name).alias(name) for name in weights])
