@@ -3,7 +3,8 @@
 Each source is read in a seeded order, again from the start if need be, until its target is met,
 and this stream is cut into blocks. A binary tree then splits the sources' block quotas among the
 output shards. Each split is one multivariate hypergeometric draw, so the shards look like cuts of
-one great shuffle although no such shuffle takes place.
+one great shuffle although no such shuffle takes place. Many sources are drawn band by band, so no
+task holds them all.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.random import seeded_hash, seeded_uniform
+from tablewright.functions.columns import array_literal
+from tablewright.functions.random import Seed, seeded_hash, seeded_uniform
 from tablewright.llm.corpus import WORD, let, stored, whole_text
-from tablewright.runtime import broadcast_if_small, only_row
+from tablewright.operators.ordering import running_totals_by_slices
+from tablewright.runtime import broadcast_if_small, materialize, only_row
 
 _LEVELS_PER_SHUFFLE = 8
+_LEAST_BAND_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -55,26 +59,26 @@ def _source_targets(units: DataFrame, weight: Column, settings: MixSettings) ->
     With the sources in the order in which they fill up, each prefix of full ones implies an
     amount per unit of weight for the rest. The greatest of these amounts is the true one.
     """
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    sources = (
-        units.groupBy("source")
-        .agg(F.sum("words").alias("source_size"), F.count("*").alias("units"))
-        .withColumn("source_rank", F.row_number().over(by_name) - 1)
-        .withColumn("weight", weight)
+    sizes = units.groupBy("source").agg(
+        F.sum("words").alias("source_size"), F.count("*").alias("units"), F.lit(1).alias("one")
     )
-    limit, everything = F.col("source_size") * float(settings.max_epochs), Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source_rank")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    full = F.coalesce(F.sum(limit).over(earlier), F.lit(0))
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    volume = F.sum("source_size").over(everything) * float(settings.volume)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return (
-        sources.withColumn("level", F.try_divide(volume - full, open_weight))
-        .withColumn("target", F.least(limit, level * F.col("weight")))
-        .withColumn("blocks", F.ceil(F.col("target") / settings.block_words))
-        .drop("level", "weight")
+    by_name = [F.isnull("source"), "source"]
+    named = running_totals_by_slices(materialize(sizes), [], by_name, ["one"])
+    ranked = named.selectExpr("source", "source_size", "units", "int(one_running - 1) source_rank")
+    sources = materialize(ranked.withColumn("weight", weight))
+
+    (corpus_size,) = only_row(sources.agg(F.sum("source_size")))
+    epochs, volume = float(settings.max_epochs), float(settings.volume) * (corpus_size or 0)
+    filling = [F.try_divide("source_size", "weight"), "source_rank"]
+    filled = running_totals_by_slices(
+        sources.where("weight > 0"), [], filling, ["source_size", "weight"]
     )
+    left = volume - epochs * F.expr("source_size_running - source_size")
+    open_weight = F.expr("greatest(weight_total - weight_running, 0) + weight")
+    (level,) = only_row(filled.agg(F.max(left / open_weight)))
+    target = F.least(epochs * F.col("source_size"), (level or 0.0) * F.col("weight"))
+    blocks = F.ceil(target / settings.block_words)
+    return sources.withColumns({"target": target, "blocks": blocks}).drop("weight")
 
 
 def _with_amount_before(rows: DataFrame, amount: Column, count: str, slice_rows: int) -> DataFrame:
@@ -125,14 +129,11 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) ->
     return F.aggregate(F.sequence(least, most), start, consider, lambda state: state.hits)
 
 
-def _children(seed: int) -> Column:
-    """The two halves of a node's shards ``low`` to ``high``, each with its part of the quotas."""
-    low, high, total, quotas = (F.col(name) for name in ("low", "high", "total", "quotas"))
-    middle = F.expr("(low + high) div 2")
-    left_total = F.expr("total * ((high - low) div 2) div (high - low)")
+def _drawn_in_turn(quotas: Column, wanted: Column, seed: Seed) -> Column:
+    """One multivariate hypergeometric draw: how many of ``wanted`` blocks each quota gives."""
 
-    def draw_source(urn: Column, quota: Column) -> Column:
-        key = seeded_hash([low, high, quota.source_rank], seed)
+    def draw(urn: Column, quota: Column) -> Column:
+        key = seeded_hash(["low", "high", quota.owner], seed)
         return let(
             hypergeometric(urn.total, quota.blocks, urn.wanted, key),
             lambda hits: _record(
@@ -142,40 +143,82 @@ def _children(seed: int) -> Column:
             ),
         )
 
-    def halves(hits: Column) -> Column:
-        def part(is_left: bool) -> Column:
-            def share(quota: Column, left: Column) -> Column:
-                return quota.withField("blocks", left if is_left else quota.blocks - left)
+    total = F.aggregate(quotas.blocks, F.lit(0).cast("long"), lambda so_far, own: so_far + own)
+    full_urn = _record(total=total, wanted=wanted, hits=F.array().cast("array<long>"))
+    return F.aggregate(quotas, full_urn, draw, lambda urn: urn.hits)
 
-            return F.filter(F.zip_with(quotas, hits, share), lambda quota: quota.blocks > 0)
 
-        return F.array(
-            _record(low=low, high=middle, total=left_total, quotas=part(True)),
-            _record(low=middle, high=high, total=total - left_total, quotas=part(False)),
-        )
+def _part(quotas: Column, hits: Column, is_left: bool) -> Column:
+    """The quotas that a draw gives to one half; empty ones are left out."""
 
-    full_urn = _record(total=total, wanted=left_total, hits=F.array().cast("array<long>"))
-    split = F.aggregate(quotas, full_urn, draw_source, lambda urn: halves(urn.hits))
-    return F.when(high - low > 1, split).otherwise(F.array(F.struct(low, high, total, quotas)))
+    def share(quota: Column, left: Column) -> Column:
+        return quota.withField("blocks", left if is_left else quota.blocks - left)
 
+    return F.filter(F.zip_with(quotas, hits, share), lambda quota: quota.blocks > 0)
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Split ``blocks`` per ``source_rank`` into ``blocks`` per ``shard`` and ``source_rank``.
 
-    Every source's total is kept exactly, and the shards' totals differ by at most one.
+def _children(seed: int) -> Column:
+    """The halves of a node's shards ``low`` to ``high`` that get a part of its band's quotas.
+
+    The left half's blocks are drawn from the ``bands`` first. The nodes of all bands repeat that
+    draw with one seed, so they agree without meeting, and each then draws from its own sources.
     """
-    nodes = quotas.where("blocks > 0").agg(
+    low, high, total, bands, quotas = map(F.col, ("low", "high", "total", "bands", "quotas"))
+    middle = F.expr("(low + high) div 2")
+    left_total = F.expr("total * ((high - low) div 2) div (high - low)")
+    spans = {
+        True: {"low": low, "high": middle, "total": left_total},
+        False: {"low": middle, "high": high, "total": total - left_total},
+    }
+
+    def halves(band_hits: Column) -> Column:
+        def half(hits: Column, is_left: bool) -> Column:
+            own = _part(quotas, hits, is_left)
+            return _record(**spans[is_left], bands=_part(bands, band_hits, is_left), quotas=own)
+
+        wanted = F.get(band_hits, F.expr("int(array_position(bands.owner, band) - 1)"))
+        source_hits = _drawn_in_turn(quotas, wanted, seed)
+        return let(source_hits, lambda hits: F.array(half(hits, True), half(hits, False)))
+
+    split = let(_drawn_in_turn(bands, left_total, f"{seed}/bands"), halves)
+    filled = F.filter(split, lambda node: F.size(node.quotas) > 0)
+    leaf = F.array(F.struct(low, high, total, bands, quotas))
+    return F.when(high - low > 1, filled).otherwise(leaf)
+
+
+def _roots(quotas: DataFrame, shards: int) -> DataFrame:
+    """One node over all shards per band. Of n sources, about the root of n form a band."""
+    count = quotas.count()
+    band_count = max(1, math.ceil(count / max(_LEAST_BAND_WIDTH, math.sqrt(count))))
+    per_band = quotas.groupBy(F.pmod(F.hash("source_rank"), band_count).alias("band"))
+    totals = dict(sorted(per_band.agg(F.sum("blocks")).collect()))
+    bands = F.zip_with(
+        array_literal(totals, "int"),
+        array_literal(totals.values(), "long"),
+        lambda band, blocks: _record(owner=band, blocks=blocks),
+    )
+    quota = _record(owner=F.col("source_rank"), blocks=F.col("blocks"))
+    roots = per_band.agg(
         F.lit(0).cast("long").alias("low"),
         F.lit(shards).cast("long").alias("high"),
-        F.coalesce(F.sum("blocks"), F.lit(0)).alias("total"),
-        F.sort_array(F.collect_list(F.struct("source_rank", "blocks"))).alias("quotas"),
+        F.lit(sum(totals.values())).cast("long").alias("total"),
+        bands.alias("bands"),
+        F.sort_array(F.collect_list(quota)).alias("quotas"),
     )
-    children = _children(seed)
+    return roots.repartition(min(band_count, 2**_LEVELS_PER_SHUFFLE), "band", "low")
+
+
+def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Split ``blocks`` per ``source_rank`` into ``blocks`` per ``shard`` and ``source_rank``.
+
+    Every source's total is kept exactly, and the shards' totals differ by at most one.
+    """
+    nodes, children = _roots(quotas.where("blocks > 0"), shards), _children(seed)
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(children))
+        nodes = nodes.select("band", F.inline(children))
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = stored(nodes.repartition(2**_LEVELS_PER_SHUFFLE, "low"), "quota-tree")
-    return nodes.select(F.col("low").alias("shard"), F.inline("quotas"))
+            nodes = stored(nodes.repartition(2**_LEVELS_PER_SHUFFLE, "band", "low"), "quota-tree")
+    return nodes.selectExpr("low AS shard", "inline(quotas) AS (source_rank, blocks)")
 
 
 def _block_shards(sources: DataFrame, settings: MixSettings) -> DataFrame:

@@ -3,10 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import mixing
 from tablewright.llm.mixing import (
     MixSettings,
     cycling_weights,
@@ -96,6 +98,32 @@ def test_the_tree_keeps_both_margins_and_the_spread_of_a_shuffle(spark):
     assert split[split.source_rank == 0].blocks.var() == pytest.approx(100 * 2 / 9, rel=0.25)
 
 
+def test_bands_of_sources_split_like_cuts_of_a_real_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_LEAST_BAND_WIDTH", 1)
+    quotas, shards = np.array([2_000, *[5, 35] * 100]), 60
+    table = small_table(spark, enumerate(quotas.tolist()), "source_rank int, blocks long")
+    split = split_quotas(table, shards).toPandas()
+    drawn = split.pivot(index="shard", columns="source_rank", values="blocks").fillna(0).to_numpy()
+    assert (drawn.sum(axis=0) == quotas).all() and (drawn.sum(axis=1) == 100).all()
+
+    def figures(cells):
+        misfit = (cells - quotas / shards) ** 2 / quotas
+        return [misfit[:, 0].sum(), misfit.sum(), *((cells == size).sum() for size in range(4))]
+
+    random, blocks = np.random.default_rng(0), np.repeat(range(len(quotas)), quotas)
+    cuts = (random.permutation(blocks).reshape(shards, -1) for _ in range(200))
+    real = [figures(np.array([np.bincount(one, minlength=201) for one in cut])) for cut in cuts]
+    assert (abs(figures(drawn) - np.mean(real, axis=0)) < 4 * np.std(real, axis=0)).all()
+
+
+def test_a_thousand_sources_beside_a_hot_one_meet_their_targets(spark, many_partitions):
+    rows = [(n, prose(n, 3 + n % 17), f"site{n // 2}" if n % 3 else "hot") for n in range(2_000)]
+    settings = MixSettings(block_words=16, shard_blocks=400, slice_rows=16)
+    plan = plan_mix(documents(spark, rows), cycling_weights((3, 1, 2)), settings)
+    found = plan.selectExpr("doc.text", "doc.source", "*", "size * size(copies) AS taken")
+    assert_meets_targets(found.toArrow().to_pylist())
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix_documents(documents(spark, []), cycling_weights((1,))).count() == 0
 
