@@ -31,7 +31,7 @@ _SAMPLE_ROWS, _SAMPLE_VALUES = 10_000, 2**21
 # The margin is stored again once a row has to walk this many levels of newer trees.
 _LEVELS_PER_STORE = 24
 # With fewer rows, planning a compiled walk of the trees costs more than it saves.
-_LEAST_COMPILED_ROWS = 10_000
+_LEAST_COMPILED_ROWS = 2_000
 _WIDEST_UNSTORED = 40
 # Keeps the Newton step of a confidently wrong row finite.
 _LEAST_CURVATURE = 0.01
