@@ -19,6 +19,7 @@ WORD = f"[^{BLANKS}]+"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 128 * 2**20
+_SIEVE_WORDS = 2**20
 
 _setting_lock = threading.Lock()
 _open_blocks: dict[SparkSession, tuple[int, str]] = {}
@@ -53,6 +54,21 @@ def row_identity() -> Column:
     )
 
 
+def sieve(rows: DataFrame, sought: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not in ``sought``, and all others, without a shuffle.
+
+    Each sought key sets one of 2^26 bits, so at most 2^20 words are broadcast. With more keys the
+    sieve only clears fewer rows. Null is a key like any other.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _SIEVE_WORDS).alias("word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    marks = sought.groupBy(word).agg(F.bit_or(bit).alias("marks"))
+    placed = rows.select(F.struct("*").alias("row"), word, bit.alias("bit"))
+    marked = placed.join(F.broadcast(stored(marks, "sieve")), "word", "left")
+    is_clear = F.expr("coalesce(marks & bit, 0) = 0")
+    return marked.where(is_clear).select("row.*"), marked.where(~is_clear).select("row.*")
+
+
 def with_text(docs: DataFrame, doc: Column, text: Column) -> Column:
     """A row of ``docs`` as a struct, with a new text and, if it has one, a new ``n_chars``."""
     doc = doc.withField("text", text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.corpus import row_identity, stored, whole_text
+from tablewright.llm.corpus import row_identity, sieve, stored, whole_text
 from tablewright.llm.hamming_trie import near_links
 from tablewright.operators.lookups import join_in_lanes
 
@@ -81,11 +81,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`: its first, once even if repeated."""
+    """One row of each group of :func:`near_duplicate_groups`: its first, once even if repeated.
+
+    Only the texts of ids that may lose a row are shuffled; all others stay where they are read.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("row"))
+    counted = groups.groupBy(F.struct("doc_id", "text_hash").alias("row"), "is_first").count()
+    surplus = stored(counted.where("NOT is_first OR count > 1"), "surplus-rows")
     rows = docs.select(F.struct("*").alias("doc"), row_identity().alias("row"))
+    safe, doubtful = sieve(rows, surplus, "row.doc_id")
     other_cells = F.to_json(F.col("doc").dropFields("text"))
     copy = F.row_number().over(Window.partitionBy("row").orderBy(other_cells))
-    once = rows.withColumn("copy", copy).where("copy = 1")
-    return once.join(firsts, "row", "left_semi").select("doc.*")
+    once = doubtful.withColumn("copy", copy).where("copy = 1")
+    firsts = once.join(surplus.where("NOT is_first").hint("merge"), "row", "left_anti")
+    return safe.select("doc.*").union(firsts.select("doc.*"))
