@@ -10,6 +10,7 @@ import logging
 import math
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -27,7 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import sql_double
-from tablewright.ml.boosting import LOG_LOSS, SQUARED_ERROR, Booster
+from tablewright.ml.boosting import (
+    LOG_LOSS,
+    SQUARED_ERROR,
+    Booster,
+    BoostingRows,
+    Run,
+    TotalsBooster,
+    TreeSettings,
+)
 from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
@@ -38,7 +47,7 @@ from tablewright.operators.linear_summary import LinearSummary, summarise, summa
 from tablewright.operators.lookups import look_up
 from tablewright.operators.neighbours import Distance, NeighbourIndex, as_points
 from tablewright.operators.sampling import DEFAULT_SEED
-from tablewright.runtime import fitting_slots, materialize
+from tablewright.runtime import fitting_slots, materialize, parallel_map
 
 log = logging.getLogger(__name__)
 
@@ -314,31 +323,57 @@ class Boosted(Learner):
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    def booster(self, training: TrainingSet) -> Booster:
-        """A run with these settings that has no trees yet."""
+    @property
+    def _settings(self) -> TreeSettings:
+        shares = (self.row_share, self.feature_share)
+        return TreeSettings(self.step, self.max_depth, self.min_leaf, *shares)
+
+    def _rows(self, training: TrainingSet) -> BoostingRows:
         if not training.is_regression and len(training.labels.per_class) > 2:
             raise ValueError("Boosted trees tell two classes apart; wrap them in OneAgainstRest")
-        return Booster(
-            training.rows,
-            SQUARED_ERROR if training.is_regression else LOG_LOSS,
-            self.step,
-            self.holdout,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-        )
+        loss = SQUARED_ERROR if training.is_regression else LOG_LOSS
+        return BoostingRows(training.rows, loss, self.holdout)
 
-    def finish(self, booster: Booster) -> list[Transformer]:
-        """Carry a run on to its end, and return the stages of its best trees."""
-        booster.grow(self.trees, self.patience)
+    def booster(self, training: TrainingSet) -> Run:
+        """A run with these settings that has no trees yet."""
+        rows = self._rows(training)
+        if rows.is_large:
+            return TotalsBooster(rows, self._settings, rows.in_blocks())
+        return Booster(rows, self._settings)
+
+    def _best_stages(self, booster: Run) -> list[Transformer]:
         if booster.has_holdout and len(booster.rounds) - booster.best_count < self.patience:
             log.warning("Boosting was still improving at its limit of %d trees", self.trees)
         return [booster.best_model()]
 
+    def finish(self, booster: Run) -> list[Transformer]:
+        """Carry a run on to its end, and return the stages of its best trees."""
+        booster.grow(self.trees, self.patience)
+        return self._best_stages(booster)
+
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        with fitting_slots:
-            return self.finish(self.booster(training))
+        return self._fit_variants([self], training)[0]
+
+    def shared_work(self) -> Learner:
+        return Boosted(holdout=self.holdout)
+
+    def _fit_variants(
+        self, variants: Sequence[Boosted], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        """Grow all variants in the same passes; on a small table, subsampling is Spark ML's."""
+        rows = self._rows(training)
+
+        def alone(variant: Boosted) -> list[Transformer]:
+            with fitting_slots:
+                return variant.finish(Booster(rows, variant._settings))
+
+        subsamples = any(min(one.row_share, one.feature_share) < 1 for one in variants)
+        if not rows.is_large and (subsamples or len(variants) == 1):
+            return parallel_map(alone, variants)
+        with fitting_slots, closing(rows.in_blocks()) as blocks:
+            runs = [(TotalsBooster(rows, one._settings, blocks), one) for one in variants]
+            TotalsBooster.grow_together([(run, one.trees, one.patience) for run, one in runs])
+        return [one._best_stages(run) for run, one in runs]
 
 
 @dataclass(frozen=True)

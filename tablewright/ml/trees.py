@@ -22,6 +22,8 @@ from tablewright.runtime import fresh_folder
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 _LEAF = re.compile(r"( +)Predict: (\S+)")
 _TREE = re.compile(r" +Tree \d+ \(weight (\S+)\):")
+# Up to this size, testing all rows at every node is quicker than following each row down.
+_MOST_SWEPT_NODES = 127
 
 
 class Condition(NamedTuple):
@@ -59,6 +61,52 @@ def node_arrays(leaves: Sequence[Leaf]) -> dict[str, list]:
     return dict(zip(("feature", "cut", "left", "value"), map(list, columns)))
 
 
+class Nodes(NamedTuple):
+    """The lists of :func:`node_arrays` as arrays, for use inside a task."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    @staticmethod
+    def single(value: float) -> Nodes:
+        """A tree that is one leaf."""
+        return Nodes(*np.zeros((3, 1), int), np.array([value]))
+
+    def split(self, leaves: np.ndarray, features, cuts, values: np.ndarray) -> Nodes:
+        """This tree with two new leaves under each of these; ``values`` has them pair by pair."""
+        added, blank = len(self.left) + np.arange(len(values)), np.zeros(len(values), int)
+        grown = Nodes(*map(np.append, self, (blank, blank, added, values)))
+        grown.feature[leaves], grown.cut[leaves], grown.left[leaves] = features, cuts, added[::2]
+        return grown
+
+    def unbinned(self, edges: Sequence[np.ndarray]) -> dict[str, list]:
+        """As lists, with cuts after bins turned into the feature values at these ``edges``."""
+        firsts = np.cumsum([0, *map(len, edges)])
+        is_inner = self.left != np.arange(len(self.left))
+        places = np.where(is_inner, firsts[self.feature] + self.cut, -1)
+        tree = self._replace(cut=np.concatenate([*edges, [sys.float_info.max]])[places])
+        return {part: values.tolist() for part, values in tree._asdict().items()}
+
+    def reached(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf of each row, given one line of values per feature."""
+        count = columns.shape[1]
+        if len(self.left) <= _MOST_SWEPT_NODES:
+            nodes = np.zeros(count, np.uint8)
+            for node, (feature, cut, left) in enumerate(zip(*(one.tolist() for one in self[:3]))):
+                if left != node:
+                    onwards = (columns[feature] > cut).view(np.uint8) + (left - node)
+                    nodes += (nodes == node).view(np.uint8) * onwards
+            return nodes
+        nodes, rows, firsts = np.zeros(count, int), np.arange(count), self.feature * count
+        is_inner = self.left != np.arange(len(self.left))
+        while (moving := is_inner.take(nodes)).any():
+            is_above = columns.take(firsts.take(nodes) + rows) > self.cut.take(nodes)
+            nodes = self.left.take(nodes) + (is_above & moving)
+        return nodes
+
+
 class BoostedTrees(Stage):
     """Adds ``trees`` of :func:`node_arrays` to ``start``: the prediction, or class 1's log-odds."""
 
@@ -77,18 +125,13 @@ class BoostedTrees(Stage):
         return leaves
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        start, parts = self["start"], ("feature", "cut", "left", "value")
-        trees = [[np.array(tree[part]) for part in parts] for tree in self["trees"]]
+        start = self["start"]
+        trees = [Nodes(*(np.array(tree[part]) for part in Nodes._fields)) for tree in self["trees"]]
 
         def margins(lists: pa.Array) -> pa.Array:
-            values, total = stack_lists(lists), np.full(len(lists), start)
-            firsts = np.arange(len(lists)) * values.shape[1]
-            for feature, cut, left, value in trees:
-                nodes, before = np.zeros(len(lists), int), None
-                while not np.array_equal(nodes, before):
-                    is_above = values.take(firsts + feature[nodes]) > cut[nodes]
-                    nodes, before = left[nodes] + is_above, nodes
-                total += value[nodes]
+            columns, total = stack_lists(lists).T.copy(), np.full(len(lists), start)
+            for tree in trees:
+                total += tree.value.take(tree.reached(columns))
             return pa.array(total)
 
         margin = F.arrow_udf(margins, "double")("feature_values")
