@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.runtime import fresh_folder
+from tablewright.runtime import freeing_shuffle_files, fresh_folder
 from tablewright.sources import files
 from tablewright.sources.tables import read_raw, table_path
 
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 128 * 2**20
 _SIEVE_WORDS = 2**20
 
-_setting_lock = threading.Lock()
-_open_blocks: dict[SparkSession, tuple[int, str]] = {}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts. A lone small file, which one task would read, is dealt to all cores."""
@@ -90,24 +84,6 @@ def fields_of(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Switch the session's clean-up on until the last of any overlapping blocks has ended."""
-    with _setting_lock:
-        blocks, before = _open_blocks.get(spark, (0, spark.conf.get(_FREE_SHUFFLE_FILES)))
-        _open_blocks[spark] = (blocks + 1, before)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        with _setting_lock:
-            blocks, before = _open_blocks.pop(spark)
-            if blocks > 1:
-                _open_blocks[spark] = (blocks - 1, before)
-            else:
-                spark.conf.set(_FREE_SHUFFLE_FILES, before)
-
-
 def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
@@ -115,6 +91,6 @@ def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> Dat
     ``compression``, the session's Parquet codec is used.
     """
     spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
-    with _freeing_shuffle_files(spark):
+    with freeing_shuffle_files(spark):
         rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
