@@ -31,7 +31,9 @@ def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     that reads them, so even equal rows part. Its lookup rows are copied to each lane. ``rows`` are
     read twice, first to count their keys.
     """
-    key_hash = F.xxhash64(*[as_column(key).try_cast(rows.schema[key].dataType) for key in keys])
+    # Nothing casts to an array or struct that forbids nulls where its own type allows them.
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[as_column(key).try_cast(types[key].dataType) for key in keys])
     hot = _lanes_of_hot_keys(rows, key_hash)
     lanes_of = F.map_from_arrays(array_literal(hot, "long"), array_literal(hot.values(), "long"))
     lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)

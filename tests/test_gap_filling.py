@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.ml import PipelineModel
 
+from tablewright import runtime
 from tablewright.ml import imputation
 from tablewright.ml.imputation import NeighbourFill
 from tablewright.ml.training import load_model, save_model
@@ -91,6 +92,15 @@ def test_shared_and_blocked_donors_both_give_the_exact_fills(spark, width, monke
     assert block_count > 50 and blocked.visits(table).count() < 14_000 * block_count / 2
 
 
+def test_fills_too_many_to_broadcast_reach_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "SHARED_VALUES", 600)
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    table, names = as_table(spark, values := gappy_rows(300, 6))
+    filler = NeighbourFill.learn(table, names, key="id")
+    found = filler.transform(table).toPandas().sort_values("id")[filler.filled_names]
+    np.testing.assert_allclose(found, filled_by_brute_force(values, values), atol=1e-9)
+
+
 def test_too_few_donors_and_none_at_all(spark):
     values = np.array([[0.1, 5, np.nan], [0.1, np.nan, np.nan], [0.1, 8, np.nan], [np.nan] * 3])
     table, names = as_table(spark, values)

@@ -26,6 +26,15 @@ def test_a_lookup_equals_the_left_join(rows, lookup, monkeypatch, limit_bytes):
     assert look_up(rows.where("id < 0"), lookup, ["key"]).isEmpty()
 
 
+@pytest.mark.parametrize("nested", ["array({}, 1L)", "named_struct('part', {})"])
+def test_nested_keys_meet_in_lanes_if_only_the_lookup_allows_nulls(spark, monkeypatch, nested):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    rows = spark.range(600).selectExpr("id", f"{nested.format('greatest(id, 400L)')} AS key")
+    lookup = spark.range(500).selectExpr(f"{nested.format('nullif(id, 450)')} AS key", "-id value")
+    found = dict(look_up(rows, lookup, ["key"]).select("id", "value").collect())
+    assert found == {at: None if at == 450 or at >= 500 else -max(at, 400) for at in range(600)}
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_hot_and_missing_keys_reach_several_tasks(spark, rows, lookup, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
