@@ -121,9 +121,10 @@ class Round:
 
 @dataclass(frozen=True)
 class TotalsRound:
-    """Like :class:`Round`, for a tree that was grown from per-bin totals."""
+    """Like :class:`Round`, for a tree from per-bin totals, with the ``sizes`` of its nodes."""
 
     tree: Nodes
+    sizes: np.ndarray
     gain_shares: dict[int, float]
     training_loss: float = math.nan
     held_out_loss: float = math.nan
@@ -430,8 +431,8 @@ class TotalsBooster(Run):
                 self.rounds[-1] = replace(self.rounds[-1], training_loss=fit, held_out_loss=held)
             if len(self.rounds) >= self._goal(limit, patience):
                 return
-            tree, shares = yield from grow_tree(query, totals, max_depth, min_leaf, feature_share)
-            self.rounds.append(TotalsRound(tree._replace(value=step * tree.value), shares))
+            tree, *figures = yield from grow_tree(query, totals, max_depth, min_leaf, feature_share)
+            self.rounds.append(TotalsRound(tree._replace(value=step * tree.value), *figures))
             self.trees_grown += 1
 
     def grow(self, limit: int, patience: int) -> None:

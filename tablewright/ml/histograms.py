@@ -236,15 +236,15 @@ def _gains(below: np.ndarray, min_leaf: int) -> np.ndarray:
 
 def grow_tree(
     query: Query, totals: np.ndarray, max_depth: int, min_leaf: int, feature_share: float
-) -> Generator[Query, list[np.ndarray], tuple[Nodes, dict[int, float]]]:
-    """Grow a tree from its root's ``totals``; it comes with each feature's share of its gain.
+) -> Generator[Query, list[np.ndarray], tuple[Nodes, np.ndarray, dict[int, float]]]:
+    """From a root's ``totals``: the tree, the rows per node and each feature's share of the gain.
 
     This yields a query per further level and is sent the answer. Only the smaller of two siblings
     is counted, as the other one has the rest of their parent.
     """
     random, offered = np.random.default_rng(query.seed), np.array(query.features)
     tree, level = Nodes.single(totals[1].sum() / (totals[2].sum() or 1)), np.zeros(1, int)
-    gained = np.zeros(len(offered))
+    gained, sizes = np.zeros(len(offered)), totals[0, :, 0].sum(axis=1)
     for depth in range(1, max_depth + 1):
         below = totals.cumsum(axis=3)
         gains = _gains(below, min_leaf)
@@ -261,7 +261,7 @@ def grow_tree(
         rows, descent, curvature = np.stack([left, below[:, split, places, -1] - left], axis=2)
         children = len(tree.left) + 2 * np.arange(len(split))
         tree = tree.split(level[split], offered[places], cuts, (descent / curvature).ravel())
-        is_open = rows.max(axis=1) >= 2 * min_leaf
+        sizes, is_open = np.append(sizes, rows), rows.max(axis=1) >= 2 * min_leaf
         if depth == max_depth or not is_open.any():
             break
         smaller, children = rows.argmin(axis=1)[is_open], children[is_open]
@@ -269,4 +269,4 @@ def grow_tree(
         totals = np.concatenate([counted, totals[:, split[is_open]] - counted], axis=1)
         level = np.append(children + smaller, children + 1 - smaller)
     shares = zip(query.features, (gained / (gained.sum() or 1)).tolist())
-    return tree, {feature: share for feature, share in shares if share}
+    return tree, sizes, {feature: share for feature, share in shares if share}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 import uuid
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
@@ -37,6 +38,7 @@ from tablewright.ml.boosting import (
     TotalsBooster,
     TreeSettings,
 )
+from tablewright.ml.decision_trees import decision_trees
 from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
@@ -58,6 +60,8 @@ LOGISTIC_TOLERANCE = 1e-5
 _WIDEST_NEWTON_FIT = 400
 # Beyond this many dimensions, neighbours are sought around centroids.
 _WIDEST_AXIS_CUTS = 12
+# From this many rows on, trees with different limits are grown from one binning of the rows.
+_LEAST_ROWS_BINNED_ONCE = 500_000
 
 
 def constant_model(labels: LabelCounts) -> Formula:
@@ -245,13 +249,32 @@ class Tree(Learner):
     max_depth: int = 10
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
-        return self._fit_variants([self], training)[0]
+        return self._fit_pruned([self], training)[0]
 
     def shared_work(self) -> Learner:
-        return replace(self, min_split=2)
+        return Tree()
 
     def _fit_variants(
         self, variants: Sequence[Tree], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        teams = defaultdict(list)
+        for variant in variants:
+            teams[replace(variant, min_split=2)].append(variant)
+        is_large = training.labels.rows >= _LEAST_ROWS_BINNED_ONCE
+        if is_large and len(teams) > 1 and len(training.labels.per_class or ()) <= 2:
+            limits = [(one.max_depth, one.min_leaf, one.min_split) for one in variants]
+            with fitting_slots:
+                return decision_trees(training, limits)
+
+        def fit(unpruned: Tree) -> dict[Tree, list[Transformer]]:
+            with fitting_slots:
+                return dict(zip(teams[unpruned], unpruned._fit_pruned(teams[unpruned], training)))
+
+        fitted = ChainMap(*parallel_map(fit, teams))
+        return [fitted[variant] for variant in variants]
+
+    def _fit_pruned(
+        self, variants: Sequence[Tree], training: TrainingSet
     ) -> list[list[Transformer]]:
         """Grow one tree, then undo for each variant the splits of nodes that it finds too small.
 

@@ -5,10 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
-from tablewright.ml import boosting, trees
+from tablewright.ml import boosting, learners, trees
 from tablewright.ml.histograms import BinnedRows
-from tablewright.ml.learners import Boosted
+from tablewright.ml.learners import Boosted, Tree
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
 from tablewright.ml.tasks import LabelCounts, Task, TrainingSet
 from tablewright.ml.trees import Nodes
@@ -16,9 +17,9 @@ from tablewright.ml.trees import Nodes
 ROLES = FeatureRoles(("constant", "x", "y", "weak", "coin", "noise"))
 
 
-def training_set(spark, count, target):
+def training_set(spark, count, target, decimals=9):
     random = np.random.default_rng(0)
-    rows = pd.DataFrame(random.normal(size=(count, 5)), columns=ROLES.numeric[1:])
+    rows = pd.DataFrame(random.normal(size=(count, 5)), columns=ROLES.numeric[1:]).round(decimals)
     rows = rows.assign(id=rows.index, constant=1.0, coin=np.sign(rows.coin))
     amount = 2 * rows.x - 2 * rows.y.abs() + rows.weak / 2 + rows.coin + random.normal(size=count)
     rows = rows.assign(amount=amount, flag=(amount + 4 * random.normal(size=count) > 0).astype(int))
@@ -74,3 +75,15 @@ def test_rows_reach_the_leaves_of_an_uneven_tree(monkeypatch, most_swept):
     monkeypatch.setattr(trees, "_MOST_SWEPT_NODES", most_swept)
     tree = Nodes.single(0.0).split([0], [1], [4], np.zeros(2)).split([2], [0], [7], np.zeros(2))
     assert tree.reached(np.array([[9, 7, 8], [4, 5, 5]], np.uint8)).tolist() == [1, 3, 4]
+
+
+def test_decision_trees_grown_together_answer_like_those_of_spark_ml(spark, monkeypatch):
+    training, variants = training_set(spark, 1_500, "flag", 0), [Tree(20, 400, 4), Tree(90, 2, 3)]
+    alone = [variant.fit(training) for variant in variants]
+    monkeypatch.setattr(learners, "_LEAST_ROWS_BINNED_ONCE", 0)
+    monkeypatch.setattr(learners, "DecisionTreeClassifier", None)
+    (team,) = {variant.shared_work() for variant in variants}
+    for pair in zip(team.fit_variants(variants, training), alone, strict=True):
+        answers = (PipelineModel(stages).transform(training.rows) for stages in pair)
+        chances = (rows.select("probabilities").collect() for rows in answers)
+        np.testing.assert_allclose(*chances, atol=1e-12)
