@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from tablewright.ml.stages import LeafAverage
 from tablewright.ml.tasks import Task
 from tablewright.ml.trees import BoostedTrees, Condition, Leaf, leaf_answers, leaves_of, tree_stage
 from tablewright.operators.batches import fold_batches, stack_lists
+from tablewright.operators.gap_search import row_bytes
 from tablewright.operators.sampling import DEFAULT_SEED, repeated
 from tablewright.runtime import materialize, only_row
 
@@ -201,6 +203,23 @@ def _score_leaves(model: PipelineModel) -> list[Leaf]:
     return [Leaf(leaf.path, value) for leaf, value in zip(leaves, values, strict=True)]
 
 
+def merged_leaves(leaves: Sequence[Leaf]) -> list[Leaf]:
+    """One leaf per region, with only its tightest conditions and the sum of all its values."""
+    regions = defaultdict(float)
+    for leaf in leaves:
+        tightening = sorted(leaf.path, key=lambda step: step.threshold * (1 if step.above else -1))
+        sides = {(step.feature, step.above): step for step in tightening}
+        regions[tuple(sorted(sides.values()))] += leaf.value
+    return [Leaf(path, value) for path, value in regions.items()]
+
+
+def _unlike_rows(rows: np.ndarray, cuts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One of each set of rows that no cut parts, and for each row which of these stands for it."""
+    cells = np.column_stack(list(map(np.searchsorted, cuts, rows.T)))
+    _, firsts, stand_ins = np.unique(row_bytes(cells), return_index=True, return_inverse=True)
+    return np.asfortranarray(rows[firsts]), stand_ins
+
+
 def _shapley_values(
     background: DataFrame, model: PipelineModel, player_of: Sequence[int]
 ) -> tuple[Column, float | None]:
@@ -211,10 +230,18 @@ def _shapley_values(
     second pass looks the rows up. No row is ever paired with another.
     """
     encoder, width = model.stages[0], max(player_of) + 1
-    boxes = [_Box.of(leaf, player_of) for leaf in _score_leaves(model)]
+    leaves = merged_leaves(_score_leaves(model))
+    boxes = [_Box.of(leaf, player_of) for leaf in leaves]
+    steps = {step for leaf in leaves for step in leaf.path}
+    cuts = [
+        np.unique([step.threshold for step in steps if step.feature == feature])
+        for feature in range(len(player_of))
+    ]
 
     def count_patterns(rows: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(box.patterns(rows), minlength=2 ** len(box.players)) for box in boxes]
+        rows, stand_ins = _unlike_rows(rows, cuts)
+        copies = np.bincount(stand_ins).astype(float)
+        return [np.bincount(box.patterns(rows), copies, 2 ** len(box.players)) for box in boxes]
 
     def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
@@ -224,12 +251,13 @@ def _shapley_values(
     tables = [box.value * _shapley_table(share) for box, share in zip(boxes, shares)]
 
     def contributions(values: pa.Array) -> pa.Array:
-        rows = np.asfortranarray(stack_lists(values))
+        rows, stand_ins = _unlike_rows(stack_lists(values), cuts)
         totals = np.zeros((len(rows), width), order="F")
         for box, table in zip(boxes, tables):
-            patterns = box.patterns(rows)
+            patterns = box.patterns(rows).astype(np.intp)
             for player, worth in zip(box.players, table.T):
                 totals[:, player] += worth.take(patterns)
+        totals = totals[stand_ins]
         return pa.FixedSizeListArray.from_arrays(totals.ravel(), width).cast(pa.list_(pa.float64()))
 
     base_value = float(sum(box.value * share[-1] for box, share in zip(boxes, shares)))

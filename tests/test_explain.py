@@ -11,6 +11,7 @@ from tablewright.ml.learners import Boosted, Forest
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_model
+from tablewright.ml.trees import Condition, Leaf
 from tablewright.plans.credit import explanations
 from tablewright.plans.credit.comparison import CORE_FEATURES
 from tablewright.plans.credit.decisions import SCORECARD_INTERCEPT, SCORECARD_WEIGHTS
@@ -52,6 +53,13 @@ def test_tree_contributions_are_the_shapley_values_of_the_score(spark, learner,
     np.testing.assert_allclose(found["base_value"], worth[frozenset()], atol=1e-9)
 
 
+def test_leaves_that_cover_the_same_region_are_explained_once():
+    low, high, other = Condition(0, True, 2.0), Condition(0, False, 5.0), Condition(1, False, 0.5)
+    looser = (Condition(0, True, 1.0), Condition(0, False, 9.0))
+    leaves = [Leaf((low, high, other), 1.0), Leaf((other, high, low, *looser), 2.0), Leaf((), 4.0)]
+    assert explain.merged_leaves(leaves) == [Leaf((high, low, other), 3.0), Leaf((), 4.0)]
+
+
 def test_every_application_is_explained_by_every_feature(spark, rough_data):
     applications = load(rough_data, "applications").set_index("sk_id_curr")
     found = explanations.tree_contributions(spark, rough_data).toPandas()
