@@ -28,8 +28,8 @@ _SCORES = """
 """
 
 
-def _held_out_neighbours(rows: DataFrame, folds: list[int], count: int) -> DataFrame:
-    """Each row's nearest rows of the other folds, per ``metric``. Every fold is a space."""
+def _held_out_neighbours(rows: DataFrame, folds: list[int], count: int) -> dict[str, DataFrame]:
+    """Per metric, each row's nearest rows of the other folds. Every fold is a space."""
     learned = learn_statistics(rows, CORE_TASK.features, [F.col("fold") != fold for fold in folds])
     columns = (f"{KEY} AS id", "feature_values AS point", f"{TARGET} AS value", "fold")
     points = union_all(
@@ -39,12 +39,16 @@ def _held_out_neighbours(rows: DataFrame, folds: list[int], count: int) -> DataF
     index = NeighbourIndex(points.where("space <> fold"), count)
     queries = points.where("space = fold")
     found = parallel_map(lambda kind: index.nearest(queries, Distance(kind, DECIMALS)), METRICS)
-    return union_tagged(dict(zip(METRICS, found)), "metric")
+    return dict(zip(METRICS, found))
 
 
-def _votes(neighbours: DataFrame, count: int) -> DataFrame:
-    """The ``probability`` by each ``weighting`` of the first ``k`` neighbours, or all if fewer."""
-    nearest_first = Window.partitionBy("metric", "id").orderBy("rank")
+def _votes(neighbours: DataFrame, outcomes: DataFrame, count: int) -> DataFrame:
+    """The ``probability`` by each ``weighting`` of the first ``k`` neighbours, or all if fewer.
+
+    The search leaves a row's neighbours together, and they meet its outcome before they turn into
+    one vote per setting. So no vote is shuffled.
+    """
+    nearest_first = Window.partitionBy("id").orderBy("rank")
     value, distance = F.col("value"), F.col("distance")
     weighted = F.coalesce(
         F.avg(F.when(distance == 0, value)).over(nearest_first),
@@ -55,11 +59,11 @@ def _votes(neighbours: DataFrame, count: int) -> DataFrame:
     last_k = F.lead("rank", default=count + 1).over(nearest_first) - 1
     return (
         neighbours.withColumns({"shares": shares, "last_k": last_k})
+        .join(outcomes, "id")
         .withColumn("k", F.explode(F.sequence("rank", "last_k")))
         .select(
-            "metric",
             "k",
-            F.col("id").alias(KEY),
+            *outcomes.columns,
             F.explode(F.map_from_arrays(F.lit(list(WEIGHTINGS)), "shares")),
         )
         .withColumnsRenamed({"key": "weighting", "value": "probability"})
@@ -88,9 +92,11 @@ def knn_search(
 
     setting = ["k", "weighting", "metric"]
     predicted = (round_half_even("probability", DECIMALS) > 0.5).cast("int")
+    outcomes = rows.select(F.col(KEY).alias("id"), TARGET, "fold")
+    found = _held_out_neighbours(rows, filled, most_neighbours)
+    votes = {metric: _votes(own, outcomes, most_neighbours) for metric, own in found.items()}
     per_fold = (
-        _votes(_held_out_neighbours(rows, filled, most_neighbours), most_neighbours)
-        .join(rows.select(KEY, TARGET, "fold"), KEY)
+        union_tagged(votes, "metric")
         .groupBy(*setting, "fold", TARGET)
         .agg(F.avg((predicted == F.col(TARGET)).cast("double")).alias("recall"))
         .groupBy(*setting, "fold")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright import runtime
 from tablewright.catalog import jobs
+from tablewright.operators.ordering import top_per_group
+from tablewright.plans.credit import neighbour_search
 from tablewright.plans.credit.wide_table import applicant_view
 from tests.support import settings
 
@@ -36,6 +38,15 @@ def test_large_tables_are_not_paired_broadcast_or_gathered(
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python|InArrow", plan)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_votes_are_cast_where_the_neighbour_search_left_its_rows(spark, plan_of):
+    offers = spark.range(60).selectExpr("id % 6 AS id", "double(id) AS distance", "1D AS value")
+    outcomes = spark.range(6).selectExpr("5 - id AS id", "id % 2 AS target")
+    votes = neighbour_search._votes(top_per_group(offers, ["id"], ["distance"], 3), outcomes, 3)
+    steps = re.findall(r"^\(\d+\) (Exchange|Generate)", plan_of(votes), re.MULTILINE)
+    assert steps == ["Exchange", "Exchange", "Generate", "Generate"] and votes.count() == 6 * 3 * 2
+
+
 def test_one_column_of_the_wide_table_reads_only_its_sources(spark, tiny_data, plan_of):
     plan = plan_of(applicant_view(spark, tiny_data).select("sk_id_curr", "sellerplace_area"))
     read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: struct<(.*)>", plan))))
