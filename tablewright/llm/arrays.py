@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,19 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[p
                 row = end
 
 
+def releasing_memory(
+    step: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that at its end hands freed memory back, as its worker lives on for other steps."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return task
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Zero and the running totals of ``lengths``."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

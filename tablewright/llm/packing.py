@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm.arrays import bounded_batches, bounds_of, ranges
+from tablewright.llm.arrays import bounded_batches, bounds_of, ranges, releasing_memory
 from tablewright.llm.bin_completion import Bin, complete_bins
 from tablewright.llm.corpus import stored, whole_text
 from tablewright.llm.tokenizing import WordMemo, broadcast_tokenizer
@@ -65,7 +65,7 @@ def cut_into_pieces(
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(releasing_memory(cut), _PIECES)
 
 
 def _placements(lengths: list[int], bins: list[Bin]) -> np.ndarray:

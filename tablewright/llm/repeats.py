@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.random import seeded_uniform
-from tablewright.llm.arrays import bytes_and_bounds, runs
+from tablewright.llm.arrays import bytes_and_bounds, releasing_memory, runs
 from tablewright.llm.corpus import let, stored, whole_text, with_text
 from tablewright.llm.stretches import Stretches, pack_places, scrambled, unpack_places
 from tablewright.llm.suffix_array import GRAM, least_owners
@@ -31,6 +31,8 @@ from tablewright.runtime import broadcast_if_small, only_row
 _BLOCKS = "shard long, places binary, text binary, repeats binary"
 _SPANS = "doc_id long, variant long, start long, end long"
 _SORTED_BYTES = 2**21
+# A search holds dozens of bytes per window, where the stretches themselves take about five.
+_SEARCHED_WINDOWS = 2**19
 _SAMPLED_WINDOWS_PER_SHARD = 2**15
 
 Batches = Iterable[pa.RecordBatch]
@@ -115,6 +117,22 @@ class _Sharding:
             places, repeats = np.concatenate(places), np.concatenate(repeats)
             yield shard, Stretches(self.width, np.frombuffer(text, np.uint8), places), repeats
 
+    def sections(self, shard: Stretches) -> Iterator[Stretches]:
+        """A shard in parts that are searched one at a time; equal windows are in the same one."""
+        count = math.ceil(shard.places[:, 3].sum() / _SEARCHED_WINDOWS)
+        if count <= 1:
+            yield shard
+            return
+        sections = [[] for _ in range(count)]
+        for some in shard.slices(_SEARCHED_WINDOWS):
+            windows = some.windows()
+            numbers = scrambled(self.routes(some, windows)) % count
+            for number, parts in enumerate(sections):
+                parts.append(some.only(windows[numbers == number]))
+        for parts in sections:
+            places = np.concatenate([part.places for part in parts])
+            yield Stretches.joined(self.width, [part.text for part in parts], places)
+
     def deal(self, stretches: Stretches, stride: int, salt: int) -> Iterator[tuple]:
         """Send each window to within ``stride`` of its shard: as text, or as a known repeat."""
         windows = stretches.windows()
@@ -146,9 +164,11 @@ class _Sharding:
 
     def report_spans(self, batches: Batches) -> Batches:
         for _, stretches, earlier in self.read_shards(batches):
-            windows = stretches.windows()
-            _, repeats = stretches.locate(windows[self.repeated(stretches, windows)])
-            doc_id, variant, start, count = np.concatenate([earlier, repeats]).T.copy()
+            repeats = [earlier]
+            for section in self.sections(stretches):
+                windows = section.windows()
+                repeats.append(section.locate(windows[self.repeated(section, windows)])[1])
+            doc_id, variant, start, count = np.concatenate(repeats).T.copy()
             end = start + count + self.width - 1
             yield pa.record_batch(dict(doc_id=doc_id, variant=variant, start=start, end=end))
 
@@ -189,10 +209,10 @@ def _repeated_spans(
     def by_shard(blocks: DataFrame) -> DataFrame:
         return blocks.repartition("shard").sortWithinPartitions("shard")
 
-    blocks = texts.mapInArrow(partial(sharding.deal_documents, first), _BLOCKS)
+    blocks = texts.mapInArrow(releasing_memory(partial(sharding.deal_documents, first)), _BLOCKS)
     for stride in further:
         blocks = by_shard(blocks).mapInArrow(partial(sharding.deal_further, stride), _BLOCKS)
-    return by_shard(blocks).mapInArrow(sharding.report_spans, _SPANS)
+    return by_shard(blocks).mapInArrow(releasing_memory(sharding.report_spans), _SPANS)
 
 
 def _merged(spans: Column) -> Column:

@@ -7,7 +7,7 @@ is shipped as one stretch of text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,6 +79,13 @@ class Stretches:
         """All windows, in ascending order. None crosses from one stretch to the next."""
         return ranges(self._begins, self.places[:, 3])
 
+    def slices(self, windows: int) -> Iterator[Stretches]:
+        """Consecutive whole stretches, with about so many windows at a time."""
+        bounds = np.append(self._begins, len(self.text))
+        for first, count in zip(*runs(bounds_of(self.places[:, 3])[:-1] // windows)):
+            text = self.text[bounds[first] : bounds[first + count]]
+            yield Stretches(self.width, text, self.places[first : first + count])
+
     def owners(self) -> np.ndarray:
         """The document that each of these windows comes from."""
         return np.repeat(self.places[:, 0], self.places[:, 3])

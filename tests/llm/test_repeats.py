@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablewright.llm import repeats
 from tablewright.llm.queries import repeated_passages
 from tablewright.llm.repeats import find_repeats, remove_repeats
 from tablewright.llm.suffix_array import sort_suffixes
@@ -110,3 +111,8 @@ def test_the_report_digests_what_is_left(spark, tiny_data):
         digest = hashlib.sha256(kept).hexdigest()
         expected.add((doc_id, len(data), len(data) - len(kept), len(spans), digest))
     assert set(repeated_passages(spark, tiny_data).collect()) == expected
+
+
+def test_a_shard_that_is_searched_in_sections_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_SEARCHED_WINDOWS", 500)
+    assert_matches_brute_force(spark, overlapping_rows())
