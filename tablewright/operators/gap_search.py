@@ -4,7 +4,8 @@ The distance between two rows is their mean squared difference over the columns
 Donors are cut into regions by presence and by value. Each region records, per column, the range of
 its values and how many donors have one. That bounds the distance from below whichever columns a
 row lacks, so a single index serves every pattern of gaps. The same regions describe the blocks of a
-table and, inside a task, the cells of a block. Matrices hold NaN for a gap.
+table and, inside a task, the cells of a block. Within a cell, a matrix product rules out most donors
+before any distance is worked out. Matrices hold NaN for a gap.
 """
 
 from __future__ import annotations
@@ -16,28 +17,68 @@ from dataclasses import dataclass
 import numpy as np
 
 from tablewright.operators.blocks import NODE, BlockLayout, halving_cut
-from tablewright.operators.neighbours import smallest_per_row
 
 SIGNIFICANT_DIGITS = 10
-CELL_DONORS = 96
+CELL_DONORS = 768
 # The limit of a value that is no gap: nothing is that near.
 NOT_WANTED = -1.0
 
 _GREATEST_DISTANCE = 1e300
-_DIFFERENCES_PER_CHUNK = 2**18
+_GREATEST_VALUE = 1e149
+_DIFFERENCES_PER_CHUNK = 2**22
+# A wide limit is first narrowed by this many times the donors that a gap needs.
+_FIRST_LOOK = 6
+
+Offers = tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]
 
 
 def gap_distances(rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """All distances, rounded so that near ties are ties; infinite without a shared column."""
-    shared = (~np.isnan(rows)).astype(float) @ (~np.isnan(donors)).T
+    """Row by row, rounded so that near ties are ties; infinite without a shared column."""
     with np.errstate(over="ignore", divide="ignore"):
-        squares = np.square(rows[:, None] - donors)
-        totals = np.fmax(squares, 0, out=squares).sum(axis=2)
+        squares = np.square(rows - donors)
+        shared = (~(np.isnan(rows) | np.isnan(donors))).sum(axis=1)
+        totals = np.fmax(squares, 0, out=squares).sum(axis=1)
         means = np.minimum(totals / np.maximum(shared, 1), _GREATEST_DISTANCE)
         unit = 10.0 ** (np.maximum(np.floor(np.log10(means)), -290) + 1 - SIGNIFICANT_DIGITS)
     return np.where(shared > 0, np.rint(means / unit) * unit, np.inf)
 
 
+def _terms(values: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Presence, offsets from the centre, and their squares less more than rounding can add."""
+    present = ~np.isnan(values)
+    offsets = np.where(present, values.clip(-_GREATEST_VALUE, _GREATEST_VALUE) - centre, 0)
+    return present.astype(float), offsets, np.square(offsets) * (1 - 1e-11)
+
+
+class _Sieve:
+    """Bounds the summed squares between rows and some donors from below, by one matrix product."""
+
+    def __init__(self, donors: np.ndarray):
+        self._centre = np.nan_to_num(np.fmin.reduce(donors)).clip(-_GREATEST_VALUE, _GREATEST_VALUE)
+        self._present, offsets, squares = _terms(donors, self._centre)
+        self._factors = np.hstack([self._present, -2 * offsets, squares]).T
+        self._able = self._present.any(axis=0)
+
+    def within(self, rows: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all rows and donors whose distance may be within the limit of a gap."""
+        reach = limits[:, self._able].max(axis=1, initial=NOT_WANTED)
+        present, offsets, squares = _terms(rows, self._centre)
+        generous = reach.clip(1e-280, _GREATEST_DISTANCE) * (1 + 10.0 ** (2 - SIGNIFICANT_DIGITS))
+        squares -= generous[:, None] * present
+        excess = np.hstack([squares, offsets, present]) @ self._factors
+        return np.divmod(np.flatnonzero(excess < 0), excess.shape[1])
+
+    def promising(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each row and the ``count`` donors that seem nearest to it."""
+        present, offsets, squares = _terms(rows, self._centre)
+        count = min(count, len(self._present))
+        means = np.hstack([squares, offsets, present]) @ self._factors
+        with np.errstate(invalid="ignore"):
+            means /= present @ self._present.T
+        nearest = means.argpartition(count - 1, axis=1)[:, :count]
+        return np.repeat(np.arange(len(rows)), count), nearest.ravel()
+
+
 def _next_cut(donors: np.ndarray, sure: frozenset[int], is_all: bool) -> tuple[int, float] | None:
     """The widest column's halving cut, or first minus infinity, which parts gaps from values."""
     present = ~np.isnan(donors)
@@ -115,7 +156,7 @@ class Regions:
         that some have. The mean is least with none of the latter, or with all at their least gap.
         """
         outside = np.maximum(np.maximum(self.lows[region] - rows, rows - self.highs[region]), 0)
-        squares, usable = np.square(np.minimum(outside, 1e149)), ~np.isnan(outside)
+        squares, usable = np.square(np.minimum(outside, _GREATEST_VALUE)), ~np.isnan(outside)
         certain = usable & (self.counts[region] == self.sizes[region])
         total, optional = squares.sum(axis=1, where=certain), usable & ~certain
         least = squares.min(axis=1, where=optional, initial=_GREATEST_DISTANCE)
@@ -167,19 +208,59 @@ class DonorCells:
         ranges = (merge.reduceat(donors[order], starts) for merge in (np.fmin, np.fmax))
         self._regions = Regions.of(layout, cells, sizes, counts, *ranges)
 
+    def _offers(
+        self, rows: np.ndarray, limits: np.ndarray, askers: np.ndarray, places: np.ndarray
+    ) -> Offers:
+        """From pairs of a row and a donor: the gaps served, their nearest donors and distances."""
+        donors, width = self.donors[places], rows.shape[1]
+        distances = gap_distances(rows[askers], donors)
+        serves = (distances[:, None] <= limits[askers]) & ~np.isnan(donors)
+        useful = np.flatnonzero(serves.any(axis=1) & (distances < np.inf))
+        order = useful[np.lexsort((distances[useful], askers[useful]))]
+        column, pair = np.nonzero(serves[order].T)
+        pair = order[pair]
+        bounds = np.flatnonzero(np.diff(askers[pair] * width + column, prepend=-1, append=-1))
+        firsts = bounds[:-1]
+        ranked = firsts[:, None] + np.arange(self.count)
+        chosen = pair.take(ranked, mode="clip")
+        found = np.where(ranked < bounds[1:, None], distances[chosen], np.inf)
+        return (askers[pair[firsts]], column[firsts]), places[chosen], found
+
+    def _lower_limits(
+        self,
+        rows: np.ndarray,
+        limits: np.ndarray,
+        visitors: np.ndarray,
+        places: np.ndarray,
+        sieve: _Sieve,
+    ) -> None:
+        row, donor = sieve.promising(rows[visitors], _FIRST_LOOK * self.count)
+        gaps, _, found = self._offers(rows, limits, visitors[row], places[donor])
+        limits[gaps] = np.minimum(limits[gaps], found[:, -1])
+
+    def _chunks(self, visitors: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        step = max(1, _DIFFERENCES_PER_CHUNK // (len(places) * self.donors.shape[1]))
+        return np.split(visitors, range(step, len(visitors), step))
+
     def _meet(
-        self, rows: np.ndarray, limits: np.ndarray, visitors: np.ndarray, places: np.ndarray
-    ) -> Iterator[tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]]:
-        """The visitors' gaps that these donors may serve, with the nearest ones and distances."""
-        donors = self.donors[places]
-        unable = np.where(np.isnan(donors.T), np.inf, 0)
-        step = max(1, _DIFFERENCES_PER_CHUNK // donors.size)
-        for some in np.split(visitors, range(step, len(visitors), step)):
-            distances = gap_distances(rows[some], donors)
-            closest = distances.min(axis=1, keepdims=True) + unable.min(axis=1)
-            row, column = np.nonzero((closest <= limits[some]) & (closest < np.inf))
-            nearest, found = smallest_per_row(distances[row] + unable[column], self.count)
-            yield (some[row], column), places[nearest], found
+        self, rows: np.ndarray, limits: np.ndarray, visitors: np.ndarray, residents: np.ndarray
+    ) -> Iterator[Offers]:
+        """What these donors offer the visitors.
+
+        The limits of rare columns are wide, so the few donors that have one are met on their own.
+        """
+        present = ~np.isnan(self.donors[residents])
+        is_rare = present[:, present.mean(axis=0) < 1 / 16].any(axis=1)
+        for part in filter(np.any, (~is_rare, is_rare)):
+            places = residents[part]
+            sieve = _Sieve(self.donors[places])
+            for some in self._chunks(visitors, places):
+                row, donor = sieve.within(rows[some], limits[some])
+                is_crowded = np.bincount(row, None, len(some)) > 3 * _FIRST_LOOK * self.count
+                if is_crowded.any():
+                    self._lower_limits(rows, limits, some[is_crowded], places, sieve)
+                    row, donor = sieve.within(rows[some], limits[some])
+                yield self._offers(rows, limits, some[row], places[donor])
 
     def _set_first_limits(self, rows: np.ndarray, limits: np.ndarray, column: int) -> None:
         """Bound a column's open searches by the most promising region that has enough donors."""
@@ -195,10 +276,10 @@ class DonorCells:
                 continue
             cells = [cell for cell in regions.blocks_in(region) if cell in self._residents]
             places = np.concatenate([self._residents[cell] for cell in cells])
-            if len(cells) > 1:
-                places = places[~np.isnan(self.donors[places, column])]
-            for gaps, _, found in self._meet(rows, limits, visitors, places):
-                limits[gaps] = np.minimum(limits[gaps], found[:, -1])
+            places = places[~np.isnan(self.donors[places, column])]
+            sieve = _Sieve(self.donors[places])
+            for some in self._chunks(visitors, places):
+                self._lower_limits(rows, limits, some, places, sieve)
 
     def nearest(self, rows: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row and column, the places and distances of the nearest donors within the limit.

@@ -136,3 +136,16 @@ def test_the_matrix_is_filled_from_labelled_rows_and_scaled_by_them(spark, tmp_p
     saved = load_model(output, "full_history_preparation")
     again = saved.transform(new_applicants).select("feature_values")
     np.testing.assert_allclose(np.stack(again.toPandas().feature_values), scaled[:9], atol=1e-9)
+
+
+def test_distances_are_worked_out_for_few_donors_even_far_from_the_origin(monkeypatch):
+    values = 1e9 + np.random.default_rng(0).normal(size=(4_000, 12))
+    values[::8, -1], rows = np.nan, values[:800:8]
+    measure, pairs = gap_search.gap_distances, []
+    monkeypatch.setattr(
+        gap_search, "gap_distances", lambda *both: pairs.append(measure(*both)) or pairs[-1]
+    )
+    places, _ = DonorCells(values, 3).nearest(rows, np.where(np.isnan(rows), np.inf, NOT_WANTED))
+    orders = (donors_by_distance(row, values) for row in rows)
+    np.testing.assert_array_equal(places[:, -1], [order[order % 8 > 0][:3] for order in orders])
+    assert sum(one.size for one in pairs) < len(rows) * len(values) / 20
