@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +41,21 @@ def _in_portions(rows: np.ndarray, search: Callable[[np.ndarray], np.ndarray]) -
     return np.concatenate([search(rows[portion]) for portion in portions])[copies]
 
 
+def _means_of_nearest(offers: pa.Array, count: int, width: int) -> pa.Array:
+    """From each row's list of offered values, the mean of the ``count`` nearest per column."""
+    listed, owners = offers.flatten(), np.repeat(np.arange(len(offers)), offers.value_lengths())
+    cells = owners * width + listed.field("place").to_numpy()
+    keys = {"cell": cells, "distance": listed.field("distance"), "id": listed.field("id")}
+    order = pc.sort_indices(pa.record_batch(keys), [(key, "ascending") for key in keys]).to_numpy()
+    cells, values = cells[order], listed.field("value").to_numpy()[order]
+    served, firsts, gaps, sizes = np.unique(cells, True, True, True)
+    is_near = np.arange(len(cells)) - firsts[gaps] < count
+    offsets = np.bincount(gaps[is_near], (values - values[firsts][gaps])[is_near])
+    fills = np.full((len(offers), width), np.nan)
+    fills.flat[served] = values[firsts] + offsets / np.minimum(sizes, count)
+    return as_lists(fills)
+
+
 def _values_of(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
@@ -174,34 +190,40 @@ class NeighbourFill(TableStage):
         block = F.explode("route.blocks").alias("block")
         return routed.select("_spot", "_values", "route.limits", block)
 
-    def _fills_from_blocks(self, rows: DataFrame) -> DataFrame:
+    def offers(self, rows: DataFrame) -> DataFrame:
+        """One row per fruitful visit, with the ``offers`` of the block's nearest donors."""
         count, donors = self["count"], self.tables["donors"]
-        found = "_spot array<bigint>, place int, distance double, value double"
-        schema = StructType.fromDDL(found).add("id", donors.schema["id"].dataType)
+        key = donors.schema["id"].dataType.simpleString()
+        offer = f"struct<place int, distance double, value double, id {key}>"
+        schema = StructType.fromDDL(f"_spot array<bigint>, offers array<{offer}>")
         arrow_schema, step = to_arrow_schema(schema), _VALUES_PER_SEARCH // len(self["columns"])
 
         def search(visits: pa.Table, residents: pa.Table) -> pa.Table:
-            residents, offers = residents.sort_by("id"), []
+            residents, found = residents.sort_by("id"), []
             cells = DonorCells(stack_lists(residents["_values"]), count)
+            ids = residents["id"].combine_chunks()
             for some in (visits.slice(start, step) for start in range(0, len(visits), step)):
                 chosen, far = cells.nearest(*map(stack_lists, (some["_values"], some["limits"])))
                 row, place, _ = at = np.nonzero(far < np.inf)
-                given = [cells.donors[chosen[at], place], residents["id"].take(chosen[at])]
-                columns = [some["_spot"].take(row), place, far[at], *given]
-                offers.append(pa.table(columns, names=arrow_schema.names).cast(arrow_schema))
-            return pa.concat_tables(offers)
-
-        offered = meet_in_blocks(self.visits(rows), donors, self._layout(), search, schema)
-        nearest = top_per_group(offered, ["_spot", "place"], ["distance", "id"], count)
-        mean = "given[0] + aggregate(given, 0D, (sum, one) -> sum + (one - given[0])) / size(given)"
-        in_order = f"transform(sequence(0, {len(self['columns']) - 1}), at -> fills[at]) AS _fills"
-        return (
-            nearest.groupBy("_spot", "place")
-            .agg(F.expr("sort_array(collect_list(struct(rank, value))).value AS given"))
-            .groupBy("_spot")
-            .agg(F.expr(f"map_from_entries(collect_list(struct(place, {mean}))) AS fills"))
-            .selectExpr("_spot", in_order)
-        )
+                fields = [place, far[at], cells.donors[chosen[at], place], ids.take(chosen[at])]
+                given = pa.StructArray.from_arrays(fields, ["place", "distance", "value", "id"])
+                served, firsts = np.unique(row, return_index=True)
+                lists = pa.ListArray.from_arrays(np.append(firsts, len(row)), given)
+                columns = [some["_spot"].take(served), lists]
+                found.append(pa.table(columns, names=arrow_schema.names).cast(arrow_schema))
+            return pa.concat_tables(found)
+
+        return meet_in_blocks(self.visits(rows), donors, self._layout(), search, schema)
+
+    def _fills_from_blocks(self, rows: DataFrame) -> DataFrame:
+        count, width = self["count"], len(self["columns"])
+
+        def choose(offers: pa.Array) -> pa.Array:
+            return _means_of_nearest(offers, count, width)
+
+        gathered = F.flatten(F.collect_list("offers")).alias("offers")
+        fills = F.arrow_udf(choose, "array<double>")("offers").alias("_fills")
+        return self.offers(rows).groupBy("_spot").agg(gathered).select("_spot", fills)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         rows, names = rows.drop(*self.filled_names), self["columns"]

@@ -149,3 +149,11 @@ def test_distances_are_worked_out_for_few_donors_even_far_from_the_origin(monkey
     orders = (donors_by_distance(row, values) for row in rows)
     np.testing.assert_array_equal(places[:, -1], [order[order % 8 > 0][:3] for order in orders])
     assert sum(one.size for one in pairs) < len(rows) * len(values) / 20
+
+
+def test_a_visit_sends_on_one_row_however_many_gaps_it_serves(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "SHARED_VALUES", 600)
+    table, names = as_table(spark, gappy_rows(300, 16))
+    filler = NeighbourFill.learn(table, names, key="id")
+    rows, offers = filler.offers(table).selectExpr("count(*)", "sum(size(offers))").first()
+    assert rows <= filler.visits(table).count() and offers > 10 * rows
