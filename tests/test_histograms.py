@@ -1,5 +1,6 @@
 """Boosting from per-bin totals, against one Spark ML fit per tree."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablewright.ml import boosting, learners, trees
-from tablewright.ml.histograms import BinnedRows
+from tablewright.ml.histograms import BinnedRows, task_count
 from tablewright.ml.learners import Boosted, Tree
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
 from tablewright.ml.tasks import LabelCounts, Task, TrainingSet
@@ -87,3 +88,21 @@ def test_decision_trees_grown_together_answer_like_those_of_spark_ml(spark, monk
         answers = (PipelineModel(stages).transform(training.rows) for stages in pair)
         chances = (rows.select("probabilities").collect() for rows in answers)
         np.testing.assert_allclose(*chances, atol=1e-12)
+
+
+def bytes_per_task(run):
+    return run._blocks._blocks.glom().map(lambda blocks: len(pickle.dumps(blocks))).collect()
+
+
+def test_a_pass_reads_few_bytes_in_even_tasks_and_returns_only_real_bins(spark, monkeypatch):
+    training, totals, answers = training_set(spark, 60_000, "flag"), BinnedRows.totals, []
+    monkeypatch.setattr(BinnedRows, "totals", lambda *a: answers.append(totals(*a)) or answers[-1])
+    run = Boosted().booster(training)
+    run.grow(1, 1)
+    assert answers[0][0][0].shape == (3, 1, 1 + 4 * 32 + 2)
+    sizes = bytes_per_task(run)
+    assert sum(sizes) < 60_000 * 9 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_passes_run_in_full_waves():
+    assert [task_count(size * 2**20, 12) for size in (1, 32, 400, 800)] == [2, 4, 12, 24]
