@@ -7,6 +7,7 @@ gives the totals for a whole level of a tree, for any number of runs at once.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
@@ -29,6 +30,7 @@ _BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**21, 2**26
 _MOST_JOINT_BINS = 2**13
 # Gains that differ by less than this share are equal, whatever order they were summed in.
 _TIE = 1e-10
+_MOST_SWEPT_OBJECTS = 10_000
 
 Coded = tuple[np.ndarray, np.ndarray | int | None]
 Rows = np.ndarray | slice
@@ -178,9 +180,20 @@ def _added(left: Mapping[int, list], right: Mapping[int, list]) -> Mapping[int,
     return {run: list(map(np.add, parts, right[run])) for run, parts in left.items()}
 
 
+def _settle_imports() -> None:
+    """Keep a worker's loaded libraries out of the garbage collection that follows every task.
+
+    Sweeping them again and again takes as long as the short tasks of a pass do.
+    """
+    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _task_totals(
     loss: RowLoss, sizes: Sequence[int], asked: Mapping[int, tuple], blocks: Iterable[tuple]
 ) -> Mapping[int, list]:
+    _settle_imports()
     queries, totals = {run: Query(*one).with_trees(Nodes._make) for run, one in asked.items()}, {}
     for block in map(Block._make, blocks):
         own = {run: _totals(block, run, query, loss, sizes) for run, query in queries.items()}

@@ -1,5 +1,6 @@
 """Boosting from per-bin totals, against one Spark ML fit per tree."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -106,3 +107,14 @@ def test_a_pass_reads_few_bytes_in_even_tasks_and_returns_only_real_bins(spark,
 
 def test_passes_run_in_full_waves():
     assert [task_count(size * 2**20, 12) for size in (1, 32, 400, 800)] == [2, 4, 12, 24]
+
+
+def test_a_pass_leaves_its_worker_little_to_sweep(spark):
+    add_up = Boosted().booster(training_set(spark, 60_000, "flag"))._blocks._add_up
+
+    def left_to_sweep(_):
+        loaded = [[] for _ in range(20_000)]
+        add_up({}, [])
+        return len(gc.get_objects()) / len(loaded)
+
+    assert spark.sparkContext.parallelize([0], 1).map(left_to_sweep).sum() < 0.1
