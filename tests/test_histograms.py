@@ -118,3 +118,17 @@ def test_a_pass_leaves_its_worker_little_to_sweep(spark):
         return len(gc.get_objects()) / len(loaded)
 
     assert spark.sparkContext.parallelize([0], 1).map(left_to_sweep).sum() < 0.1
+
+
+def test_eliminated_features_are_no_longer_read(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_LEVELS_PER_STORE", 3)
+    training, learner = training_set(spark, 6_000, "flag"), Boosted(trees=4)
+    padding = "concat(array_repeat(0D, 94), feature_values) AS feature_values"
+    wide = replace(training, rows=training.rows.selectExpr(padding, "label", "weight", "draw"))
+    narrowed, whole = learner.booster(wide), learner.booster(wide)
+    whole._blocks.narrow_to = lambda features: True
+    for features in (range(100), range(95, 100), [95, 98], [3, 96, 97]):
+        narrowed.restrict(features)
+        whole.restrict(features)
+        assert_same_model(*learner.finish(narrowed), *learner.finish(whole))
+    assert sum(bytes_per_task(narrowed)) < sum(bytes_per_task(whole)) / 5
