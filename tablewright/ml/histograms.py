@@ -56,6 +56,7 @@ class Block(NamedTuple):
     label: Coded
     weight: Coded
     draw: Coded
+    copies: Coded
     training: int
     margins: dict[int, np.ndarray]
 
@@ -128,7 +129,9 @@ def _running_totals(
 
     ``slopes`` has descent and curvature as complex numbers, so that one sweep adds up both.
     """
-    bins, count, is_plain = block.bins, len(query.nodes), (slopes.imag == 1).all()
+    bins, count = block.bins, len(query.nodes)
+    copies = _decoded(block.copies, rows) if block.copies[0].max() > 1 else None
+    is_plain = copies is None and (slopes.imag == 1).all()
     totals, end = np.empty((3, count, sum(sizes[feature] for feature in query.features))), 0
     most = min(_MOST_JOINT_BINS, len(slots) // 4) // count
     for group in _joint_groups(query.features, sizes, most):
@@ -138,7 +141,7 @@ def _running_totals(
         cells = (cells[rows] if count == 1 else slots * combinations + cells[rows]).astype(np.intp)
         sums = np.zeros(count * combinations, complex)
         np.add.at(sums, cells, slopes)
-        counts = sums.imag if is_plain else np.bincount(cells, None, len(sums))
+        counts = sums.imag if is_plain else np.bincount(cells, copies, len(sums))
         joint = np.array([counts, sums.real, sums.imag])
         for feature in group:
             own = joint = joint.reshape(3, count, sizes[feature], -1)
@@ -224,6 +227,13 @@ def _bins(edges: Sequence[np.ndarray]) -> Column:
     return F.arrow_udf(to_bins, "binary")("feature_values").alias("bins")
 
 
+def _merged(binned: DataFrame) -> DataFrame:
+    """One row for all that no tree can tell apart, with their number and their whole weight."""
+    alike = binned.groupBy("bins", "label", "weight", "held")
+    counted = alike.agg(F.min("draw").alias("draw"), F.sum("copies").alias("copies"))
+    return counted.withColumn("weight", F.col("weight") * F.col("copies")).select(binned.columns)
+
+
 def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         bins, *numbers, held = (np.concatenate(own, axis=-1) for own in zip(*parts))
@@ -255,7 +265,8 @@ def task_count(size: int, cores: int) -> int:
 class BinnedRows:
     """About ``count`` encoded rows, binned at these ``edges`` and spread evenly over the executors.
 
-    Only blocks ``with_draws`` can serve runs that subsample their rows.
+    Only blocks ``with_draws`` can serve runs that subsample their rows. Without them, if there are
+    more rows than so many ``classes`` and the bins can tell apart, alike rows are held just once.
     """
 
     # One in so many margin updates is written out, so that the lineage stays short.
@@ -269,10 +280,14 @@ class BinnedRows:
         count: int,
         loss: RowLoss,
         with_draws: bool = True,
+        classes: int | None = None,
     ):
         shared_folder(rows.sparkSession)
         sizes = [len(cuts) + 1 for cuts in edges]
-        binned = rows.select(_bins(edges), "label", "weight", "draw", held.alias("held"))
+        once = F.lit(1.0).alias("copies")
+        binned = rows.select(_bins(edges), "label", "weight", "draw", once, held.alias("held"))
+        if classes and not with_draws and (kinds := classes * math.prod(sizes)) < count:
+            binned, count = _merged(binned), kinds
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = task_count(count * (len(edges) + _OTHER_BYTES), cores)
         dealt = binned.repartition(tasks, "draw").sortWithinPartitions("draw")

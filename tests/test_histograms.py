@@ -132,3 +132,17 @@ def test_eliminated_features_are_no_longer_read(spark, monkeypatch):
         whole.restrict(features)
         assert_same_model(*learner.finish(narrowed), *learner.finish(whole))
     assert sum(bytes_per_task(narrowed)) < sum(bytes_per_task(whole)) / 5
+
+
+def test_rows_that_no_tree_can_tell_apart_are_read_once(spark):
+    training = training_set(spark, 30_000, "flag")
+    two = "slice(feature_values, 2, 2) AS feature_values"
+    narrow = training.rows.selectExpr(two, "label", "weight", "draw")
+    rows = boosting.BoostingRows(narrow, boosting.LOG_LOSS, 0.1)
+    settings = boosting.TreeSettings(0.3, 3, 3_000, 1, 1)
+    runs = [boosting.TotalsBooster(rows, settings, rows.in_blocks(one)) for one in (False, True)]
+    for run in runs:
+        run.grow(3, 3)
+    assert_same_model(*(run.best_model() for run in runs))
+    np.testing.assert_allclose(*([one.held_out_loss for one in run.rounds] for run in runs))
+    assert runs[0]._blocks._blocks.map(lambda block: block[0].shape[1]).sum() <= 4 * 32**2
