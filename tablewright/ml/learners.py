@@ -380,24 +380,35 @@ class Boosted(Learner):
     def shared_work(self) -> Learner:
         return Boosted(holdout=self.holdout)
 
-    def _fit_variants(
-        self, variants: Sequence[Boosted], training: TrainingSet
-    ) -> list[list[Transformer]]:
-        """Grow all variants in the same passes; on a small table, subsampling is Spark ML's."""
+    def fit_side_by_side(
+        self, variants: Sequence[Boosted], training: TrainingSet, always_share: bool = False
+    ) -> list[tuple[Run, list[Transformer]]]:
+        """The finished run and the best stages of each variant, all with this ``holdout``.
+
+        On a large table, or if they ``always_share``, they grow in the same passes over the rows.
+        """
         rows = self._rows(training)
 
-        def alone(variant: Boosted) -> list[Transformer]:
+        def alone(variant: Boosted) -> tuple[Run, list[Transformer]]:
             with fitting_slots:
-                return variant.finish(Booster(rows, variant._settings))
+                run = Booster(rows, variant._settings)
+                return run, variant.finish(run)
 
-        subsamples = any(min(one.row_share, one.feature_share) < 1 for one in variants)
-        if not rows.is_large and (subsamples or len(variants) == 1):
+        if not (rows.is_large or always_share):
             return parallel_map(alone, variants)
         with_draws = any(one.row_share < 1 for one in variants)
         with fitting_slots, closing(rows.in_blocks(with_draws)) as blocks:
             runs = [(TotalsBooster(rows, one._settings, blocks), one) for one in variants]
             TotalsBooster.grow_together([(run, one.trees, one.patience) for run, one in runs])
-        return [one._best_stages(run) for run, one in runs]
+        return [(run, one._best_stages(run)) for run, one in runs]
+
+    def _fit_variants(
+        self, variants: Sequence[Boosted], training: TrainingSet
+    ) -> list[list[Transformer]]:
+        """Grow all variants in the same passes; on a small table, subsampling is Spark ML's."""
+        subsamples = any(min(one.row_share, one.feature_share) < 1 for one in variants)
+        fitted = self.fit_side_by_side(variants, training, len(variants) > 1 and not subsamples)
+        return [stages for _, stages in fitted]
 
 
 @dataclass(frozen=True)

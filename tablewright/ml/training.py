@@ -6,13 +6,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.ml.evaluation import evaluate, greater_is_better
 from tablewright.ml.imputation import NeighbourFill
-from tablewright.ml.learners import Learner, constant_model
+from tablewright.ml.learners import Boosted, Learner, constant_model
 from tablewright.ml.preparation import learn_encoder
 from tablewright.ml.tasks import Task, TrainingSet
 from tablewright.operators.metrics import most_probable
@@ -57,8 +57,8 @@ def fit_best(
 ) -> tuple[PipelineModel, dict[Learner, float]]:
     """Fit several learners side by side and keep the best on a held-out share of the rows.
 
-    The held-out rows are those on which boosting stops early, so a learner with a ``holdout`` of
-    its own loses no further rows. Returns the winner and every learner's score.
+    The held-out rows are those on which boosting stops early, so boosted learners with that
+    ``holdout`` lose no further rows, and share their passes. Returns the winner and all scores.
     """
     rows = task.arrange(rows, Learner.values_per_task)
     held_out = F.col("draw") < holdout
@@ -67,14 +67,21 @@ def fit_best(
         lambda: task.count_labels(rows, [F.lit(True), ~held_out]),
     )
 
-    def fit(learner: Learner) -> PipelineModel:
-        if getattr(learner, "holdout", None) == holdout:
-            training = TrainingSet.encode(rows, encoder, all_labels)
-        else:
-            training = TrainingSet.encode(rows.where(~held_out), encoder, other_labels)
-        return PipelineModel([encoder, *learner.fit(training)])
+    boosted = [one for one in learners if isinstance(one, Boosted) and one.holdout == holdout]
+    others = [one for one in learners if one not in boosted]
 
-    models = parallel_map(fit, learners)
+    def boost() -> list[list[Transformer]]:
+        training = TrainingSet.encode(rows, encoder, all_labels)
+        if not (boosted and all_labels.can_be_learned):
+            return [one.fit(training) for one in boosted]
+        return [stages for _, stages in boosted[0].fit_side_by_side(boosted, training)]
+
+    def fit(learner: Learner) -> list[Transformer]:
+        return learner.fit(TrainingSet.encode(rows.where(~held_out), encoder, other_labels))
+
+    together, apart = in_parallel(boost, lambda: parallel_map(fit, others))
+    fitted = dict(zip(boosted + others, together + apart))
+    models = [PipelineModel([encoder, *fitted[learner]]) for learner in learners]
     answers = {
         str(place): model.transform(rows.where(held_out)).select("label", task.answer)
         for place, model in enumerate(models)

@@ -1,7 +1,11 @@
 """Boosting runs that share their passes, against running each of them alone."""
 
+from tablewright.ml import boosting
 from tablewright.ml.histograms import BinnedRows
 from tablewright.ml.learners import Boosted
+from tablewright.ml.preparation import FeatureRoles
+from tablewright.ml.tasks import Task
+from tablewright.ml.training import fit_best
 from tests.test_histograms import assert_same_model, training_set
 
 
@@ -14,3 +18,21 @@ def test_trials_of_a_search_take_no_more_passes_than_the_longest(spark, monkeypa
     assert 9 < len(passes) <= 9 * 3 + 1
     for variant, stages in zip(variants, together, strict=True):
         assert_same_model(*stages, *variant.fit(training))
+
+
+def runs_per_pass(monkeypatch):
+    """Treat every table as large, and list how many runs each pass serves."""
+    totals, served = BinnedRows.totals, []
+    monkeypatch.setattr(boosting, "_LEAST_TOTALLED_VALUES", 0)
+    monkeypatch.setattr(BinnedRows, "totals", lambda *a: served.append(len(a[1])) or totals(*a))
+    return served
+
+
+def test_rival_depths_share_their_passes(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("id", "id % 7 x", "id % 5 y", "id % 7 * (id % 5) amount")
+    task, served = Task(("id",), "amount", FeatureRoles(("x", "y"))), runs_per_pass(monkeypatch)
+    rivals = [Boosted(3, depth) for depth in (1, 2, 3)]
+    model, errors = fit_best(rows, task, rivals, "mae")
+    assert served[0] == 3 and len(served) <= 3 * 3 + 1
+    assert list(errors) == rivals and min(errors, key=errors.get) == rivals[2]
+    assert_same_model(model.stages[1], fit_best(rows, task, rivals[2:], "mae")[0].stages[1])
