@@ -59,15 +59,18 @@ def boosting_learning_curve(
     weight = F.when(held, held_labels.balancing_weight()).otherwise(F.col("weight"))
     training = replace(encoded, rows=encoded.rows.withColumn("weight", weight))
 
+    choices = list(dict.fromkeys(product((100, row_pct), (100, feature_pct))))
+    variants = [replace(learner, row_share=a / 100, feature_share=b / 100) for a, b in choices]
+    fitted = dict(zip(choices, learner.fit_side_by_side(variants, training)))
+
     def curve(percents: tuple[int, int]) -> list[tuple]:
-        variant = replace(learner, row_share=percents[0] / 100, feature_share=percents[1] / 100)
-        run = variant.booster(training)
-        model = PipelineModel([encoder, *variant.finish(run)])
+        run, stages = fitted[percents]
+        model = PipelineModel([encoder, *stages])
         save_model(model, output, "boosted_rows_{}_features_{}".format(*percents))
         return [
             (*percents, count, one.training_loss, one.held_out_loss, count == run.best_count)
             for count, one in enumerate(run.rounds, start=1)
         ]
 
-    curves = parallel_map(curve, dict.fromkeys(product((100, row_pct), (100, feature_pct))))
+    curves = parallel_map(curve, choices)
     return small_table(spark, [row for points in curves for row in points], _CURVE)

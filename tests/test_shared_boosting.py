@@ -6,6 +6,7 @@ from tablewright.ml.learners import Boosted
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.tasks import Task
 from tablewright.ml.training import fit_best
+from tablewright.plans.credit.learning_curve import boosting_learning_curve
 from tests.test_histograms import assert_same_model, training_set
 
 
@@ -36,3 +37,9 @@ def test_rival_depths_share_their_passes(spark, monkeypatch):
     assert served[0] == 3 and len(served) <= 3 * 3 + 1
     assert list(errors) == rivals and min(errors, key=errors.get) == rivals[2]
     assert_same_model(model.stages[1], fit_best(rows, task, rivals[2:], "mae")[0].stages[1])
+
+
+def test_the_four_learning_curves_share_their_passes(spark, small_data, monkeypatch):
+    served = runs_per_pass(monkeypatch)
+    assert boosting_learning_curve(spark, small_data, trees=2).count() == 4 * 2
+    assert served[0] == 4 and len(served) <= 2 * 3 + 1
