@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import bounded_batches, bounds_of, ranges, releasing_memory
 from tablewright.llm.bin_completion import Bin, complete_bins
 from tablewright.llm.corpus import stored, whole_text
-from tablewright.llm.tokenizing import WordMemo, broadcast_tokenizer
+from tablewright.llm.tokenizing import TokenMemo, broadcast_tokenizer
 from tablewright.operators.ordering import with_row_numbers
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -24,13 +23,6 @@ _BATCH_BYTES = 2**22
 _SEQUENCES_PER_POOL = 2**32
 
 
-def _encoder(definition: str) -> WordMemo:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordMemo(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) -> pa.RecordBatch:
     counts = -(-totals // limit)
     owner = np.repeat(np.arange(len(totals)), counts)
@@ -59,7 +51,7 @@ def cut_into_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = None
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            memo = memo or _encoder(definition.value)
+            memo = memo or TokenMemo(definition.value)
             ids, bounds = memo(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)

@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewright.llm.arrays import bytes_and_bounds
 
@@ -21,6 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MOST_TOKENIZER_BYTES = 64 * 2**20
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 2**12
+_WORDS_PER_STRING = 32
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -76,12 +80,14 @@ class WordMemo:
         self._words = pa.array([], pa.large_binary())
         self._numbers = pa.array([], pa.large_list(pa.int32()))
 
+    def _lists_of(self, words: list[str]) -> pa.Array:
+        return pa.array(list(map(self._numbers_of, words)), self._numbers.type)
+
     def _learn(self, words: pa.Array) -> None:
         learned = [self._numbers]
         for start in range(len(self._words), len(words), _WORDS_PER_CALL):
             new = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            numbers = [self._numbers_of(word.decode(errors="replace")) for word in new]
-            learned.append(pa.array(numbers, self._numbers.type))
+            learned.append(self._lists_of([word.decode(errors="replace") for word in new]))
         self._words, self._numbers = words, pa.concat_arrays(learned)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +106,34 @@ class WordMemo:
             self._words, self._numbers = self._words[:half], self._numbers[:half]
         first_words = np.searchsorted(bounds, text_bounds)
         return numbers.flatten().to_numpy(), numbers.offsets.to_numpy()[first_words]
+
+
+class TokenMemo(WordMemo):
+    """Maps texts to token ids, and hands the tokenizer its new words many at a time.
+
+    A call costs about as much as a word does. So words are strung together where the tokenizer is
+    sure to split between them, and their ids are told apart by the bytes that they stand for.
+    """
+
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        super().__init__(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        added = tokenizer.get_added_tokens_decoder()
+        self._sizes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        self._sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._spells_all_bytes = all(byte in vocabulary for byte in ByteLevel.alphabet())
+
+    def _lists_of(self, words: list[str]) -> pa.Array:
+        if not self._spells_all_bytes:
+            return super()._lists_of(words)
+        data, bounds = bytes_and_bounds(pa.array(words, pa.string()))
+        is_sure = np.isin(bounds, _word_bounds(data, bounds[:0]), kind="table")
+        is_sure[::_WORDS_PER_STRING] = False
+        strings = ("".join(words[a:b]) for a, b in pairwise(np.flatnonzero(~is_sure).tolist()))
+        ids = np.fromiter(chain.from_iterable(map(self._numbers_of, strings)), np.int32)
+        starts = np.cumulative_sum(self._sizes[ids], include_initial=True)
+        return pa.LargeListArray.from_arrays(starts.searchsorted(bounds), ids)

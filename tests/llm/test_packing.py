@@ -6,12 +6,14 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm.bin_completion import best_fit, complete_bins, least_bins
 from tablewright.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tablewright.llm.queries import packed_pieces
+from tablewright.llm.tokenizing import TokenMemo
 from tests.llm.support import ODD_TEXTS, documents, library_tokenizer, prose
 from tests.support import load
 
@@ -109,3 +111,18 @@ def test_many_pools_pack_alike_under_any_file_layout_and_waste_little(spark):
     )
     least = sum(row.length for row in first) / 2048
     assert first == second and len({row.sequence_id for row in first}) < least + 2_000 / 250
+
+
+def test_new_words_share_calls_of_the_tokenizer_and_keep_their_ids():
+    tokenizer, draw = library_tokenizer(), random.Random(0)
+    # Scraps of text, made up for this test, that meet in every way.
+    scraps = [*"ab1.,' \n\t\xa0\u2003é語😀", "'ll", "  ", " the", "<|endoftext|>", "<|endof"]
+    texts = ["".join(draw.choices(scraps, k=draw.randrange(12))) for _ in range(5_000)]
+    memo, calls = TokenMemo(tokenizer.to_str()), []
+    ids, bounds = memo(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+    encode = memo._numbers_of
+    memo._numbers_of = lambda text: calls.append(text) or encode(text)
+    memo(pa.array(["".join(f" word{number}" for number in range(3_000))]))
+    assert 0 < len(calls) < 300
