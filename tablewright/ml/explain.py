@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,9 @@ from tablewright.operators.sampling import DEFAULT_SEED, repeated
 from tablewright.runtime import materialize, only_row
 
 _CIRCLE_ROWS = 256
+# The cells of one grid, and the values that all grids together may send to a task.
+_MOST_GRID_CELLS, _MOST_GRID_VALUES = 2**15, 2**22
+_LEAST_BOXES_PER_GRID = 8
 
 
 def permutation_importance(
@@ -168,6 +171,59 @@ class _Box:
         return met
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The cells into which some ``boxes`` cut the few features that all of them test.
+
+    These boxes treat all rows of a cell alike, so a row needs one lookup however many they are.
+    """
+
+    cuts: dict[int, np.ndarray]
+    boxes: list[_Box]
+
+    @property
+    def shape(self) -> list[int]:
+        return [len(cuts) + 1 for cuts in self.cuts.values()]
+
+    def cells(self, bins: np.ndarray, all_cuts: Sequence[np.ndarray]) -> np.ndarray:
+        """The cell of each row, from a line per feature with its places among ``all_cuts``."""
+        cells = 0
+        for feature, cuts in self.cuts.items():
+            coarser = cuts.searchsorted(np.append(all_cuts[feature], np.inf))
+            cells = cells * (len(cuts) + 1) + coarser.take(bins[feature])
+        return cells
+
+    def patterns(self, box: _Box) -> np.ndarray:
+        """What :meth:`_Box.patterns` gives for the rows of each cell."""
+        values = dict(zip(self.cuts, np.ix_(*(np.append(c, np.inf) for c in self.cuts.values()))))
+        met = 0
+        for bit, steps in enumerate(box.conditions):
+            passed = ((values[step.feature] > step.threshold) == step.above for step in steps)
+            met = met + math.prod(passed, start=1 << bit)
+        return met.ravel()
+
+
+def _cuts_of(boxes: Sequence[_Box], features: Iterable[int]) -> list[np.ndarray]:
+    steps = {step for box in boxes for own in box.conditions for step in own}
+    return [np.unique([one.threshold for one in steps if one.feature == at]) for at in features]
+
+
+def _in_grids(boxes: Sequence[_Box]) -> tuple[list[_Grid], list[_Box]]:
+    """Grids for the largest sets of boxes that test the same features, and all other boxes."""
+    teams, grids, others, room = defaultdict(list), [], [], _MOST_GRID_VALUES
+    for box in boxes:
+        teams[tuple(sorted({step.feature for own in box.conditions for step in own}))].append(box)
+    for features, team in sorted(teams.items(), key=lambda entry: -len(entry[1])):
+        grid = _Grid(dict(zip(features, _cuts_of(team, features))), team)
+        cells, players = math.prod(grid.shape), len(team[0].players)
+        if len(team) >= _LEAST_BOXES_PER_GRID and cells <= min(_MOST_GRID_CELLS, room / players):
+            grids.append(grid)
+            room -= cells * players
+        else:
+            others += team
+    return grids, others
+
+
 def _shapley_table(shares: np.ndarray) -> np.ndarray:
     """A leaf of value 1: each feature's Shapley value for each pattern a row can have.
 
@@ -227,40 +283,52 @@ def _shapley_values(
 
     To a leaf, a row is only the set of its conditions that the row meets. One pass counts the
     background rows per leaf and such pattern, which fixes a small lookup table per leaf, and a
-    second pass looks the rows up. No row is ever paired with another.
+    second pass looks the rows up. No row is ever paired with another. Many leaves that test the
+    same features share one table, so that a longer model adds little to the work per row.
     """
     encoder, width = model.stages[0], max(player_of) + 1
-    leaves = merged_leaves(_score_leaves(model))
-    boxes = [_Box.of(leaf, player_of) for leaf in leaves]
-    steps = {step for leaf in leaves for step in leaf.path}
-    cuts = [
-        np.unique([step.threshold for step in steps if step.feature == feature])
-        for feature in range(len(player_of))
-    ]
-
-    def count_patterns(rows: np.ndarray) -> list[np.ndarray]:
+    boxes = [_Box.of(leaf, player_of) for leaf in merged_leaves(_score_leaves(model))]
+    cuts, (grids, loose) = _cuts_of(boxes, range(len(player_of))), _in_grids(boxes)
+
+    def places(rows: np.ndarray) -> Iterable[np.ndarray]:
+        """Each row's place in the table of every loose box, and then of every grid."""
+        yield from (box.patterns(rows).astype(np.intp) for box in loose)
+        bins = np.where(np.isnan(rows.T), 0, list(map(np.searchsorted, cuts, rows.T)))
+        yield from (grid.cells(bins, cuts) for grid in grids)
+
+    sizes = [2 ** len(box.players) for box in loose] + [math.prod(grid.shape) for grid in grids]
+    players = [box.players for box in loose] + [grid.boxes[0].players for grid in grids]
+
+    def count_places(rows: np.ndarray) -> list[np.ndarray]:
         rows, stand_ins = _unlike_rows(rows, cuts)
         copies = np.bincount(stand_ins).astype(float)
-        return [np.bincount(box.patterns(rows), copies, 2 ** len(box.players)) for box in boxes]
+        return [np.bincount(own, copies, size) for own, size in zip(places(rows), sizes)]
 
     def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
 
-    counts = fold_batches(encoder.as_columns(background), encoder.names, count_patterns, add)
+    encoded = encoder.as_columns(background)
+    counts = fold_batches(encoded, encoder.names, count_places, add, 8 * sum(sizes) + 1)
     shares = [count / count.sum() for count in counts or ()]
-    tables = [box.value * _shapley_table(share) for box, share in zip(boxes, shares)]
+    tables = [box.value * _shapley_table(share).T for box, share in zip(loose, shares)]
+    base_value = float(sum(box.value * share[-1] for box, share in zip(loose, shares)))
+    for grid, cell_shares in zip(grids, shares[len(loose) :]):
+        tables.append(np.zeros((len(grid.boxes[0].players), len(cell_shares))))
+        for box in grid.boxes:
+            patterns = grid.patterns(box)
+            share = np.bincount(patterns, cell_shares, 2 ** len(box.players))
+            tables[-1] += (box.value * _shapley_table(share).T).take(patterns, axis=1)
+            base_value += float(box.value * share[-1])
 
     def contributions(values: pa.Array) -> pa.Array:
         rows, stand_ins = _unlike_rows(stack_lists(values), cuts)
         totals = np.zeros((len(rows), width), order="F")
-        for box, table in zip(boxes, tables):
-            patterns = box.patterns(rows).astype(np.intp)
-            for player, worth in zip(box.players, table.T):
-                totals[:, player] += worth.take(patterns)
+        for own, members, table in zip(places(rows), players, tables):
+            for player, worth in zip(members, table):
+                totals[:, player] += worth.take(own)
         totals = totals[stand_ins]
         return pa.FixedSizeListArray.from_arrays(totals.ravel(), width).cast(pa.list_(pa.float64()))
 
-    base_value = float(sum(box.value * share[-1] for box, share in zip(boxes, shares)))
     column = F.arrow_udf(contributions, "array<double>")("feature_values")
     return column, base_value if shares else None
 

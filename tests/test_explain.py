@@ -91,3 +91,22 @@ def test_permutation_importance_is_near_its_expectation(spark, medium_data):
         lost = judge(scores) - np.mean(shuffled)
         assert found.loc[name, "importance_mean"] == pytest.approx(lost, abs=0.01)
         assert found.loc[name, "importance_std"] > 0
+
+
+def test_leaves_over_the_same_features_share_one_lookup(spark, monkeypatch):
+    rows = pd.DataFrame(np.random.default_rng(2).normal(size=(400, 3)), columns=["a", "b", "c"])
+    table = spark.createDataFrame(rows.assign(id=rows.index, amount=rows.a * rows.b + rows.c / 2))
+    task = Task(("id",), "amount", FeatureRoles(("a", "b", "c")))
+    model = fit_model(table, task, Boosted(trees=6, max_depth=4, min_leaf=3, holdout=0))
+    in_grids, found = explain._in_grids, []
+    monkeypatch.setattr(explain, "_in_grids", lambda own: found.append(in_grids(own)) or found[-1])
+
+    def figures():
+        explained = explain.tree_contributions(table, table, ["id"], model).sort("id", "feature")
+        return explained.select("contribution", "base_value").collect()
+
+    shared = figures()
+    monkeypatch.setattr(explain, "_MOST_GRID_CELLS", 0)
+    np.testing.assert_allclose(shared, figures(), atol=1e-12)
+    (grids, loose), (none, leaves) = found
+    assert not none and len(grids) + len(loose) < len(leaves) / 2
