@@ -28,6 +28,7 @@ from tablewright.runtime import materialize
 SHARED_VALUES = 2**21
 
 _VALUES_PER_SEARCH = 2**19
+_OUTCOME = "_spot array<bigint>, _fills array<double>, _values array<double>, _limits array<double>"
 
 
 def _open_limits(rows: np.ndarray) -> np.ndarray:
@@ -41,6 +42,18 @@ def _in_portions(rows: np.ndarray, search: Callable[[np.ndarray], np.ndarray]) -
     return np.concatenate([search(rows[portion]) for portion in portions])[copies]
 
 
+def _fills_and_limits(cells: DonorCells, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per gap, the mean of the nearest of these donors, and how near another would have to be."""
+    places, distances = cells.nearest(rows, limits := _open_limits(rows))
+    fills, gaps = np.full(rows.shape, np.nan), np.nonzero(np.isnan(rows))
+    given, found = cells.donors[places[gaps], gaps[1][:, None]], distances[gaps] < np.inf
+    # Measured from the first donor, so that equal values have exactly that mean.
+    offsets = (given - given[:, :1]).sum(axis=1, where=found)
+    fills[gaps] = given[:, 0] + offsets / np.where(found[:, 0], found.sum(axis=1), np.nan)
+    limits[gaps] = distances[*gaps, -1]
+    return fills, limits
+
+
 def _means_of_nearest(offers: pa.Array, count: int, width: int) -> pa.Array:
     """From each row's list of offered values, the mean of the ``count`` nearest per column."""
     listed, owners = offers.flatten(), np.repeat(np.arange(len(offers)), offers.value_lengths())
@@ -65,6 +78,11 @@ def _spot_of(names: Sequence[str]) -> Column:
     return F.array(seeded_hash(names, "spot"), seeded_hash(names, "spot again"))
 
 
+def _block_rows(rows: int, width: int) -> int:
+    """Narrow rows get blocks of up to eight times the size, which puts fewer near a border."""
+    return max(block_rows_for(rows), min(block_rows_for(64 * rows), SHARED_VALUES // width))
+
+
 def _in_blocks(donors: DataFrame, present: Sequence[int], rows: int) -> tuple[dict, int]:
     """The tables that index donors too many to share, and the rows per block.
 
@@ -79,7 +97,7 @@ def _in_blocks(donors: DataFrame, present: Sequence[int], rows: int) -> tuple[di
     sample = materialize(donors.where(f"draw < greatest({sql_double(rate)}, {', '.join(rates)})"))
     even = sample.where(F.col("draw") < rate).toArrow().sort_by("draw")["_values"]
     drawn = stack_lists(even) if len(even) else np.empty((0, len(present)))
-    layout = gap_layout(drawn, rate, block_rows_for(rows))
+    layout = gap_layout(drawn, rate, _block_rows(rows, len(present)))
     block = layout.block(F.lit(0), F.col("_values"), F.col("draw")).alias("block")
     placed = materialize(donors.select(block, "id", "_values"))
     figures = [
@@ -103,8 +121,9 @@ class NeighbourFill(TableStage):
     donors takes the column's training mean, or 0. Fills never rest on other fills.
 
     A bounded sample of the donors travels to every task. If that is all of them, nothing is
-    shuffled. Otherwise it only limits how far each gap's donors can be, and every distinct row
-    then visits the blocks of donors within those limits. Both ways choose the same donors.
+    shuffled. Otherwise every distinct row is searched in the block of donors that it falls in. That
+    settles it, unless another block may hold a donor as near; only such rows visit further blocks.
+    Both ways choose the same donors.
     """
 
     _cells: DonorCells | None = None
@@ -154,39 +173,87 @@ class NeighbourFill(TableStage):
         sample = self._sample()
 
         def fills(rows: np.ndarray) -> np.ndarray:
-            places, distances = sample.nearest(rows, _open_limits(rows))
-            given, found = sample.donors[places, np.indices(places.shape)[1]], distances < np.inf
-            # Measured from the first donor, so that equal values have exactly that mean.
-            offsets = (given - given[..., :1]).sum(axis=2, where=found)
-            return given[..., 0] + offsets / np.where(found[..., 0], found.sum(axis=2), np.nan)
+            return _fills_and_limits(sample, rows)[0]
 
         def fill(values: pa.Array) -> pa.Array:
             return as_lists(_in_portions(stack_lists(values), fills))
 
         return F.arrow_udf(fill, "array<double>")(_values_of(self["columns"]))
 
+    def _spots(self, rows: DataFrame) -> DataFrame:
+        names = self["columns"]
+        has_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in names)
+        # Naming the task keeps Spark from restating the condition for every subset of computed
+        # columns, which doubles the driver's time and memory with each of them.
+        gappy = rows.where(f"{has_gap} OR spark_partition_id() < 0")
+        distinct = gappy.select(*map(quoted, names)).distinct()
+        return distinct.select(_spot_of(names).alias("_spot"), _values_of(names).alias("_values"))
+
+    def _search_at_home(self, rows: DataFrame) -> DataFrame:
+        """Each distinct row with gaps, with ``_fills`` if its own block settles them.
+
+        The others keep their ``_values``, and have the ``_limits`` that this block sets. The
+        few donors that lack a telling column can be near to any row, so the smallest blocks, up to
+        a quarter of a full one, join every search.
+        """
+        regions, count = self._regions(), self["count"]
+        sizes = regions.sizes[len(regions.layout.nodes) :]
+        small = sizes.argsort()[np.sort(sizes).cumsum() <= self["block_rows"] / 4].tolist()
+        everywhere = F.sequence(F.lit(0), F.lit(len(sizes) - 1))
+        joined = F.when(F.col("block").isin(small), everywhere).otherwise(F.array("block"))
+        neighbours = self.tables["donors"].withColumn("block", F.explode(joined))
+        schema, step = StructType.fromDDL(_OUTCOME), _VALUES_PER_SEARCH // len(self["columns"])
+        arrow_schema = to_arrow_schema(schema)
+
+        def outcome(visits: pa.Table, cells: DonorCells | None) -> pa.Table:
+            values, home = stack_lists(visits["_values"]), visits["block"][0].as_py()
+            unserved = (values, _open_limits(values))
+            fills, limits = _fills_and_limits(cells, values) if cells else unserved
+            goes_on = np.zeros(len(values), bool)
+            for block, visitors in regions.visits(values, limits):
+                goes_on[visitors] |= block != home and block not in small
+            columns = [
+                as_lists(matrix).take(pa.array(np.arange(len(values)), mask=is_blank))
+                for matrix, is_blank in ((fills, goes_on), (values, ~goes_on), (limits, ~goes_on))
+            ]
+            return pa.table([visits["_spot"], *columns], arrow_schema.names).cast(arrow_schema)
+
+        def search(visits: pa.Table, residents: pa.Table) -> pa.Table:
+            donors = residents.sort_by("id")["_values"]
+            cells = DonorCells(stack_lists(donors), count) if len(donors) else None
+            starts = range(0, len(visits), step)
+            return pa.concat_tables(outcome(visits.slice(start, step), cells) for start in starts)
+
+        home = regions.layout.block(F.lit(0), F.col("_values"), seeded_uniform(["_spot"], "home"))
+        placed = materialize(self._spots(rows).withColumn("block", home))
+        return meet_in_blocks(placed, neighbours, regions.layout, search, schema)
+
     def visits(self, rows: DataFrame) -> DataFrame:
-        """Each distinct row with gaps, once for every ``block`` that may hold one of its donors."""
-        sample, regions, names = self._sample(), self._regions(), self["columns"]
+        """Each distinct row with gaps, once for every ``block`` that may hold one of its donors.
+
+        Rows that come from their own block bring ``_limits``. The sample sets those still open.
+        """
+        sample, regions = self._sample(), self._regions()
 
         def limits_of(values: np.ndarray) -> np.ndarray:
-            _, distances = sample.nearest(values, _open_limits(values))
-            return np.where(np.isnan(values), distances[..., -1], NOT_WANTED)
+            return _fills_and_limits(sample, values)[1]
 
-        def plan(lists: pa.Array) -> pa.Array:
+        def plan(lists: pa.Array, known: pa.Array) -> pa.Array:
             values, routes = stack_lists(lists), [[] for _ in range(len(lists))]
-            limits = _in_portions(values, limits_of)
+            limits = np.minimum(stack_lists(known), _open_limits(values))
+            if len(loose := np.flatnonzero((limits == np.inf).any(axis=1))):
+                limits[loose] = np.minimum(limits[loose], _in_portions(values[loose], limits_of))
             for block, visitors in regions.visits(values, limits):
                 for row in visitors.tolist():
                     routes[row].append(block)
             fields = [as_lists(limits), pa.array(routes, pa.list_(pa.int64()))]
             return pa.StructArray.from_arrays(fields, ["limits", "blocks"])
 
-        gappy = rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
-        distinct = gappy.select(*map(quoted, names)).distinct()
-        spots = distinct.select(_spot_of(names).alias("_spot"), _values_of(names).alias("_values"))
-        planned = F.arrow_udf(plan, "limits array<double>, blocks array<bigint>")("_values")
-        routed = materialize(spots.withColumn("route", planned))
+        if "_limits" not in rows.columns:
+            rows = self._spots(rows).withColumn("_limits", F.array(F.lit(math.inf)))
+        planned = F.arrow_udf(plan, "limits array<double>, blocks array<bigint>")
+        route = planned("_values", "_limits").alias("route")
+        routed = materialize(rows.select("_spot", "_values", route))
         block = F.explode("route.blocks").alias("block")
         return routed.select("_spot", "_values", "route.limits", block)
 
@@ -223,7 +290,10 @@ class NeighbourFill(TableStage):
 
         gathered = F.flatten(F.collect_list("offers")).alias("offers")
         fills = F.arrow_udf(choose, "array<double>")("offers").alias("_fills")
-        return self.offers(rows).groupBy("_spot").agg(gathered).select("_spot", fills)
+        searched = materialize(self._search_at_home(rows))
+        settled = searched.where("_fills IS NOT NULL").select("_spot", "_fills")
+        others = self.offers(searched.where("_fills IS NULL")).groupBy("_spot").agg(gathered)
+        return settled.union(others.select("_spot", fills))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         rows, names = rows.drop(*self.filled_names), self["columns"]

@@ -157,3 +157,38 @@ def test_a_visit_sends_on_one_row_however_many_gaps_it_serves(spark, monkeypatch
     filler = NeighbourFill.learn(table, names, key="id")
     rows, offers = filler.offers(table).selectExpr("count(*)", "sum(size(offers))").first()
     assert rows <= filler.visits(table).count() and offers > 10 * rows
+
+
+def test_planning_does_not_double_with_every_computed_column(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "SHARED_VALUES", 600)
+    table, names = as_table(spark, values := gappy_rows(300, 10))
+    filler, constraints = NeighbourFill.learn(table, names, key="id"), []
+
+    def count_and_store(rows):
+        plans = [rows._jdf.queryExecution().optimizedPlan()]
+        for plan in plans:
+            constraints.append(plan.constraints().size())
+            plans += map(plan.children().apply, range(plan.children().size()))
+        return runtime.materialize(rows)
+
+    monkeypatch.setattr(imputation, "materialize", count_and_store)
+    halves = runtime.materialize(table).selectExpr("id", *[f"{one} / 2 AS {one}" for one in names])
+    found = filler.transform(halves).toPandas().sort_values("id")[filler.filled_names]
+    np.testing.assert_allclose(found, filled_by_brute_force(values / 2, values), atol=1e-9)
+    assert max(constraints) < 100
+
+
+def test_only_rows_near_a_border_leave_their_own_block(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    donors = random.random((2_000, 4)) * [1e4, 1e3, 1, 1]
+    donors[:, 2:][random.random((2_000, 2)) < 0.4] = np.nan
+    values = donors[:600] + random.normal(size=(600, 4))
+    values[:5, 0], values[5], donors[-10:, 0] = [np.nan] * 3
+    monkeypatch.setattr(imputation, "SHARED_VALUES", 2_000)
+    monkeypatch.setattr(blocks, "MOST_BLOCK_ROWS", 512)
+    filler = NeighbourFill.learn(*as_table(spark, donors), key="id")
+    plan, visits = NeighbourFill.visits, []
+    monkeypatch.setattr(NeighbourFill, "visits", lambda *a: visits.append(plan(*a)) or visits[-1])
+    found = filler.transform(as_table(spark, values)[0]).toPandas().sort_values("id")
+    np.testing.assert_allclose(found[filler.filled_names], filled_by_brute_force(values, donors))
+    assert 0 < visits[0].select("_spot").distinct().count() < np.isnan(values).any(axis=1).sum() / 4
