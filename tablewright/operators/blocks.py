@@ -55,14 +55,14 @@ def block_rows_for(rows: int) -> int:
     return min(max(16 * math.isqrt(rows), _LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
 
 
-def halving_cut(values: np.ndarray, smallest_side: int) -> float | None:
-    """The cut between two distinct values that halves them best, if both sides get enough."""
+def halving_cut(values: np.ndarray, smallest_side: int, share: float = 0.5) -> float | None:
+    """The cut between distinct values with about this ``share`` below, if both sides get enough."""
     values = np.sort(values)
     sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
     sizes = sizes[np.minimum(sizes, len(values) - sizes) >= smallest_side]
     if not len(sizes):
         return None
-    size = sizes[np.abs(2 * sizes - len(values)).argmin()]
+    size = sizes[np.abs(sizes - share * len(values)).argmin()]
     below, above = values[size - 1], values[size]
     return min((below + above) / 2, np.nextafter(above, below))
 

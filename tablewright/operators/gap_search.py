@@ -36,8 +36,8 @@ def gap_distances(rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
     """Row by row, rounded so that near ties are ties; infinite without a shared column."""
     with np.errstate(over="ignore", divide="ignore"):
         squares = np.square(rows - donors)
-        shared = (~(np.isnan(rows) | np.isnan(donors))).sum(axis=1)
-        totals = np.fmax(squares, 0, out=squares).sum(axis=1)
+        shared = (~(np.isnan(rows) | np.isnan(donors))).sum(axis=-1, dtype=np.int32)
+        totals = np.fmax(squares, 0, out=squares).sum(axis=-1)
         means = np.minimum(totals / np.maximum(shared, 1), _GREATEST_DISTANCE)
         unit = 10.0 ** (np.maximum(np.floor(np.log10(means)), -290) + 1 - SIGNIFICANT_DIGITS)
     return np.where(shared > 0, np.rint(means / unit) * unit, np.inf)
@@ -68,23 +68,27 @@ class _Sieve:
         excess = np.hstack([squares, offsets, present]) @ self._factors
         return np.divmod(np.flatnonzero(excess < 0), excess.shape[1])
 
-    def promising(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The places of each row and the ``count`` donors that seem nearest to it."""
+    def promising(self, rows: np.ndarray, count: int) -> np.ndarray:
+        """For each row, the places of the ``count`` donors that seem nearest to it."""
         present, offsets, squares = _terms(rows, self._centre)
         count = min(count, len(self._present))
         means = np.hstack([squares, offsets, present]) @ self._factors
         with np.errstate(invalid="ignore"):
             means /= present @ self._present.T
-        nearest = means.argpartition(count - 1, axis=1)[:, :count]
-        return np.repeat(np.arange(len(rows)), count), nearest.ravel()
+        return means.argpartition(count - 1, axis=1)[:, :count]
 
 
 def _next_cut(donors: np.ndarray, sure: frozenset[int], is_all: bool) -> tuple[int, float] | None:
-    """The widest column's halving cut, or first minus infinity, which parts gaps from values."""
+    """A cut at the widest column's mean, or first minus infinity, which parts gaps from values.
+
+    Unlike the median, the mean sets far values such as placeholders apart at once.
+    """
     present = ~np.isnan(donors)
     means = np.nansum(donors, axis=0) / np.maximum(present.sum(axis=0), 1)
     for axis in np.argsort(-np.nansum(np.abs(donors - means), axis=0), kind="stable").tolist():
-        cut = halving_cut(donors[present[:, axis], axis], max(1, present[:, axis].sum() // 16))
+        values = donors[present[:, axis], axis]
+        share = (values <= means[axis]).sum() / max(len(values), 1)
+        cut = halving_cut(values, max(1, len(values) // 16), share)
         if cut is not None:
             has_no_gaps = axis in sure or (is_all and present[:, axis].all())
             return axis, cut if has_no_gaps else -math.inf
@@ -155,15 +159,17 @@ class Regions:
         A donor shares the row's columns that all the region's donors have, and may share those
         that some have. The mean is least with none of the latter, or with all at their least gap.
         """
-        outside = np.maximum(np.maximum(self.lows[region] - rows, rows - self.highs[region]), 0)
-        squares, usable = np.square(np.minimum(outside, _GREATEST_VALUE)), ~np.isnan(outside)
-        certain = usable & (self.counts[region] == self.sizes[region])
-        total, optional = squares.sum(axis=1, where=certain), usable & ~certain
-        least = squares.min(axis=1, where=optional, initial=_GREATEST_DISTANCE)
+        counts, gaps = self.counts[region], np.isnan(rows)
+        outside = np.fmax(self.lows[region] - rows, rows - self.highs[region])
+        squares = np.square(np.fmax(outside, 0, out=outside).clip(max=_GREATEST_VALUE), out=outside)
+        usable, certain = counts > 0, (counts > 0) & (counts == self.sizes[region])
+        kinds = np.column_stack([certain, optional := usable & ~certain]).astype(float)
+        total, (sure, unsure) = squares @ kinds[:, 0].copy(), ((~gaps).astype(float) @ kinds).T
+        choices = np.where(gaps.T[optional], _GREATEST_DISTANCE, squares.T[optional])
+        least = choices.min(axis=0, initial=_GREATEST_DISTANCE)
         with np.errstate(invalid="ignore"):
-            with_all = (total + least * optional.sum(axis=1)) / usable.sum(axis=1)
-            bounds = np.fmin(total / certain.sum(axis=1), with_all)
-        return np.nan_to_num(bounds * (1 - 10.0 ** (2 - SIGNIFICANT_DIGITS)), nan=np.inf)
+            bounds = np.fmin(total / sure, (total + least * unsure) / (sure + unsure))
+        return np.fmin(bounds * (1 - 10.0 ** (2 - SIGNIFICANT_DIGITS)), np.inf)
 
     def visits(self, rows: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each block with the rows for which it may hold a donor within the limit of some gap.
@@ -173,7 +179,7 @@ class Regions:
         pending = [(0, np.flatnonzero((limits > NOT_WANTED).any(axis=1)))]
         while pending:
             region, visitors = pending.pop()
-            reach = limits[visitors].max(axis=1, where=self.counts[region] > 0, initial=NOT_WANTED)
+            reach = limits[visitors].T[self.counts[region] > 0].max(axis=0, initial=NOT_WANTED)
             bounds = self.least_distances(region, rows[visitors])
             if len(visitors := visitors[(bounds <= reach) & (bounds < np.inf)]):
                 pending += [(part, visitors) for part in reversed(self.parts(region))]
@@ -198,13 +204,13 @@ class DonorCells:
 
     def __init__(self, donors: np.ndarray, count: int):
         self.donors = donors = _first_copies(donors, count)
-        self.count = count
+        self.count, self._present = count, ~np.isnan(donors)
         layout = gap_layout(donors, 1.0, CELL_DONORS)
         homes = layout.locate(0, donors, np.arange(len(donors)) / len(donors))
         order = np.argsort(homes, kind="stable")
         cells, starts, sizes = np.unique(homes[order], return_index=True, return_counts=True)
         self._residents = dict(zip(cells.tolist(), np.split(order, starts[1:])))
-        counts = np.add.reduceat(~np.isnan(donors[order]), starts, dtype=int)
+        counts = np.add.reduceat(self._present[order], starts, dtype=int)
         ranges = (merge.reduceat(donors[order], starts) for merge in (np.fmin, np.fmax))
         self._regions = Regions.of(layout, cells, sizes, counts, *ranges)
 
@@ -214,7 +220,7 @@ class DonorCells:
         """From pairs of a row and a donor: the gaps served, their nearest donors and distances."""
         donors, width = self.donors[places], rows.shape[1]
         distances = gap_distances(rows[askers], donors)
-        serves = (distances[:, None] <= limits[askers]) & ~np.isnan(donors)
+        serves = (distances[:, None] <= limits[askers]) & self._present[places]
         useful = np.flatnonzero(serves.any(axis=1) & (distances < np.inf))
         order = useful[np.lexsort((distances[useful], askers[useful]))]
         column, pair = np.nonzero(serves[order].T)
@@ -234,9 +240,17 @@ class DonorCells:
         places: np.ndarray,
         sieve: _Sieve,
     ) -> None:
-        row, donor = sieve.promising(rows[visitors], _FIRST_LOOK * self.count)
-        gaps, _, found = self._offers(rows, limits, visitors[row], places[donor])
-        limits[gaps] = np.minimum(limits[gaps], found[:, -1])
+        """Lower each gap's limit to where enough promising donors have its column."""
+        own, each = rows[visitors], np.arange(len(visitors))[:, None]
+        tried = places[sieve.promising(own, _FIRST_LOOK * self.count)]
+        distances = gap_distances(own, self.donors.take(tried.T, axis=0)).T
+        order = distances.argsort(axis=1)
+        found, passed = np.zeros((2, *own.shape), np.min_scalar_type(_FIRST_LOOK * self.count))
+        for donors in tried[each, order].T:
+            found += self._present.take(donors, axis=0)
+            passed += found < self.count
+        ranked = np.column_stack([distances[each, order], np.full(len(own), np.inf)])
+        limits[visitors] = np.minimum(limits[visitors], ranked[each, passed])
 
     def _chunks(self, visitors: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         step = max(1, _DIFFERENCES_PER_CHUNK // (len(places) * self.donors.shape[1]))
@@ -249,7 +263,7 @@ class DonorCells:
 
         The limits of rare columns are wide, so the few donors that have one are met on their own.
         """
-        present = ~np.isnan(self.donors[residents])
+        present = self._present[residents]
         is_rare = present[:, present.mean(axis=0) < 1 / 16].any(axis=1)
         for part in filter(np.any, (~is_rare, is_rare)):
             places = residents[part]
@@ -262,6 +276,16 @@ class DonorCells:
                     row, donor = sieve.within(rows[some], limits[some])
                 yield self._offers(rows, limits, some[row], places[donor])
 
+    def _set_home_limits(self, rows: np.ndarray, limits: np.ndarray) -> None:
+        """Bound the open searches of all columns at once, by the cell that each row falls in."""
+        searching = np.flatnonzero((limits == np.inf).any(axis=1))
+        homes = self._regions.layout.locate(0, rows[searching], np.zeros(len(searching)))
+        for cell in self._residents.keys() & set(homes.tolist()):
+            places = self._residents[cell]
+            sieve = _Sieve(self.donors[places])
+            for some in self._chunks(searching[homes == cell], places):
+                self._lower_limits(rows, limits, some, places, sieve)
+
     def _set_first_limits(self, rows: np.ndarray, limits: np.ndarray, column: int) -> None:
         """Bound a column's open searches by the most promising region that has enough donors."""
         regions, pending = self._regions, [(0, np.flatnonzero(limits[:, column] == np.inf))]
@@ -287,6 +311,7 @@ class DonorCells:
         Where there are too few of them, the last distances are infinite.
         """
         given, limits = limits, limits.copy()
+        self._set_home_limits(rows, limits)
         for column in np.argsort(-self._regions.counts[0], kind="stable"):
             self._set_first_limits(rows, limits, column)
         places = np.zeros((*rows.shape, self.count), np.int32)

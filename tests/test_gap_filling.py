@@ -192,3 +192,12 @@ def test_only_rows_near_a_border_leave_their_own_block(spark, monkeypatch):
     found = filler.transform(as_table(spark, values)[0]).toPandas().sort_values("id")
     np.testing.assert_allclose(found[filler.filled_names], filled_by_brute_force(values, donors))
     assert 0 < visits[0].select("_spot").distinct().count() < np.isnan(values).any(axis=1).sum() / 4
+
+
+def test_a_far_placeholder_does_not_keep_cells_wide():
+    random = np.random.default_rng(0)
+    donors = random.random((8_000, 2)) * [1, 1_000]
+    donors[::6, 0] = 365_243
+    layout = gap_search.gap_layout(donors, 1.0, 500)
+    cells = pd.DataFrame(donors).groupby(layout.locate(0, donors, np.zeros(len(donors))))
+    assert (cells.max() - cells.min()).max(axis=None) < 400
