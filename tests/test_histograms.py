@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tablewright.ml import boosting, learners, trees
+from tablewright.ml import boosting, histograms, learners, trees
 from tablewright.ml.histograms import BinnedRows, task_count
 from tablewright.ml.learners import Boosted, Tree
 from tablewright.ml.preparation import FeatureRoles, learn_encoder
@@ -146,3 +146,14 @@ def test_rows_that_no_tree_can_tell_apart_are_read_once(spark):
     assert_same_model(*(run.best_model() for run in runs))
     np.testing.assert_allclose(*([one.held_out_loss for one in run.rounds] for run in runs))
     assert runs[0]._blocks._blocks.map(lambda block: block[0].shape[1]).sum() <= 4 * 32**2
+
+
+@pytest.mark.parametrize("target", ["amount", "flag"])
+def test_foreseen_root_splits_save_passes_and_change_no_tree(spark, monkeypatch, target):
+    training, totals, passes = training_set(spark, 60_000, target), BinnedRows.totals, []
+    monkeypatch.setattr(BinnedRows, "totals", lambda *a: passes.append(totals(*a)) or passes[-1])
+    learner = Boosted(trees=12, max_depth=2, patience=12)
+    (model,) = learner.fit(training)
+    assert len(passes) <= 18
+    monkeypatch.setattr(histograms.Forecast, "after", lambda *_: histograms.Side(5, 3, False))
+    assert_same_model(model, *learner.fit(training))
