@@ -67,3 +67,16 @@ def redraw(draws: np.ndarray, stream: int) -> np.ndarray:
 def bootstrap_counts(draws: np.ndarray, sample: int) -> np.ndarray:
     """How often each row occurs in the numbered bootstrap sample: Poisson with mean 1."""
     return poisson_counts(redraw(draws, sample), 1.0)
+
+
+def bootstrap_copies(draws: np.ndarray, copies: np.ndarray, sample: int) -> np.ndarray:
+    """Like :func:`bootstrap_counts`, for rows that each stand for so many ``copies``.
+
+    Poisson counts add up to a Poisson count, so one is drawn per binary digit of the copies.
+    """
+    draws, copies = redraw(draws, sample), copies.astype(np.int64)
+    counts = np.zeros(len(draws), np.int64)
+    for digit in range(int(copies.max(initial=0)).bit_length()):
+        rows = np.flatnonzero(copies >> digit & 1)
+        counts[rows] += poisson_counts(redraw(draws[rows], digit), 2**digit)
+    return counts

@@ -242,7 +242,8 @@ class BoostingRows:
     def in_blocks(self, with_draws: bool = True) -> BinnedRows:
         """The rows in the form that such runs read; those that subsample need the draws."""
         given = (self.rows, self.held, self.edges, self.count, self.loss)
-        return BinnedRows(*given, with_draws, classes=2 if self.loss is LOG_LOSS else None)
+        may_merge = self.loss is LOG_LOSS and not with_draws
+        return BinnedRows(*given, with_draws, classes=2 if may_merge else None)
 
 
 @dataclass(frozen=True)

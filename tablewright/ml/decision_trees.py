@@ -1,4 +1,4 @@
-"""Decision trees with different limits, grown in the same passes over one binning of the rows.
+"""Decision trees with different limits or samples, grown in the same passes over one binning.
 
 Each is a single boosting round with a full step. With two classes, the squared error of the label
 ranks splits as Gini impurity does.
@@ -6,18 +6,22 @@ ranks splits as Gini impurity does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import closing
+import math
+from collections.abc import Generator, Sequence
+from contextlib import closing, suppress
 
 import numpy as np
 from pyspark.ml import Transformer
 
 from tablewright.ml.boosting import SQUARED_ERROR, BoostingRows, TotalsBooster, TreeSettings
+from tablewright.ml.histograms import BinnedRows, Query, grow_tree
 from tablewright.ml.stages import Formula
 from tablewright.ml.tasks import TrainingSet
-from tablewright.ml.trees import BoostedTrees, Nodes
+from tablewright.ml.trees import AveragedTrees, BoostedTrees, Nodes
 
 _SHARE = "least(greatest(predicted, 0D), 1D)"
+# The trees of a forest take turns, so that a task returns the totals of about this many bins.
+_BINS_PER_PASS = 2**18
 
 
 def _without_idle_splits(tree: Nodes, classes: np.ndarray) -> Nodes:
@@ -30,6 +34,13 @@ def _without_idle_splits(tree: Nodes, classes: np.ndarray) -> Nodes:
     return tree._replace(left=left)
 
 
+def _pruned(tree: Nodes, is_small: np.ndarray, start: float, is_regression: bool) -> Nodes:
+    """Without the splits of small nodes and, given classes, without the idle ones."""
+    if not is_regression:
+        tree = _without_idle_splits(tree, start + tree.value > 0.5)
+    return tree._replace(left=np.where(is_small, np.arange(len(tree.left)), tree.left))
+
+
 def decision_trees(
     training: TrainingSet, limits: Sequence[tuple[int, int, int]]
 ) -> list[list[Transformer]]:
@@ -43,16 +54,57 @@ def decision_trees(
 
     def stages(max_depth: int, min_leaf: int, min_split: int) -> list[Transformer]:
         (grown,) = runs[max_depth, min_leaf].rounds
-        tree = grown.tree
-        if not training.is_regression:
-            tree = _without_idle_splits(tree, rows.start + tree.value > 0.5)
-        left = np.where(grown.sizes < min_split, np.arange(len(tree.left)), tree.left)
+        tree = _pruned(grown.tree, grown.sizes < min_split, rows.start, training.is_regression)
         model = BoostedTrees(
             start=rows.start,
-            trees=[tree._replace(left=left).unbinned(rows.edges)],
+            trees=[tree.unbinned(rows.edges)],
             gain_shares=[grown.gain_shares.get(place, 0.0) for place in range(len(rows.edges))],
             is_regression=True,
         )
         return [model] if training.is_regression else [model, as_classes]
 
     return [stages(*limit) for limit in limits]
+
+
+def random_forest(
+    training: TrainingSet, count: int, limits: tuple[int, int, int], feature_share: float
+) -> AveragedTrees:
+    """The mean of so many trees on bootstrap samples, with limits as in :func:`decision_trees`.
+
+    Spark ML keeps a count per row and tree, and walks every row down every tree on each level. Here
+    the counts follow from a row's draw, and rows that no tree can tell apart are walked as one.
+    """
+    rows, grown = BoostingRows(training.rows, SQUARED_ERROR, holdout=0), {}
+    (max_depth, min_leaf, min_split), features = limits, list(range(len(rows.edges)))
+    bin_counts = [len(cuts) + 1 for cuts in rows.edges]
+
+    def passes(number: int) -> Generator[Query, list[np.ndarray], None]:
+        root = Query(rows.start, [], features, 1, number, Nodes.single(0.0), [0], is_bootstrap=True)
+        totals, _ = yield root
+        grown[number] = yield from grow_tree(
+            root, totals, bin_counts, max_depth, min_leaf, feature_share, foreseen={}
+        )
+
+    turns = min(count, math.ceil(count * sum(bin_counts) * 2 ** (max_depth - 2) / _BINS_PER_PASS))
+    given = (rows.rows, rows.held, rows.edges, rows.count, rows.loss)
+    with closing(BinnedRows(*given, classes=None if training.is_regression else 2)) as blocks:
+        for turn in range(turns):
+            steps = {number: passes(number) for number in range(turn, count, turns)}
+            queries = {number: next(step) for number, step in steps.items()}
+            while queries:
+                answers, queries = blocks.totals(queries), {}
+                for number, answer in answers.items():
+                    with suppress(StopIteration):
+                        queries[number] = steps[number].send(answer)
+
+    trees, gains = [], np.zeros(len(features))
+    for tree, sizes, shares in map(grown.get, range(count)):
+        tree = _pruned(tree, sizes < min_split, rows.start, training.is_regression)
+        trees.append(tree._replace(value=tree.value / count).unbinned(rows.edges))
+        gains += [shares.get(feature, 0) for feature in features]
+    return AveragedTrees(
+        start=rows.start,
+        trees=trees,
+        gain_shares=(gains / (gains.sum() or 1)).tolist(),
+        is_regression=training.is_regression,
+    )

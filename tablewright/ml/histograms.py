@@ -20,7 +20,7 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.random import redraw
+from tablewright.functions.random import bootstrap_copies, bootstrap_counts, redraw
 from tablewright.ml.trees import Nodes
 from tablewright.operators.batches import MERGE_FAN_IN, stack_lists
 from tablewright.runtime import shared_folder
@@ -74,6 +74,7 @@ class Query(NamedTuple):
 
     Its margin is ``start``, or the stored one if that is None, plus the ``newer`` trees. With a
     root it may ask for the side of the ``likely`` split too, which saves a pass if that is chosen.
+    The ``seed`` draws its ``row_share`` of the rows, or numbers its bootstrap sample.
     """
 
     start: float | None
@@ -84,6 +85,7 @@ class Query(NamedTuple):
     tree: Nodes
     nodes: Sequence[int]
     likely: Side | None = None
+    is_bootstrap: bool = False
 
     def with_trees(self, convert: Callable[[tuple], tuple]) -> Query:
         """With all trees converted; they travel as plain tuples too."""
@@ -134,13 +136,16 @@ def _running_totals(
     slopes: np.ndarray,
     query: Query,
     sizes: Sequence[int],
+    copies: np.ndarray | None = None,
 ) -> np.ndarray:
     """Per node, the rows, descent and curvature up to each bin of one feature after the other.
 
-    ``slopes`` has descent and curvature as complex numbers, so that one sweep adds up both.
+    ``slopes`` has descent and curvature as complex numbers, so that one sweep adds up both. Rows
+    count as often as the block has them, unless their ``copies`` are given.
     """
     bins, count = block.bins, len(query.nodes)
-    copies = _decoded(block.copies, rows) if block.copies[0].max() > 1 else None
+    if copies is None and block.copies[0].max() > 1:
+        copies = _decoded(block.copies, rows)
     is_plain = copies is None and (slopes.imag == 1).all()
     totals, end = np.empty((3, count, sum(sizes[feature] for feature in query.features))), 0
     most = min(_MOST_JOINT_BINS, len(slots) // 4) // count
@@ -162,17 +167,30 @@ def _running_totals(
     return totals
 
 
+def _in_nodes(block: Block, query: Query) -> tuple[np.ndarray, np.ndarray]:
+    """The training rows in a query's nodes, and for all training rows their node's place or -1."""
+    slot_of = np.full(len(query.tree.left), -1, np.int32)
+    slot_of[query.nodes] = np.arange(len(query.nodes))
+    slots = slot_of.take(query.tree.reached(block.bins, slice(block.training)))
+    return np.flatnonzero(slots >= 0), slots
+
+
+def _slopes(loss: RowLoss, label: np.ndarray, margin: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    slopes = np.empty(len(margin), complex)
+    slopes.real, slopes.imag = (weight * slope for slope in loss.slopes(label, margin))
+    return slopes
+
+
 def _totals(
     block: Block, run: int, query: Query, loss: RowLoss, sizes: Sequence[int]
 ) -> list[np.ndarray]:
     """The :func:`_running_totals` of a query's nodes; at a root also each side's loss."""
+    if query.is_bootstrap:
+        return _bootstrap_totals(block, run, query, loss, sizes)
     is_root, losses = len(query.tree.left) == 1, np.zeros((2, 2))
     rows, slots = slice(block.training), np.zeros(block.training, np.int32)
     if not is_root:
-        slot_of = np.full(len(query.tree.left), -1, np.int32)
-        slot_of[query.nodes] = np.arange(len(query.nodes))
-        slots = slot_of.take(query.tree.reached(block.bins, rows))
-        rows = np.flatnonzero(slots >= 0)
+        rows, slots = _in_nodes(block, query)
     if query.row_share < 1:
         is_drawn = redraw(_decoded(block.draw, rows), query.seed) < query.row_share
         rows = np.arange(block.training)[rows].compress(is_drawn)
@@ -184,8 +202,7 @@ def _totals(
         sides = (slice(block.training), slice(block.training, None))
         losses = np.array([[figure[side].sum() for figure in figures] for side in sides])
         label, weight, margin = label[rows], weight[rows], margin[rows]
-    slopes = np.empty(len(margin), complex)
-    slopes.real, slopes.imag = (weight * slope for slope in loss.slopes(label, margin))
+    slopes = _slopes(loss, label, margin, weight)
     answer = [_running_totals(block, rows, slots[rows], slopes, query, sizes), losses]
     if query.likely:
         feature, cut, is_above = query.likely
@@ -195,6 +212,23 @@ def _totals(
     return answer
 
 
+def _bootstrap_totals(
+    block: Block, run: int, query: Query, loss: RowLoss, sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """Like :func:`_totals`, with each row as often as a bootstrap sample has it, and no losses."""
+    rows, slots = _in_nodes(block, query)
+    draws, held = _decoded(block.draw, rows), _decoded(block.copies, rows)
+    copies = bootstrap_counts(draws, query.seed)
+    if len(merged := np.flatnonzero(held > 1)):
+        copies[merged] = bootstrap_copies(draws[merged], held[merged], query.seed)
+    drawn = np.flatnonzero(copies > 0)
+    rows, copies = rows[drawn], copies[drawn].astype(float)
+    weight = _decoded(block.weight, rows) * copies / held[drawn]
+    slopes = _slopes(loss, _decoded(block.label, rows), _margin(block, run, query, rows), weight)
+    totals = _running_totals(block, rows, slots[rows], slopes, query, sizes, copies)
+    return [totals, np.zeros((2, 2))]
+
+
 def _added(left: Mapping[int, list], right: Mapping[int, list]) -> Mapping[int, list]:
     if not left or not right:
         return left or right
@@ -281,8 +315,9 @@ def task_count(size: int, cores: int) -> int:
 class BinnedRows:
     """About ``count`` encoded rows, binned at these ``edges`` and spread evenly over the executors.
 
-    Only blocks ``with_draws`` can serve runs that subsample their rows. Without them, if there are
-    more rows than so many ``classes`` and the bins can tell apart, alike rows are held just once.
+    Only blocks ``with_draws`` can serve runs that draw rows. If there are more rows than so many
+    ``classes`` and the bins can tell apart, alike rows are held just once; that suits bootstrap
+    samples, but no run that takes a share of the rows.
     """
 
     # One in so many margin updates is written out, so that the lineage stays short.
@@ -302,7 +337,7 @@ class BinnedRows:
         sizes = [len(cuts) + 1 for cuts in edges]
         once = F.lit(1.0).alias("copies")
         binned = rows.select(_bins(edges), "label", "weight", "draw", once, held.alias("held"))
-        if classes and not with_draws and (kinds := classes * math.prod(sizes)) < count:
+        if classes and (kinds := classes * math.prod(sizes)) < count:
             binned, count = _merged(binned), kinds
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = task_count(count * (len(edges) + _OTHER_BYTES), cores)
@@ -398,8 +433,7 @@ class Forecast:
         self._slopes = self._current_slopes()
 
     def _current_slopes(self) -> np.ndarray:
-        descent, curvature = self._loss.slopes(self._sample.label[0], self._margin)
-        return self._sample.weight[0] * (descent + 1j * curvature)
+        return _slopes(self._loss, self._sample.label[0], self._margin, self._sample.weight[0])
 
     def after(self, tree: Nodes, totals: np.ndarray, min_leaf: int) -> Side:
         """Add the tree that grew from these root ``totals``; the smaller side of the next split."""

@@ -38,7 +38,7 @@ from tablewright.ml.boosting import (
     TotalsBooster,
     TreeSettings,
 )
-from tablewright.ml.decision_trees import decision_trees
+from tablewright.ml.decision_trees import decision_trees, random_forest
 from tablewright.ml.logit import LogitSpec, LogitTable
 from tablewright.ml.stages import Formula, LeafAverage, ProbabilityArray, TableStage
 from tablewright.ml.tasks import LabelCounts, TrainingSet
@@ -60,7 +60,7 @@ LOGISTIC_TOLERANCE = 1e-5
 _WIDEST_NEWTON_FIT = 400
 # Beyond this many dimensions, neighbours are sought around centroids.
 _WIDEST_AXIS_CUTS = 12
-# From this many rows on, trees with different limits are grown from one binning of the rows.
+# From this many rows on, trees with different limits or samples are grown from one binning.
 _LEAST_ROWS_BINNED_ONCE = 500_000
 
 
@@ -311,6 +311,14 @@ class Forest(Learner):
     min_split: int = 2
 
     def _fit(self, training: TrainingSet) -> list[Transformer]:
+        usual_share = 1 / 3 if training.is_regression else 1 / math.sqrt(training.width)
+        shares = {"all": 1.0, "auto": usual_share if self.trees > 1 else 1.0}
+        is_large = training.labels.rows >= _LEAST_ROWS_BINNED_ONCE
+        has_one_outcome = len(training.labels.per_class or ()) <= 2
+        if is_large and has_one_outcome and self.features_per_split in shares:
+            limits = (self.max_depth, self.min_leaf, self.min_split)
+            return [random_forest(training, self.trees, limits, shares[self.features_per_split])]
+
         family = RandomForestRegressor if training.is_regression else RandomForestClassifier
         estimator = family(
             weightCol="weight",

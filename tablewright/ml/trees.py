@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.stages import Stage
@@ -128,6 +128,9 @@ class BoostedTrees(Stage):
                     pending.append((tree["left"][node] + above, (*path, step)))
         return leaves
 
+    def _chance(self, margin: Column) -> Column:
+        return 1 / (1 + F.exp(-margin))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         start = self["start"]
         trees = [Nodes(*(np.array(tree[part]) for part in Nodes._fields)) for tree in self["trees"]]
@@ -141,11 +144,18 @@ class BoostedTrees(Stage):
         margin = F.arrow_udf(margins, "double")("feature_values")
         if self["is_regression"]:
             return rows.withColumn("predicted", margin)
-        chances = rows.withColumn("_chance", 1 / (1 + F.exp(-margin)))
+        chances = rows.withColumn("_chance", self._chance(margin))
         both = F.array(1 - F.col("_chance"), "_chance")
         return chances.withColumn("probabilities", both).drop("_chance")
 
 
+class AveragedTrees(BoostedTrees):
+    """A forest whose leaves hold their part of the mean: the prediction, or class 1's chance."""
+
+    def _chance(self, margin: Column) -> Column:
+        return F.least(F.greatest(margin, F.lit(0.0)), F.lit(1.0))
+
+
 def leaves_of(trees: Transformer) -> list[Leaf]:
     """All leaves of a tree or an ensemble, in the order in which ``leafCol`` numbers them."""
     if isinstance(trees, BoostedTrees):
