@@ -157,3 +157,16 @@ def test_foreseen_root_splits_save_passes_and_change_no_tree(spark, monkeypatch,
     assert len(passes) <= 18
     monkeypatch.setattr(histograms.Forecast, "after", lambda *_: histograms.Side(5, 3, False))
     assert_same_model(model, *learner.fit(training))
+
+
+def test_a_search_of_many_trees_bins_a_medium_table_once(spark, monkeypatch):
+    monkeypatch.setattr(learners, "DecisionTreeClassifier", None)
+    variants = [Tree(min_leaf, max_depth=2) for min_leaf in (*range(1, 20), 30_001)]
+    fitted = Tree().fit_variants(variants, training_set(spark, 60_000, "flag"))
+    assert [len(stages[0].leaves()) > 2 for stages in fitted] == [True] * 19 + [False]
+
+
+def test_a_forest_on_a_medium_table_grows_from_totals(spark, monkeypatch):
+    monkeypatch.setattr(learners, "RandomForestClassifier", None)
+    (model,) = learners.Forest(3, 5, 2, "all").fit(training_set(spark, 90_000, "flag"))
+    assert len(model["trees"]) == 3 and np.argmax(model["gain_shares"]) == 1
