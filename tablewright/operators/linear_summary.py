@@ -7,7 +7,7 @@ the rows, but unlike their sums of products it keeps full precision for collinea
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,10 @@ from tablewright.operators.cleaning import complete_rows
 
 # Columns of length 1 that combine to something shorter than this count as dependent.
 RANK_TOLERANCE = 1e-9
+# Combinations shorter than this are nothing but rounding.
+_ROUNDING = 1e-13
+# Sums of products are precise while a sample keeps this share of every direction's square.
+_LEAST_KEPT_SHARE = 1e-3
 
 _Parts = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
@@ -63,6 +67,43 @@ def _condense(rows: np.ndarray) -> _Parts:
     return count, np.linalg.qr(padded, mode="r"), least, greatest
 
 
+def _condense_samples(rows: np.ndarray, samples: Iterable[np.ndarray]) -> Iterator[_Parts]:
+    """The parts of each sample, given as the copies of every row, from one factorisation.
+
+    In an orthonormal basis of all rows, a sample's sums of products are close to the identity, so
+    they lose no precision. A sample that misses a direction, say a rare level, is factorised anew.
+    """
+    count, width = rows.shape
+    if count <= width:
+        yield from (_condense(rows.repeat(copies, axis=0)) for copies in samples)
+        return
+    basis, factor = np.linalg.qr(np.column_stack([np.ones(count), rows]))
+    sizes = np.abs(factor).max(axis=0)
+    directions, singular, _ = np.linalg.svd(factor / np.where(sizes > 0, sizes, 1))
+    directions = directions[:, singular > _ROUNDING]
+    basis, factor = basis @ directions, directions.T @ factor
+    ascending, columns = rows.T.argsort(axis=1), np.arange(width)
+
+    def first_drawn(order: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        reach = 1
+        while not (is_drawn := copies[order[:, :reach]] > 0).any(axis=1).all():
+            reach *= 16
+        return rows[order[columns, is_drawn.argmax(axis=1)], columns]
+
+    for copies in samples:
+        drawn = np.flatnonzero(copies > 0)
+        weighted = basis.take(drawn, axis=0)
+        weighted *= np.sqrt(copies[drawn])[:, None]
+        products = weighted.T @ weighted
+        if np.linalg.eigvalsh(products)[0] < _LEAST_KEPT_SHARE:
+            yield _condense(rows.repeat(copies, axis=0))
+            continue
+        square = np.zeros((width + 1, width + 1))
+        square[: len(factor)] = np.linalg.cholesky(products).T @ factor
+        extremes = (first_drawn(order, copies) for order in (ascending, ascending[:, ::-1]))
+        yield int(copies.sum()), np.linalg.qr(square, mode="r"), *extremes
+
+
 def _merge(*parts: _Parts) -> _Parts:
     counts, factors, least, greatest = zip(*parts)
     factor = np.linalg.qr(np.vstack(factors), mode="r")
@@ -173,13 +214,12 @@ def _summarise_subsets(
     table: DataFrame,
     names: Sequence[str],
     draw: str,
-    subsets: Callable[[np.ndarray], Iterable[np.ndarray]],
+    subsets: Callable[[np.ndarray, np.ndarray], Iterable[_Parts]],
 ) -> list[LinearSummary]:
-    """A summary per subset of the complete rows; ``subsets`` picks them by their uniform draws."""
+    """A summary per subset of the complete rows; ``subsets`` condenses rows by their draws."""
 
     def condense(batch: np.ndarray) -> list[_Parts]:
-        rows = np.ascontiguousarray(batch[:, 1:])
-        return [_condense(rows[subset]) for subset in subsets(batch[:, 0])]
+        return list(subsets(np.ascontiguousarray(batch[:, 1:]), batch[:, 0]))
 
     def merge(left: list[_Parts], right: list[_Parts]) -> list[_Parts]:
         return list(map(_merge, left, right))
@@ -194,9 +234,9 @@ def summarise_folds(
 ) -> list[list[LinearSummary]]:
     """A summary of the complete rows per repeat and random fold, all from a single pass."""
 
-    def members(draws: np.ndarray) -> Iterable[np.ndarray]:
+    def members(rows: np.ndarray, draws: np.ndarray) -> Iterable[_Parts]:
         numbers = (fold_numbers(draws, folds, repeat) for repeat in range(repeats))
-        return (number == fold for number in numbers for fold in range(folds))
+        return (_condense(rows[number == fold]) for number in numbers for fold in range(folds))
 
     summaries = _summarise_subsets(table, names, draw, members)
     return [summaries[start : start + folds] for start in range(0, len(summaries), folds)]
@@ -207,9 +247,8 @@ def summarise_bootstraps(
 ) -> list[LinearSummary]:
     """A summary per bootstrap sample of the complete rows, all from a single pass."""
 
-    def members(draws: np.ndarray) -> Iterable[np.ndarray]:
-        places = np.arange(len(draws))
-        return (places.repeat(bootstrap_counts(draws, sample)) for sample in range(samples))
+    def members(rows: np.ndarray, draws: np.ndarray) -> Iterable[_Parts]:
+        return _condense_samples(rows, (bootstrap_counts(draws, one) for one in range(samples)))
 
     return _summarise_subsets(table, names, draw, members)
 
