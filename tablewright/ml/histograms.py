@@ -37,6 +37,8 @@ _OTHER_BYTES = 16
 # Gains that differ by less than this share are equal, whatever order they were summed in.
 _TIE = 1e-10
 _MOST_SWEPT_OBJECTS = 10_000
+# At PySpark's usual levels the JVM compresses the blocks, and unpacks them again for every pass.
+_AS_SENT = StorageLevel.MEMORY_AND_DISK_DESER
 
 Coded = tuple[np.ndarray, np.ndarray | int | None]
 Rows = np.ndarray | slice
@@ -108,11 +110,12 @@ class Query(NamedTuple):
 
 
 def _coded(values: np.ndarray) -> Coded:
-    """A lone value and its number of rows, few values and a byte per row, or else all values."""
+    """A lone value and its number of rows, few values and a code per row, or else all values."""
     distinct, codes = np.unique(values, return_inverse=True)
     if len(distinct) == 1:
         return distinct, len(values)
-    return (distinct, codes.astype(np.uint8)) if len(distinct) <= 256 else (values, None)
+    codes = codes.astype(np.min_scalar_type(len(distinct) - 1))
+    return (distinct, codes) if distinct.nbytes + codes.nbytes < values.nbytes else (values, None)
 
 
 def _decoded(column: Coded, rows: Rows) -> np.ndarray:
@@ -348,7 +351,7 @@ class BinnedRows:
         needed = dealt if with_draws else dealt.withColumn("draw", F.lit(0.0))
         packed = needed.mapInArrow(_packed_blocks, "block binary")
         blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        self._whole = self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._whole = self._blocks = blocks.persist(_AS_SENT)
         self._tasks, self._updates, self._outdated = tasks, 0, []
         self._loss, self._sizes = loss, sizes
         self._hold([range(len(own)) for own in sizes])
@@ -383,7 +386,7 @@ class BinnedRows:
         lines = [line_of[features] for line_of, features in zip(self._line_of, per_table)]
         self._outdated.append(self._blocks)
         narrow = self._blocks.map(lambda block: (block[0][lines[block[-1]]], *block[1:]))
-        self._blocks = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = narrow.persist(_AS_SENT)
         self._hold(per_table)
         return is_subset
 
@@ -401,7 +404,7 @@ class BinnedRows:
             return [tuple(block._replace(margins=margins))] if margins else []
 
         self._outdated.append(self._blocks)
-        self._blocks = self._blocks.flatMap(updated).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.flatMap(updated).persist(_AS_SENT)
         if self._updates % self._UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
         self._updates += 1

@@ -170,3 +170,12 @@ def test_a_forest_on_a_medium_table_grows_from_totals(spark, monkeypatch):
     monkeypatch.setattr(learners, "RandomForestClassifier", None)
     (model,) = learners.Forest(3, 5, 2, "all").fit(training_set(spark, 90_000, "flag"))
     assert len(model["trees"]) == 3 and np.argmax(model["gain_shares"]) == 1
+
+
+def test_blocks_are_held_ready_to_send_with_short_codes_for_repeated_labels(spark):
+    training = training_set(spark, 60_000, "amount")
+    rows = training.rows.selectExpr("feature_values", "round(label, 2) AS label", "weight", "draw")
+    run = Boosted().booster(replace(training, rows=rows))
+    run.grow(10, 10)
+    assert run._blocks._blocks.getStorageLevel().deserialized
+    assert sum(bytes_per_task(run)) < 60_000 * (6 + 8 + 3)
