@@ -52,7 +52,8 @@ def evaluate(
         return metrics.multiclass_auc(predictions, by, len(task.classes))
 
     def from_errors() -> DataFrame:
-        return metrics.regression_scores(predictions, by)
+        score = metrics.regression_scores if "median_ae" in names else metrics.error_moments
+        return score(predictions, by)
 
     families = {
         from_counts: _FROM_COUNTS,

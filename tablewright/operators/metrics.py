@@ -245,12 +245,12 @@ def threshold_scores(scored: DataFrame, by: Sequence[str], groups: DataFrame) ->
     return threshold_outcomes(scored, by, groups).drop("tp", "fp", "fn", "tn", "balanced_accuracy")
 
 
-def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """R squared, explained variance, mean and exact median absolute error, MSE and RMSE."""
+def error_moments(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`regression_scores` that a single scan gives, which are all but the median."""
     error = F.col("label") - F.col("predicted")
     variance = F.when(F.min("label") < F.max("label"), F.var_pop("label"))
     squared = F.avg(error * error)
-    moments = predictions.groupBy(*by).agg(
+    return predictions.groupBy(*by).agg(
         F.count(error).alias("row_count"),
         (1 - F.try_divide(squared, variance)).alias("r2"),
         (1 - F.try_divide(F.var_pop(error), variance)).alias("explained_variance"),
@@ -258,6 +258,11 @@ def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         squared.alias("mse"),
         F.sqrt(squared).alias("rmse"),
     )
+
+
+def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """R squared, explained variance, mean and exact median absolute error, MSE and RMSE."""
+    moments, error = error_moments(predictions, by), F.col("label") - F.col("predicted")
     sizes = predictions.select(*by, F.abs(error).alias("value"))
     medians = exact_quantiles(sizes, by, {"median_ae": 0.5})
     return moments.join(medians, list(by), "left").select(*by, "row_count", *REGRESSION_METRICS)
