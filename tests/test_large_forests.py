@@ -65,3 +65,11 @@ def test_merged_rows_are_drawn_like_all_their_copies(copies):
     assert first.mean() == pytest.approx(copies, rel=0.01)
     assert first.var() == pytest.approx(copies, rel=0.03)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+
+
+@pytest.mark.parametrize("mean", [0.1, 1.0, 2.0, 2.5])
+def test_draws_stand_for_the_counts_of_the_poisson_distribution(mean):
+    draws = np.append(np.random.default_rng(0).random(100_000), [0, 1 - 1e-9])
+    chances = np.exp(-mean) * np.cumprod([1, *(mean / np.arange(1, 40))])
+    expected = np.searchsorted(chances.cumsum(), draws, side="right")
+    np.testing.assert_array_equal(random.poisson_counts(draws, mean), expected)

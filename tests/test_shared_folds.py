@@ -10,7 +10,7 @@ from tablewright.ml.learners import Boosted
 from tablewright.ml.preparation import FeatureRoles
 from tablewright.ml.selection import eliminate_with_trees
 from tablewright.ml.tasks import Task
-from tablewright.ml.validation import CrossValidation
+from tablewright.ml.validation import Candidate, CrossValidation
 from tests.test_shared_boosting import runs_per_pass
 
 ROLES = FeatureRoles(("x", "y", "noise"), categorical=("kind",))
@@ -48,3 +48,17 @@ def test_the_folds_of_an_elimination_share_their_passes(validation, monkeypatch)
     alone = eliminate_with_trees(validation, learner, "r2")
     assert together.kept == alone.kept and 2 * shared < len(served) - shared
     np.testing.assert_allclose(list(together.scores.values()), list(alone.scores.values()))
+
+
+@pytest.mark.parametrize("row_share", [1.0, 0.6])
+def test_the_folds_of_a_comparison_share_their_passes(validation, monkeypatch, row_share):
+    served, learner = runs_per_pass(monkeypatch), Boosted(10, patience=10, row_share=row_share)
+
+    def predictions():
+        rows = validation.predictions({"boosted": Candidate(learner)})
+        return sorted(rows.select("id", "fold", "predicted").collect())
+
+    together = predictions()
+    assert served[0] == 2 and len(served) <= 10 * 3 + 1
+    monkeypatch.setattr(Boosted, "shares_passes", lambda *_: False)
+    np.testing.assert_allclose(together, predictions(), atol=1e-12)
